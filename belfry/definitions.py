@@ -1,0 +1,85 @@
+"""Plain SQL definitions of what the jobs return, for checking them with a second engine.
+
+Each package keeps `sql/<name>.sql` in DuckDB's dialect beside its code. The SQL is written for
+clarity, not speed: it compares all pairs and walks chains one hop at a time. A file may select from
+any other by name, and may use the `SHORTHANDS` as `@name(arguments)`.
+"""
+
+import re
+from pathlib import Path
+
+_SPACE = r"[\t-\r\x{85}\p{Z}]"
+_TRIMMED = f"regexp_replace($1, '^{_SPACE}+|{_SPACE}+\\z', '', 'g')"
+_DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+_INSTANT = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
+
+
+def _scalar(document: str, pointer: str) -> str:
+    is_nested = f"json_type({document}, '{pointer}') in ('OBJECT', 'ARRAY')"
+    return f"if({is_nested}, null, json_extract_string({document}, '{pointer}'))"
+
+
+def _typed(shape: str, data_type: str) -> str:
+    return f"if(regexp_full_match(@attr($1), '{shape}'), try_cast(@attr($1) as {data_type}), null)"
+
+
+def _one_byte_each(word: str) -> str:
+    """The word in a private alphabet, since DuckDB counts edits in bytes instead of characters."""
+    letters = f"[chr(instr($1 || $2, letter)::int) for letter in string_split({word}, '')]"
+    return f"array_to_string({letters}, '')"
+
+
+# `$1` and `$2` stand for the arguments.
+SHORTHANDS = {
+    "trim": _TRIMMED,
+    "text": "nullif(@trim($1), '')",
+    "norm": "lower(@trim($1))",
+    "count": (
+        f"if(regexp_full_match(@trim($1), '{_DECIMAL}'),"
+        " try_cast(floor(try_cast(@trim($1) as decimal(38, 18))) as bigint), null)"
+    ),
+    "sheet_date": "(select parsed_date from date_cells where cell = $1)",
+    "sheet_time": "(select parsed_at from time_cells where cell = $1)",
+    "utc_date": "timezone('UTC', $1)::date",
+    "edits": f"levenshtein({_one_byte_each('$1')}, {_one_byte_each('$2')})",
+    "attr": _scalar("attributes", "/$1"),
+    "link": _scalar("relationships", "/$1/data/id"),
+    "boolean": _typed("(?i)true|false", "boolean"),
+    "bigint": _typed(r"[+-]?\d+", "bigint"),
+    "double": _typed(_DECIMAL, "double"),
+    "date": _typed(r"\d{4}-\d\d-\d\d", "date"),
+    "timestamp": _typed(_INSTANT, "timestamptz"),
+}
+
+_SHORTHAND = re.compile(r"@(\w+)\(([\w., ]+)\)")
+_RELATION = re.compile(r"\b(?:from|join)\s+(\w+)")
+
+
+def sql_files(*more_roots: Path) -> dict[str, Path]:
+    """The definitions of this library, and of any package laid out like it, by name."""
+    roots = (Path(__file__).parent, *more_roots)
+    return {path.stem: path for root in roots for path in sorted(root.glob("*/sql/*.sql"))}
+
+
+def sql_definition(name: str, *more_roots: Path) -> str:
+    """One statement that computes `name` from the raw tables, registered under their own names."""
+    files = sql_files(*more_roots)
+    parts: dict[str, str] = {}
+
+    def include(part: str) -> None:
+        text = files[part].read_text(encoding="utf-8")
+        while _SHORTHAND.search(text):
+            text = _SHORTHAND.sub(_expand, text)
+        for used in _RELATION.findall(text):
+            if used in files and used not in parts:
+                include(used)
+        parts[part] = text
+
+    include(name)
+    ctes = ",\n".join(f"{part} as materialized (\n{text})" for part, text in parts.items())
+    return f"with {ctes}\nselect * from {name}"
+
+
+def _expand(use: re.Match[str]) -> str:
+    arguments = use[2].split(", ")
+    return re.sub(r"\$(\d)", lambda place: arguments[int(place[1]) - 1], SHORTHANDS[use[1]])

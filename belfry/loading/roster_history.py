@@ -1,0 +1,65 @@
+"""A history of the roster, which the workbook edits in place and clears between school years."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from belfry.operators.joins import union_all
+from belfry.sources.tables import Table
+
+TRACKED = ["retired_date", "superseded_by"]
+COLUMNS = ["person_local_id", "valid_from", "valid_to", "closed_by", "village_id", *TRACKED]
+
+# Rows are partitioned by the day they were closed, so a merge never rewrites earlier history.
+_PARTITION = "closed_on"
+_STILL_OPEN = date.max
+
+
+def merge_roster_snapshot(snapshot: DataFrame, taken_on: date, path: str) -> DataFrame:
+    """Merge the roster as it stood on a day into the history at `path`, and return the history.
+
+    A new entry opens a row. A change to a tracked column closes the row as `changed` and opens
+    another, and an entry that vanished is closed as `removed`. Snapshots must come in order.
+    """
+    history = Table(snapshot.sparkSession, path, partition_by=_PARTITION)
+    fresh = snapshot.withColumns(
+        {
+            "valid_from": F.lit(taken_on),
+            "valid_to": F.lit(None).cast("date"),
+            "closed_by": F.lit(None).cast("string"),
+        }
+    ).select(COLUMNS)
+    rows = fresh
+    if history.exists():
+        _refuse_if_older(history, taken_on)
+        closed_earlier_today = history.read([taken_on])
+        rows = union_all([_roll_over(history.read([_STILL_OPEN]), fresh, taken_on), closed_earlier_today])
+    partitioned = rows.withColumn(_PARTITION, F.coalesce("valid_to", F.lit(_STILL_OPEN)))
+    return history.replace(partitioned, [taken_on, _STILL_OPEN]).read().select(COLUMNS)
+
+
+def _refuse_if_older(history: Table, taken_on: date) -> None:
+    latest = history.read().agg(F.max(F.coalesce("valid_to", "valid_from"))).collect()[0][0]
+    if latest and taken_on < latest:
+        raise ValueError(f"the history already holds the snapshot of {latest}")
+
+
+def _roll_over(open_rows: DataFrame, fresh: DataFrame, taken_on: date) -> DataFrame:
+    """What becomes of the open rows, together with the rows that the snapshot opens."""
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(
+            "person_local_id",
+            F.struct(*COLUMNS).alias(name),
+            F.struct(*TRACKED).alias(f"{name}_values"),
+        )
+
+    old, new = F.col("old"), F.col("new")
+    reason = F.when(new.isNull(), "removed").otherwise("changed")
+    closed = old.withField("valid_to", F.lit(taken_on)).withField("closed_by", reason)
+    outcome = F.when(F.col("old_values") == F.col("new_values"), F.array(old)).otherwise(
+        F.array_compact(F.array(closed, new))
+    )
+    both = side(open_rows, "old").join(side(fresh, "new"), "person_local_id", "full")
+    return both.select(F.inline(outcome))
