@@ -7,7 +7,7 @@ exactly the shape of its type, and everything in a document that is not valid JS
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from belfry.functions.cells import DECIMAL_NUMBER
+from belfry.functions.cells import DECIMAL, EXPONENT
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 
@@ -15,7 +15,7 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 TYPE_SHAPES = {
     "boolean": r"(?i)^(?:true|false)\z",
     "bigint": r"^[+-]?\d+\z",
-    "double": DECIMAL_NUMBER,
+    "double": rf"^{DECIMAL}(?:{EXPONENT})?\z",
     "date": rf"^{_DATE}\z",
     "timestamp": rf"^{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z",
 }

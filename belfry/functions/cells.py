@@ -1,6 +1,9 @@
 """Counts, dates and clock times as people type them into a spreadsheet.
 
-Each function takes a cell that is already trimmed, and gives null for one it cannot read.
+Each function ignores white space around the cell, and gives null for a cell it cannot read.
+
+The patterns skip that white space themselves. A trimming step would be copied into every branch
+when Spark pushes a filter down, and the generated method would grow too large to be compiled.
 """
 
 from datetime import date
@@ -20,27 +23,30 @@ from belfry.functions.text import SPACE
 WORKBOOK_ZONE = "America/Los_Angeles"
 SERIAL_EPOCH = date(1899, 12, 30)
 
-# Two-digit years up to this one mean 20xx, and later ones 19xx.
-LAST_SHORT_YEAR_OF_2000S = "68"
+# Two-digit years from 69 on mean 19xx, and earlier ones 20xx.
+_SHORT_YEAR_OF_1900S = r"(?:69|[7-9]\d)"
 
-DECIMAL_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+EXPONENT = r"[eE][+-]?\d+"
 
+_START, _END = rf"^{SPACE}*", rf"{SPACE}*\z"
 _ISO_DATE = r"\d{4}-\d\d-\d\d"
-_US_DATE = r"\d\d?/\d\d?/\d{4}"
-_SHORT_US_DATE = r"\d\d?/\d\d?/\d\d"
+_MONTH_DAY = r"(\d\d?)/(\d\d?)/"
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 # The shapes of a date cell. Text after a calendar date, such as a time, is ignored.
 DATE_SHAPES = {
-    "iso": rf"^{_ISO_DATE}",
-    "us": rf"^{_US_DATE}",
-    "us_short": rf"^{_SHORT_US_DATE}(?:{SPACE}|\z)",
-    "serial": r"^\d+(?:\.\d+)?\z",
+    "iso": rf"{_START}({_ISO_DATE})",
+    "us": rf"{_START}{_MONTH_DAY}(\d{{4}})",
+    "us_short": rf"{_START}{_MONTH_DAY}(\d\d)(?:{SPACE}|\z)",
+    "serial": rf"{_START}((\d+)(?:\.\d+)?){_END}",
 }
 
 # The shapes of a time cell other than a serial. They must fill the cell.
-_CALENDAR_TIME = (
-    rf"^(?:{_ISO_DATE}(?:[T ]{_CLOCK})?|{_US_DATE}(?:{SPACE}+{_CLOCK})?|{_SHORT_US_DATE})\z"
+TIME_SHAPES = (
+    rf"{_ISO_DATE}(?:[T ]{_CLOCK})?",
+    rf"{_MONTH_DAY}\d{{4}}(?:{SPACE}+{_CLOCK})?",
+    rf"{_MONTH_DAY}\d\d",
 )
 
 _SERIAL_OF_1970 = (date(1970, 1, 1) - SERIAL_EPOCH).days
@@ -49,12 +55,13 @@ _SERIAL_OF_YEAR_10000 = (date.max - SERIAL_EPOCH).days + 1
 
 def sheet_count(cell: Column) -> Column:
     """A decimal number floored to a bigint: `35.9` is 35, while `12d` and `1,200` are null."""
-    with_exponent = cell.try_cast("double")
-    return (
-        F.when(cell.rlike(r"^\d+(?:\.\d*)?\z"), F.substring_index(cell, ".", 1).try_cast("long"))
-        .when(~cell.rlike(DECIMAL_NUMBER), None)
-        .when(cell.rlike("[eE]"), F.when(F.abs(with_exponent) < 2.0**63, F.floor(with_exponent)))
-        .otherwise(F.floor(cell.try_cast("decimal(38, 19)")).try_cast("long"))
+    number = F.regexp_extract(cell, rf"[^{SPACE}]+", 0)
+    exact = F.floor(number.try_cast("decimal(38, 19)")).try_cast("long")
+    # An exponent could ask for a decimal of any length, so such numbers go through a double.
+    approximate = number.cast("double")
+    return F.when(cell.rlike(f"{_START}{DECIMAL}{_END}"), exact).when(
+        cell.rlike(f"{_START}{DECIMAL}{EXPONENT}{_END}"),
+        F.when(F.abs(approximate) < 2.0**63, F.floor(approximate)),
     )
 
 
@@ -71,42 +78,46 @@ def date_shape(cell: Column) -> Column:
 
 def sheet_date(cell: Column) -> Column:
     """The date in a cell: `2026-08-25`, `8/25/2026`, `08/25/26` and `46259.9` are the same day."""
-    serial = F.substring_index(cell, ".", 1).try_cast("int")
+    serial = F.regexp_extract(cell, DATE_SHAPES["serial"], 2).try_cast("int")
     from_serial = F.when(serial < _SERIAL_OF_YEAR_10000, F.date_add(F.lit(SERIAL_EPOCH), serial))
     return F.when(cell.rlike(DATE_SHAPES["serial"]), from_serial).otherwise(_calendar_date(cell))
 
 
 def sheet_time(cell: Column, zone: str = WORKBOOK_ZONE) -> Column:
     """The instant at which clocks in `zone` showed what the cell says; a bare date is midnight."""
-    serial = F.round(cell.try_cast("decimal(27, 20)") * SECONDS_PER_DAY).cast("long")
+    days = F.regexp_extract(cell, DATE_SHAPES["serial"], 1).try_cast("decimal(27, 20)")
+    serial = F.round(days * SECONDS_PER_DAY).cast("long")
     from_serial = F.when(
         serial < _SERIAL_OF_YEAR_10000 * SECONDS_PER_DAY, serial - _SERIAL_OF_1970 * SECONDS_PER_DAY
     )
     from_calendar = midnight_seconds(_calendar_date(cell)) + _seconds_into_day(cell)
-    wall_seconds = F.when(cell.rlike(_CALENDAR_TIME), from_calendar).when(
-        cell.rlike(DATE_SHAPES["serial"]), from_serial
-    )
-    return local_instant(wall_seconds, zone)
+    is_calendar_time = cell.rlike(f"{_START}(?:{'|'.join(TIME_SHAPES)}){_END}")
+    is_serial = cell.rlike(DATE_SHAPES["serial"])
+    return local_instant(F.when(is_calendar_time, from_calendar).when(is_serial, from_serial), zone)
 
 
 def _calendar_date(cell: Column) -> Column:
     """The real date, in the years 1 to 9999, with which the cell starts."""
-    short = F.regexp_replace(cell, r"(?s)^(\d+)/(\d+)/(\d\d).*", "$3-$1-$2")
-    century = F.when(F.substring(short, 1, 2) <= LAST_SHORT_YEAR_OF_2000S, "20").otherwise("19")
-    long = F.regexp_replace(cell, r"(?s)^(\d+)/(\d+)/(\d{4}).*", "$3-$1-$2")
+
+    def year_first(shape: str) -> Column:
+        return F.regexp_replace(cell, f"(?s){DATE_SHAPES[shape]}.*", "$3-$1-$2")
+
+    in_1900s = cell.rlike(f"{_START}{_MONTH_DAY}{_SHORT_YEAR_OF_1900S}")
+    century = F.when(in_1900s, "19").otherwise("20")
     return (
-        F.when(cell.rlike(r"^(?:\d+/\d+/)?0000"), None)
-        .when(cell.rlike(DATE_SHAPES["iso"]), F.substring(cell, 1, len("YYYY-MM-DD")))
-        .when(cell.rlike(DATE_SHAPES["us"]), long)
-        .when(cell.rlike(DATE_SHAPES["us_short"]), F.concat(century, short))
+        F.when(cell.rlike(f"{_START}(?:{_MONTH_DAY})?0000"), None)
+        .when(cell.rlike(DATE_SHAPES["iso"]), F.regexp_extract(cell, DATE_SHAPES["iso"], 1))
+        .when(cell.rlike(DATE_SHAPES["us"]), year_first("us"))
+        .when(cell.rlike(DATE_SHAPES["us_short"]), F.concat(century, year_first("us_short")))
         .try_cast("date")
     )
 
 
 def _seconds_into_day(cell: Column) -> Column:
     """The seconds on the clock with which a cell of a known shape ends, or 0 if it has none."""
-    hours = F.regexp_extract(cell, r"(\d+):", 1).try_cast("int")
-    minutes = F.substring(cell, -len("MM:SS"), 2).try_cast("int")
-    seconds = F.substring(cell, -len("SS"), 2).try_cast("int")
+    hours, minutes, seconds = (
+        F.regexp_extract(cell, pattern, 1).cast("int")
+        for pattern in (r"(\d\d?):", r":(\d\d)", r":\d\d:(\d\d)")
+    )
     on_the_clock = hours * SECONDS_PER_HOUR + minutes * 60 + seconds
     return F.when(cell.contains(":"), on_the_clock).otherwise(0)

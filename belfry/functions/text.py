@@ -22,16 +22,19 @@ def as_column(value: Column | str) -> Column:
 def trimmed(text: Column | str) -> Column:
     """`text` without Unicode white space at either end."""
     text = as_column(text)
-    # Nearly every value starts and ends with visible ASCII. Comparing those two bytes is several
-    # times cheaper than trimming by a set of characters.
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    is_clean = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
-    return F.when(is_clean, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(_has_plain_ends(text), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def cleaned(text: Column | str) -> Column:
     """`text` trimmed, or null if nothing is left."""
-    return F.nullif(trimmed(text), F.lit(""))
+    text = as_column(text)
+    inner = F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(_has_plain_ends(text), text).when(inner != "", inner)
+
+
+def cleaned_lower(text: Column | str) -> Column:
+    """`text` trimmed and lower-cased, or null if nothing is left."""
+    return F.lower(cleaned(text))
 
 
 def normalized(text: Column | str) -> Column:
@@ -49,3 +52,12 @@ def hash_key(first: Column | str, *others: Column | str) -> Column:
     """A surrogate key: the hex MD5 of the parts joined by `|`, or null if any part is null."""
     rest = [piece for part in others for piece in (F.lit("|"), part)]
     return F.md5(F.concat(first, *rest))
+
+
+def _has_plain_ends(text: Column) -> Column:
+    """Whether `text` starts and ends with visible ASCII, as nearly every value does.
+
+    Comparing those two bytes is several times cheaper than trimming by a set of characters.
+    """
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))

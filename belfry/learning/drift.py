@@ -49,8 +49,8 @@ def predict_member_drift(roll: DataFrame, cutoff: date, misses: int) -> DataFram
     members = members.withColumns(_features(F.lit(0)))
     if 0 < drifted < total:
         assemble = VectorAssembler(inputCols=FEATURES, outputCol="features").transform
-        model = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4).fit(assemble(examples))
-        scored = model.transform(assemble(members))
+        regression = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4)
+        scored = regression.fit(assemble(examples)).transform(assemble(members))
         members = scored.withColumn("risk", vector_to_array("probability")[1])
     else:
         members = members.withColumn("risk", F.lit((drifted + 1) / (total + 2)))

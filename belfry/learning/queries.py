@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from belfry.learning import drift, ranking, segments, turnout
-from belfry.models.attendance import GATHERING
 from belfry.models.gatherings import with_attendee_count
 from belfry.plans.warehouse import Warehouse
 from belfry.session import materialize
@@ -29,17 +28,18 @@ def forecast_village_turnout(
 ) -> DataFrame:
     """The turnout expected at each gathering since last month began, and the real one."""
     warehouse = Warehouse(spark, data_dir, settings)
-    met = with_attendee_count(warehouse.reported_gatherings.select(GATHERING), warehouse.presence)
+    met = with_attendee_count(*warehouse.together("held_gatherings", "presence"))
     return turnout.forecast_village_turnout(materialize(met, "turnout"), settings.last_month_start)
 
 
 def learn_match_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's likeliest person of the same surname. Users with an odd id are held out."""
     warehouse = Warehouse(spark, data_dir)
+    emails = warehouse.shared_emails
     return ranking.learn_match_ranking(
         ranking.person_traits(warehouse.person_keys, warehouse.primary_contacts),
-        ranking.user_traits(warehouse.users, warehouse.dim_campus),
-        warehouse.shared_emails,
+        ranking.user_traits(warehouse.stage_es_users, warehouse.dim_campus),
+        emails,
         held_out=F.col("es_user_id").cast("long") % 2 != 0,
     )
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from belfry.functions.text import cleaned, phone_key, trimmed
+from belfry.functions.text import cleaned, cleaned_lower, phone_key, trimmed
 from belfry.operators.joins import union_all
 from belfry.session import materialize
 
@@ -57,14 +57,14 @@ def person_traits(people: DataFrame, contacts: DataFrame) -> DataFrame:
 def user_traits(users: DataFrame, campuses: DataFrame) -> DataFrame:
     """Each user's `surname` and `TRAITS`. Their first name may be a person's nickname."""
     campus_of_site = campuses.groupBy("es_location_id").agg(F.min("pco_campus_id").alias("campus"))
-    first_name = F.lower(cleaned("first_name"))
+    first_name = cleaned_lower("first_name")
     return (
         users.withColumn("es_location_id", trimmed(F.substring_index("site", ",", 1)))
         .join(campus_of_site, "es_location_id", "left")
         .select(
             "es_user_id",
-            F.lower(trimmed("username")).alias("email"),
-            F.lower(cleaned("last_name")).alias("surname"),
+            cleaned_lower("username").alias("email"),
+            cleaned_lower("last_name").alias("surname"),
             first_name.alias("first_name"),
             first_name.alias("nickname"),
             phone_key("phone").alias("phone"),
@@ -137,7 +137,7 @@ def fit_match_model(people: DataFrame, users: DataFrame, emails: DataFrame) -> M
 def _agreements(
     people: DataFrame, users: DataFrame, block: list[str], subsets: list[int]
 ) -> DataFrame:
-    """Each user with each `subset` on which some `people` of their block agree, and one of those."""
+    """Each user with each `subset` on which some `people` of their block agree, and one of them."""
     keys = [*block, "subset", "values"]
     agreeing = (
         _under_subsets(people, subsets)

@@ -5,40 +5,38 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from belfry.session import concurrently, materialize, materialize_measured
+from belfry.session import materialize, materialize_measured
 
 SEGMENTS = 4
+SEED = 1
 FEATURES = ["attendance_rate", "recent_rate", "miss_score"]
 
 # The run of misses at which `miss_score` reaches 1.
 FULL_MISS_SCORE = 10
 
-# K-means can settle in a poor local optimum, so it is run from several starts.
-SEEDS = (1, 2, 3, 4)
-
 
 def segment_members(engagement: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each active member with a `segment`, numbered from the best attenders to the worst."""
-    members = engagement.where(F.col("engagement_status").isin("engaged", "watch", "drifting")).select(
+    active = engagement.where(F.col("engagement_status").isin("engaged", "watch", "drifting"))
+    described = active.select(
         "person_local_id",
         "engagement_status",
         "attendance_rate",
         F.coalesce("attendance_rate_last_28_days", F.lit(0.0)).alias("recent_rate"),
         F.least(F.col("consecutive_misses") / FULL_MISS_SCORE, F.lit(1.0)).alias("miss_score"),
     )
-    members, seen = materialize_measured(members, "member-features", members=F.count("*"))
-    if not seen["members"]:
-        return members.withColumn("segment", F.lit(None).cast("long"))
+    members = materialize(described, "member-features")
 
     # The features are ratios of small counts, so there are far fewer points than members.
-    assemble = VectorAssembler(inputCols=FEATURES, outputCol="features").transform
-    points = assemble(materialize(members.groupBy(FEATURES).count(), "feature-points"))
-    fits = concurrently(
-        members.sparkSession,
-        lambda seed: KMeans(k=segments, weightCol="count", seed=seed, tol=1e-3).fit(points),
-        SEEDS,
+    points, seen = materialize_measured(
+        members.groupBy(FEATURES).count(), "feature-points", points=F.count("*")
     )
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    if seen["points"] < 2:
+        return members.withColumn("segment", F.lit(1).cast("long"))
+    assemble = VectorAssembler(inputCols=FEATURES, outputCol="features").transform
+    points, clusters = assemble(points), min(segments, seen["points"])
+    k_means = KMeans(k=clusters, weightCol="count", initMode="random", seed=SEED, tol=1e-3)
+    model = k_means.fit(points)
 
     mean_rate = F.sum(F.col("attendance_rate") * F.col("count")) / F.sum("count")
     rates = dict(model.transform(points).groupBy("prediction").agg(mean_rate).collect())

@@ -1,7 +1,8 @@
 """Forecasting how many people will come to a gathering.
 
-A village's past offers several estimates. A linear regression learns how far to trust each, by
-forecasting the last weeks of the history from the time before them.
+The forecast starts from a village's recent mean. A linear regression learns how to correct that for
+the general trend, the village's longer past and the day of the week, by forecasting the last weeks
+of the history from the time before them.
 """
 
 from datetime import date, timedelta
@@ -14,14 +15,14 @@ from pyspark.sql import functions as F
 from belfry.session import materialize_measured
 
 MIN_HISTORY = 4
-ESTIMATES = ["recent_mean", "overall_mean", "weekday_mean"]
+FEATURES = ["recent_mean", "overall_excess", "weekday_excess"]
 
 # In the recent and weekday means, each gathering weighs this much of the one after it.
 DECAY = 0.75
 
 PRACTICE_PERIOD = timedelta(weeks=4)
 
-# With fewer gatherings to practise on, the estimates are simply averaged.
+# With fewer gatherings to practise on, the recent mean is left uncorrected.
 MIN_EXAMPLES = 30
 
 
@@ -31,19 +32,19 @@ def forecast_village_turnout(gatherings: DataFrame, cutoff: date) -> DataFrame:
     Of those gatherings only village and date are used, so planned ones can have a null count.
     """
     history = gatherings.where(F.col("gathering_date") < cutoff)
-    weights = _learn_weights(_with_estimates(history, cutoff - PRACTICE_PERIOD))
-    blend = sum(F.col(name) * weight for name, weight in zip(ESTIMATES, weights, strict=True))
-    return _with_estimates(gatherings, cutoff).select(
+    weights = _learn_weights(_with_features(history, cutoff - PRACTICE_PERIOD))
+    correction = sum(F.col(name) * weight for name, weight in zip(FEATURES, weights, strict=True))
+    return _with_features(gatherings, cutoff).select(
         "village_id",
         "gathering_date",
         "history_gatherings",
         "attendee_count",
-        F.greatest(blend, F.lit(0.0)).alias("predicted_attendees"),
+        F.greatest(F.col("recent_mean") + correction, F.lit(0.0)).alias("predicted_attendees"),
     )
 
 
-def _with_estimates(gatherings: DataFrame, origin: date) -> DataFrame:
-    """The gatherings from `origin` on, with the estimates that the time before it gives."""
+def _with_features(gatherings: DataFrame, origin: date) -> DataFrame:
+    """The gatherings from `origin` on, with the `FEATURES` that the time before it gives."""
     gatherings = gatherings.withColumn("weekday", F.weekday("gathering_date"))
     is_past = F.col("gathering_date") < origin
     came, weight = F.col("attendee_count"), F.col("weight")
@@ -69,18 +70,19 @@ def _with_estimates(gatherings: DataFrame, origin: date) -> DataFrame:
         gatherings.where(~is_past)
         .join(by_village, "village_id")
         .join(by_weekday, same_weekday, "left")
-        .withColumn("weekday_mean", F.coalesce("weekday_mean", "recent_mean"))
+        .withColumn("overall_excess", F.expr("overall_mean - recent_mean"))
+        .withColumn("weekday_excess", F.expr("coalesce(weekday_mean - recent_mean, 0)"))
     )
 
 
 def _learn_weights(examples: DataFrame) -> list[float]:
     examples, seen = materialize_measured(examples, "examples", examples=F.count("attendee_count"))
     if seen["examples"] < MIN_EXAMPLES:
-        return [1 / len(ESTIMATES)] * len(ESTIMATES)
+        return [0.0] * len(FEATURES)
     # Errors count relative to a village's size, or one large village would decide the fit.
-    weighted = examples.withColumn("weight", F.pow(F.col("overall_mean") + 1, -2))
-    assembled = VectorAssembler(inputCols=ESTIMATES, outputCol="features").transform(weighted)
-    regression = LinearRegression(
-        labelCol="attendee_count", weightCol="weight", fitIntercept=False, solver="normal"
+    labelled = examples.selectExpr(
+        *FEATURES, "attendee_count - recent_mean as label", "pow(overall_mean + 1, -2) as weight"
     )
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
+    regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
     return regression.fit(assembled).coefficients.toArray().tolist()

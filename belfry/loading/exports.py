@@ -18,17 +18,21 @@ _LABEL_AND_SITES = {"users": ("username", "site"), "locations": ("name", "string
 
 
 def load_exports(spark: SparkSession, files_dir: str, folder: str) -> dict[str, DataFrame]:
-    """Upsert the files in each `<files_dir>/<feed>` into `<folder>/<feed>`; return those tables."""
+    """Upsert the files in each `<files_dir>/<feed>` into `<folder>/<feed>`; return those tables.
+
+    A feed that was not delivered this time keeps the table it has.
+    """
+    delivered = Folder(spark, files_dir).names()
 
     def load(feed: str) -> DataFrame:
-        read = read_csv if feed in CSV_FEEDS else read_json_lines
-        rows = read(spark, f"{files_dir}/{feed}", EXPORTS[feed].schema)
         table = Table(spark, f"{folder}/{feed}", partition_by=BUCKET)
-        table.upsert(rows.withColumn(BUCKET, id_bucket("id")), ["id"], EXPORT_ORDER)
+        if feed in delivered:
+            read = read_csv if feed in CSV_FEEDS else read_json_lines
+            rows = read(spark, f"{files_dir}/{feed}", EXPORTS[feed].schema)
+            table.upsert(rows.withColumn(BUCKET, id_bucket("id")), ["id"], EXPORT_ORDER)
         return table.read().drop(BUCKET)
 
-    feeds = [feed for feed in Folder(spark, files_dir).names() if feed in EXPORTS]
-    return dict(zip(feeds, concurrently(spark, load, feeds), strict=True))
+    return dict(zip(EXPORTS, concurrently(spark, load, EXPORTS), strict=True))
 
 
 def export_inventory(tables: dict[str, DataFrame]) -> DataFrame:

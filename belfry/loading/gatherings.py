@@ -23,7 +23,9 @@ class GatheringStore:
         self.presence = Table(spark, f"{folder}/presence")
         self.counts = Table(spark, f"{folder}/gatherings", partition_by=BUCKET)
 
-    def apply(self, forms: DataFrame, logged: DataFrame, entries: DataFrame, batch: str) -> DataFrame:
+    def apply(
+        self, forms: DataFrame, logged: DataFrame, entries: DataFrame, batch: str
+    ) -> DataFrame:
         """Apply valid `forms`; return all gatherings with what this `batch` did to each.
 
         `logged` holds the forms' log rows and `entries` the resolved roster. After a change to the

@@ -42,8 +42,8 @@ def full_refresh_lookups(
     """Replace each lookup table by its newest snapshot, and list the records that remain."""
     snapshots = read_raw(spark, data_dir, "pco_lookups")
     tables = refresh_lookups(snapshots, f"{output_folder(spark, output_dir)}/lookups")
-    stored = union_all([snapshots.limit(0), *tables.values()])
-    return with_fields(stored, attribute("name")).select("type", "id", "name", "raw_id", "generation")
+    stored = with_fields(union_all([snapshots.limit(0), *tables.values()]), attribute("name"))
+    return stored.select("type", "id", "name", "raw_id", "generation")
 
 
 def incremental_headcount_merge(
@@ -64,7 +64,7 @@ def incremental_gathering_refresh(
     warehouse = Warehouse(spark, data_dir, settings)
     store = GatheringStore(spark, f"{output_folder(spark, output_dir)}/incremental")
     for batch, in_period in _periods("submitted_at", [settings.last_month_start]):
-        forms = warehouse.valid_forms.where(in_period)
+        forms = warehouse.form_keys.where(in_period)
         counts = store.apply(forms, warehouse.logged_people, warehouse.resolve_roster_chains, batch)
     return counts
 

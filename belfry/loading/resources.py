@@ -66,6 +66,7 @@ def refresh_lookups(snapshots: DataFrame, folder: str) -> dict[str, DataFrame]:
             (F.col("type") == record_type) & (F.col("generation") == newest[record_type])
         )
         records = greatest_per_key(snapshot, ["id"], ["extracted_at", "raw_id"])
-        return Table(spark, f"{folder}/lookup_{quote(record_type, safe='')}").replace(records).read()
+        table = Table(spark, f"{folder}/lookup_{quote(record_type, safe='')}")
+        return table.replace(records).read()
 
     return dict(zip(newest, concurrently(spark, refresh, newest), strict=True))

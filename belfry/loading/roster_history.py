@@ -33,8 +33,9 @@ def merge_roster_snapshot(snapshot: DataFrame, taken_on: date, path: str) -> Dat
     rows = fresh
     if history.exists():
         _refuse_if_older(history, taken_on)
-        closed_earlier_today = history.read([taken_on])
-        rows = union_all([_roll_over(history.read([_STILL_OPEN]), fresh, taken_on), closed_earlier_today])
+        closed_that_day = history.read([taken_on])
+        rolled_over = _roll_over(history.read([_STILL_OPEN]), fresh, taken_on)
+        rows = union_all([rolled_over, closed_that_day])
     partitioned = rows.withColumn(_PARTITION, F.coalesce("valid_to", F.lit(_STILL_OPEN)))
     return history.replace(partitioned, [taken_on, _STILL_OPEN]).read().select(COLUMNS)
 

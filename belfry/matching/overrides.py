@@ -20,8 +20,8 @@ DECISIONS = StructType([StructField(name, StringType()) for name in (*PAIR, "dec
 def read_decisions(spark: SparkSession, path: str) -> DataFrame:
     """The decisions in hand-kept CSV files. One that is neither kind fails the job."""
     decision = normalized("decision")
-    complaint = F.format_string("unknown match decision '%s'", "decision")
-    checked = F.when(decision.isin("confirm", "reject"), decision).otherwise(F.raise_error(complaint))
+    failure = F.raise_error(F.format_string("unknown match decision '%s'", "decision"))
+    checked = F.when(decision.isin("confirm", "reject"), decision).otherwise(failure)
     return read_csv(spark, path, DECISIONS).withColumns(
         {"decision": checked, **{name: cleaned(name) for name in PAIR}}
     )

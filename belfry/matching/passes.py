@@ -11,10 +11,11 @@ from belfry.session import materialize
 
 
 def phone_holders(people: DataFrame, users: DataFrame, phones: DataFrame) -> DataFrame:
-    """Each `phone_key` once for every person (`pco_person_id`) or user (`es_user_id`) who has it."""
+    """Each `phone_key` once for every person (`pco_person_id`) or user (`es_user_id`) with it."""
+    their_phones = phones.join(people, "pco_person_id", "left_semi")
     numbers = union_all(
         [
-            phones.join(people, "pco_person_id", "left_semi").select("phone_number", "pco_person_id"),
+            their_phones.select("phone_number", "pco_person_id"),
             users.selectExpr("phone as phone_number", "es_user_id"),
         ]
     )
@@ -53,9 +54,9 @@ def match_fuzzy_names(people: DataFrame, users: DataFrame) -> DataFrame:
     The inputs are the people and users without an email match. For a misspelling, one of the two
     names must be equal and the other at most two edits away.
     """
-    has_both_names = "first_key != '' and last_key != ''"
-    lone_people = people.where(has_both_names).join(users.select(NAME).distinct(), NAME, "left_anti")
-    lone_users = users.where(has_both_names).join(people.select(NAME).distinct(), NAME, "left_anti")
+    named = "first_key != '' and last_key != ''"
+    lone_people = people.where(named).join(users.select(NAME).distinct(), NAME, "left_anti")
+    lone_users = users.where(named).join(people.select(NAME).distinct(), NAME, "left_anti")
     people = materialize(
         lone_people.selectExpr(
             "pco_person_id", "first_key as pco_first", "last_key as pco_last", "nickname_key"
@@ -75,7 +76,10 @@ def match_fuzzy_names(people: DataFrame, users: DataFrame) -> DataFrame:
     aliases = union_all(
         [
             people.dropna(subset="nickname_key").selectExpr(
-                *own, "nickname_key as es_first", "pco_last as es_last", "'nickname' as match_method"
+                *own,
+                "nickname_key as es_first",
+                "pco_last as es_last",
+                "'nickname' as match_method",
             ),
             misspelled.selectExpr(*own, "es_first", "es_last", "'spelling' as match_method"),
         ]
@@ -94,8 +98,8 @@ def _misspellings(people: DataFrame, users: DataFrame) -> DataFrame:
 
     def both_ways(names: DataFrame, first: str, last: str) -> DataFrame:
         return union_all(
-            names.selectExpr(f"struct('{part}' as part, {equal} as name) as block", f"{near} as word")
-            for part, equal, near in (("first", first, last), ("last", last, first))
+            names.selectExpr(f"('{part}' as part, {same} as name) as block", f"{near} as word")
+            for part, same, near in (("first", first, last), ("last", last, first))
         )
 
     near = near_spellings(

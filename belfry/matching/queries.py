@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from belfry.matching import clusters, passes, upkeep
 from belfry.models.identity import without_email_match
 from belfry.plans.warehouse import Warehouse
-from belfry.staging import people_system
 
 
 def match_by_phone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,10 +21,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """People and users grouped by credible email, name and phone matches, to find duplicates."""
     warehouse = Warehouse(spark, data_dir)
     return clusters.identity_clusters(
-        warehouse.person_keys,
-        warehouse.user_keys,
-        warehouse.match_blocks,
-        warehouse.match_offers,
+        *warehouse.together("person_keys", "user_keys", "match_blocks", "match_offers"),
         passes.sole_phone_pairs(phone_holders(warehouse)),
     )
 
@@ -33,7 +29,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_contacts_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """One email, phone and locality per person, each from the best system that has one."""
     warehouse = Warehouse(spark, data_dir)
-    return upkeep.merge_contacts_by_priority(warehouse.dim_person, warehouse.users)
+    return upkeep.merge_contacts_by_priority(warehouse.dim_person, warehouse.stage_es_users)
 
 
 def unknown_people_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +40,8 @@ def unknown_people_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_holders(warehouse: Warehouse) -> DataFrame:
     """The phone numbers of the people and users that the phone pass considers."""
-    phones = warehouse.staged(people_system.PHONE_NUMBERS)
-    return passes.phone_holders(*_without_email_match(warehouse), phones)
+    return passes.phone_holders(*_without_email_match(warehouse), warehouse.stage_phone_numbers)
 
 
 def _without_email_match(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    return without_email_match(warehouse.person_keys, warehouse.user_keys, warehouse.shared_emails)
+    return without_email_match(*warehouse.together("person_keys", "user_keys", "shared_emails"))

@@ -1,12 +1,12 @@
 with person_numbers as (
-    select distinct pco_person_id, regexp_replace(phone_number, '[^0-9]', '', 'g')[-10:] as phone_key
+    select distinct pco_person_id, regexp_replace(phone_number, '\D', '', 'g')[-10:] as phone_key
     from stage_contacts
     semi join stage_people using (pco_person_id)
     anti join email_pairs using (pco_person_id)
     where type = 'PhoneNumber'
 ),
 user_numbers as (
-    select es_user_id, regexp_replace(phone, '[^0-9]', '', 'g')[-10:] as phone_key
+    select es_user_id, regexp_replace(phone, '\D', '', 'g')[-10:] as phone_key
     from stage_es_users
     anti join email_pairs using (es_user_id)
 )

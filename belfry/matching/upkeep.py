@@ -39,7 +39,7 @@ def merge_contacts_by_priority(persons: DataFrame, users: DataFrame) -> DataFram
 
 
 def unknown_people_queue(check_ins: DataFrame, people: DataFrame) -> DataFrame:
-    """The check-ins without a known person, with a suggestion where just one person has the name."""
+    """The check-ins without a known person, with a suggestion where one person has the name."""
     known = people.select("pco_person_id", F.lit(True).alias("is_known"))
     unknown = left_join_sparse(check_ins, known, "pco_person_id", "pco_check_in_id").where(
         F.isnull("is_known")

@@ -25,6 +25,11 @@ def valid_forms(forms: DataFrame) -> DataFrame:
     return forms.where(F.col("status") == "processed").dropna(subset=GATHERING)
 
 
+def form_keys(forms: DataFrame) -> DataFrame:
+    """The few columns of valid forms that place a log row at a gathering."""
+    return forms.select("submission_id", *GATHERING, "church_code", "submitted_at")
+
+
 def logged_people(log: DataFrame, corrections: DataFrame) -> DataFrame:
     """The log's attended rows under today's ids; the logged id is `submitted_person_local_id`."""
     return with_current_ids(log.where("attended_flag"), corrections).selectExpr(

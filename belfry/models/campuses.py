@@ -1,4 +1,4 @@
-"""Campuses of the people system, and the engagement system's sites and groups that belong to them."""
+"""Campuses of the people system, with the engagement system's sites and groups at each."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

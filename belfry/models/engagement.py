@@ -31,7 +31,7 @@ def member_engagement(
         F.min("gathering_date").alias("first_date"),
         F.max("gathering_date").alias("last_date"),
     ]
-    is_since_last_visit = F.expr("last_attended_date is null or gathering_date > last_attended_date")
+    is_since_last_visit = F.expr("coalesce(gathering_date > last_attended_date, true)")
     expected = (
         expected_attendance(gatherings.select(GATHERING), windows)
         .groupBy("person_local_id")
@@ -86,6 +86,5 @@ def member_engagement(
 def mart_member_engagement(engagement: DataFrame, members: DataFrame) -> DataFrame:
     """`member_engagement` with each member's name, village and link to the people system."""
     attributes = [name for name in members.columns if name not in engagement.columns]
-    return engagement.join(members.select("person_local_id", *attributes), "person_local_id").select(
-        layouts.MART_MEMBER_ENGAGEMENT
-    )
+    described = engagement.join(members.select("person_local_id", *attributes), "person_local_id")
+    return described.select(layouts.MART_MEMBER_ENGAGEMENT)

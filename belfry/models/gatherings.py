@@ -44,9 +44,14 @@ def fact_village_submission(forms: DataFrame, log: DataFrame, villages: DataFram
     )
 
 
-def reported_gatherings(forms: DataFrame) -> DataFrame:
-    """What the valid forms of each gathering say about it; a later form overrides an earlier."""
-    return forms.groupBy(GATHERING).agg(
+def held_gatherings(forms: DataFrame) -> DataFrame:
+    """Each gathering that has a valid form, with the church that its forms last named."""
+    return forms.groupBy(GATHERING).agg(last_known("church_code", FORM_ORDER).alias("church_code"))
+
+
+def gathering_details(forms: DataFrame, villages: DataFrame) -> DataFrame:
+    """Each gathering with its village, its week and what its forms say; a later form overrides."""
+    reported = forms.groupBy(GATHERING).agg(
         last_known("church_code", FORM_ORDER).alias("church_code"),
         last_known("gathering_type", FORM_ORDER).alias("gathering_type"),
         last_known("activity_label", FORM_ORDER).alias("activity_label"),
@@ -57,6 +62,17 @@ def reported_gatherings(forms: DataFrame) -> DataFrame:
         F.min("submitted_at").alias("first_submitted_at"),
         F.max("submitted_at").alias("last_submitted_at"),
     )
+    day = F.col("gathering_date")
+    villages = villages.select("village_id", *layouts.VILLAGE_PROFILE)
+    return reported.join(villages, "village_id", "left").withColumns(
+        {
+            "village_gathering_sk": hash_key("village_id", day.cast("string")),
+            "gathering_iso_year": iso_year(day),
+            "gathering_iso_week": iso_week(day),
+            "gathering_week_start_date": week_start(day),
+            "is_resubmitted": F.col("submission_count") > 1,
+        }
+    )
 
 
 def with_attendee_count(gatherings: DataFrame, present: DataFrame) -> DataFrame:
@@ -80,22 +96,9 @@ def with_turnout(gatherings: DataFrame, present: DataFrame, windows: DataFrame)
     )
 
 
-def fact_village_gathering(turnout: DataFrame, villages: DataFrame) -> DataFrame:
-    """Each gathering with its turnout, its place in the calendar and its village."""
-    day = F.col("gathering_date")
-    return (
-        turnout.join(villages.drop("church_code"), "village_id", "left")
-        .withColumns(
-            {
-                "village_gathering_sk": hash_key("village_id", day.cast("string")),
-                "gathering_iso_year": iso_year(day),
-                "gathering_iso_week": iso_week(day),
-                "gathering_week_start_date": week_start(day),
-                "is_resubmitted": F.col("submission_count") > 1,
-            }
-        )
-        .select(layouts.FACT_VILLAGE_GATHERING)
-    )
+def fact_village_gathering(details: DataFrame, present: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each gathering with its details and its turnout."""
+    return with_turnout(details, present, windows).select(layouts.FACT_VILLAGE_GATHERING)
 
 
 def with_trend(turnout: DataFrame, as_of: date) -> DataFrame:

@@ -46,15 +46,16 @@ def user_keys(users: DataFrame) -> DataFrame:
     )
 
 
+def email_keys(emails: DataFrame) -> DataFrame:
+    """Each person's primary, unblocked addresses as they are compared."""
+    usable = emails.where("is_primary and not is_blocked")
+    return usable.select("pco_person_id", normalized("email_address").alias("email")).distinct()
+
+
 def shared_emails(emails: DataFrame, people: DataFrame, users: DataFrame) -> DataFrame:
-    """Each known person with every primary, unblocked `email` that is also a user's username."""
-    return (
-        emails.where("is_primary and not is_blocked")
-        .select("pco_person_id", normalized("email_address").alias("email"))
-        .join(users.where("email != ''"), "email", "left_semi")
-        .join(people, "pco_person_id", "left_semi")
-        .distinct()
-    )
+    """The `email_keys` of known people that are also some user's username."""
+    usernames = users.where("email != ''").select("email").distinct()
+    return emails.join(usernames, "email", "left_semi").join(people, "pco_person_id", "left_semi")
 
 
 def without_email_match(

@@ -7,6 +7,12 @@ USER_PROFILE = """
     last_discipleship_activity
 """.split()
 
+# What a gathering takes over from its village.
+VILLAGE_PROFILE = """
+    church_sk church_name village_name leader_names academic_year pco_campus_id campus_name
+    village_status
+""".split()
+
 DIM_PERSON = """
     pco_person_id es_user_id es_match_method es_match_confidence es_campus_match first_name
     last_name full_name nickname given_name middle_name gender membership status birthdate

@@ -12,7 +12,7 @@ from belfry.session import output_folder
 from belfry.settings import DEFAULTS, Settings
 from belfry.sources.tables import Table
 from belfry.staging import engagement_system, people_system
-from belfry.staging.queries import stage_reporting_problems
+from belfry.staging.type_problems import stage_and_report
 
 
 def dim_campus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +67,7 @@ def dim_course(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_check_ins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check-ins without their child-safety details. Ill-typed values are stored and logged."""
-    check_ins = stage_reporting_problems(
-        spark, data_dir, people_system.CHECK_INS, "check_ins", output_dir
-    )
+    check_ins = stage_and_report(spark, data_dir, people_system.CHECK_INS, output_dir)
     return check_ins.drop(*people_system.PRIVATE_CHECK_IN_COLUMNS)
 
 
@@ -151,13 +149,13 @@ def fact_village_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_group_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and the groups that they name exactly in their group list."""
     warehouse = Warehouse(spark, data_dir)
-    return groups.exact_group_membership(warehouse.dim_group, warehouse.users)
+    return groups.exact_group_membership(warehouse.dim_group, warehouse.stage_es_users)
 
 
 def group_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group with its place in the tree and the groups and users below it, for coaches."""
     warehouse = Warehouse(spark, data_dir)
-    return groups.group_hierarchy_rollup(warehouse.dim_group, warehouse.users)
+    return groups.group_hierarchy_rollup(warehouse.dim_group, warehouse.stage_es_users)
 
 
 def mart_attendance_trends(
@@ -221,9 +219,7 @@ def person_monthly_snapshot(
     """Store, by month, each person's recent activity at every month's end of the school year."""
     warehouse = Warehouse(spark, data_dir, settings)
     snapshot = snapshots.person_monthly_snapshot(
-        warehouse.person_keys,
-        warehouse.fact_check_ins,
-        warehouse.linked_presence,
+        *warehouse.together("person_keys", "fact_check_ins", "linked_presence"),
         snapshots.month_ends(settings.school_year_start, settings.as_of),
     )
     path = f"{output_folder(spark, output_dir)}/snapshots/person_monthly"
@@ -232,5 +228,5 @@ def person_monthly_snapshot(
 
 def _store(warehouse: Warehouse, name: str, output_dir: str | None) -> DataFrame:
     """Store one table, but none of those it is made from."""
-    stored = TABLES[name].at(warehouse.spark, output_folder(warehouse.spark, output_dir))
-    return stored.replace(getattr(warehouse, name)).read()
+    stored = TABLES[name].table(warehouse.spark, output_folder(warehouse.spark, output_dir))
+    return stored.replace(warehouse.named(name)).read()

@@ -1,5 +1,6 @@
 with members as (
-    select m.person_local_id, m.village_id, m.retired_date, min(e.first_seen_date) as first_seen_date
+    select
+        m.person_local_id, m.village_id, m.retired_date, min(e.first_seen_date) as first_seen_date
     from resolve_roster_chains as m
     join resolve_roster_chains as e on e.current_person_local_id = m.person_local_id
     group by all

@@ -7,7 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 2_000
+from belfry.session import materialize, spread
+
+# A key is hot if it gives more pairs than two slices of this many rows do.
+ROWS_PER_SLICE = 1_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -45,30 +48,29 @@ def spread_join(
     a huge output. So each side of a hot key is cut into slices, and every slice of one side meets
     every slice of the other under its own shuffle key. Other keys are not replicated.
 
-    Both inputs are read twice and should be cheap to scan.
+    Both inputs are counted by key first, and should be cheap to scan.
     """
-    sides = union_all(
-        [
-            left.select(*keys, F.lit(True).alias("_is_left")),
-            right.select(*keys, F.lit(False).alias("_is_left")),
-        ]
-    )
+    sides = left.selectExpr(*keys, "true as _is_left").union(right.selectExpr(*keys, "false"))
     hot_keys = (
         sides.groupBy(keys)
-        .agg(
-            F.ceil(F.count_if("_is_left") / rows_per_slice).alias("_left_slices"),
-            F.ceil(F.count_if(~F.col("_is_left")) / rows_per_slice).alias("_right_slices"),
-        )
-        .where("_left_slices * _right_slices > 1")
+        .agg(F.expr("count_if(_is_left) as _lefts"), F.expr("count_if(not _is_left) as _rights"))
+        .where(f"double(_lefts) * _rights > {rows_per_slice**2}")
     )
+    if hot_keys.isEmpty():
+        return left.join(right, keys)
+    hot_keys = materialize(hot_keys, "hot-keys")
+    cell = [*keys, "_lefts_slice", "_rights_slice"]
 
     def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_slices, other_slices = (F.coalesce(f"{side}s", F.lit(1)) for side in (own, other))
-        return rows.join(hot_keys, keys, "left").select(
+        own_slices, other_slices = (
+            F.ceil(F.coalesce(side, F.lit(1)) / rows_per_slice) for side in (own, other)
+        )
+        in_cells = rows.join(hot_keys, keys, "left").select(
             *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), own_slices).alias(own),
-            F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(other),
+            F.pmod(F.xxhash64(*rows.columns), own_slices).alias(f"{own}_slice"),
+            F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(f"{other}_slice"),
         )
+        return spread(in_cells, *cell)
 
-    cell = ["_left_slice", "_right_slice"]
-    return sliced(left, *cell).join(sliced(right, *reversed(cell)), keys + cell).drop(*cell)
+    pairs = sliced(left, "_lefts", "_rights").join(sliced(right, "_rights", "_lefts"), cell)
+    return pairs.drop("_lefts_slice", "_rights_slice")

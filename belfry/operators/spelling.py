@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belfry.operators.joins import union_all
-from belfry.session import materialize
+from belfry.session import materialize, spread
 
 MAX_EDITS = 2
 SEGMENTS = 5
@@ -86,6 +86,7 @@ def _signatures(words: DataFrame, masks: list[tuple[int, int, int, int]]) -> Dat
     middle = F.substr("word", cut(first + 1) + first_growth + 1, cut(second) - cut(first + 1))
     tail = F.right("word", unedited_length - cut(second + 1))
     all_masks = F.expr(f"array({', '.join(f'array{mask}' for mask in masks)})")
-    return words.select("block", "word", F.explode(all_masks).alias("mask")).withColumn(
+    masked = spread(words, "word").select("block", "word", F.explode(all_masks).alias("mask"))
+    return masked.withColumn(
         "signature", F.xxhash64(unedited_length, first, second, head, middle, tail)
     )

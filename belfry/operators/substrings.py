@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belfry.operators.joins import spread_join, union_all
-from belfry.session import materialize, materialize_measured
+from belfry.session import materialize, materialize_measured, spread
 
 # Lengths that an anchor can have. Long anchors are selective; each length in use costs one more
 # piece per character of text.
@@ -47,7 +47,7 @@ def _count_by_anchor(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     )
     widths = F.lit(sorted(seen["widths"])).cast("array<int>")
     found = (
-        _pieces(texts.withColumn("width", F.explode(widths)), "text")
+        _pieces(spread(texts, "text_id").withColumn("width", F.explode(widths)), "text")
         .select("text_id", "piece")
         .join(wanted.select("piece").distinct(), "piece", "left_semi")
     )

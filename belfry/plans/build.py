@@ -5,13 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import SparkSession
 
 from belfry.plans.warehouse import TABLES, Warehouse
-from belfry.session import concurrently
 from belfry.settings import DEFAULTS, Settings
+from belfry.sources.raw import RawTables
 
 
 def build_tables(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: RawTables,
     output_dir: str,
     names: Collection[str],
     settings: Settings = DEFAULTS,
@@ -25,13 +25,13 @@ def build_tables(
         raise ValueError(f"no such warehouse tables: {', '.join(unknown)}")
     warehouse = Warehouse(spark, data_dir, settings, output_dir)
     # The tables declared last have the longest chains of inputs, so they are started first.
-    concurrently(spark, warehouse.named, [name for name in reversed(TABLES) if name in names])
+    warehouse.together(*(name for name in reversed(TABLES) if name in names))
     return warehouse
 
 
 def publish_tables(spark: SparkSession, output_dir: str) -> list[str]:
     """Make the tables built into `output_dir` available to SQL, and return their names."""
-    stored = {name: published.at(spark, output_dir) for name, published in TABLES.items()}
+    stored = {name: published.table(spark, output_dir) for name, published in TABLES.items()}
     built = [name for name, table in stored.items() if table.exists()]
     for name in built:
         stored[name].read().createOrReplaceTempView(name)

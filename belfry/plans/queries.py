@@ -17,7 +17,9 @@ from belfry.quality import suites
 from belfry.quality.assertions import ASSERTIONS
 from belfry.session import concurrently, output_folder
 from belfry.settings import DEFAULTS, Settings
+from belfry.sources.raw import RawTables
 from belfry.sources.tables import Table
+from belfry.staging.views import publish_views
 
 ATTENDANCE_MARTS = ("mart_village_attendance", "mart_member_engagement")
 
@@ -28,7 +30,10 @@ def run_report(spark: SparkSession, output_dir: str) -> Table:
 
 
 def daily_warehouse_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: RawTables,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Rebuild, store and test every table as of `settings.as_of`; return each one's row count.
 
@@ -36,7 +41,7 @@ def daily_warehouse_build(
     """
     output_dir = output_folder(spark, output_dir)
     built = build_tables(spark, data_dir, output_dir, TABLES, settings)
-    built.publish_staging_views()
+    publish_views(spark, data_dir)
     tests = [*suites.warehouse_tests(built), *suites.staging_tests(built)]
     suites.run_tests(spark, tests, run_report(spark, output_dir))
 
@@ -50,7 +55,7 @@ def daily_warehouse_build(
 
 def village_attendance_build(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: RawTables,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     marts: Collection[str] = ATTENDANCE_MARTS,

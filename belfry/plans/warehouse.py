@@ -1,11 +1,9 @@
-"""The warehouse as lazy attributes: asking for a table builds just what that table needs."""
+"""The warehouse: which model makes each table, and from what."""
 
-import threading
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import wraps
+from operator import attrgetter, methodcaller
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from belfry.models import (
     activity,
@@ -19,359 +17,253 @@ from belfry.models import (
     roster,
     villages,
 )
-from belfry.session import materialize
-from belfry.settings import DEFAULTS, Settings
-from belfry.sources.raw import read_raw
-from belfry.sources.tables import Table
+from belfry.models.attendance import ATTENDANCE, GATHERING
+from belfry.plans.steps import Published, Step, Steps
 from belfry.staging import engagement_system, people_system, workbook
-from belfry.staging.views import Source, publish_views
+from belfry.staging.views import Source
 from belfry.staging.workbook import Tab
 
-Model = Callable[["Warehouse"], DataFrame]
+_SETTINGS = attrgetter("settings")
+_AS_OF = attrgetter("settings.as_of")
 
 
-@dataclass(frozen=True)
-class Published:
-    """A table that builds store, with the columns that identify one of its rows."""
+def _raw(source: Source) -> Callable[[Steps], DataFrame]:
+    return methodcaller("raw", source.table)
 
-    name: str
-    layer: str
-    key: tuple[str, ...]
 
-    def at(self, spark: SparkSession, output_dir: str) -> Table:
-        """The stored table within a warehouse folder."""
-        return Table(spark, f"{output_dir}/{self.layer}/{self.name}")
+def _staged(source: Source, without: tuple[str, ...] = ()) -> Step:
+    """The typed view of a source."""
+    return Step(lambda raw: source.stage(raw).drop(*without), _raw(source))
 
 
-TABLES: dict[str, Published] = {}
+def _kept(tab: Tab, shared: bool = False) -> Step:
+    """The typed view of a workbook tab, with one row per id."""
+    return Step(tab.kept, _raw(tab), shared=shared)
 
 
-def step(shared: bool = False) -> Callable[[Model], property]:
-    """Declare an intermediate result. A shared one has several readers and is computed once."""
-    return lambda model: _attribute(model, shared)
+def _records(source: Source, *key: str, without: tuple[str, ...] = ()) -> Published:
+    """A core table that is just the current records of one source."""
+    view = _staged(source, without)
+    return Published(view.model, *view.inputs, key=list(key))
 
 
-def table(layer: str, *key: str, shared: bool = False) -> Callable[[Model], property]:
-    """Declare a step that is also a published table of `layer`."""
+def _presence(warehouse: "Warehouse") -> DataFrame:
+    """Who was where: read from the stored table in a build, and otherwise without provenance."""
+    return warehouse.resolve_attendance if warehouse.output_dir else warehouse.bare_presence
 
-    def declare(model: Model) -> property:
-        TABLES[model.__name__] = Published(model.__name__, layer, key)
-        return _attribute(model, shared)
 
-    return declare
-
-
-def _attribute(model: Model, shared: bool) -> property:
-    name = model.__name__
-
-    def compute(warehouse: "Warehouse") -> DataFrame:
-        rows = model(warehouse)
-        if warehouse.output_dir and name in TABLES:
-            return TABLES[name].at(warehouse.spark, warehouse.output_dir).replace(rows).read()
-        return materialize(rows, name) if shared else rows
-
-    @wraps(model)
-    def get(warehouse: "Warehouse") -> DataFrame:
-        return warehouse.once(name, lambda: compute(warehouse))
-
-    return property(get)
-
-
-class Warehouse:
-    """Every dimension, fact and mart over the raw tables in `data_dir`.
+class Warehouse(Steps):
+    """Every dimension, fact and mart as an attribute. Asking for one computes just what it needs.
 
     Without an `output_dir` the tables are plain DataFrames. With one, each table is stored there
-    when it is first needed and read back by the tables after it, so they get built in dependency
-    order. An instance reflects one state of the raw tables and may be used from several threads.
+    when it is first needed and read back by those after it, so they are built in dependency order.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        settings: Settings = DEFAULTS,
-        output_dir: str | None = None,
-    ) -> None:
-        self.spark = spark
-        self.data_dir = data_dir
-        self.settings = settings
-        self.output_dir = output_dir
-        self._frames: dict[object, DataFrame] = {}
-        self._locks: dict[object, threading.Lock] = {}
-
-    def once(self, key: object, compute: Callable[[], DataFrame]) -> DataFrame:
-        """The result of the first `compute` under this key; other threads wait for it."""
-        with self._locks.setdefault(key, threading.Lock()):
-            if key not in self._frames:
-                self._frames[key] = compute()
-            return self._frames[key]
-
-    def raw(self, name: str) -> DataFrame:
-        """A raw table."""
-        return self.once(("raw", name), lambda: read_raw(self.spark, self.data_dir, name))
-
-    def staged(self, source: Source) -> DataFrame:
-        """The typed view of a source."""
-        return self.once(source, lambda: source.stage(self.raw(source.table)))
-
-    def kept(self, tab: Tab) -> DataFrame:
-        """The typed view of a workbook tab with one row per id."""
-        return self.once(("kept", tab), lambda: tab.kept(self.raw(tab.table)))
-
-    def named(self, name: str) -> DataFrame:
-        """A table or step by its name."""
-        return getattr(self, name)
-
-    def publish_staging_views(self) -> None:
-        """Make every staged source available to SQL."""
-        publish_views(self.staged)
-
-    # Tables that are the current records of one source.
-
-    @table("core", "pco_household_id")
-    def dim_household(self) -> DataFrame:
-        return self.staged(people_system.HOUSEHOLDS)
-
-    @table("core", "pco_plan_id")
-    def dim_plan(self) -> DataFrame:
-        return self.staged(people_system.PLANS).drop("plan_notes_count")
-
-    @table("core", "type", "id")
-    def service_lookup_dimensions(self) -> DataFrame:
-        return self.staged(people_system.SERVICE_LOOKUPS)
-
-    @step()
-    def dim_check_in_event(self) -> DataFrame:
-        return self.staged(people_system.CHECK_IN_EVENTS)
-
-    @step()
-    def dim_service_type(self) -> DataFrame:
-        return self.staged(people_system.SERVICE_TYPES)
-
-    @step()
-    def dim_service_team(self) -> DataFrame:
-        return self.staged(people_system.SERVICE_TEAMS).drop("default_prepare_notifications")
-
-    @table("core", "es_group_id")
-    def dim_group(self) -> DataFrame:
-        return self.staged(engagement_system.GROUPS)
-
-    @table("core", "es_team_id")
-    def dim_team(self) -> DataFrame:
-        return self.staged(engagement_system.TEAMS)
-
-    @table("core", "es_course_id")
-    def dim_course(self) -> DataFrame:
-        return self.staged(engagement_system.COURSES)
-
-    @table("core", "pco_check_in_id")
-    def fact_check_ins(self) -> DataFrame:
-        return self.staged(people_system.CHECK_INS).drop(*people_system.PRIVATE_CHECK_IN_COLUMNS)
-
-    @table("core", "pco_headcount_id")
-    def fact_headcounts(self) -> DataFrame:
-        return self.staged(people_system.HEADCOUNTS)
-
-    @table("core", "es_event_id")
-    def fact_es_events(self) -> DataFrame:
-        return self.staged(engagement_system.EVENTS)
+    # Staging views.
+
+    stage_people = _staged(people_system.PEOPLE)
+    stage_contacts = _staged(people_system.CONTACTS)
+    stage_emails = _staged(people_system.EMAILS)
+    stage_phone_numbers = _staged(people_system.PHONE_NUMBERS)
+    stage_field_data = _staged(people_system.FIELD_DATA)
+    stage_field_definitions = _staged(people_system.FIELD_DEFINITIONS)
+    stage_campuses = _staged(people_system.CAMPUSES)
+    stage_es_users = _staged(engagement_system.USERS)
+    stage_es_locations = _staged(engagement_system.LOCATIONS)
+    stage_churches = _staged(workbook.CHURCHES)
+    stage_villages = _staged(workbook.VILLAGES)
+    stage_roster = _staged(workbook.ROSTER)
+    stage_submissions = _staged(workbook.SUBMISSIONS)
+    stage_attendance_log = _staged(workbook.ATTENDANCE_LOG)
+
+    kept_churches = _kept(workbook.CHURCHES)
+    kept_villages = _kept(workbook.VILLAGES)
+    kept_roster = _kept(workbook.ROSTER, shared=True)
+    kept_forms = _kept(workbook.SUBMISSIONS)
+
+    # Dimensions and facts of a single source.
+
+    dim_household = _records(people_system.HOUSEHOLDS, "pco_household_id")
+    dim_plan = _records(people_system.PLANS, "pco_plan_id", without=("plan_notes_count",))
+    dim_group = _records(engagement_system.GROUPS, "es_group_id")
+    dim_team = _records(engagement_system.TEAMS, "es_team_id")
+    dim_course = _records(engagement_system.COURSES, "es_course_id")
+    fact_es_events = _records(engagement_system.EVENTS, "es_event_id")
+    fact_headcounts = _records(people_system.HEADCOUNTS, "pco_headcount_id")
+    fact_check_ins = _records(
+        people_system.CHECK_INS, "pco_check_in_id", without=people_system.PRIVATE_CHECK_IN_COLUMNS
+    )
+
+    # These three small dimensions are stored as one table.
+    service_lookup_dimensions = _records(people_system.SERVICE_LOOKUPS, "type", "id")
+    dim_check_in_event = _staged(people_system.CHECK_IN_EVENTS)
+    dim_service_type = _staged(people_system.SERVICE_TYPES)
+    dim_service_team = _staged(
+        people_system.SERVICE_TEAMS, without=("default_prepare_notifications",)
+    )
 
     # People and users.
 
-    @step()
-    def users(self) -> DataFrame:
-        return self.staged(engagement_system.USERS)
-
-    @table("core", "pco_campus_id", "es_location_id")
-    def dim_campus(self) -> DataFrame:
-        return campuses.dim_campus(
-            self.staged(people_system.CAMPUSES), self.staged(engagement_system.LOCATIONS)
-        )
-
-    @table("core", "pco_person_id")
-    def person_custom_fields(self) -> DataFrame:
-        return people.person_custom_fields(
-            self.staged(people_system.FIELD_DATA), self.staged(people_system.FIELD_DEFINITIONS)
-        )
-
-    @step()
-    def primary_contacts(self) -> DataFrame:
-        return people.primary_contacts(self.staged(people_system.CONTACTS))
-
-    @step(shared=True)
-    def person_keys(self) -> DataFrame:
-        return identity.person_keys(self.staged(people_system.PEOPLE))
-
-    @step(shared=True)
-    def user_keys(self) -> DataFrame:
-        return identity.user_keys(self.users)
-
-    @step(shared=True)
-    def shared_emails(self) -> DataFrame:
-        emails = self.staged(people_system.EMAILS)
-        return identity.shared_emails(emails, self.person_keys, self.user_keys)
-
-    @step(shared=True)
-    def match_blocks(self) -> DataFrame:
-        return identity.match_blocks(self.person_keys, self.shared_emails, self.dim_campus)
-
-    @step(shared=True)
-    def match_offers(self) -> DataFrame:
-        return identity.match_offers(self.match_blocks, self.person_keys, self.user_keys)
-
-    @step()
-    def best_matches(self) -> DataFrame:
-        return identity.best_matches(self.match_blocks, self.match_offers)
-
-    @table("core", "pco_person_id", "es_user_id")
-    def bridge_person_identity(self) -> DataFrame:
-        return identity.bridge_person_identity(self.match_blocks, self.match_offers)
-
-    @table("core", "pco_person_id", "es_user_id")
-    def dim_person(self) -> DataFrame:
-        return people.dim_person(
-            self.staged(people_system.PEOPLE),
-            self.primary_contacts,
-            self.person_custom_fields,
-            self.users,
-            self.best_matches,
-            self.match_offers,
-        )
-
-    # Villages and their members.
-
-    @step()
-    def villages_with_church(self) -> DataFrame:
-        return villages.villages_with_church(
-            self.kept(workbook.VILLAGES), self.kept(workbook.CHURCHES)
-        )
-
-    @table("core", "village_id", shared=True)
-    def dim_village(self) -> DataFrame:
-        return villages.dim_village(self.villages_with_church, self.staged(people_system.CAMPUSES))
-
-    @step(shared=True)
-    def roster_entries(self) -> DataFrame:
-        return self.kept(workbook.ROSTER)
-
-    @step(shared=True)
-    def roster_corrections(self) -> DataFrame:
-        return roster.roster_corrections(self.roster_entries)
-
-    @table("core", "person_local_id")
-    def resolve_roster_chains(self) -> DataFrame:
-        return roster.resolve_roster_chains(self.roster_entries, self.roster_corrections)
-
-    @step()
-    def roster_links(self) -> DataFrame:
-        return roster.link_roster_to_people(
-            self.resolve_roster_chains, self.dim_village, self.person_keys
-        )
-
-    @table("core", "person_local_id")
-    def dim_village_member(self) -> DataFrame:
-        return roster.dim_village_member(
-            self.resolve_roster_chains, self.membership_windows, self.roster_links, self.dim_village
-        )
-
-    # Gatherings and attendance.
-
-    @step(shared=True)
-    def forms(self) -> DataFrame:
-        return self.kept(workbook.SUBMISSIONS)
-
-    @step()
-    def valid_forms(self) -> DataFrame:
-        return attendance.valid_forms(self.forms)
-
-    @step()
-    def logged_people(self) -> DataFrame:
-        log = self.staged(workbook.ATTENDANCE_LOG)
-        return attendance.logged_people(log, self.roster_corrections)
-
-    @table("core", *attendance.ATTENDANCE)
-    def resolve_attendance(self) -> DataFrame:
-        return attendance.resolve_attendance(self.valid_forms, self.logged_people)
-
-    @step()
-    def presence(self) -> DataFrame:
-        if self.output_dir:
-            return self.resolve_attendance.select(attendance.ATTENDANCE)
-        return materialize(attendance.presence(self.valid_forms, self.logged_people), "presence")
-
-    @step()
-    def linked_presence(self) -> DataFrame:
-        return attendance.linked_presence(self.presence, self.roster_links)
-
-    @table("core", "person_local_id", shared=True)
-    def membership_windows(self) -> DataFrame:
-        return attendance.membership_windows(self.resolve_roster_chains, self.presence)
-
-    @step()
-    def reported_gatherings(self) -> DataFrame:
-        return gatherings.reported_gatherings(self.valid_forms)
-
-    @step()
-    def turnout(self) -> DataFrame:
-        return gatherings.with_turnout(
-            self.reported_gatherings, self.presence, self.membership_windows
-        )
-
-    @step()
-    def roll_call(self) -> DataFrame:
-        return attendance.roll_call(
-            self.reported_gatherings, self.membership_windows, self.presence
-        )
-
-    @step()
-    def member_engagement(self) -> DataFrame:
-        return engagement.member_engagement(
-            self.reported_gatherings, self.membership_windows, self.presence, self.settings
-        )
-
-    @table("core", "submission_id")
-    def fact_village_submission(self) -> DataFrame:
-        log = self.staged(workbook.ATTENDANCE_LOG)
-        return gatherings.fact_village_submission(self.forms, log, self.dim_village)
-
-    @table("core", *attendance.GATHERING, shared=True)
-    def fact_village_gathering(self) -> DataFrame:
-        return gatherings.fact_village_gathering(self.turnout, self.dim_village)
-
-    @table("core", *attendance.ATTENDANCE)
-    def fact_village_attendance(self) -> DataFrame:
-        return attendance.fact_village_attendance(
-            self.fact_village_gathering,
-            self.membership_windows,
-            self.resolve_attendance,
-            self.dim_village_member,
-        )
+    dim_campus = Published(
+        campuses.dim_campus,
+        stage_campuses,
+        stage_es_locations,
+        key=["pco_campus_id", "es_location_id"],
+    )
+    person_custom_fields = Published(
+        people.person_custom_fields,
+        stage_field_data,
+        stage_field_definitions,
+        key=["pco_person_id"],
+    )
+    primary_contacts = Step(people.primary_contacts, stage_contacts)
+
+    person_keys = Step(identity.person_keys, stage_people, shared=True)
+    user_keys = Step(identity.user_keys, stage_es_users, shared=True)
+    email_keys = Step(identity.email_keys, stage_emails, shared=True)
+    shared_emails = Step(identity.shared_emails, email_keys, person_keys, user_keys)
+    match_blocks = Step(identity.match_blocks, person_keys, shared_emails, dim_campus, shared=True)
+    match_offers = Step(identity.match_offers, match_blocks, person_keys, user_keys, shared=True)
+    best_matches = Step(identity.best_matches, match_blocks, match_offers)
+
+    bridge_person_identity = Published(
+        identity.bridge_person_identity,
+        match_blocks,
+        match_offers,
+        key=["pco_person_id", "es_user_id"],
+    )
+    dim_person = Published(
+        people.dim_person,
+        stage_people,
+        primary_contacts,
+        person_custom_fields,
+        stage_es_users,
+        best_matches,
+        match_offers,
+        key=["pco_person_id", "es_user_id"],
+    )
+
+    # Villages and their rosters.
+
+    villages_with_church = Step(villages.villages_with_church, kept_villages, kept_churches)
+    dim_village = Published(
+        villages.dim_village, villages_with_church, stage_campuses, key=["village_id"], shared=True
+    )
+    roster_corrections = Step(roster.roster_corrections, kept_roster, shared=True)
+    resolve_roster_chains = Published(
+        roster.resolve_roster_chains, kept_roster, roster_corrections, key=["person_local_id"]
+    )
+    roster_links = Step(
+        roster.link_roster_to_people, resolve_roster_chains, dim_village, person_keys, shared=True
+    )
+
+    # Who was present, and who was a member when.
+
+    valid_forms = Step(attendance.valid_forms, kept_forms)
+    form_keys = Step(attendance.form_keys, valid_forms, shared=True)
+    logged_people = Step(attendance.logged_people, stage_attendance_log, roster_corrections)
+    resolve_attendance = Published(
+        attendance.resolve_attendance, form_keys, logged_people, key=ATTENDANCE
+    )
+    bare_presence = Step(attendance.presence, form_keys, logged_people, shared=True)
+    presence = Step(lambda rows: rows.select(ATTENDANCE), _presence)
+    linked_presence = Step(attendance.linked_presence, presence, roster_links)
+    membership_windows = Published(
+        attendance.membership_windows,
+        resolve_roster_chains,
+        presence,
+        key=["person_local_id"],
+        shared=True,
+    )
+    dim_village_member = Published(
+        roster.dim_village_member,
+        resolve_roster_chains,
+        membership_windows,
+        roster_links,
+        dim_village,
+        key=["person_local_id"],
+    )
+
+    # Gatherings, absences and engagement.
+
+    held_gatherings = Step(gatherings.held_gatherings, form_keys, shared=True)
+    turnout = Step(gatherings.with_turnout, held_gatherings, presence, membership_windows)
+    roll_call = Step(attendance.roll_call, held_gatherings, membership_windows, presence)
+    roll_tally = Step(attendance.roll_tally, held_gatherings, membership_windows, presence)
+    member_engagement = Step(
+        engagement.member_engagement, held_gatherings, membership_windows, presence, _SETTINGS
+    )
+    gathering_details = Step(gatherings.gathering_details, valid_forms, dim_village, shared=True)
+
+    fact_village_submission = Published(
+        gatherings.fact_village_submission,
+        kept_forms,
+        stage_attendance_log,
+        dim_village,
+        key=["submission_id"],
+    )
+    fact_village_gathering = Published(
+        gatherings.fact_village_gathering,
+        gathering_details,
+        presence,
+        membership_windows,
+        key=GATHERING,
+    )
+    fact_village_attendance = Published(
+        attendance.fact_village_attendance,
+        gathering_details,
+        membership_windows,
+        resolve_attendance,
+        dim_village_member,
+        key=ATTENDANCE,
+    )
 
     # Marts.
 
-    @table("marts", "week_start")
-    def mart_attendance_trends(self) -> DataFrame:
-        return activity.mart_attendance_trends(self.fact_headcounts, self.fact_check_ins)
-
-    @table("marts", "pco_campus_id", "es_location_id")
-    def mart_campus_summary(self) -> DataFrame:
-        return campuses.mart_campus_summary(self.dim_campus, self.dim_group)
-
-    @table("marts", "es_group_id")
-    def mart_group_summary(self) -> DataFrame:
-        locations = self.staged(engagement_system.LOCATIONS)
-        return groups.mart_group_summary(self.dim_group, self.users, locations)
-
-    @table("marts", "primary_source", "person_id")
-    def mart_person_engagement(self) -> DataFrame:
-        return activity.mart_person_engagement(
-            self.dim_person, self.fact_check_ins, self.settings.as_of
-        )
-
-    @table("marts", *attendance.GATHERING)
-    def mart_village_attendance(self) -> DataFrame:
-        return gatherings.mart_village_attendance(self.fact_village_gathering, self.settings.as_of)
-
-    @table("marts", "person_local_id")
-    def mart_member_engagement(self) -> DataFrame:
-        return engagement.mart_member_engagement(self.member_engagement, self.dim_village_member)
+    mart_attendance_trends = Published(
+        activity.mart_attendance_trends,
+        fact_headcounts,
+        fact_check_ins,
+        layer="marts",
+        key=["week_start"],
+    )
+    mart_campus_summary = Published(
+        campuses.mart_campus_summary,
+        dim_campus,
+        dim_group,
+        layer="marts",
+        key=["pco_campus_id", "es_location_id"],
+    )
+    mart_group_summary = Published(
+        groups.mart_group_summary,
+        dim_group,
+        stage_es_users,
+        stage_es_locations,
+        layer="marts",
+        key=["es_group_id"],
+    )
+    mart_person_engagement = Published(
+        activity.mart_person_engagement,
+        dim_person,
+        fact_check_ins,
+        _AS_OF,
+        layer="marts",
+        key=["primary_source", "person_id"],
+    )
+    mart_village_attendance = Published(
+        gatherings.mart_village_attendance,
+        fact_village_gathering,
+        _AS_OF,
+        layer="marts",
+        key=GATHERING,
+    )
+    mart_member_engagement = Published(
+        engagement.mart_member_engagement,
+        member_engagement,
+        dim_village_member,
+        layer="marts",
+        key=["person_local_id"],
+    )
+
+
+TABLES = {name: step for name, step in vars(Warehouse).items() if isinstance(step, Published)}

@@ -1 +1 @@
-"""Data tests and load monitoring. A check returns the offending rows, so no rows means it passes."""
+"""Data tests and load monitoring. A check returns the offending rows, and passes if it has none."""

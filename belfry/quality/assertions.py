@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from belfry.models.attendance import ATTENDANCE, GATHERING, WINDOW
 from belfry.plans.warehouse import Warehouse
 from belfry.quality.checks import repeated_keys
-from belfry.staging import workbook
 
 # A paused or closed church may have lost its campus.
 STATUSES_NEEDING_CAMPUS = ("active", "not_built")
@@ -57,7 +56,7 @@ ASSERTIONS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "check_attendance_in_window": lambda built: attendance_outside_window(
         built.presence, built.membership_windows
     ),
-    "check_log_grain": lambda built: repeated_listings(built.staged(workbook.ATTENDANCE_LOG)),
+    "check_log_grain": lambda built: repeated_listings(built.stage_attendance_log),
     "check_attendance_grain": lambda built: repeated_roll_calls(built.fact_village_attendance),
     "check_rate_bounds": lambda built: overfull_gatherings(built.fact_village_gathering),
 }

@@ -89,7 +89,7 @@ def check_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     for rule in STAGING_RULES:
         if rule.unique:
             name, column = rule.subject.split(".")
-            copies = checks.conflicting_copies(warehouse.staged(workbook.TABS[name]), column)
+            copies = checks.conflicting_copies(warehouse.named(f"stage_{name}"), column)
             found.append(_about(f"stage_{rule.subject}", copies))
     return union_all(found)
 
@@ -100,17 +100,19 @@ def check_required_and_allowed_values(spark: SparkSession, data_dir: str) -> Dat
     found = []
     for rule in STAGING_RULES:
         name, column = rule.subject.split(".")
-        tab = workbook.TABS[name]
+        tab, records = workbook.TABS[name], warehouse.named(f"stage_{name}")
         if rule.allowed:
             problem = "not_allowed"
-            rows = checks.disallowed_values(warehouse.staged(tab), column, rule.allowed)
+            rows = checks.disallowed_values(records, column, rule.allowed)
         elif rule.required and column not in tab.ids:
             problem = "missing"
-            rows = checks.missing_values(warehouse.staged(tab), column)
+            rows = checks.missing_values(records, column)
         else:
             continue
         described = rows.selectExpr(
-            f"'{problem}' as problem", f"{tab.ids[0]} as record_id", f"string({column}) as bad_value"
+            f"'{problem}' as problem",
+            f"{tab.ids[0]} as record_id",
+            f"string({column}) as bad_value",
         )
         found.append(_about(f"stage_{rule.subject}", described))
     return union_all(found)
@@ -118,11 +120,11 @@ def check_required_and_allowed_values(spark: SparkSession, data_dir: str) -> Dat
 
 def check_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in facts, contacts and logs that lead to no record."""
-    warehouse = Warehouse(spark, data_dir)
     found = []
     for subject, (child, parent) in REFERENCES.items():
-        known = parent.known_ids(warehouse.raw(parent.table))
-        orphans = checks.orphan_keys(warehouse.staged(child), subject.split(".")[1], known, "id")
+        known = parent.known_ids(read_raw(spark, data_dir, parent.table))
+        column = subject.split(".")[1]
+        orphans = checks.orphan_keys(staged(spark, data_dir, child), column, known, "id")
         found.append(_about(subject, orphans))
     return union_all(found)
 
@@ -131,7 +133,7 @@ def check_resource_types(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The delivered JSON values that fail their casts. Their raw rows are put in quarantine."""
-    problems = union_all(
+    offenders = union_all(
         with_type_problems(
             read_raw(spark, data_dir, table),
             [resource for resource in people_system.RESOURCES.values() if resource.table == table],
@@ -139,10 +141,10 @@ def check_resource_types(
         for table in GROWING_TABLES
     )
     folder = f"{output_folder(spark, output_dir)}/quality"
-    quarantined = Table(spark, f"{folder}/quarantine").replace(problems).read()
+    quarantined = Table(spark, f"{folder}/quarantine").replace(offenders).read()
     test = suites.DataTest("strict_types", "resources", quarantined)
     suites.run_tests(spark, [test], Table(spark, f"{folder}/type_tests"))
-    return quarantined.select(
+    return quarantined.select("*", F.inline("problems")).select(
         "source_table", "raw_id", "attribute", "type", "id", "problem", "bad_value"
     )
 
@@ -170,7 +172,7 @@ def check_rate_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broken_correction_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster entries whose name corrections dangle or loop, with the id to repair."""
-    return roster.broken_correction_chains(Warehouse(spark, data_dir).roster_entries)
+    return roster.broken_correction_chains(Warehouse(spark, data_dir).kept_roster)
 
 
 def source_counts_and_freshness(

@@ -50,7 +50,9 @@ BUILD_RULES = (
     _required("dim_village_member.village_id", "dim_village.village_id"),
     _required("mart_member_engagement.village_id"),
     Rule("fact_village_gathering.village_id", references="dim_village.village_id"),
-    Rule("fact_village_attendance.person_local_id", references="dim_village_member.person_local_id"),
+    Rule(
+        "fact_village_attendance.person_local_id", references="dim_village_member.person_local_id"
+    ),
 )
 
 # Everything that readers of the built tables may rely on, for checking a change to the models.

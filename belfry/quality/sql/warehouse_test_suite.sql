@@ -1,6 +1,4 @@
-with results(test, subject, failures) as (
-    select 'unique_key', table_name, repeated_keys from table_profiles
-    union all
+with results(test, subject, failures) as materialized (
     select 'not_null', 'membership_windows.membership_start_date', count(*)
     from membership_windows where membership_start_date is null
     union all
@@ -35,3 +33,5 @@ with results(test, subject, failures) as (
     )
 )
 select *, failures = 0 as passed from results
+union all
+select 'unique_key', table_name, repeated_keys, repeated_keys = 0 from table_profiles

@@ -14,14 +14,13 @@ from belfry.quality.assertions import ASSERTIONS
 from belfry.quality.rules import BUILD_RULES, COLUMN_RULES, STAGING_RULES, Rule
 from belfry.session import concurrently
 from belfry.sources.tables import Table
-from belfry.staging.workbook import TABS
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class DataTest:
-    """A check of some `kind` on a `subject`. Each offender is `weight` failures, a SQL expression."""
+    """A check of some `kind` on a `subject`. The SQL `weight` gives each offender's failures."""
 
     kind: str
     subject: str
@@ -53,7 +52,7 @@ def tests_of(rules: Iterable[Rule], table: Callable[[str], DataFrame]) -> Iterat
 
 def staging_tests(warehouse: Warehouse) -> Iterator[DataTest]:
     """The tests of the staged workbook tabs."""
-    return tests_of(STAGING_RULES, lambda name: warehouse.staged(TABS[name]))
+    return tests_of(STAGING_RULES, lambda name: warehouse.named(f"stage_{name}"))
 
 
 def warehouse_tests(warehouse: Warehouse) -> Iterator[DataTest]:

@@ -32,7 +32,9 @@ def attendee_sketches(attendance: DataFrame) -> DataFrame:
     )
 
 
-def unique_attendees(sketches: DataFrame, levels: dict[str, list[str]] = SKETCH_LEVELS) -> DataFrame:
+def unique_attendees(
+    sketches: DataFrame, levels: dict[str, list[str]] = SKETCH_LEVELS
+) -> DataFrame:
     """Distinct attendees at each level, from any selection of `attendee_sketches` alone."""
     return union_all(
         sketches.groupBy(F.lit(level).alias("level"), *keys).agg(

@@ -9,11 +9,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from belfry.functions.cells import sheet_date
 from belfry.functions.dates import days_between, utc_date
 from belfry.functions.text import normalized
 from belfry.models.activity import is_volunteer
 from belfry.operators.joins import union_all
-from belfry.reports.network import is_baptized, with_field_dates
+from belfry.reports.network import baptism_date, is_baptized
 
 STAGES = ("first_visit", "village", "baptism", "ownership", "serving", "leadership")
 
@@ -51,8 +52,10 @@ def village_evidence(village_visits: DataFrame) -> DataFrame:
 
 def profile_evidence(persons: DataFrame) -> DataFrame:
     """What the person dimension says, in custom fields and through a credibly matched user."""
-    dated = with_field_dates(persons, "baptism_date", "ownership_start_date")
-    owner_since = F.col("ownership_start_date")
+    owner_since = F.col("owner_since")
+    dated = persons.withColumns(
+        {"baptized_on": baptism_date(), "owner_since": sheet_date(F.col("ownership_start_date"))}
+    )
     is_owner = owner_since.isNotNull() | (F.col("membership") == "Owner")
     in_group = is_credibly_matched() & is_answered("es_current_groups")
     in_team = is_credibly_matched() & is_answered("es_current_teams")
@@ -60,7 +63,7 @@ def profile_evidence(persons: DataFrame) -> DataFrame:
         dated,
         _sign("first_visit", "profile_created", utc_date("created_at")),
         F.when(in_group, _sign("village", "group_list")),
-        F.when(is_baptized(), _sign("baptism", "profile", F.col("baptism_date"))),
+        F.when(is_baptized(), _sign("baptism", "profile", F.col("baptized_on"))),
         F.when(is_owner, _sign("ownership", "profile", owner_since)),
         F.when(is_answered("serving"), _sign("serving", "profile")),
         F.when(in_team, _sign("serving", "team_list")),
@@ -101,6 +104,7 @@ def leader_evidence(people: DataFrame, catalog: DataFrame, villages: DataFrame)
 def person_journey_stages(people: DataFrame, evidence: Iterable[DataFrame]) -> DataFrame:
     """One row per known person and stage reached, from its earliest evidence.
 
+    Having a profile counts as a first visit, so everyone has at least that row.
     `days_from_previous_stage` counts from the nearest earlier stage that has a date, and is
     negative where someone took the stages in another order.
     """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from belfry.functions.cells import sheet_date
 from belfry.functions.dates import utc_date
-from belfry.functions.text import normalized, trimmed
+from belfry.functions.text import normalized
 from belfry.models.activity import is_volunteer
 from belfry.operators.joins import union_all
 
@@ -33,7 +33,7 @@ def network_totals(headcounts: DataFrame, check_ins: DataFrame) -> DataFrame:
 
 
 def check_in_cohort_retention(check_ins: DataFrame) -> DataFrame:
-    """For the people who first checked in during a month, how many came and served in each later one.
+    """Of those who first checked in during a month, how many came and served in each later one.
 
     Check-ins are reduced to one row per person and month first, which bounds both windows.
     """
@@ -60,24 +60,23 @@ def check_in_cohort_retention(check_ins: DataFrame) -> DataFrame:
     )
 
 
-def with_field_dates(custom_fields: DataFrame, *columns: str) -> DataFrame:
-    """Custom fields with the given free-text columns read as dates, null where unreadable."""
-    texts = custom_fields.withColumns({name: trimmed(name) for name in columns})
-    return texts.withColumns({name: sheet_date(F.col(name)) for name in columns})
+def baptism_date() -> Column:
+    """The free-text custom field `baptism_date` as a date, if it can be read as one."""
+    return sheet_date(F.col("baptism_date"))
 
 
 def is_baptized() -> Column:
-    """Whether custom fields show a baptism, once `baptism_date` has been read as a date."""
-    return F.isnotnull("baptism_date") | normalized("is_baptized").eqNullSafe("true")
+    """Whether a person's custom fields show a baptism, by a date or by a plain yes."""
+    return normalized("is_baptized").eqNullSafe("true") | baptism_date().isNotNull()
 
 
 def baptisms_by_campus_year(people: DataFrame, custom_fields: DataFrame) -> DataFrame:
     """Baptized people per campus and year, beside the year's total for the network."""
     return (
-        with_field_dates(custom_fields, "baptism_date")
-        .where(is_baptized())
+        custom_fields.where(is_baptized())
+        .select("pco_person_id", F.year(baptism_date()).cast("long").alias("baptism_year"))
         .join(people, "pco_person_id")
-        .groupBy("pco_campus_id", F.year("baptism_date").cast("long").alias("baptism_year"))
+        .groupBy("pco_campus_id", "baptism_year")
         .agg(F.count("*").alias("baptisms"))
         .withColumn("network_baptisms", F.sum("baptisms").over(Window.partitionBy("baptism_year")))
     )

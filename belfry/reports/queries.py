@@ -2,26 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from belfry.models import attendance, gatherings
+from belfry.models import gatherings
 from belfry.plans.warehouse import Warehouse
 from belfry.reports import estimates, identity, journeys, network, scorecard, villages
 from belfry.session import output_folder
 from belfry.settings import DEFAULTS, Settings
 from belfry.sources.tables import Table
-from belfry.staging import people_system, workbook
 
 
 def attendance_rate_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attendance rate of the network, of each church and of each village."""
     warehouse = Warehouse(spark, data_dir)
-    tally = _roll_tally(warehouse, "church_code")
-    return villages.attendance_rate_by_level(tally, warehouse.turnout)
+    return villages.attendance_rate_by_level(warehouse.roll_tally, warehouse.turnout)
 
 
 def weekly_church_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attendance rate of each church, week by week."""
     warehouse = Warehouse(spark, data_dir)
-    return villages.weekly_church_rate(_roll_tally(warehouse), warehouse.villages_with_church)
+    return villages.weekly_church_rate(warehouse.roll_tally, warehouse.villages_with_church)
 
 
 def weekly_campus_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +42,14 @@ def drifting_members(
     """The members who have missed several gatherings in a row, for their leaders to call."""
     warehouse = Warehouse(spark, data_dir, settings)
     return villages.drifting_members(
-        warehouse.member_engagement, warehouse.roster_entries, warehouse.villages_with_church
+        warehouse.member_engagement, warehouse.kept_roster, warehouse.villages_with_church
     )
 
 
 def quiet_villages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The villages that have reported no gathering for weeks."""
     warehouse = Warehouse(spark, data_dir, settings)
-    forms = attendance.valid_forms(warehouse.kept(workbook.SUBMISSIONS))
-    return villages.quiet_villages(forms, warehouse.villages_with_church, settings)
+    return villages.quiet_villages(warehouse.valid_forms, warehouse.villages_with_church, settings)
 
 
 def village_week_calendar(
@@ -60,9 +57,9 @@ def village_week_calendar(
 ) -> DataFrame:
     """Every village in every week of the school year, so that silence has rows too."""
     warehouse = Warehouse(spark, data_dir, settings)
-    met = gatherings.with_attendee_count(warehouse.reported_gatherings, warehouse.presence)
+    met = gatherings.with_attendee_count(*warehouse.together("held_gatherings", "presence"))
     return villages.village_week_calendar(
-        warehouse.kept(workbook.VILLAGES), met, settings.school_year_start, settings.as_of
+        warehouse.kept_villages, met, settings.school_year_start, settings.as_of
     )
 
 
@@ -86,8 +83,7 @@ def check_in_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def baptisms_by_campus_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baptisms per campus and year, with the network's total."""
     warehouse = Warehouse(spark, data_dir)
-    people = warehouse.staged(people_system.PEOPLE)
-    return network.baptisms_by_campus_year(people, warehouse.person_custom_fields)
+    return network.baptisms_by_campus_year(warehouse.stage_people, warehouse.person_custom_fields)
 
 
 def find_person(
@@ -121,7 +117,7 @@ def dropped_and_shared_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unique_attendees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of attendees per church and month, and estimate every wider level from them."""
+    """Store a sketch of attendees per church and month, and estimate wider levels from them."""
     sketches = estimates.attendee_sketches(Warehouse(spark, data_dir).resolve_attendance)
     stored = Table(spark, f"{output_folder(spark, output_dir)}/summaries/attendee_sketches")
     return estimates.unique_attendees(stored.replace(sketches).read())
@@ -129,17 +125,17 @@ def approx_unique_attendees(
 
 def approx_submission_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each church's leaders send their forms."""
-    return estimates.submission_lag(Warehouse(spark, data_dir).kept(workbook.SUBMISSIONS))
+    return estimates.submission_lag(Warehouse(spark, data_dir).kept_forms)
 
 
 def person_journey_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stages each person has reached, from first visit to leadership, and the days between."""
     warehouse = Warehouse(spark, data_dir)
-    people = warehouse.person_keys
+    people, persons, visits = warehouse.together("person_keys", "dim_person", "linked_presence")
     evidence = [
         journeys.check_in_evidence(warehouse.fact_check_ins),
-        journeys.village_evidence(warehouse.linked_presence),
-        journeys.profile_evidence(warehouse.dim_person.where("primary_source = 'pco'")),
+        journeys.village_evidence(visits),
+        journeys.profile_evidence(persons.where("primary_source = 'pco'")),
         journeys.leader_evidence(people, warehouse.raw("es_catalog"), warehouse.dim_village),
     ]
     return journeys.person_journey_stages(people, evidence)
@@ -155,15 +151,5 @@ def church_health_scorecard(
 ) -> DataFrame:
     """Churches compared on attendance, consistency, growth, volunteering and discipleship."""
     warehouse = Warehouse(spark, data_dir, settings)
-    return scorecard.church_health_scorecard(
-        warehouse.dim_village,
-        warehouse.turnout,
-        warehouse.dim_person,
-        warehouse.fact_check_ins,
-        settings.as_of,
-    )
-
-
-def _roll_tally(warehouse: Warehouse, *gathering_columns: str) -> DataFrame:
-    met = warehouse.reported_gatherings.select(*attendance.GATHERING, *gathering_columns)
-    return attendance.roll_tally(met, warehouse.membership_windows, warehouse.presence)
+    inputs = warehouse.together("dim_village", "turnout", "dim_person", "fact_check_ins")
+    return scorecard.church_health_scorecard(*inputs, settings.as_of)

@@ -9,7 +9,7 @@ from belfry.functions.dates import days_between, utc_date
 from belfry.functions.ratios import zero_if_null
 from belfry.models.activity import is_volunteer
 from belfry.reports.journeys import is_answered, is_credibly_matched
-from belfry.reports.network import is_baptized, with_field_dates
+from belfry.reports.network import is_baptized
 
 PERIOD_WEEKS = 12
 
@@ -110,14 +110,14 @@ def _campus_life(persons: DataFrame, check_ins: DataFrame, as_of: date) -> DataF
         | is_answered("discipleship_type")
         | (is_credibly_matched() & is_answered("discipleship_context"))
     )
-    active = F.count_if(is_active)
+    active, progressed = F.count_if(is_active), F.count_if(is_active & has_progressed)
     return (
-        with_field_dates(persons.where(F.isnotnull("pco_campus_id")), "baptism_date")
+        persons.where(F.isnotnull("pco_campus_id"))
         .join(seen_lately, "pco_person_id", "left")
         .groupBy("pco_campus_id")
         .agg(
             active.alias("active_people"),
             F.try_divide(F.count_if("served"), F.count("served")).alias("volunteer_ratio"),
-            F.try_divide(F.count_if(is_active & has_progressed), active).alias("discipleship_ratio"),
+            F.try_divide(progressed, active).alias("discipleship_ratio"),
         )
     )

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from belfry.sources.folders import Folder
 
@@ -82,16 +82,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def materialize_measured(
     rows: DataFrame, label: str, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, with aggregates of the rows taken while they are written."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named), label), observation.get
+    """`materialize`, and also return the value of each aggregate in `measures` over the rows."""
+    stored = materialize(rows, label)
+    return stored, dict(zip(measures, stored.agg(*measures.values()).collect()[0], strict=True))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` over the whole cluster, ahead of a step that multiplies rows.
+
+    Spark sizes tasks by their input, and would leave a small input that grows to one task.
+    """
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run `job` on each item, several at a time, so that small Spark jobs share the cluster."""
+    items = list(items)
+    if len(items) < 2:
+        return [job(item) for item in items]
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

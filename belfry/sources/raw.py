@@ -1,12 +1,19 @@
 """The raw tables: `<data_dir>/<table>.parquet`, each one file or a folder of files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from belfry.sources.schemas import RAW_TABLES
 
+# A folder of raw tables, or the tables by name when they come from somewhere else.
+RawTables = str | Mapping[str, DataFrame]
+
 
-def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_raw(spark: SparkSession, data_dir: RawTables, table: str) -> DataFrame:
     """Scan a raw table with its declared schema."""
+    if isinstance(data_dir, Mapping):
+        return data_dir[table].to(RAW_TABLES[table])
     return spark.read.schema(RAW_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
 
 

@@ -4,14 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from belfry.functions.cells import date_shape, sheet_date, sheet_time
-from belfry.functions.text import trimmed
 from belfry.operators.joins import union_all
-from belfry.session import output_folder
 from belfry.sources.raw import read_raw
-from belfry.sources.tables import Table
 from belfry.staging import engagement_system, people_system, workbook
-from belfry.staging.resources import Resource
-from belfry.staging.type_problems import report_type_problems
+from belfry.staging.type_problems import stage_and_report
 from belfry.staging.views import publish_views, staged
 
 # The hand-typed cells that attendance figures depend on, by tab.
@@ -44,24 +40,14 @@ FORMS_BY_CHURCH_AND_STATUS = """
 """
 
 
-def stage_reporting_problems(
-    spark: SparkSession, data_dir: str, resource: Resource, name: str, output_dir: str | None
-) -> DataFrame:
-    """Stage `resource`, listing the values that read as null in `quality/<name>_type_problems`."""
-    raw = read_raw(spark, data_dir, resource.table)
-    report = Table(spark, f"{output_folder(spark, output_dir)}/quality/{name}_type_problems")
-    report_type_problems(raw, resource, report)
-    return resource.stage(raw)
-
-
 def stage_people(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One typed row per person of the people system. Ill-typed values are stored and logged."""
-    return stage_reporting_problems(spark, data_dir, people_system.PEOPLE, "people", output_dir)
+    return stage_and_report(spark, data_dir, people_system.PEOPLE, output_dir)
 
 
 def stage_contacts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One typed row per email, phone and address. Ill-typed values are stored and logged."""
-    return stage_reporting_problems(spark, data_dir, people_system.CONTACTS, "contacts", output_dir)
+    return stage_and_report(spark, data_dir, people_system.CONTACTS, output_dir)
 
 
 def stage_es_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,16 +82,16 @@ def stage_attendance_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_sheet_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct date cell with its shape and date, to show which cannot be read."""
-    text = F.col("text")
+    cell = F.col("cell")
     return _distinct_cells(spark, data_dir, DATE_CELLS).select(
-        "cell", date_shape(text).alias("shape"), sheet_date(text).alias("parsed_date"), "cell_count"
+        "cell", date_shape(cell).alias("shape"), sheet_date(cell).alias("parsed_date"), "cell_count"
     )
 
 
 def parse_sheet_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct clock cell with its instant, to show which cannot be read."""
     return _distinct_cells(spark, data_dir, TIME_CELLS).select(
-        "cell", sheet_time(F.col("text")).alias("parsed_at"), "cell_count"
+        "cell", sheet_time(F.col("cell")).alias("parsed_at"), "cell_count"
     )
 
 
@@ -113,15 +99,14 @@ def publish_staging_views(
     spark: SparkSession, data_dir: str, sql: str = FORMS_BY_CHURCH_AND_STATUS
 ) -> DataFrame:
     """Publish the staging views and answer `sql` on them: by default, which forms arrived."""
-    publish_views(lambda source: staged(spark, data_dir, source))
+    publish_views(spark, data_dir)
     return spark.sql(sql)
 
 
 def _distinct_cells(spark: SparkSession, data_dir: str, cells: dict[str, list[str]]) -> DataFrame:
-    """Each raw `cell` once, so that it is parsed once, with its `cell_count` and trimmed `text`."""
+    """Each raw `cell` once, so that it is parsed once, with its `cell_count`."""
     every_cell = union_all(
         read_raw(spark, data_dir, table).select(F.explode(F.array(*columns)).alias("cell"))
         for table, columns in cells.items()
     )
-    counted = every_cell.dropna().groupBy("cell").agg(F.count("*").alias("cell_count"))
-    return counted.withColumn("text", trimmed("cell"))
+    return every_cell.dropna().groupBy("cell").agg(F.count("*").alias("cell_count"))

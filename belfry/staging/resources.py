@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +32,16 @@ class Field:
             declared = f"`{name}` struct<{declared}>"
         return declared
 
+    @cached_property
     def text(self) -> Column:
         """The scalar as text, from rows that went through `with_documents`."""
         return scalar(self._unchecked(), F.col(self.document), ".".join(("$", *self.path)))
 
+    @cached_property
     def value(self) -> Column:
         """The scalar in its declared type, from rows that went through `with_documents`."""
         if self.data_type == "string":
-            return self.text()
+            return self.text
         return typed(self._unchecked(), self.data_type)
 
     def _unchecked(self) -> Column:
@@ -74,7 +77,7 @@ def with_documents(raw: DataFrame, fields: Iterable[Field]) -> DataFrame:
 
 def with_fields(raw: DataFrame, *fields: Field) -> DataFrame:
     """The envelope rows with one more column for each field."""
-    values = {field.column: field.value() for field in dict.fromkeys(fields)}
+    values = {field.column: field.value for field in dict.fromkeys(fields)}
     return with_documents(raw, fields).withColumns(values).select(*raw.columns, *values)
 
 

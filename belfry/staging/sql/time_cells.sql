@@ -29,7 +29,7 @@ walls as (
     from numbers
 ),
 readings as (
-    select cell, wall, timezone('America/Los_Angeles', wall) as later, later - to_hours(1) as earlier
+    select *, timezone('America/Los_Angeles', wall) as later, later - to_hours(1) as earlier
     from walls
     where year(wall) between 1 and 9999
 )

@@ -3,9 +3,11 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from belfry.session import output_folder
+from belfry.sources.raw import RawTables, read_raw
 from belfry.sources.tables import Table
 from belfry.staging.resources import Field, Resource, with_documents
 
@@ -13,7 +15,7 @@ logger = logging.getLogger(__name__)
 
 
 def with_type_problems(raw: DataFrame, resources: Iterable[Resource]) -> DataFrame:
-    """One row for each problem of a delivered row: the envelope, `attribute`, `problem`, `bad_value`.
+    """The delivered rows that have `problems`: an array of `attribute`, `problem` and `bad_value`.
 
     A scalar that would fail its cast is `ill_typed`. Attributes that are not a JSON object are
     `malformed` as a whole, under the attribute `*`.
@@ -27,25 +29,29 @@ def with_type_problems(raw: DataFrame, resources: Iterable[Resource]) -> DataFra
     is_malformed = F.isnotnull("attributes") & F.isnull("parsed_attributes")
     problems = [F.when(is_malformed, _problem("*", "malformed", F.lit(None).cast("string")))]
     for field, types in types_with.items():
-        text = field.text()
-        is_ill_typed = F.col("type").isin(types) & F.isnotnull(text) & F.isnull(field.value())
+        text = field.text
+        is_ill_typed = F.col("type").isin(types) & F.isnotnull(text) & F.isnull(field.value)
         problems.append(F.when(is_ill_typed, _problem(field.path[0], "ill_typed", text)))
-    parsed = with_documents(raw, types_with)
-    return parsed.select(*raw.columns, F.inline(F.array_compact(F.array(problems))))
-
-
-def report_type_problems(raw: DataFrame, resource: Resource, report: Table) -> int:
-    """Store the problems in the deliveries of `resource`, warn of them and return their number."""
-    problems = with_type_problems(resource.own_rows(raw), [resource])
-    count = report.replace(problems.drop("attributes", "relationships")).read().count()
+    found = F.array_compact(F.array(problems))
+    checked = with_documents(raw, types_with).withColumn("found", found)
+    # A filter would be pushed below the parsing and repeat it per attribute; a generator is not.
+    if_any = F.when(F.size("found") > 0, F.array("found"))
+    return checked.select(*raw.columns, F.explode(if_any).alias("problems"))
+
+
+def stage_and_report(
+    spark: SparkSession, data_dir: RawTables, resource: Resource, output_dir: str | None
+) -> DataFrame:
+    """Stage `resource`, first storing its problems in `quality/type_problems` with a warning."""
+    raw = read_raw(spark, data_dir, resource.table)
+    name = "_".join(resource.types)
+    report = Table(spark, f"{output_folder(spark, output_dir)}/quality/type_problems/{name}")
+    offenders = with_type_problems(resource.own_rows(raw), [resource])
+    problems = offenders.select("raw_id", "type", "id", F.inline("problems"))
+    count = report.replace(problems).read().count()
     if count:
-        logger.warning(
-            "%d values of %s records are ill-typed or malformed and read as null; see %s",
-            count,
-            "/".join(resource.types),
-            report.path,
-        )
-    return count
+        logger.warning("%d ill-typed or malformed values read as null; see %s", count, report.path)
+    return resource.stage(raw)
 
 
 def _problem(attribute: str, problem: str, bad_value: Column) -> Column:

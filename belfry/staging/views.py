@@ -1,10 +1,8 @@
 """The staged sources by name, as DataFrames and as SQL views."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from belfry.sources.raw import read_raw
+from belfry.sources.raw import RawTables, read_raw
 from belfry.staging.engagement_system import EXPORTS, Export
 from belfry.staging.people_system import RESOURCES
 from belfry.staging.resources import Resource
@@ -19,12 +17,14 @@ VIEWS: dict[str, Source] = {
 }
 
 
-def staged(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
+def staged(spark: SparkSession, data_dir: RawTables, source: Source) -> DataFrame:
     """The typed rows of one source, read from its raw table."""
     return source.stage(read_raw(spark, data_dir, source.table))
 
 
-def publish_views(stage: Callable[[Source], DataFrame]) -> None:
+def publish_views(spark: SparkSession, data_dir: RawTables) -> None:
     """Register each of `VIEWS`. A view stores nothing and reads its raw table when queried."""
+    tables = {source.table for source in VIEWS.values()}
+    raw = {table: read_raw(spark, data_dir, table) for table in tables}
     for name, source in VIEWS.items():
-        stage(source).createOrReplaceTempView(name)
+        source.stage(raw[source.table]).createOrReplaceTempView(name)

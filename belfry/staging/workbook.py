@@ -2,22 +2,23 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belfry.functions.cells import sheet_count, sheet_date, sheet_flag, sheet_time
-from belfry.functions.text import cleaned, trimmed
+from belfry.functions.text import cleaned, cleaned_lower, trimmed
 from belfry.operators.latest import greatest_per_key
 from belfry.sources.schemas import SHEET_TABLES
 
 
 @dataclass(frozen=True)
 class Cell:
-    """A staged column: the cleaned cell `source`, by default of the same name, as `read` takes it."""
+    """A staged column: what `read` makes of the raw column `source`, by default its namesake."""
 
     column: str
-    read: Callable[[Column], Column] | None = None
+    read: Callable[[Column], Column] = cleaned
     source: str | None = None
 
 
@@ -31,13 +32,13 @@ class Tab:
 
     def stage(self, raw: DataFrame) -> DataFrame:
         """Every row but the padding, with blank and unreadable cells null. Works on streams too."""
-        return self._typed(self._without_padding(raw))
+        return self._without_padding(raw).select(self._columns)
 
     def kept(self, raw: DataFrame) -> DataFrame:
         """One staged row per id: of pasted copies, the greatest by raw cells from left to right."""
         ids = [trimmed(name) for name in self.ids]
         cells = SHEET_TABLES[self.table].names
-        return self._typed(greatest_per_key(self._without_padding(raw), ids, cells))
+        return greatest_per_key(self._without_padding(raw), ids, cells).select(self._columns)
 
     def known_ids(self, raw: DataFrame) -> DataFrame:
         """The `id` of every row of a tab that has one id column."""
@@ -49,10 +50,11 @@ class Tab:
             raw = raw.where(trimmed(name) != "")
         return raw
 
-    def _typed(self, raw: DataFrame) -> DataFrame:
-        texts = {cell.column: cleaned(cell.source or cell.column) for cell in self.cells}
-        values = {cell.column: cell.read(F.col(cell.column)) for cell in self.cells if cell.read}
-        return raw.withColumns(texts).withColumns(values).select(*texts)
+    @cached_property
+    def _columns(self) -> list[Column]:
+        return [
+            cell.read(F.col(cell.source or cell.column)).alias(cell.column) for cell in self.cells
+        ]
 
 
 CHURCHES = Tab(
@@ -71,7 +73,7 @@ CHURCHES = Tab(
         Cell("school_year_start_date", sheet_date),
         Cell("template_version"),
         Cell("last_response_at", sheet_time),
-        Cell("status", F.lower),
+        Cell("status", cleaned_lower),
         Cell("created_at", sheet_time),
     ),
 )
@@ -89,7 +91,7 @@ VILLAGES = Tab(
         Cell("checkbox_item_id"),
         Cell("correction_item_id"),
         Cell("newnames_item_id"),
-        Cell("status", F.lower),
+        Cell("status", cleaned_lower),
         Cell("created_date", sheet_date, source="created_at"),
         Cell("academic_year"),
     ),
@@ -103,7 +105,7 @@ ROSTER = Tab(
         Cell("village_id"),
         Cell("display_name"),
         Cell("choice_label"),
-        Cell("name_completeness", F.lower, source="completeness"),
+        Cell("name_completeness", cleaned_lower, source="completeness"),
         Cell("first_seen_date", sheet_date, source="first_seen_at"),
         Cell("retired_date", sheet_date, source="retired_at"),
         Cell("superseded_by"),
@@ -122,10 +124,10 @@ SUBMISSIONS = Tab(
         Cell("activity_label"),
         Cell("guest_count", sheet_count),
         Cell("reported_attendee_count", sheet_count, source="attendee_count"),
-        Cell("submitted_by", F.lower),
+        Cell("submitted_by", cleaned_lower),
         Cell("submitted_at", sheet_time),
         Cell("processed_at", sheet_time),
-        Cell("status", F.lower),
+        Cell("status", cleaned_lower),
     ),
 )
 
@@ -148,7 +150,7 @@ ERRORS = Tab(
     (),
     (
         Cell("logged_at", sheet_time),
-        Cell("severity", F.lower),
+        Cell("severity", cleaned_lower),
         Cell("context"),
         Cell("church_code"),
         Cell("village_id"),

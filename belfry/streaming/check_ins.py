@@ -19,7 +19,9 @@ def upsert_check_ins(activity: DataFrame, folder: str) -> DataFrame:
         .drop(*PRIVATE_CHECK_IN_COLUMNS)
         .withColumn(BUCKET, id_bucket(CHECK_INS.key))
     )
-    catch_up(deliveries, folder, lambda batch, _: fact.upsert(batch, CHECK_INS.keys, DELIVERY_ORDER))
+    catch_up(
+        deliveries, folder, lambda batch, _: fact.upsert(batch, CHECK_INS.keys, DELIVERY_ORDER)
+    )
     return fact.read().drop(BUCKET)
 
 

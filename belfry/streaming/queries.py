@@ -41,7 +41,8 @@ def stream_weekly_check_ins(
 ) -> DataFrame:
     """Keep a running count of check-ins per week and event."""
     activity = stream_raw(spark, data_dir, "pco_activity", files_per_batch)
-    return check_ins.count_weekly_check_ins(activity, _folder(spark, output_dir, "weekly_check_ins"))
+    folder = _folder(spark, output_dir, "weekly_check_ins")
+    return check_ins.count_weekly_check_ins(activity, folder)
 
 
 def stream_attendance_log_dedup(
