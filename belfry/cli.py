@@ -5,17 +5,19 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 
+from belfry.functions.cells import WORKBOOK_ZONE
 from belfry.jobs import JOBS
 from belfry.loading.inbox import load_inbox
 from belfry.plans.build import build_tables, publish_tables
 from belfry.plans.queries import daily_warehouse_build, run_report
 from belfry.plans.warehouse import TABLES
 from belfry.session import build_session
-from belfry.settings import Settings
+from belfry.settings import DEFAULTS, Settings
 from belfry.sources.tables import Table
 from belfry.staging.views import publish_views
 
@@ -80,13 +82,11 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument("--master", help="Spark master, unless the Spark configuration names one")
 
     settings = argparse.ArgumentParser(add_help=False)
-    for field in fields(Settings):
-        settings.add_argument(
-            f"--{field.name.replace('_', '-')}",
-            type=date.fromisoformat if field.type is date else field.type,
-            default=field.default,
-            help="default: %(default)s",
-        )
+    today = datetime.now(ZoneInfo(WORKBOOK_ZONE)).date()
+    settings.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today")
+    settings.add_argument("--watch-misses", type=int, default=DEFAULTS.watch_misses)
+    settings.add_argument("--drifting-misses", type=int, default=DEFAULTS.drifting_misses)
+    settings.add_argument("--quiet-days", type=int, default=DEFAULTS.quiet_days)
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--save", help="store the whole result as a table at this path")

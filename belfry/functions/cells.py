@@ -115,9 +115,8 @@ def _calendar_date(cell: Column) -> Column:
 
 def _seconds_into_day(cell: Column) -> Column:
     """The seconds on the clock with which a cell of a known shape ends, or 0 if it has none."""
-    hours, minutes, seconds = (
-        F.regexp_extract(cell, pattern, 1).cast("int")
-        for pattern in (r"(\d\d?):", r":(\d\d)", r":\d\d:(\d\d)")
-    )
+    hours = F.regexp_extract(cell, r"(\d\d?):", 1).cast("int")
+    minutes = F.substring(F.substring_index(cell, ":", -2), 1, 2).cast("int")
+    seconds = F.substring(F.substring_index(cell, ":", -1), 1, 2).cast("int")
     on_the_clock = hours * SECONDS_PER_HOUR + minutes * 60 + seconds
     return F.when(cell.contains(":"), on_the_clock).otherwise(0)

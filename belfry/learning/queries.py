@@ -18,7 +18,7 @@ def predict_member_drift(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each member's risk of drifting as it stood when last month began, and whether they did."""
-    roll = materialize(Warehouse(spark, data_dir, settings).roll_call, "roll-call")
+    roll = Warehouse(spark, data_dir, settings).roll_call
     risks = drift.predict_member_drift(roll, settings.last_month_start, settings.drifting_misses)
     return risks.dropna(subset="drifted")
 

@@ -33,11 +33,11 @@ class GatheringStore:
         Every step is idempotent, so a stopped refresh is run again under the same batch name.
         """
         forms = forms.select("submission_id", *GATHERING)
-        present = materialize(attendance.presence(forms, logged), "new-presence")
+        visits = materialize(attendance.visit_dates(forms, logged), "new-visits")
         self.forms.insert_missing(forms, ["submission_id"])
-        self.presence.insert_missing(present, ATTENDANCE)
+        self.presence.insert_missing(attendance.presence(visits), ATTENDANCE)
 
-        homes = entries.join(present.select("person_local_id").distinct(), "person_local_id")
+        homes = entries.join(visits.select("person_local_id").distinct(), "person_local_id")
         affected = forms.select("village_id").union(homes.select("village_id")).distinct()
         recounted = self._recount(materialize(affected, "affected-villages"), entries)
         changed = self._changes(recounted).withColumns(

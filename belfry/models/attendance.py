@@ -14,9 +14,11 @@ from belfry.functions.text import hash_key
 from belfry.models import layouts
 from belfry.models.roster import with_current_ids
 from belfry.operators.intervals import interval_join
+from belfry.operators.joins import union_all
 
 GATHERING = ["village_id", "gathering_date"]
 ATTENDANCE = [*GATHERING, "person_local_id"]
+MEMBER = ["person_local_id", "village_id"]
 WINDOW = ["membership_start_date", "membership_end_date"]
 
 
@@ -40,9 +42,22 @@ def logged_people(log: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
-def presence(forms: DataFrame, logged: DataFrame) -> DataFrame:
+def visit_dates(forms: DataFrame, logged: DataFrame) -> DataFrame:
+    """For each person and village, the sorted `dates` on which they were there.
+
+    This is the compact form of attendance: a list has at most one entry per calendar day, however
+    large the village is and however often its forms are sent.
+    """
+    return (
+        logged.join(forms, "submission_id")
+        .groupBy(*MEMBER)
+        .agg(F.sort_array(F.collect_set("gathering_date")).alias("dates"))
+    )
+
+
+def presence(visits: DataFrame) -> DataFrame:
     """Who was at which gathering: the keys of `resolve_attendance` at a fraction of its cost."""
-    return logged.join(forms, "submission_id").select(ATTENDANCE).distinct()
+    return visits.withColumn("gathering_date", F.explode("dates")).select(ATTENDANCE)
 
 
 def linked_presence(present: DataFrame, links: DataFrame) -> DataFrame:
@@ -111,55 +126,44 @@ def membership_windows(entries: DataFrame, present: DataFrame) -> DataFrame:
     )
 
 
-def expected_attendance(gatherings: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each gathering with every member of its village whose window covers the date."""
-    members = windows.select("village_id", "person_local_id", *WINDOW, "last_attended_date")
-    return interval_join(gatherings, members, *GATHERING, *WINDOW)
-
-
-def roll_call(gatherings: DataFrame, windows: DataFrame, present: DataFrame) -> DataFrame:
-    """One row per gathering and person who was expected or came, with the `attended_flag`.
+def absences(gatherings: DataFrame, windows: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each gathering with every member who was expected and did not come; both keep their columns.
 
-    Other columns of `present` are kept, and are null for an absence.
+    Absences can far outnumber visits. Members take their visit dates into the join, so an absence
+    is known where it arises and is never shuffled.
     """
-    expected = expected_attendance(gatherings.select(GATHERING), windows).select(ATTENDANCE)
-    return expected.join(
-        present.withColumn("attended_flag", F.lit(True)), ATTENDANCE, "full"
-    ).withColumn("attended_flag", F.isnotnull("attended_flag"))
+    members = windows.join(visits, MEMBER, "left")
+    return (
+        interval_join(gatherings, members, *GATHERING, *WINDOW)
+        .where("dates is null or not array_contains(dates, gathering_date)")
+        .drop("dates")
+    )
 
 
-def roll_tally(gatherings: DataFrame, windows: DataFrame, present: DataFrame) -> DataFrame:
-    """The roll call as marks to be summed: a gathering's columns, a person, `eligible`, `present`.
+def roll_call(gatherings: DataFrame, windows: DataFrame, visits: DataFrame) -> DataFrame:
+    """One row per gathering and person who was expected or came, with the `attended_flag`.
 
-    A member who came has two rows, one for each mark. Leaving them unpaired saves the largest
-    shuffle of the roll call for reports that only add it up.
+    `is_trailing_miss` marks the absences since the member last attended anywhere.
     """
-    expected = expected_attendance(gatherings, windows).selectExpr(
-        *gatherings.columns, "person_local_id", "1 as eligible", "0 as present"
-    )
-    homes = windows.selectExpr("person_local_id", "village_id as home_village_id")
-    came = (
-        present.join(gatherings, GATHERING)
-        .join(homes, "person_local_id", "left")
-        .selectExpr(
-            *gatherings.columns,
-            "person_local_id",
-            "if(village_id = home_village_id, 0, 1) as eligible",
-            "1 as present",
-        )
+    spans = windows.select(*MEMBER, *WINDOW, "last_attended_date")
+    missed = absences(gatherings.select(GATHERING), spans, visits).selectExpr(
+        *ATTENDANCE,
+        "false as attended_flag",
+        "coalesce(gathering_date > last_attended_date, true) as is_trailing_miss",
     )
-    return expected.unionByName(came)
+    came = presence(visits).selectExpr("*", "true as attended_flag", "false as is_trailing_miss")
+    return missed.unionByName(came)
 
 
 def fact_village_attendance(
-    gatherings: DataFrame, windows: DataFrame, attendance: DataFrame, members: DataFrame
+    gatherings: DataFrame, members: DataFrame, visits: DataFrame, attendance: DataFrame
 ) -> DataFrame:
-    """The roll call with the gathering's and the member's attributes: one row per yes or no."""
-    provenance = attendance.select(
-        *ATTENDANCE, "source_submission_count", "person_name_at_submission"
-    )
+    """The roll call with the gathering's and the member's attributes, and the log's provenance."""
+    published = layouts.FACT_VILLAGE_ATTENDANCE
+    gatherings = gatherings.select([name for name in gatherings.columns if name in published])
     members = members.selectExpr(
-        "person_local_id",
+        *MEMBER,
+        *WINDOW,
         "display_name",
         "choice_label",
         "name_completeness",
@@ -168,16 +172,20 @@ def fact_village_attendance(
         "pco_person_id",
         "pco_match_confidence",
     )
-    return (
-        roll_call(gatherings, windows, provenance)
-        .join(members, "person_local_id", "left")
+    came = (
+        attendance.drop("church_code")
+        .join(members.drop("village_id"), "person_local_id", "left")
         .join(gatherings, GATHERING)
+    )
+    return (
+        union_all([came, absences(gatherings, members, visits)])
         .withColumns(
             {
                 "village_attendance_sk": hash_key("village_gathering_sk", "person_local_id"),
+                "attended_flag": F.isnotnull("source_submission_count"),
                 "pco_match_confidence": F.coalesce("pco_match_confidence", F.lit("unmatched")),
                 **zero_if_null("source_submission_count"),
             }
         )
-        .select(layouts.FACT_VILLAGE_ATTENDANCE)
+        .select(published)
     )

@@ -8,57 +8,24 @@ from pyspark.sql import functions as F
 from belfry.functions.dates import days_between
 from belfry.functions.ratios import zero_if_null
 from belfry.models import layouts
-from belfry.models.attendance import GATHERING, expected_attendance
-from belfry.operators.joins import union_all
 from belfry.settings import Settings
 
 RECENT_DAYS = 28
 
 
-def member_engagement(
-    gatherings: DataFrame, windows: DataFrame, present: DataFrame, settings: Settings
-) -> DataFrame:
+def member_engagement(roll: DataFrame, windows: DataFrame, settings: Settings) -> DataFrame:
     """Each membership window with the member's rates, `consecutive_misses` and status.
 
-    The figures are those of the member's roll-call rows, but the roll call is never shuffled. A
-    window covers every attendance, so those rows are the gatherings expected at home plus the
-    visits elsewhere. Each part is summed where it arises, and only sums per member move.
+    The figures are over the member's roll call, so visits to other villages count in their favour.
     """
     is_recent = F.col("gathering_date") >= settings.as_of - timedelta(days=RECENT_DAYS)
-    tally = [
-        F.count("*").alias("gatherings"),
-        F.count_if(is_recent).alias("recent"),
-        F.min("gathering_date").alias("first_date"),
-        F.max("gathering_date").alias("last_date"),
-    ]
-    is_since_last_visit = F.expr("coalesce(gathering_date > last_attended_date, true)")
-    expected = (
-        expected_attendance(gatherings.select(GATHERING), windows)
-        .groupBy("person_local_id")
-        .agg(*tally, F.count_if(is_since_last_visit).alias("misses"))
-        .withColumn("adds_chances", F.lit(True))
-    )
-    attended = (
-        present.groupBy("person_local_id", F.col("village_id").alias("visited"))
-        .agg(*tally)
-        .join(windows.select("person_local_id", "village_id"), "person_local_id")
-        .withColumns({"came": F.lit(True), "adds_chances": ~F.equal_null("visited", "village_id")})
-    )
-    came, adds_chances = F.col("came"), F.col("adds_chances")
-    gathering_count, recent_count = F.col("gatherings"), F.col("recent")
-    totals = (
-        union_all([expected, attended])
-        .groupBy("person_local_id")
-        .agg(
-            F.sum(F.when(adds_chances, gathering_count)).alias("gatherings_eligible"),
-            F.try_divide(
-                F.coalesce(F.sum(F.when(came, recent_count)), F.lit(0)),
-                F.sum(F.when(adds_chances, recent_count)),
-            ).alias("attendance_rate_last_28_days"),
-            F.min("first_date").alias("first_eligible_gathering_date"),
-            F.max("last_date").alias("last_eligible_gathering_date"),
-            F.sum("misses").alias("consecutive_misses"),
-        )
+    came_recently = F.count_if(is_recent & F.col("attended_flag"))
+    totals = roll.groupBy("person_local_id").agg(
+        F.count("*").alias("gatherings_eligible"),
+        F.try_divide(came_recently, F.count_if(is_recent)).alias("attendance_rate_last_28_days"),
+        F.min("gathering_date").alias("first_eligible_gathering_date"),
+        F.max("gathering_date").alias("last_eligible_gathering_date"),
+        F.count_if("is_trailing_miss").alias("consecutive_misses"),
     )
 
     eligible, misses = F.col("gatherings_eligible"), F.col("consecutive_misses")

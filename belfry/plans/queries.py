@@ -62,8 +62,11 @@ def village_attendance_build(
 ) -> DataFrame:
     """Build the wanted attendance marts and only what they rest on; return their totals by church.
 
-    The attendance assertions are run on the result, and each one's offending rows are stored.
+    The attendance assertions, which also need the person-level fact, are run on the result, and
+    each one's offending rows are stored.
     """
+    if not marts or not set(marts) <= set(ATTENDANCE_MARTS):
+        raise ValueError(f"choose among the marts {', '.join(ATTENDANCE_MARTS)}")
     output_dir = output_folder(spark, output_dir)
     built = build_tables(spark, data_dir, output_dir, [*marts, "fact_village_attendance"], settings)
 

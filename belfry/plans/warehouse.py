@@ -47,11 +47,6 @@ def _records(source: Source, *key: str, without: tuple[str, ...] = ()) -> Publis
     return Published(view.model, *view.inputs, key=list(key))
 
 
-def _presence(warehouse: "Warehouse") -> DataFrame:
-    """Who was where: read from the stored table in a build, and otherwise without provenance."""
-    return warehouse.resolve_attendance if warehouse.output_dir else warehouse.bare_presence
-
-
 class Warehouse(Steps):
     """Every dimension, fact and mart as an attribute. Asking for one computes just what it needs.
 
@@ -165,8 +160,8 @@ class Warehouse(Steps):
     resolve_attendance = Published(
         attendance.resolve_attendance, form_keys, logged_people, key=ATTENDANCE
     )
-    bare_presence = Step(attendance.presence, form_keys, logged_people, shared=True)
-    presence = Step(lambda rows: rows.select(ATTENDANCE), _presence)
+    visit_dates = Step(attendance.visit_dates, form_keys, logged_people, shared=True)
+    presence = Step(attendance.presence, visit_dates)
     linked_presence = Step(attendance.linked_presence, presence, roster_links)
     membership_windows = Published(
         attendance.membership_windows,
@@ -182,17 +177,15 @@ class Warehouse(Steps):
         roster_links,
         dim_village,
         key=["person_local_id"],
+        shared=True,
     )
 
     # Gatherings, absences and engagement.
 
     held_gatherings = Step(gatherings.held_gatherings, form_keys, shared=True)
     turnout = Step(gatherings.with_turnout, held_gatherings, presence, membership_windows)
-    roll_call = Step(attendance.roll_call, held_gatherings, membership_windows, presence)
-    roll_tally = Step(attendance.roll_tally, held_gatherings, membership_windows, presence)
-    member_engagement = Step(
-        engagement.member_engagement, held_gatherings, membership_windows, presence, _SETTINGS
-    )
+    roll_call = Step(attendance.roll_call, held_gatherings, membership_windows, visit_dates)
+    member_engagement = Step(engagement.member_engagement, roll_call, membership_windows, _SETTINGS)
     gathering_details = Step(gatherings.gathering_details, valid_forms, dim_village, shared=True)
 
     fact_village_submission = Published(
@@ -212,9 +205,9 @@ class Warehouse(Steps):
     fact_village_attendance = Published(
         attendance.fact_village_attendance,
         gathering_details,
-        membership_windows,
-        resolve_attendance,
         dim_village_member,
+        visit_dates,
+        resolve_attendance,
         key=ATTENDANCE,
     )
 

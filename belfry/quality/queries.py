@@ -13,8 +13,7 @@ from belfry.models import roster
 from belfry.operators.joins import union_all
 from belfry.plans.build import build_tables
 from belfry.plans.warehouse import TABLES, Warehouse
-from belfry.quality import assertions, checks, monitoring, suites
-from belfry.quality.rules import STAGING_RULES
+from belfry.quality import assertions, audits, monitoring, suites
 from belfry.session import output_folder
 from belfry.settings import DEFAULTS, Settings
 from belfry.sources.raw import read_raw
@@ -39,21 +38,6 @@ STREAM_NAMES = {
 # The resource tables that grow with every sync; the lookups arrive as whole snapshots.
 GROWING_TABLES = ("pco_people", "pco_activity")
 
-# For each checked reference, the source that holds it and the source whose ids it names.
-REFERENCES = {
-    "fact_check_ins.pco_person_id": (people_system.CHECK_INS, people_system.PEOPLE),
-    "stage_contacts.pco_person_id": (people_system.CONTACTS, people_system.PEOPLE),
-    "dim_household.primary_contact_id": (people_system.HOUSEHOLDS, people_system.PEOPLE),
-    "fact_check_ins.pco_event_id": (people_system.CHECK_INS, people_system.CHECK_IN_EVENTS),
-    "stage_people.pco_campus_id": (people_system.PEOPLE, people_system.CAMPUSES),
-    "dim_plan.pco_service_type_id": (people_system.PLANS, people_system.SERVICE_TYPES),
-    "stage_roster.village_id": (workbook.ROSTER, workbook.VILLAGES),
-    "stage_submissions.village_id": (workbook.SUBMISSIONS, workbook.VILLAGES),
-    "stage_roster.superseded_by": (workbook.ROSTER, workbook.ROSTER),
-    "stage_attendance_log.person_local_id": (workbook.ATTENDANCE_LOG, workbook.ROSTER),
-    "stage_attendance_log.submission_id": (workbook.ATTENDANCE_LOG, workbook.SUBMISSIONS),
-}
-
 
 def staging_test_suite(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -84,49 +68,17 @@ def column_test_suite(
 
 def check_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbook ids that several rows hold, and whether those rows disagree."""
-    warehouse = Warehouse(spark, data_dir)
-    found = []
-    for rule in STAGING_RULES:
-        if rule.unique:
-            name, column = rule.subject.split(".")
-            copies = checks.conflicting_copies(warehouse.named(f"stage_{name}"), column)
-            found.append(_about(f"stage_{rule.subject}", copies))
-    return union_all(found)
+    return audits.repeated_ids(Warehouse(spark, data_dir))
 
 
 def check_required_and_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbook rows with a required cell missing or a value outside its list."""
-    warehouse = Warehouse(spark, data_dir)
-    found = []
-    for rule in STAGING_RULES:
-        name, column = rule.subject.split(".")
-        tab, records = workbook.TABS[name], warehouse.named(f"stage_{name}")
-        if rule.allowed:
-            problem = "not_allowed"
-            rows = checks.disallowed_values(records, column, rule.allowed)
-        elif rule.required and column not in tab.ids:
-            problem = "missing"
-            rows = checks.missing_values(records, column)
-        else:
-            continue
-        described = rows.selectExpr(
-            f"'{problem}' as problem",
-            f"{tab.ids[0]} as record_id",
-            f"string({column}) as bad_value",
-        )
-        found.append(_about(f"stage_{rule.subject}", described))
-    return union_all(found)
+    return audits.bad_cells(Warehouse(spark, data_dir))
 
 
 def check_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in facts, contacts and logs that lead to no record."""
-    found = []
-    for subject, (child, parent) in REFERENCES.items():
-        known = parent.known_ids(read_raw(spark, data_dir, parent.table))
-        column = subject.split(".")[1]
-        orphans = checks.orphan_keys(staged(spark, data_dir, child), column, known, "id")
-        found.append(_about(subject, orphans))
-    return union_all(found)
+    return audits.orphan_references(Warehouse(spark, data_dir))
 
 
 def check_resource_types(
@@ -197,10 +149,6 @@ def error_log_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.warnings_and_errors(staged(spark, data_dir, workbook.ERRORS))
 
 
-def _about(subject: str, offenders: DataFrame) -> DataFrame:
-    return offenders.select(F.lit(subject).alias("subject"), "*")
-
-
 def _by_column(results: DataFrame) -> DataFrame:
     return results.select(
         F.substring_index("subject", ".", 1).alias("model"),

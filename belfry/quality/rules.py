@@ -15,6 +15,14 @@ class Rule:
     allowed: tuple[str, ...] = ()
     references: str | None = None
 
+    @property
+    def table(self) -> str:
+        return self.subject.partition(".")[0]
+
+    @property
+    def column(self) -> str:
+        return self.subject.partition(".")[2]
+
 
 def _key(subject: str) -> Rule:
     return Rule(subject, unique=True, required=True)

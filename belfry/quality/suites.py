@@ -35,8 +35,8 @@ class DataTest:
 def tests_of(rules: Iterable[Rule], table: Callable[[str], DataFrame]) -> Iterator[DataTest]:
     """The tests that `rules` stand for, on the DataFrames that `table` finds by name."""
     for rule in rules:
-        name, column = rule.subject.split(".")
-        rows = table(name).select(column)
+        column = rule.column
+        rows = table(rule.table).select(column)
         if rule.unique:
             yield DataTest("unique", rule.subject, checks.repeated_keys(rows.dropna(), [column]))
         if rule.required:

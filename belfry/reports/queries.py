@@ -13,13 +13,13 @@ from belfry.sources.tables import Table
 def attendance_rate_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attendance rate of the network, of each church and of each village."""
     warehouse = Warehouse(spark, data_dir)
-    return villages.attendance_rate_by_level(warehouse.roll_tally, warehouse.turnout)
+    return villages.attendance_rate_by_level(warehouse.roll_call, warehouse.turnout)
 
 
 def weekly_church_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attendance rate of each church, week by week."""
     warehouse = Warehouse(spark, data_dir)
-    return villages.weekly_church_rate(warehouse.roll_tally, warehouse.villages_with_church)
+    return villages.weekly_church_rate(warehouse.roll_call, warehouse.villages_with_church)
 
 
 def weekly_campus_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reports on village attendance. Every rate is a ratio of sums, never a mean of rates."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,11 +20,13 @@ LEADERSHIP_LEVELS = {
 }
 
 
-def attendance_rate_by_level(tally: DataFrame, turnout: DataFrame) -> DataFrame:
+def attendance_rate_by_level(roll: DataFrame, turnout: DataFrame) -> DataFrame:
     """The share of roll-call rows that are present, per village, per church and overall."""
     finest = LEADERSHIP_LEVELS["village"]
-    per_person = tally.groupBy(*finest, "person_local_id").agg(
-        F.sum("eligible").alias("eligible"), F.sum("present").alias("present")
+    per_person = (
+        roll.join(turnout.select(*GATHERING, "church_code"), GATHERING)
+        .groupBy(*finest, "person_local_id")
+        .agg(F.count("*").alias("eligible"), F.count_if("attended_flag").alias("present"))
     )
     with_anyone = (
         turnout.where("attendee_count > 0 or eligible_member_count > 0")
@@ -48,16 +50,15 @@ def attendance_rate_by_level(tally: DataFrame, turnout: DataFrame) -> DataFrame:
     )
 
 
-def weekly_church_rate(tally: DataFrame, villages: DataFrame) -> DataFrame:
+def weekly_church_rate(roll: DataFrame, villages: DataFrame) -> DataFrame:
     """The share of roll-call rows that are present, per church and week."""
     week = "gathering_week_start_date"
-    sums = [F.sum("present").alias("present"), F.sum("eligible").alias("eligible")]
     return (
-        tally.groupBy(GATHERING)
-        .agg(*sums)
+        roll.groupBy(GATHERING)
+        .agg(F.count_if("attended_flag").alias("present"), F.count("*").alias("eligible"))
         .join(villages, "village_id", "left")
         .groupBy("church_name", week_start("gathering_date").alias(week))
-        .agg(*sums)
+        .agg(F.sum("present").alias("present"), F.sum("eligible").alias("eligible"))
         .withColumn("rate", F.try_divide("present", "eligible"))
         .orderBy("church_name", week)
     )
@@ -131,10 +132,9 @@ def quiet_villages(forms: DataFrame, villages: DataFrame, settings: Settings) ->
 
 
 def village_week_calendar(
-    villages: DataFrame, gatherings: DataFrame, first_day: date, last_day: date
+    villages: DataFrame, gatherings: DataFrame, first_monday: date, last_day: date
 ) -> DataFrame:
     """Every village in every week of a period, with how many weeks it has been silent by then."""
-    first_monday = first_day - timedelta(days=first_day.weekday())
     mondays = F.sequence(F.lit(first_monday), F.lit(last_day), F.expr("interval 7 days"))
     met = gatherings.groupBy("village_id", week_start("gathering_date").alias("week_start")).agg(
         F.count("*").alias("gatherings"), F.sum("attendee_count").alias("attendees")

@@ -5,9 +5,10 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from belfry.sources.folders import Folder
@@ -97,6 +98,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
+def expression_property(build: Callable[[Any], Result]) -> property:
+    """A property of a frozen object that builds column expressions, once per Spark context.
+
+    Every operation on a column is a call into the JVM, and a wide table takes thousands of them.
+    """
+    remembered = lru_cache(maxsize=1024)(lambda owner, _context: build(owner))
+    return property(lambda owner: remembered(owner, SparkContext.getOrCreate()), doc=build.__doc__)
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -10,14 +10,12 @@ class Settings:
 
     Attributes:
         as_of: The reporting date that every "days since" figure counts up to.
-        school_year_start: The first day of the school year that the workbook covers.
         watch_misses: Misses in a row from which a member is on watch.
         drifting_misses: Misses in a row from which a member is drifting.
         quiet_days: Days without a gathering from which a village is quiet.
     """
 
     as_of: date = date(2026, 4, 1)
-    school_year_start: date = date(2025, 8, 18)
     watch_misses: int = 2
     drifting_misses: int = 3
     quiet_days: int = 21
@@ -25,8 +23,13 @@ class Settings:
     def __post_init__(self) -> None:
         if not 0 < self.watch_misses <= self.drifting_misses:
             raise ValueError("watch_misses must lie between 1 and drifting_misses")
-        if self.school_year_start > self.as_of:
-            raise ValueError("the school year must have started by the as-of date")
+
+    @property
+    def school_year_start(self) -> date:
+        """When the school year that `as_of` lies in began: on the third Monday of August."""
+        third_weeks = (date(year, 8, 21) for year in (self.as_of.year, self.as_of.year - 1))
+        mondays = (day - timedelta(days=day.weekday()) for day in third_weeks)
+        return next(monday for monday in mondays if monday <= self.as_of)
 
     @property
     def last_month_start(self) -> date:

@@ -227,9 +227,9 @@ _EVENT = (
     attribute("location_times_enabled", "boolean"),
     attribute("integration_key"),
 )
-_TEAM = (
-    link("pco_service_type_id", "service_type"),
-    attribute("is_rehearsal_team", "boolean", source="rehearsal_team"),
+_SERVICE_TYPE = link("pco_service_type_id", "service_type")
+_IS_REHEARSAL_TEAM = attribute("is_rehearsal_team", "boolean", source="rehearsal_team")
+_SCHEDULING = (
     attribute("schedule_to"),
     attribute("default_status"),
     attribute("is_secure_team", "boolean", source="secure_team"),
@@ -268,9 +268,11 @@ SERVICE_TEAMS = Resource(
     ("Team",),
     "pco_service_team_id",
     (
+        _SERVICE_TYPE,
         attribute("team_name", source="name"),
+        _IS_REHEARSAL_TEAM,
         _SEQUENCE,
-        *_TEAM,
+        *_SCHEDULING,
         attribute("default_prepare_notifications", "boolean"),
         *_LIFE_CYCLE,
     ),
@@ -281,7 +283,17 @@ SERVICE_LOOKUPS = Resource(
     "pco_lookups",
     ("Event", "ServiceType", "Team"),
     "id",
-    (attribute("name"), _FREQUENCY, _SEQUENCE, *_EVENT, _LAST_PLAN_FROM, *_TEAM, *_LIFE_CYCLE),
+    (
+        attribute("name"),
+        _FREQUENCY,
+        _SEQUENCE,
+        *_EVENT,
+        _LAST_PLAN_FROM,
+        _SERVICE_TYPE,
+        _IS_REHEARSAL_TEAM,
+        *_SCHEDULING,
+        *_LIFE_CYCLE,
+    ),
 )
 
 # Each record type once, under the name of its staging view.

@@ -2,13 +2,13 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belfry.functions.attributes import parse_object, scalar, typed, valid_object
 from belfry.operators.latest import greatest_per_key
+from belfry.session import expression_property
 
 # Of the deliveries of one record, the current one is the greatest by these columns.
 DELIVERY_ORDER = ("updated_at", "extracted_at", "raw_id")
@@ -32,12 +32,12 @@ class Field:
             declared = f"`{name}` struct<{declared}>"
         return declared
 
-    @cached_property
+    @expression_property
     def text(self) -> Column:
         """The scalar as text, from rows that went through `with_documents`."""
         return scalar(self._unchecked(), F.col(self.document), ".".join(("$", *self.path)))
 
-    @cached_property
+    @expression_property
     def value(self) -> Column:
         """The scalar in its declared type, from rows that went through `with_documents`."""
         if self.data_type == "string":

@@ -32,10 +32,9 @@ def with_type_problems(raw: DataFrame, resources: Iterable[Resource]) -> DataFra
         text = field.text
         is_ill_typed = F.col("type").isin(types) & F.isnotnull(text) & F.isnull(field.value)
         problems.append(F.when(is_ill_typed, _problem(field.path[0], "ill_typed", text)))
-    found = F.array_compact(F.array(problems))
-    checked = with_documents(raw, types_with).withColumn("found", found)
+    checked = with_documents(raw, types_with).withColumn("findings", F.array(problems))
     # A filter would be pushed below the parsing and repeat it per attribute; a generator is not.
-    if_any = F.when(F.size("found") > 0, F.array("found"))
+    if_any = F.when(F.isnotnull(F.array_max("findings")), F.array(F.array_compact("findings")))
     return checked.select(*raw.columns, F.explode(if_any).alias("problems"))
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from belfry.functions.cells import sheet_count, sheet_date, sheet_flag, sheet_time
 from belfry.functions.text import cleaned, cleaned_lower, trimmed
 from belfry.operators.latest import greatest_per_key
+from belfry.session import expression_property
 from belfry.sources.schemas import SHEET_TABLES
 
 
@@ -50,7 +50,7 @@ class Tab:
             raw = raw.where(trimmed(name) != "")
         return raw
 
-    @cached_property
+    @expression_property
     def _columns(self) -> list[Column]:
         return [
             cell.read(F.col(cell.source or cell.column)).alias(cell.column) for cell in self.cells

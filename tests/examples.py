@@ -5,7 +5,7 @@ from datetime import date
 from belfry import Settings
 from tests.support import Record, loaded, resource, sheet
 
-SEPTEMBER = Settings(as_of=date(2026, 9, 30), school_year_start=date(2026, 8, 31))
+SEPTEMBER = Settings(as_of=date(2026, 9, 30))
 
 
 def one_village() -> dict[str, list[Record]]:

@@ -73,10 +73,8 @@ def test_each_status(warehouse):
 
 def test_thresholds_decide_who_is_drifting_and_the_worst_come_first(warehouse):
     strict = Settings(as_of=SEPTEMBER.as_of, watch_misses=1, drifting_misses=2)
-    inputs = warehouse.together("held_gatherings", "membership_windows", "presence")
-    report = drifting_members(
-        member_engagement(*inputs, strict), warehouse.kept_roster, warehouse.villages_with_church
-    )
+    engagement = member_engagement(warehouse.roll_call, warehouse.membership_windows, strict)
+    report = drifting_members(engagement, warehouse.kept_roster, warehouse.villages_with_church)
     drifting = rows_of(report, "person_local_id", "days_since_last_attended")
     assert drifting == [("d", 29), ("e", None)]
 
@@ -86,6 +84,11 @@ def test_thresholds_must_be_in_order():
         Settings(watch_misses=4, drifting_misses=3)
 
 
+def test_the_school_year_turns_on_the_third_monday_of_august():
+    assert Settings(as_of=date(2026, 8, 16)).school_year_start == date(2025, 8, 18)
+    assert Settings(as_of=date(2026, 8, 17)).school_year_start == date(2026, 8, 17)
+
+
 def test_members_link_to_the_namesake_at_their_campus(warehouse):
     linked = warehouse.roster_links.where("pco_person_id is not null")
     links = by_key(linked, "person_local_id", "pco_person_id", "pco_match_confidence")
