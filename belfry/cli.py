@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from belfry.functions.cells import WORKBOOK_ZONE
 from belfry.jobs import JOBS
 from belfry.loading.inbox import load_inbox
-from belfry.plans.build import build_tables, publish_tables
+from belfry.plans.build import build_tables, stored_tables
 from belfry.plans.queries import daily_warehouse_build, run_report
 from belfry.plans.warehouse import TABLES
 from belfry.session import build_session
@@ -62,7 +62,8 @@ def _sql(options: argparse.Namespace) -> int:
     if options.data:
         publish_views(spark, options.data)
     if options.warehouse:
-        publish_tables(spark, options.warehouse)
+        for name, table in stored_tables(spark, options.warehouse).items():
+            table.read().createOrReplaceTempView(name)
     return _deliver(spark.sql(options.query), options)
 
 

@@ -1,19 +1,21 @@
 """Engagement segments found in the data, to compare with the statuses that thresholds give."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from belfry.session import materialize, materialize_measured
+from belfry.session import concurrently, materialize, materialize_measured
 
 SEGMENTS = 4
-SEED = 1
 FEATURES = ["attendance_rate", "recent_rate", "miss_score"]
 
 # The run of misses at which `miss_score` reaches 1.
 FULL_MISS_SCORE = 10
 
+# K-means can settle in a poor local optimum, so the best of several starts is kept.
+SEEDS = (1, 2, 3, 4)
+
 
 def segment_members(engagement: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each active member with a `segment`, numbered from the best attenders to the worst."""
@@ -35,8 +37,13 @@ def segment_members(engagement: DataFrame, segments: int = SEGMENTS) -> DataFram
         return members.withColumn("segment", F.lit(1).cast("long"))
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features").transform
     points, clusters = assemble(points), min(segments, seen["points"])
-    k_means = KMeans(k=clusters, weightCol="count", initMode="random", seed=SEED, tol=1e-3)
-    model = k_means.fit(points)
+
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=clusters, weightCol="count", initMode="random", seed=seed, tol=1e-3)
+        return k_means.fit(points)
+
+    models = concurrently(members.sparkSession, fit, SEEDS)
+    model = min(models, key=lambda candidate: candidate.summary.trainingCost)
 
     mean_rate = F.sum(F.col("attendance_rate") * F.col("count")) / F.sum("count")
     rates = dict(model.transform(points).groupBy("prediction").agg(mean_rate).collect())

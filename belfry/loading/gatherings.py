@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from belfry.models import attendance, gatherings
 from belfry.models.attendance import ATTENDANCE, GATHERING
+from belfry.models.roster import resolve_roster_chains
 from belfry.session import materialize
 from belfry.sources.tables import BUCKET, Table, bucket_of
 
@@ -16,30 +17,35 @@ COUNTS = ["attendee_count", "eligible_member_count", "submission_count"]
 
 
 class GatheringStore:
-    """Gathering counts in a folder, beside the forms and presence from which they are restated."""
+    """Gathering counts in a folder, beside the forms and presence from which they are restated.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    A store belongs to one state of the roster and its corrections. After a change to those, fill a
+    new one: a correction can merge people in any past gathering.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, roster: DataFrame, corrections: DataFrame
+    ) -> None:
+        self.corrections = corrections
+        self.entries = resolve_roster_chains(roster, corrections)
         self.forms = Table(spark, f"{folder}/forms")
         self.presence = Table(spark, f"{folder}/presence")
         self.counts = Table(spark, f"{folder}/gatherings", partition_by=BUCKET)
 
-    def apply(
-        self, forms: DataFrame, logged: DataFrame, entries: DataFrame, batch: str
-    ) -> DataFrame:
-        """Apply valid `forms`; return all gatherings with what this `batch` did to each.
+    def apply(self, forms: DataFrame, log: DataFrame, batch: str) -> DataFrame:
+        """Apply valid `forms` with their `log` rows; return all gatherings with what `batch` did.
 
-        `logged` holds the forms' log rows and `entries` the resolved roster. After a change to the
-        roster itself, start a new store: a correction can merge people in any past gathering.
         Every step is idempotent, so a stopped refresh is run again under the same batch name.
         """
         forms = forms.select("submission_id", *GATHERING)
-        visits = materialize(attendance.visit_dates(forms, logged), "new-visits")
+        logged = materialize(attendance.logged_visits(forms, log), "logged-visits")
+        visits = materialize(attendance.corrected_visits(logged, self.corrections), "visits")
         self.forms.insert_missing(forms, ["submission_id"])
         self.presence.insert_missing(attendance.presence(visits), ATTENDANCE)
 
-        homes = entries.join(visits.select("person_local_id").distinct(), "person_local_id")
+        homes = self.entries.join(visits.select("person_local_id").distinct(), "person_local_id")
         affected = forms.select("village_id").union(homes.select("village_id")).distinct()
-        recounted = self._recount(materialize(affected, "affected-villages"), entries)
+        recounted = self._recount(materialize(affected, "affected-villages"))
         changed = self._changes(recounted).withColumns(
             {"last_batch": F.lit(batch), BUCKET: bucket_of(F.trunc("gathering_date", "quarter"))}
         )
@@ -48,16 +54,16 @@ class GatheringStore:
         action = F.when(F.col("last_batch") == batch, F.col("last_action")).otherwise("unchanged")
         return self.counts.read().select(*GATHERING, *COUNTS, action.alias("refresh_action"))
 
-    def _recount(self, villages: DataFrame, entries: DataFrame) -> DataFrame:
+    def _recount(self, villages: DataFrame) -> DataFrame:
         """The counts of all gatherings of `villages`, from the stored forms and presence."""
 
         def within_villages(rows: DataFrame) -> DataFrame:
             return rows.join(villages, "village_id", "left_semi")
 
         present = self.presence.read()
-        members = within_villages(entries).select("person_local_id")
+        members = within_villages(self.entries).select("person_local_id")
         their_visits = present.join(members, "person_local_id", "left_semi")
-        windows = within_villages(attendance.membership_windows(entries, their_visits))
+        windows = within_villages(attendance.membership_windows(self.entries, their_visits))
         reported = (
             within_villages(self.forms.read())
             .groupBy(GATHERING)

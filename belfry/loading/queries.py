@@ -62,10 +62,11 @@ def incremental_gathering_refresh(
 ) -> DataFrame:
     """Store gatherings from the forms sent before last month, then apply the forms sent since."""
     warehouse = Warehouse(spark, data_dir, settings)
-    store = GatheringStore(spark, f"{output_folder(spark, output_dir)}/incremental")
+    forms, corrections = warehouse.together("form_keys", "roster_corrections")
+    folder = f"{output_folder(spark, output_dir)}/incremental"
+    store = GatheringStore(spark, folder, warehouse.kept_roster, corrections)
     for batch, in_period in _periods("submitted_at", [settings.last_month_start]):
-        forms = warehouse.form_keys.where(in_period)
-        counts = store.apply(forms, warehouse.logged_people, warehouse.resolve_roster_chains, batch)
+        counts = store.apply(forms.where(in_period), warehouse.stage_attendance_log, batch)
     return counts
 
 

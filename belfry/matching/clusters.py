@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belfry.operators.components import connected_components
-from belfry.operators.joins import union_all
+from belfry.operators.joins import lookup, union_all
 from belfry.session import materialize
 
 
@@ -19,7 +19,7 @@ def identity_clusters(
     person, user = _node("pco", "pco_person_id"), _node("es", "es_user_id")
     credible = offers.where(F.col("match_confidence") != "ambiguous").select("block", user)
     hubs = credible.groupBy("block").agg(F.min("node").alias("hub"))
-    spokes = union_all([credible, blocks.select("block", person)]).join(hubs, "block")
+    spokes = lookup(union_all([credible, blocks.select("block", person)]), hubs, ["block"], "inner")
     components = connected_components(spokes.drop("block").union(pairs.select(person, user)))
 
     records = union_all(
@@ -36,7 +36,7 @@ def identity_clusters(
         F.count_if(F.col("source") == "pco").alias("people"),
         F.count_if(F.col("source") == "es").alias("users"),
     )
-    return clustered.join(sizes, "cluster_id").selectExpr(
+    return lookup(clustered, sizes, ["cluster_id"]).selectExpr(
         *clustered.columns, "people", "users", "people > 1 or users > 1 as is_merge_candidate"
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from belfry.functions.text import phone_key
 from belfry.models.identity import NAME
-from belfry.operators.joins import spread_join, union_all
+from belfry.operators.joins import lookup, spread_join, union_all
 from belfry.operators.spelling import near_spellings
 from belfry.session import materialize
 
@@ -39,12 +39,13 @@ def sole_phone_pairs(holders: DataFrame) -> DataFrame:
 def match_by_phone(holders: DataFrame) -> DataFrame:
     """Every person and user with the same number; `ambiguous` if it is shared, as in a family."""
     holders = materialize(holders, "phone-holders")
-    people, users = holders.drop("es_user_id").dropna(), holders.drop("pco_person_id").dropna()
-    return (
-        spread_join(people, users, ["phone_key"])
-        .join(sole_phone_pairs(holders), ["pco_person_id", "es_user_id", "phone_key"], "left")
-        .withColumn("match_confidence", F.expr("if(is_sole_pair, 'exact', 'ambiguous')"))
-        .drop("is_sole_pair")
+    sole = sole_phone_pairs(holders).select("es_user_id", "is_sole_pair")
+    users = holders.drop("pco_person_id").dropna().join(sole, "es_user_id", "left")
+    return spread_join(holders.drop("es_user_id").dropna(), users, ["phone_key"]).selectExpr(
+        "pco_person_id",
+        "es_user_id",
+        "phone_key",
+        "if(is_sole_pair, 'exact', 'ambiguous') as match_confidence",
     )
 
 
@@ -55,8 +56,8 @@ def match_fuzzy_names(people: DataFrame, users: DataFrame) -> DataFrame:
     names must be equal and the other at most two edits away.
     """
     named = "first_key != '' and last_key != ''"
-    lone_people = people.where(named).join(users.select(NAME).distinct(), NAME, "left_anti")
-    lone_users = users.where(named).join(people.select(NAME).distinct(), NAME, "left_anti")
+    lone_people = lookup(people.where(named), users.select(NAME).distinct(), NAME, "left_anti")
+    lone_users = lookup(users.where(named), people.select(NAME).distinct(), NAME, "left_anti")
     people = materialize(
         lone_people.selectExpr(
             "pco_person_id", "first_key as pco_first", "last_key as pco_last", "nickname_key"

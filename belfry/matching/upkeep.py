@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from belfry.functions.text import cleaned
 from belfry.models.identity import NAME, with_name_keys
-from belfry.operators.joins import left_join_sparse
+from belfry.operators.joins import lookup
 
 # For each kind of contact: its columns, and where each system keeps them, most trusted first.
 CONTACT_SOURCES = {
@@ -27,9 +27,8 @@ def merge_contacts_by_priority(persons: DataFrame, users: DataFrame) -> DataFram
     The parts of an address stay together, so a city never gets another system's postal code.
     """
     user_columns = [name for _, sources in CONTACT_SOURCES.values() for name in sources["es"]]
-    rows = left_join_sparse(
-        persons, users.select("es_user_id", *user_columns), "es_user_id", "pco_person_id"
-    )
+    users = users.select("es_user_id", *user_columns)
+    rows = lookup(persons, users, ["es_user_id"], row_id="pco_person_id")
     chosen = {f"best_{kind}": _first_filled(kind) for kind in CONTACT_SOURCES}
     return (
         rows.withColumns(chosen)
@@ -41,26 +40,21 @@ def merge_contacts_by_priority(persons: DataFrame, users: DataFrame) -> DataFram
 def unknown_people_queue(check_ins: DataFrame, people: DataFrame) -> DataFrame:
     """The check-ins without a known person, with a suggestion where one person has the name."""
     known = people.select("pco_person_id", F.lit(True).alias("is_known"))
-    unknown = left_join_sparse(check_ins, known, "pco_person_id", "pco_check_in_id").where(
-        F.isnull("is_known")
-    )
+    checked = lookup(check_ins, known, ["pco_person_id"], row_id="pco_check_in_id")
+    unknown = with_name_keys(checked.where(F.isnull("is_known")))
     namesakes = (
         people.where("first_key != '' and last_key != ''")
         .groupBy(NAME)
         .agg(F.count("*").alias("namesakes"), F.min("pco_person_id").alias("namesake_id"))
     )
-    return (
-        with_name_keys(unknown)
-        .join(namesakes, NAME, "left")
-        .selectExpr(
-            "pco_check_in_id",
-            "if(pco_person_id is null, 'no_person', 'unknown_person') as reason",
-            "first_name",
-            "last_name",
-            "created_at",
-            "coalesce(namesakes, 0) as candidate_count",
-            "if(namesakes = 1, namesake_id, null) as suggested_person_id",
-        )
+    return lookup(unknown, namesakes, NAME, row_id="pco_check_in_id").selectExpr(
+        "pco_check_in_id",
+        "if(pco_person_id is null, 'no_person', 'unknown_person') as reason",
+        "first_name",
+        "last_name",
+        "created_at",
+        "coalesce(namesakes, 0) as candidate_count",
+        "if(namesakes = 1, namesake_id, null) as suggested_person_id",
     )
 
 

@@ -14,7 +14,7 @@ from belfry.functions.text import hash_key
 from belfry.models import layouts
 from belfry.models.roster import with_current_ids
 from belfry.operators.intervals import interval_join
-from belfry.operators.joins import union_all
+from belfry.operators.joins import lookup, union_all
 
 GATHERING = ["village_id", "gathering_date"]
 ATTENDANCE = [*GATHERING, "person_local_id"]
@@ -42,17 +42,27 @@ def logged_people(log: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
-def visit_dates(forms: DataFrame, logged: DataFrame) -> DataFrame:
-    """For each person and village, the sorted `dates` on which they were there.
+def logged_visits(forms: DataFrame, log: DataFrame) -> DataFrame:
+    """For each logged id and village, the sorted `dates` on which a valid form lists it.
 
     This is the compact form of attendance: a list has at most one entry per calendar day, however
     large the village is and however often its forms are sent.
     """
-    return (
-        logged.join(forms, "submission_id")
-        .groupBy(*MEMBER)
-        .agg(F.sort_array(F.collect_set("gathering_date")).alias("dates"))
-    )
+    listed = log.where("attended_flag").select("submission_id", "person_local_id")
+    return _as_visits(listed.join(forms, "submission_id"))
+
+
+def corrected_visits(visits: DataFrame, corrections: DataFrame) -> DataFrame:
+    """`logged_visits` under today's ids.
+
+    Correcting the lists spares the log a shuffle, and only those of renamed people are regrouped.
+    """
+    current_id = "current_person_local_id as person_local_id"
+    moved = with_current_ids(visits, corrections).selectExpr(current_id, "village_id", "dates")
+    renamed = corrections.selectExpr(current_id).distinct()
+    to_merge = lookup(moved, renamed, ["person_local_id"], "left_semi")
+    untouched = lookup(moved, renamed, ["person_local_id"], "left_anti")
+    return untouched.unionByName(_as_visits(presence(to_merge)))
 
 
 def presence(visits: DataFrame) -> DataFrame:
@@ -60,10 +70,14 @@ def presence(visits: DataFrame) -> DataFrame:
     return visits.withColumn("gathering_date", F.explode("dates")).select(ATTENDANCE)
 
 
-def linked_presence(present: DataFrame, links: DataFrame) -> DataFrame:
+def linked_presence(visits: DataFrame, links: DataFrame) -> DataFrame:
     """Which person of the people system was at which gathering, where the link is credible."""
     credible = links.where(F.col("pco_match_confidence").isin("exact", "likely"))
-    return present.join(credible, "person_local_id").select("pco_person_id", *GATHERING).distinct()
+    return (
+        visits.join(credible, "person_local_id")
+        .select("pco_person_id", "village_id", F.explode("dates").alias("gathering_date"))
+        .distinct()
+    )
 
 
 def resolve_attendance(forms: DataFrame, logged: DataFrame) -> DataFrame:
@@ -71,7 +85,7 @@ def resolve_attendance(forms: DataFrame, logged: DataFrame) -> DataFrame:
     order = ["submitted_at", "submission_id", "submitted_person_local_id"]
     first = F.min(F.struct(*order, "church_code"))
     return (
-        logged.join(forms, "submission_id")
+        lookup(logged, forms, ["submission_id"], "inner")
         .groupBy(ATTENDANCE)
         .agg(
             first.alias("first"),
@@ -189,3 +203,7 @@ def fact_village_attendance(
         )
         .select(published)
     )
+
+
+def _as_visits(present: DataFrame) -> DataFrame:
+    return present.groupBy(MEMBER).agg(F.sort_array(F.collect_set("gathering_date")).alias("dates"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belfry.functions.text import normalized
-from belfry.operators.joins import spread_join, union_all
+from belfry.operators.joins import lookup, spread_join, union_all
 from belfry.operators.latest import greatest_per_key
 
 NAME = ["first_key", "last_key"]
@@ -55,7 +55,8 @@ def email_keys(emails: DataFrame) -> DataFrame:
 def shared_emails(emails: DataFrame, people: DataFrame, users: DataFrame) -> DataFrame:
     """The `email_keys` of known people that are also some user's username."""
     usernames = users.where("email != ''").select("email").distinct()
-    return emails.join(usernames, "email", "left_semi").join(people, "pco_person_id", "left_semi")
+    shared = lookup(emails, usernames, ["email"], "left_semi")
+    return shared.join(people, "pco_person_id", "left_semi")
 
 
 def without_email_match(
@@ -64,7 +65,7 @@ def without_email_match(
     """The people and the users that have no partner among the `shared_emails`."""
     return (
         people.join(emails.select("pco_person_id").distinct(), "pco_person_id", "left_anti"),
-        users.join(emails.select("email").distinct(), "email", "left_anti"),
+        lookup(users, emails.select("email").distinct(), ["email"], "left_anti", "es_user_id"),
     )
 
 
@@ -92,20 +93,24 @@ def match_offers(blocks: DataFrame, people: DataFrame, users: DataFrame) -> Data
     Name offers also say how many people (`pco_count`) and users (`es_count`) bear the name.
     """
     email_blocks = blocks.where(F.isnotnull("email")).select("email", "block").distinct()
-    by_email = users.join(email_blocks, "email").withColumns(
+    by_email = lookup(users, email_blocks, ["email"], "inner").withColumns(
         {"match_method": F.lit("email"), "match_confidence": F.lit("exact")}
     )
 
-    name_blocks = blocks.where(F.isnull("email")).select(*NAME, "campus_sites", "block").distinct()
+    remaining = lookup(users, email_blocks, ["email"], "left_anti", "es_user_id")
+    name_blocks = (
+        blocks.where(F.isnull("email"))
+        .select(*NAME, "campus_sites", "block")
+        .distinct()
+        .join(people.groupBy(NAME).agg(F.count("*").alias("pco_count")), NAME)
+        .join(users.groupBy(NAME).agg(F.count("*").alias("es_count")), NAME)
+    )
     at_campus = F.exists("campus_sites", lambda site: F.col("site").contains(site))
     evidence = [F.col("pco_count") == 1, F.col("es_count") == 1, F.col("campus_match")]
     points = sum(sign.cast("int") for sign in evidence)
     confidence = F.when(points >= 2, "exact").when(points == 1, "likely").otherwise("ambiguous")
     by_name = (
-        users.join(email_blocks, "email", "left_anti")
-        .join(name_blocks, NAME)
-        .join(people.groupBy(NAME).agg(F.count("*").alias("pco_count")), NAME)
-        .join(users.groupBy(NAME).agg(F.count("*").alias("es_count")), NAME)
+        lookup(remaining, name_blocks, NAME, "inner")
         .withColumn("campus_match", F.coalesce(at_campus, F.lit(False)))
         .withColumns({"match_method": F.lit("name"), "match_confidence": confidence})
     )
@@ -169,5 +174,5 @@ def best_matches(blocks: DataFrame, offers: DataFrame) -> DataFrame:
     """Each matched person's preferred user. One user can be the best match of several people."""
     grades = ["es_user_id", "match_method", "match_confidence", "campus_match"]
     best_offers = greatest_per_key(offers.select("block", *grades), ["block"], match_preference())
-    contenders = blocks.join(best_offers, "block").select("pco_person_id", *grades)
+    contenders = lookup(blocks, best_offers, ["block"], "inner").select("pco_person_id", *grades)
     return greatest_per_key(contenders, ["pco_person_id"], match_preference())

@@ -12,7 +12,7 @@ from belfry.functions.text import SPACE
 from belfry.models import layouts
 from belfry.models.identity import NAME
 from belfry.operators.chains import find_loops, follow_chains
-from belfry.operators.joins import union_all
+from belfry.operators.joins import lookup, union_all
 
 
 def roster_corrections(roster: DataFrame) -> DataFrame:
@@ -95,16 +95,12 @@ def link_roster_to_people(entries: DataFrame, villages: DataFrame, people: DataF
         .when(F.col("candidates") == 1, "likely")
         .otherwise("ambiguous")
     )
-    links = (
-        named.where("is_current")
-        .join(villages.select("village_id", "pco_campus_id"), "village_id")
-        .join(anywhere, NAME)
-        .join(on_campus, [*NAME, "pco_campus_id"], "left")
-        .select(
-            "person_local_id",
-            F.coalesce("local_id", "any_id").alias("pco_person_id"),
-            confidence.alias("confidence"),
-        )
+    placed = named.where("is_current").join(villages, "village_id")
+    with_candidates = lookup(placed, anywhere, NAME, "inner")
+    links = lookup(with_candidates, on_campus, [*NAME, "pco_campus_id"]).select(
+        "person_local_id",
+        F.coalesce("local_id", "any_id").alias("pco_person_id"),
+        confidence.alias("confidence"),
     )
     return named.join(links, "person_local_id", "left").selectExpr(
         "person_local_id",

@@ -1,4 +1,4 @@
--- Every step from every roster entry along `superseded_by`, until an id comes round again.
+-- Every step from every roster entry along `superseded_by`, until an id repeats.
 with recursive entries as (select * from roster_rows where is_kept),
 walks(origin, place, trail) as (
     select person_local_id, person_local_id, []::varchar[] from entries

@@ -58,7 +58,7 @@ def find_loops(links: DataFrame, stride: int = STRIDE) -> DataFrame:
     while reach < seen["nodes"]:
         walks = materialize(_extend(walks, walks, stride - 1), "loops")
         reach *= stride
-    # Walks as long as the table stop on their loop, and those that start there have gone round it.
+    # Walks as long as the table stop on their loop; those that start there have seen all of it.
     loops = walks.join(walks.select(F.col("end").alias("node")).distinct(), "node").select(
         "node", F.col("least").alias("loop")
     )

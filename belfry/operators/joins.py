@@ -25,17 +25,23 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: list[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def left_join_sparse(left: DataFrame, right: DataFrame, key: str, row_id: str) -> DataFrame:
-    """A left equi-join on a key that is often null.
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left", row_id: str | None = None
+) -> DataFrame:
+    """Join `rows`, very many of which may have one key or none, to a `table` with few per key.
 
-    Rows without a key match nothing, yet would all be shuffled to one task. They are scattered by
-    their `row_id` instead.
+    Adaptive execution splits a hot key only in a join whose sides both come straight from a
+    shuffle, and not, for instance, from an aggregation by that key. Joining on the key's hash as
+    well ensures this. Rows with a null key match nothing, and are scattered by `row_id` if given.
     """
-    scatter = F.when(F.isnull(key), F.xxhash64(row_id)).otherwise(F.xxhash64(key))
+    key_hash = scatter = F.xxhash64(*keys)
+    if row_id:
+        lacks_key = reduce(operator.or_, map(F.isnull, keys))
+        scatter = F.when(lacks_key, F.xxhash64(row_id)).otherwise(key_hash)
     return (
-        left.withColumn("_scatter", scatter)
-        .join(right.withColumn("_scatter", F.xxhash64(key)), [key, "_scatter"], "left")
-        .drop("_scatter")
+        rows.withColumn("_hash", scatter)
+        .join(table.withColumn("_hash", key_hash), ["_hash", *keys], how)
+        .drop("_hash")
     )
 
 

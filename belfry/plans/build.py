@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from belfry.plans.warehouse import TABLES, Warehouse
 from belfry.settings import DEFAULTS, Settings
 from belfry.sources.raw import RawTables
+from belfry.sources.tables import Table
 
 
 def build_tables(
@@ -15,24 +16,26 @@ def build_tables(
     output_dir: str,
     names: Collection[str],
     settings: Settings = DEFAULTS,
+    keep_existing: bool = False,
 ) -> Warehouse:
     """Store the named tables and those they are made from, and leave all others untouched.
 
     Each table replaces its previous version in one step. A stopped build is simply run again.
+    With `keep_existing`, tables that are already stored are read as they are instead.
     """
     unknown = sorted(set(names) - set(TABLES))
     if unknown:
         raise ValueError(f"no such warehouse tables: {', '.join(unknown)}")
     warehouse = Warehouse(spark, data_dir, settings, output_dir)
+    if keep_existing:
+        for name, table in stored_tables(spark, output_dir).items():
+            warehouse.once(name, table.read)
     # The tables declared last have the longest chains of inputs, so they are started first.
     warehouse.together(*(name for name in reversed(TABLES) if name in names))
     return warehouse
 
 
-def publish_tables(spark: SparkSession, output_dir: str) -> list[str]:
-    """Make the tables built into `output_dir` available to SQL, and return their names."""
-    stored = {name: published.table(spark, output_dir) for name, published in TABLES.items()}
-    built = [name for name, table in stored.items() if table.exists()]
-    for name in built:
-        stored[name].read().createOrReplaceTempView(name)
-    return built
+def stored_tables(spark: SparkSession, output_dir: str) -> dict[str, Table]:
+    """The tables that have been built into `output_dir`, by name."""
+    tables = {name: published.table(spark, output_dir) for name, published in TABLES.items()}
+    return {name: table for name, table in tables.items() if table.exists()}

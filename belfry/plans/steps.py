@@ -1,7 +1,7 @@
 """Attributes that apply a model to other attributes, once, when they are first asked for."""
 
-import threading
 from collections.abc import Callable
+from concurrent.futures import Future
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,18 @@ class Steps:
         self.data_dir = data_dir
         self.settings = settings
         self.output_dir = output_dir
-        self.locks: dict[str, threading.Lock] = {}
+        self._results: dict[str, Future[DataFrame]] = {}
+
+    def once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The outcome of the first `compute` under `name`; later callers share it, or its error."""
+        claim: Future[DataFrame] = Future()
+        result = self._results.setdefault(name, claim)
+        if result is claim:
+            try:
+                claim.set_result(compute())
+            except BaseException as error:
+                claim.set_exception(error)
+        return result.result()
 
     def raw(self, table: str) -> DataFrame:
         """A raw table."""
@@ -41,7 +52,8 @@ class Steps:
 
     def together(self, *names: str) -> list[DataFrame]:
         """The results of several steps, computed side by side where they are independent."""
-        concurrently(self.spark, self.named, [name for name in names if name not in vars(self)])
+        not_started = [name for name in names if name not in self._results]
+        concurrently(self.spark, self.named, not_started)
         return [self.named(name) for name in names]
 
 
@@ -68,10 +80,7 @@ class Step:
     def __get__(self, steps: Steps | None, owner: type | None = None) -> DataFrame:
         if steps is None:
             return self
-        with steps.locks.setdefault(self.name, threading.Lock()):
-            if self.name not in vars(steps):
-                vars(steps)[self.name] = self.keep(steps, self.model(*self._arguments(steps)))
-        return vars(steps)[self.name]
+        return steps.once(self.name, lambda: self.keep(steps, self.model(*self._arguments(steps))))
 
     def keep(self, steps: Steps, rows: DataFrame) -> DataFrame:
         """What the readers of this step get for the model's `rows`."""

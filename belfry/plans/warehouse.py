@@ -160,9 +160,10 @@ class Warehouse(Steps):
     resolve_attendance = Published(
         attendance.resolve_attendance, form_keys, logged_people, key=ATTENDANCE
     )
-    visit_dates = Step(attendance.visit_dates, form_keys, logged_people, shared=True)
-    presence = Step(attendance.presence, visit_dates)
-    linked_presence = Step(attendance.linked_presence, presence, roster_links)
+    logged_visits = Step(attendance.logged_visits, form_keys, stage_attendance_log, shared=True)
+    visits = Step(attendance.corrected_visits, logged_visits, roster_corrections, shared=True)
+    presence = Step(attendance.presence, visits)
+    linked_presence = Step(attendance.linked_presence, visits, roster_links)
     membership_windows = Published(
         attendance.membership_windows,
         resolve_roster_chains,
@@ -184,7 +185,7 @@ class Warehouse(Steps):
 
     held_gatherings = Step(gatherings.held_gatherings, form_keys, shared=True)
     turnout = Step(gatherings.with_turnout, held_gatherings, presence, membership_windows)
-    roll_call = Step(attendance.roll_call, held_gatherings, membership_windows, visit_dates)
+    roll_call = Step(attendance.roll_call, held_gatherings, membership_windows, visits)
     member_engagement = Step(engagement.member_engagement, roll_call, membership_windows, _SETTINGS)
     gathering_details = Step(gatherings.gathering_details, valid_forms, dim_village, shared=True)
 
@@ -206,7 +207,7 @@ class Warehouse(Steps):
         attendance.fact_village_attendance,
         gathering_details,
         dim_village_member,
-        visit_dates,
+        visits,
         resolve_attendance,
         key=ATTENDANCE,
     )

@@ -51,8 +51,8 @@ def staging_test_suite(
 def warehouse_test_suite(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build the warehouse and test its keys, required columns, references and assertions."""
-    built = build_tables(spark, data_dir, output_folder(spark, output_dir), TABLES, settings)
+    """Test the built tables' keys, required columns, references and attendance assertions."""
+    built = _built(spark, data_dir, output_dir, settings)
     report = Table(spark, f"{built.output_dir}/quality/warehouse_tests")
     return suites.run_tests(spark, suites.warehouse_tests(built), report).drop("run_status")
 
@@ -60,8 +60,8 @@ def warehouse_test_suite(
 def column_test_suite(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build the warehouse and test every promise made about a column of a core table or mart."""
-    built = build_tables(spark, data_dir, output_folder(spark, output_dir), TABLES, settings)
+    """Test every promise made about a column of a built core table or mart."""
+    built = _built(spark, data_dir, output_dir, settings)
     report = Table(spark, f"{built.output_dir}/quality/column_tests")
     return _by_column(suites.run_tests(spark, suites.column_tests(built), report))
 
@@ -149,6 +149,14 @@ def error_log_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.warnings_and_errors(staged(spark, data_dir, workbook.ERRORS))
 
 
+def _built(
+    spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings
+) -> Warehouse:
+    """The warehouse in `output_dir` as it is stored, after building any table that it lacks."""
+    folder = output_folder(spark, output_dir)
+    return build_tables(spark, data_dir, folder, TABLES, settings, keep_existing=True)
+
+
 def _by_column(results: DataFrame) -> DataFrame:
     return results.select(
         F.substring_index("subject", ".", 1).alias("model"),

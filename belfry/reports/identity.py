@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from belfry.functions.ratios import zero_if_null
 from belfry.models.identity import CONFIDENCES, offered_pairs, strength
+from belfry.operators.joins import lookup
 
 
 def commonest_name(persons: DataFrame) -> tuple[str, str] | None:
@@ -70,7 +71,7 @@ def dropped_and_shared_users(blocks: DataFrame, offers: DataFrame, matches: Data
     block_sizes = blocks.groupBy("block").agg(F.count("*").alias("people"))
     best = F.max(strength("match_confidence", CONFIDENCES)).cast("int")
     candidates = (
-        offers.join(block_sizes, "block")
+        lookup(offers, block_sizes, ["block"])
         .groupBy("es_user_id")
         .agg(
             F.sum("people").alias("candidate_people"),

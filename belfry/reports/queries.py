@@ -66,7 +66,7 @@ def village_week_calendar(
 def resubmission_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would be lost if a gathering's latest form replaced the earlier ones."""
     warehouse = Warehouse(spark, data_dir)
-    return villages.resubmission_effect(warehouse.valid_forms, warehouse.logged_people)
+    return villages.resubmission_effect(*warehouse.together("form_keys", "logged_people"))
 
 
 def network_totals(spark: SparkSession, data_dir: str) -> DataFrame:

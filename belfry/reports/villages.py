@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from belfry.functions.dates import days_between, iso_week, iso_year, week_start
 from belfry.functions.ratios import rounded_ratio, zero_if_null
-from belfry.models.attendance import GATHERING
+from belfry.models.attendance import ATTENDANCE, GATHERING
 from belfry.models.gatherings import FORM_ORDER
-from belfry.operators.joins import union_all
+from belfry.operators.joins import lookup, union_all
 from belfry.session import materialize
 from belfry.settings import Settings
 
@@ -23,6 +23,7 @@ LEADERSHIP_LEVELS = {
 def attendance_rate_by_level(roll: DataFrame, turnout: DataFrame) -> DataFrame:
     """The share of roll-call rows that are present, per village, per church and overall."""
     finest = LEADERSHIP_LEVELS["village"]
+    turnout = materialize(turnout, "turnout")
     per_person = (
         roll.join(turnout.select(*GATHERING, "church_code"), GATHERING)
         .groupBy(*finest, "person_local_id")
@@ -168,17 +169,18 @@ def resubmission_effect(forms: DataFrame, logged: DataFrame) -> DataFrame:
         )
         .where("submission_count > 1")
     )
-    gathering = resubmitted.columns
-    person = F.col("person_local_id")
-    return (
-        forms.join(resubmitted, GATHERING)
-        .join(logged, "submission_id", "left")
-        .groupBy(*gathering, person)
+    their_forms = lookup(forms, resubmitted, GATHERING, "inner")
+    attendees = (
+        logged.join(their_forms, "submission_id")
+        .groupBy(ATTENDANCE)
         .agg(F.bool_or(F.col("submission_id") == F.col("latest_submission_id")).alias("on_latest"))
-        .groupBy(gathering)
+        .groupBy(GATHERING)
         .agg(
-            F.count(person).alias("union_attendees"),
-            F.count(F.when(F.col("on_latest"), person)).alias("latest_attendees"),
+            F.count("*").alias("union_attendees"), F.count_if("on_latest").alias("latest_attendees")
         )
+    )
+    return (
+        resubmitted.join(attendees, GATHERING, "left")
+        .withColumns(zero_if_null("union_attendees", "latest_attendees"))
         .withColumn("lost_attendees", F.col("union_attendees") - F.col("latest_attendees"))
     )

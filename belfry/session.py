@@ -74,9 +74,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     give the optimizer a measured size to choose joins by. They go when the application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.mode("errorifexists").parquet(path)
-    Folder(spark, path).discard_on_exit()
+    path = f"{_scratch_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -117,3 +116,8 @@ def concurrently(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+@lru_cache(maxsize=8)
+def _scratch_folder(spark: SparkSession, shared: str) -> str:
+    return Folder(spark, f"{shared}/belfry").create_scratch()

@@ -39,6 +39,9 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def discard_on_exit(self) -> None:
-        """Have a scratch folder that this application made removed when the application ends."""
-        self._files.deleteOnExit(self._path)
+    def create_scratch(self) -> str:
+        """Make a new, uniquely named subfolder that goes when the application ends."""
+        scratch = self._new_path(self._path, f"scratch-{uuid.uuid4().hex}")
+        self._files.mkdirs(scratch)
+        self._files.deleteOnExit(scratch)
+        return scratch.toString()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from belfry.functions.ratios import zero_if_null
 from belfry.models.attendance import GATHERING, logged_people, valid_forms
-from belfry.operators.joins import union_all
+from belfry.operators.joins import lookup, union_all
 from belfry.session import materialize
 from belfry.sources.tables import BUCKET, Table, bucket_of
 from belfry.staging.workbook import ATTENDANCE_LOG, SUBMISSIONS
@@ -58,7 +58,7 @@ def count_gathering_presence(
 def _recount(mentioned: DataFrame, forms: DataFrame, listings: DataFrame) -> DataFrame:
     """The counts of every gathering that has a form among the `mentioned` submission ids."""
     touched = forms.join(mentioned, "submission_id", "left_semi").select(GATHERING).distinct()
-    their_forms = forms.join(touched, GATHERING, "left_semi")
+    their_forms = lookup(forms, touched, GATHERING, "left_semi")
     attendees = (
         listings.join(their_forms, "submission_id")
         .groupBy(GATHERING)

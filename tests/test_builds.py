@@ -7,10 +7,10 @@ import pytest
 from belfry import Table
 from belfry.cli import TESTS_FAILED, main
 from belfry.loading.exports import CSV_FEEDS
-from belfry.plans.build import build_tables, publish_tables
+from belfry.plans.build import build_tables, stored_tables
 from belfry.plans.queries import run_report, village_attendance_build
 from belfry.plans.warehouse import TABLES
-from belfry.quality.queries import column_test_suite
+from belfry.quality.queries import column_test_suite, warehouse_test_suite
 from belfry.sources.files import write_csv, write_json_lines
 from belfry.sources.raw import read_raw
 from belfry.sources.schemas import SHEET_TABLES
@@ -33,8 +33,9 @@ def test_a_clean_network_goes_from_files_to_sql(spark, tmp_path, capsys):
     assert main(["build", "--inbox", str(inbox), "--output", output, "--as-of", "2026-09-30"]) == 0
     report = run_report(spark, output).read()
     assert bag(report, "passed", "run_status") == {(True, "success"): 65}
-    assert publish_tables(spark, output) == list(TABLES)
-    assert bag(spark.table("dim_person"), "primary_source") == {("pco",): 3, ("es_only",): 1}
+    assert stored_tables(spark, output).keys() == TABLES.keys()
+    persons = stored_tables(spark, output)["dim_person"].read()
+    assert bag(persons, "primary_source") == {("pco",): 3, ("es_only",): 1}
 
     capsys.readouterr()
     query = "select display_name from mart_member_engagement where days_since_last_attended = 29"
@@ -42,6 +43,17 @@ def test_a_clean_network_goes_from_files_to_sql(spark, tmp_path, capsys):
     assert "DI de la Oak" in capsys.readouterr().out
 
 
+def test_stored_tables_are_tested_as_they_are(spark, tmp_path):
+    data_dir, output = write_tables(tmp_path / "raw", **one_village()), str(tmp_path / "warehouse")
+    roll = build_tables(spark, data_dir, output, TABLES).fact_village_attendance
+    TABLES["fact_village_attendance"].table(spark, output).append(roll.limit(1))
+    failed = warehouse_test_suite(spark, data_dir, output).where("not passed")
+    assert by_key(failed, "subject", "failures") == {
+        "fact_village_attendance": 1,
+        "check_attendance_grain": 1,
+    }
+
+
 def test_failing_tests_mark_the_run_but_the_tables_are_built(spark, tmp_path, capsys):
     tables = one_village()
     tables["sheet_attendance_log"] += listings({"s1": "zz"})
@@ -59,7 +71,7 @@ def test_failing_tests_mark_the_run_but_the_tables_are_built(spark, tmp_path, ca
         "check_rate_bounds": 1,
     }
     assert "FAILED assertion on check_log_grain: 1" in capsys.readouterr().out
-    assert publish_tables(spark, output) == list(TABLES)
+    assert stored_tables(spark, output).keys() == TABLES.keys()
 
 
 def test_a_stopped_selective_build_restarts_and_leaves_other_tables_alone(
@@ -76,13 +88,13 @@ def test_a_stopped_selective_build_restarts_and_leaves_other_tables_alone(
             lambda entries, _: entries.where("raise_error('stopped') is null"),
         )
         village_attendance_build(spark, data_dir, output, SEPTEMBER)
-    assert "membership_windows" not in publish_tables(spark, output)
+    assert "membership_windows" not in stored_tables(spark, output)
 
     totals = village_attendance_build(spark, data_dir, output, SEPTEMBER)
     assert rows_of(totals) == [("N", 4, 1, 6, 12, 5, 1)]
     assert TABLES["resolve_roster_chains"].table(spark, output).read().count() == 7
     assert TABLES["dim_campus"].table(spark, output).read().inputFiles() == campus_files
-    assert not {"dim_person", "fact_village_submission"} & set(publish_tables(spark, output))
+    assert not {"dim_person", "fact_village_submission"} & set(stored_tables(spark, output))
     assert Table(spark, f"{output}/quality/check_rate_bounds").read().count() == 0
 
 

@@ -14,7 +14,7 @@ def links_frame(spark, successors: dict[int, int]):
 
 
 def trail_from(node: int, successors: dict[int, int]) -> list[int]:
-    """The nodes visited, up to one without a successor or the first that comes round again."""
+    """The nodes visited, up to one without a successor or the first to repeat."""
     trail = [node]
     while trail[-1] in successors and trail[-1] not in trail[:-1]:
         trail.append(successors[trail[-1]])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from belfry.operators.intervals import count_covering, interval_join
-from belfry.operators.joins import left_join_sparse, spread_join
+from belfry.operators.joins import lookup, spread_join
 from belfry.operators.spelling import near_spellings
 from belfry.operators.substrings import count_containing
 from tests.support import bag, by_key, frame
@@ -36,13 +36,25 @@ def test_spread_join_shares_one_key_among_tasks(spark):
     assert max(sizes) < sum(sizes) / 3
 
 
-def test_sparse_left_join_keeps_rows_without_a_key(spark):
+def test_lookup_keeps_rows_without_a_key(spark):
     left = frame(spark, "id int, key string", [(1, None), (2, None), (3, "a"), (4, "b")])
     right = frame(spark, "key string, value int", [("a", 7), (None, 8)])
-    joined = left_join_sparse(left, right, "key", "id")
+    joined = lookup(left, right, ["key"], row_id="id")
     assert by_key(joined, "id", "value") == {1: None, 2: None, 3: 7, 4: None}
 
 
+def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    rows = session.range(100_000).withColumn("key", F.expr("if(id % 100 = 0, id, 0)"))
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+    assert joined.toArrow().num_rows == 100_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_points_meet_the_spans_that_cover_them(spark):
     draw = random.Random(2)
     days = [date(2026, 1, 1) + timedelta(days=offset) for offset in range(8)] + [date.max]
@@ -69,9 +81,9 @@ def test_points_meet_the_spans_that_cover_them(spark):
 
 def test_substring_counts_with_wildcards(spark):
     draw = random.Random(3)
-    texts = [random_text(draw, "aab\\%é\n", 30) for _ in range(60)]
+    texts = [random_text(draw, "aab\\%😀\n", 30) for _ in range(60)]
     texts += [*texts[:9], "", None, "b" * 300 + "needle at the very end"]
-    patterns = [random_text(draw, "aab\\%_é", 6) for _ in range(150)]
+    patterns = [random_text(draw, "aab\\%_😀", 6) for _ in range(150)]
     patterns += ["", "%", "_" * 25, "_" * 400, None, "A", "needle at the very end", texts[0]]
 
     def matches(pattern: str) -> int:

@@ -114,11 +114,12 @@ def test_a_late_form_restates_gatherings_it_does_not_mention(spark, tmp_path, mo
     tables["sheet_submissions"].append(visit | {"status": "processed"})
     tables["sheet_attendance_log"].append(visit | {"person_local_id": "g", "attended_flag": "1"})
     warehouse = Warehouse(spark, write_tables(tmp_path / "raw", **tables))
-    store = GatheringStore(spark, str(tmp_path / "store"))
+    roster = warehouse.together("kept_roster", "roster_corrections")
+    store = GatheringStore(spark, str(tmp_path / "store"), *roster)
 
     def apply(batch: str):
         forms = warehouse.form_keys.where((F.col("submission_id") == "late") == (batch == "late"))
-        return store.apply(forms, warehouse.logged_people, warehouse.resolve_roster_chains, batch)
+        return store.apply(forms, warehouse.stage_attendance_log, batch)
 
     def stop(*_) -> None:
         raise InterruptedError
