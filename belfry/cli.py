@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from belfry.functions.cells import WORKBOOK_ZONE
 from belfry.jobs import JOBS
 from belfry.loading.inbox import load_inbox
-from belfry.plans.build import build_tables, stored_tables
 from belfry.plans.queries import daily_warehouse_build, run_report
-from belfry.plans.warehouse import TABLES
+from belfry.plans.warehouse import TABLES, Warehouse, stored_tables
 from belfry.session import build_session
 from belfry.settings import DEFAULTS, Settings
 from belfry.sources.tables import Table
@@ -41,7 +40,7 @@ def _build(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
     raw = options.data or load_inbox(spark, options.inbox, f"{options.output}/raw")
     if options.only:
-        build_tables(spark, raw, options.output, options.only, _settings(options))
+        Warehouse(spark, raw, _settings(options), options.output).build(*options.only)
         return 0
     daily_warehouse_build(spark, raw, options.output, _settings(options)).show(len(TABLES), False)
     failed = run_report(spark, options.output).read().where("not passed").collect()
@@ -88,6 +87,8 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--watch-misses", type=int, default=DEFAULTS.watch_misses)
     settings.add_argument("--drifting-misses", type=int, default=DEFAULTS.drifting_misses)
     settings.add_argument("--quiet-days", type=int, default=DEFAULTS.quiet_days)
+    settings.add_argument("--whole-list-items", action="store_true")
+    settings.add_argument("--keep-unchosen-users", action="store_true")
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--save", help="store the whole result as a table at this path")

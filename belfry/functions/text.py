@@ -42,6 +42,11 @@ def normalized(text: Column | str) -> Column:
     return F.lower(trimmed(text))
 
 
+def list_items(text: Column | str) -> Column:
+    """The trimmed items of a comma list, as an array."""
+    return F.transform(F.split(text, ","), trimmed)
+
+
 def phone_key(number: Column | str) -> Column:
     """The last ten digits of a phone number however it was typed, or null if it has fewer."""
     digits = F.regexp_replace(number, r"\D+", "")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belfry.operators.latest import top_per_key
-from belfry.session import materialize, materialize_measured
+from belfry.scratch import materialize, materialize_measured
 
 # The numbers of latest gatherings over which the model sees a member's share of absences.
 LOOKBACKS = (1, 2, 3, 6, 12)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from belfry.learning import drift, ranking, segments, turnout
 from belfry.models.gatherings import with_attendee_count
 from belfry.plans.warehouse import Warehouse
-from belfry.session import materialize
+from belfry.scratch import materialize
 from belfry.settings import DEFAULTS, Settings
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from belfry.functions.text import cleaned, cleaned_lower, phone_key, trimmed
 from belfry.operators.joins import union_all
-from belfry.session import materialize
+from belfry.scratch import materialize
 
 TRAITS = ("first_name", "nickname", "phone", "postal_code", "campus")
 

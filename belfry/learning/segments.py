@@ -5,7 +5,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from belfry.session import concurrently, materialize, materialize_measured
+from belfry.scratch import materialize, materialize_measured
+from belfry.session import concurrently
 
 SEGMENTS = 4
 FEATURES = ["attendance_rate", "recent_rate", "miss_score"]

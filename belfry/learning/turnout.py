@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from belfry.session import materialize_measured
+from belfry.scratch import materialize_measured
 
 MIN_HISTORY = 4
 FEATURES = ["recent_mean", "overall_excess", "weekday_excess"]

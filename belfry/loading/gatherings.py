@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from belfry.models import attendance, gatherings
-from belfry.models.attendance import ATTENDANCE, GATHERING
+from belfry.models.attendance import GATHERING, MEMBER
 from belfry.models.roster import resolve_roster_chains
-from belfry.session import materialize
+from belfry.scratch import materialize
 from belfry.sources.tables import BUCKET, Table, bucket_of
 
 COUNTS = ["attendee_count", "eligible_member_count", "submission_count"]
 
 
 class GatheringStore:
-    """Gathering counts in a folder, beside the forms and presence from which they are restated.
+    """Gathering counts in a folder, beside the forms and visits from which they are restated.
 
     A store belongs to one state of the roster and its corrections. After a change to those, fill a
     new one: a correction can merge people in any past gathering.
@@ -27,9 +27,9 @@ class GatheringStore:
         self, spark: SparkSession, folder: str, roster: DataFrame, corrections: DataFrame
     ) -> None:
         self.corrections = corrections
-        self.entries = resolve_roster_chains(roster, corrections)
+        self.entries = materialize(resolve_roster_chains(roster, corrections), "entries")
         self.forms = Table(spark, f"{folder}/forms")
-        self.presence = Table(spark, f"{folder}/presence")
+        self.visits = Table(spark, f"{folder}/visits")
         self.counts = Table(spark, f"{folder}/gatherings", partition_by=BUCKET)
 
     def apply(self, forms: DataFrame, log: DataFrame, batch: str) -> DataFrame:
@@ -41,7 +41,7 @@ class GatheringStore:
         logged = materialize(attendance.logged_visits(forms, log), "logged-visits")
         visits = materialize(attendance.corrected_visits(logged, self.corrections), "visits")
         self.forms.insert_missing(forms, ["submission_id"])
-        self.presence.insert_missing(attendance.presence(visits), ATTENDANCE)
+        self.visits.merge(visits, _with_dates_of_both)
 
         homes = self.entries.join(visits.select("person_local_id").distinct(), "person_local_id")
         affected = forms.select("village_id").union(homes.select("village_id")).distinct()
@@ -55,21 +55,22 @@ class GatheringStore:
         return self.counts.read().select(*GATHERING, *COUNTS, action.alias("refresh_action"))
 
     def _recount(self, villages: DataFrame) -> DataFrame:
-        """The counts of all gatherings of `villages`, from the stored forms and presence."""
+        """The counts of all gatherings of `villages`, from the stored forms and visits."""
 
         def within_villages(rows: DataFrame) -> DataFrame:
             return rows.join(villages, "village_id", "left_semi")
 
-        present = self.presence.read()
+        visits = self.visits.read()
         members = within_villages(self.entries).select("person_local_id")
-        their_visits = present.join(members, "person_local_id", "left_semi")
-        windows = within_villages(attendance.membership_windows(self.entries, their_visits))
+        anywhere = attendance.presence(visits.join(members, "person_local_id", "left_semi"))
+        windows = within_villages(attendance.membership_windows(self.entries, anywhere))
+        present = attendance.presence(within_villages(visits))
         reported = (
             within_villages(self.forms.read())
             .groupBy(GATHERING)
             .agg(F.count("*").alias("submission_count"))
         )
-        turnout = gatherings.with_turnout(reported, within_villages(present), windows)
+        turnout = gatherings.with_turnout(reported, present, windows)
         return turnout.select(*GATHERING, *COUNTS)
 
     def _changes(self, recounted: DataFrame) -> DataFrame:
@@ -82,3 +83,9 @@ class GatheringStore:
             .withColumn("last_action", F.expr("if(before is null, 'new', 'restated')"))
             .drop("before")
         )
+
+
+def _with_dates_of_both(stored: DataFrame, new: DataFrame) -> DataFrame:
+    either = "coalesce(sort_array(array_union(dates, new_dates)), dates, new_dates) as dates"
+    both = stored.join(new.withColumnRenamed("dates", "new_dates"), MEMBER, "full")
+    return both.selectExpr(*MEMBER, either)

@@ -17,7 +17,7 @@ from belfry.loading.headcounts import merge_headcounts
 from belfry.loading.resources import refresh_lookups, sync_resources
 from belfry.operators.joins import union_all
 from belfry.plans.warehouse import Warehouse
-from belfry.session import output_folder
+from belfry.scratch import output_folder
 from belfry.settings import DEFAULTS, Settings
 from belfry.sources.raw import read_raw
 from belfry.staging.resources import attribute, with_fields

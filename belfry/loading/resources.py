@@ -1,5 +1,7 @@
 """Loading the people system's JSON records: landing, cursor-based syncs and full refreshes."""
 
+from dataclasses import dataclass
+from datetime import datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +16,28 @@ from belfry.sources.tables import BUCKET, Table, id_bucket
 from belfry.staging.resources import DELIVERY_ORDER, UPDATED_AT, with_fields
 
 
-def land_files(spark: SparkSession, files: str, store_path: str) -> DataFrame:
+@dataclass(frozen=True)
+class Sync:
+    """One run of the extraction: its number, and when it ran, with a time zone."""
+
+    generation: int
+    extracted_at: datetime
+
+
+def land_files(
+    spark: SparkSession, files: str, store_path: str, sync: Sync | None = None
+) -> DataFrame:
     """Add every line of JSON `files` to a raw store partitioned by load day, and return the store.
 
-    Nothing is parsed or merged. Lines that an earlier landing stored are not added again.
+    Nothing is parsed or merged. Lines that an earlier landing stored are not added again. Lines
+    must bring their own load metadata unless the `sync` that fetched them is given.
     """
     lines = read_json_lines(spark, files, RESOURCE_ENVELOPE)
+    if sync:
+        lines = _stamped(lines, sync)
+    load_date = F.coalesce(utc_date("extracted_at"), F.raise_error("a line has no extracted_at"))
     store = Table(spark, store_path, partition_by="load_date")
-    dated = lines.withColumn("load_date", utc_date("extracted_at"))
-    return store.insert_missing(dated, ["type", "raw_id"]).read()
+    return store.insert_missing(lines.withColumn("load_date", load_date), ["type", "raw_id"]).read()
 
 
 def landing_summary(store: DataFrame) -> DataFrame:
@@ -70,3 +85,10 @@ def refresh_lookups(snapshots: DataFrame, folder: str) -> dict[str, DataFrame]:
         return table.replace(records).read()
 
     return dict(zip(newest, concurrently(spark, refresh, newest), strict=True))
+
+
+def _stamped(lines: DataFrame, sync: Sync) -> DataFrame:
+    """Lines with the load metadata of `sync`. Row ids are content hashes, so they repeat too."""
+    stamp = {"extracted_at": F.lit(sync.extracted_at), "generation": F.lit(sync.generation)}
+    stamped = lines.withColumns(stamp).to(RESOURCE_ENVELOPE)
+    return stamped.withColumn("raw_id", F.sha2(F.to_json(F.struct("*")), 256))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from belfry.operators.components import connected_components
 from belfry.operators.joins import lookup, union_all
-from belfry.session import materialize
+from belfry.scratch import materialize
 
 
 def identity_clusters(

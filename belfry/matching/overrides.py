@@ -8,7 +8,7 @@ from belfry.functions.text import cleaned, normalized
 from belfry.models.identity import match_preference
 from belfry.operators.joins import union_all
 from belfry.operators.latest import greatest_per_key
-from belfry.session import materialize
+from belfry.scratch import materialize
 from belfry.sources.files import read_csv
 
 PAIR = ["pco_person_id", "es_user_id"]

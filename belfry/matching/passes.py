@@ -7,7 +7,7 @@ from belfry.functions.text import phone_key
 from belfry.models.identity import NAME
 from belfry.operators.joins import lookup, spread_join, union_all
 from belfry.operators.spelling import near_spellings
-from belfry.session import materialize
+from belfry.scratch import materialize
 
 
 def phone_holders(people: DataFrame, users: DataFrame, phones: DataFrame) -> DataFrame:

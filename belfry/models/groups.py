@@ -11,16 +11,20 @@ from belfry.functions.text import cleaned, trimmed
 from belfry.operators.chains import follow_chains, subtree_sums
 from belfry.operators.joins import spread_join, union_all
 from belfry.operators.substrings import count_containing
-from belfry.session import materialize
+from belfry.scratch import materialize
 
 
-def mart_group_summary(groups: DataFrame, users: DataFrame, locations: DataFrame) -> DataFrame:
+def mart_group_summary(
+    groups: DataFrame, users: DataFrame, locations: DataFrame, whole_items: bool = False
+) -> DataFrame:
     """Each group with the campus of its first site and the users whose list contains its name.
 
-    Containment is by substring, so `Village A` also counts the members of `Village A2`. See
-    `exact_group_membership` for membership by whole list items.
+    Unless only `whole_items` count, `Village A` also gets the members of `Village A2`.
     """
-    members = count_containing(groups.select("group_name"), users.select("current_groups"))
+    if whole_items:
+        members = _listed_groups(users).groupBy("name").count()
+    else:
+        members = count_containing(groups.select("group_name"), users.select("current_groups"))
     campuses = locations.select("es_location_id", F.col("location_name").alias("primary_campus"))
     return (
         groups.withColumn("es_location_id", trimmed(F.substring_index("sites", ",", 1)))
@@ -47,13 +51,8 @@ def mart_group_summary(groups: DataFrame, users: DataFrame, locations: DataFrame
 
 def exact_group_membership(groups: DataFrame, users: DataFrame) -> DataFrame:
     """Each user with every group whose name is a whole item of their list, and where it stands."""
-    items = (
-        users.select("es_user_id", F.posexplode(F.split("current_groups", ",")))
-        .groupBy("es_user_id", cleaned("col").alias("name"))
-        .agg((F.min("pos") + 1).cast("long").alias("list_position"))
-    )
     names = groups.select("es_group_id", cleaned("group_name").alias("name"))
-    pairs = spread_join(materialize(items, "list-items"), names, ["name"])
+    pairs = spread_join(materialize(_listed_groups(users), "list-items"), names, ["name"])
     return pairs.select("es_user_id", "es_group_id", "list_position")
 
 
@@ -94,3 +93,12 @@ def group_hierarchy_rollup(groups: DataFrame, users: DataFrame) -> DataFrame:
             "subtree_users",
         )
     )
+
+
+def _listed_groups(users: DataFrame) -> DataFrame:
+    """Each user with every `name` in their group list, and its first `list_position`."""
+    return (
+        users.select("es_user_id", F.posexplode(F.split("current_groups", ",")))
+        .groupBy("es_user_id", cleaned("col").alias("name"))
+        .agg((F.min("pos") + 1).cast("long").alias("list_position"))
+    )

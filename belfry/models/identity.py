@@ -12,7 +12,7 @@ tables are linear in size, and only the bridge itself multiplies them out.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from belfry.functions.text import normalized
+from belfry.functions.text import list_items, normalized
 from belfry.operators.joins import lookup, spread_join, union_all
 from belfry.operators.latest import greatest_per_key
 
@@ -87,10 +87,14 @@ def match_blocks(people: DataFrame, emails: DataFrame, campuses: DataFrame) -> D
     )
 
 
-def match_offers(blocks: DataFrame, people: DataFrame, users: DataFrame) -> DataFrame:
+def match_offers(
+    blocks: DataFrame, people: DataFrame, users: DataFrame, whole_items: bool = False
+) -> DataFrame:
     """Each user with every `block` they match, and the method, confidence and campus match.
 
     Name offers also say how many people (`pco_count`) and users (`es_count`) bear the name.
+    The campus matches if one of its sites is a substring of the user's site list or, with
+    `whole_items`, an item of it.
     """
     email_blocks = blocks.where(F.isnotnull("email")).select("email", "block").distinct()
     by_email = lookup(users, email_blocks, ["email"], "inner").withColumns(
@@ -105,7 +109,10 @@ def match_offers(blocks: DataFrame, people: DataFrame, users: DataFrame) -> Data
         .join(people.groupBy(NAME).agg(F.count("*").alias("pco_count")), NAME)
         .join(users.groupBy(NAME).agg(F.count("*").alias("es_count")), NAME)
     )
-    at_campus = F.exists("campus_sites", lambda site: F.col("site").contains(site))
+    if whole_items:
+        at_campus = F.arrays_overlap("campus_sites", list_items("site"))
+    else:
+        at_campus = F.exists("campus_sites", lambda site: F.col("site").contains(site))
     evidence = [F.col("pco_count") == 1, F.col("es_count") == 1, F.col("campus_match")]
     points = sum(sign.cast("int") for sign in evidence)
     confidence = F.when(points >= 2, "exact").when(points == 1, "likely").otherwise("ambiguous")

@@ -78,11 +78,12 @@ def dim_person(
     users: DataFrame,
     matches: DataFrame,
     offers: DataFrame,
+    keep_unchosen: bool = False,
 ) -> DataFrame:
     """Each person with their best-matching user, followed by the users who match nobody.
 
-    A user who is a candidate for someone but the best match of nobody has no row; the report
-    `dropped_and_shared_users` lists those.
+    A user who is a candidate for someone but the best match of nobody has a row only with
+    `keep_unchosen`; the report `dropped_and_shared_users` lists those.
     """
     users = users.withColumnsRenamed(
         {
@@ -103,7 +104,8 @@ def dim_person(
         .join(custom_fields, "pco_person_id", "left")
         .withColumn("primary_source", F.lit("pco"))
     )
-    users_only = users.join(offers, "es_user_id", "left_anti").select(
+    taken = matches if keep_unchosen else offers
+    users_only = users.join(taken, "es_user_id", "left_anti").select(
         "es_user_id",
         "first_name",
         "last_name",

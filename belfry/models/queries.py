@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from belfry.models import groups, snapshots
 from belfry.plans.warehouse import TABLES, Warehouse
-from belfry.session import output_folder
+from belfry.scratch import output_folder
 from belfry.settings import DEFAULTS, Settings
 from belfry.sources.tables import Table
 from belfry.staging import engagement_system, people_system

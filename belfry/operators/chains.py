@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from belfry.operators.joins import union_all
-from belfry.session import materialize, materialize_measured
+from belfry.scratch import materialize, materialize_measured
 
 # Each pass makes the walks this many times longer, at the price of one join fewer than that.
 STRIDE = 6

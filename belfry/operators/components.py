@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from belfry.operators.chains import follow_chains
 from belfry.operators.joins import union_all
-from belfry.session import materialize, materialize_measured
+from belfry.scratch import materialize, materialize_measured
 
 # Trees of smallest neighbours are shallow, so short strides waste fewer joins on them.
 _STRIDE = 4

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from belfry.session import materialize, spread
+from belfry.scratch import materialize
 
 # A key is hot if it gives more pairs than two slices of this many rows do.
 ROWS_PER_SLICE = 1_000
@@ -45,6 +45,16 @@ def lookup(
     )
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` over the whole cluster, ahead of a step that multiplies rows.
+
+    Spark sizes tasks by their input, and would leave a small input that grows to one task.
+    """
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+
+
 def spread_join(
     left: DataFrame, right: DataFrame, keys: list[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:

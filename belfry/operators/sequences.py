@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from belfry.functions.dates import utc_date
 from belfry.operators.joins import join_nulls_equal
-from belfry.session import materialize
+from belfry.scratch import materialize
 
 
 def number_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -12,8 +12,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from belfry.operators.joins import union_all
-from belfry.session import materialize, spread
+from belfry.operators.joins import spread, union_all
+from belfry.scratch import materialize
 
 MAX_EDITS = 2
 SEGMENTS = 5

@@ -8,8 +8,8 @@ are checked in full. Neither side has to fit in memory.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from belfry.operators.joins import spread_join, union_all
-from belfry.session import materialize, materialize_measured, spread
+from belfry.operators.joins import spread, spread_join, union_all
+from belfry.scratch import materialize, materialize_measured
 
 # Lengths that an anchor can have. Long anchors are selective; each length in use costs one more
 # piece per character of text.

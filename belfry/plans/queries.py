@@ -3,6 +3,7 @@
 Without an `output_dir` they use a new folder in the shared folder.
 """
 
+import operator
 from collections.abc import Collection
 
 import pyarrow as pa
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from belfry.functions.ratios import zero_if_null
 from belfry.operators.joins import union_all
-from belfry.plans.build import build_tables
-from belfry.plans.warehouse import TABLES
+from belfry.plans.warehouse import TABLES, Warehouse
 from belfry.quality import suites
 from belfry.quality.assertions import ASSERTIONS
-from belfry.session import concurrently, output_folder
+from belfry.scratch import output_folder
+from belfry.session import concurrently
 from belfry.settings import DEFAULTS, Settings
 from belfry.sources.raw import RawTables
 from belfry.sources.tables import Table
@@ -40,10 +41,17 @@ def daily_warehouse_build(
     Failing tests do not hold tables back. They mark the stored `run_report` as an error.
     """
     output_dir = output_folder(spark, output_dir)
-    built = build_tables(spark, data_dir, output_dir, TABLES, settings)
-    publish_views(spark, data_dir)
-    tests = [*suites.warehouse_tests(built), *suites.staging_tests(built)]
-    suites.run_tests(spark, tests, run_report(spark, output_dir))
+    built = Warehouse(spark, data_dir, settings, output_dir)
+
+    def stage_and_test() -> list[suites.Outcome]:
+        publish_views(spark, data_dir)
+        return suites.run_tests(spark, suites.staging_tests(built))
+
+    def build_and_test() -> list[suites.Outcome]:
+        return suites.run_tests(spark, suites.warehouse_tests(built.build()))
+
+    staging, core = concurrently(spark, operator.call, [stage_and_test, build_and_test])
+    suites.record(staging + core, run_report(spark, output_dir))
 
     def size(name: str) -> dict[str, str | int]:
         rows = built.named(name).count()
@@ -68,14 +76,15 @@ def village_attendance_build(
     if not marts or not set(marts) <= set(ATTENDANCE_MARTS):
         raise ValueError(f"choose among the marts {', '.join(ATTENDANCE_MARTS)}")
     output_dir = output_folder(spark, output_dir)
-    built = build_tables(spark, data_dir, output_dir, [*marts, "fact_village_attendance"], settings)
+    built = Warehouse(spark, data_dir, settings, output_dir)
+    built.build(*marts, "fact_village_attendance")
 
-    def store_offenders(name: str) -> suites.DataTest:
+    def store_offenders(name: str) -> suites.Outcome:
         stored = Table(spark, f"{output_dir}/quality/{name}").replace(ASSERTIONS[name](built))
-        return suites.DataTest("assertion", name, stored.read())
+        return suites.DataTest("assertion", name, stored.read()).run()
 
-    tests = concurrently(spark, store_offenders, ASSERTIONS)
-    suites.run_tests(spark, tests, Table(spark, f"{output_dir}/quality/attendance_assertions"))
+    outcomes = concurrently(spark, store_offenders, ASSERTIONS)
+    suites.record(outcomes, Table(spark, f"{output_dir}/quality/attendance_assertions"))
     return _church_totals({name: built.named(name) for name in marts})
 
 

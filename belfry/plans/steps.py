@@ -6,7 +6,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from belfry.session import concurrently, materialize
+from belfry.scratch import materialize
+from belfry.session import concurrently
 from belfry.settings import DEFAULTS, Settings
 from belfry.sources.raw import RawTables, read_raw
 from belfry.sources.tables import Table

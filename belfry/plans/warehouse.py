@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from operator import attrgetter, methodcaller
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from belfry.models import (
     activity,
@@ -19,12 +19,15 @@ from belfry.models import (
 )
 from belfry.models.attendance import ATTENDANCE, GATHERING
 from belfry.plans.steps import Published, Step, Steps
+from belfry.sources.tables import Table
 from belfry.staging import engagement_system, people_system, workbook
 from belfry.staging.views import Source
 from belfry.staging.workbook import Tab
 
 _SETTINGS = attrgetter("settings")
 _AS_OF = attrgetter("settings.as_of")
+_WHOLE_ITEMS = attrgetter("settings.whole_list_items")
+_KEEP_UNCHOSEN = attrgetter("settings.keep_unchosen_users")
 
 
 def _raw(source: Source) -> Callable[[Steps], DataFrame]:
@@ -118,7 +121,9 @@ class Warehouse(Steps):
     email_keys = Step(identity.email_keys, stage_emails, shared=True)
     shared_emails = Step(identity.shared_emails, email_keys, person_keys, user_keys)
     match_blocks = Step(identity.match_blocks, person_keys, shared_emails, dim_campus, shared=True)
-    match_offers = Step(identity.match_offers, match_blocks, person_keys, user_keys, shared=True)
+    match_offers = Step(
+        identity.match_offers, match_blocks, person_keys, user_keys, _WHOLE_ITEMS, shared=True
+    )
     best_matches = Step(identity.best_matches, match_blocks, match_offers)
 
     bridge_person_identity = Published(
@@ -135,6 +140,7 @@ class Warehouse(Steps):
         stage_es_users,
         best_matches,
         match_offers,
+        _KEEP_UNCHOSEN,
         key=["pco_person_id", "es_user_id"],
     )
 
@@ -233,6 +239,7 @@ class Warehouse(Steps):
         dim_group,
         stage_es_users,
         stage_es_locations,
+        _WHOLE_ITEMS,
         layer="marts",
         key=["es_group_id"],
     )
@@ -259,5 +266,31 @@ class Warehouse(Steps):
         key=["person_local_id"],
     )
 
+    def build(self, *names: str) -> "Warehouse":
+        """Store the named tables, by default all, and those they are made from; leave the others.
+
+        Each table replaces its previous version in one step. A stopped build is simply run again.
+        """
+        if self.output_dir is None:
+            raise ValueError("a build needs an output_dir")
+        unknown = sorted(set(names) - set(TABLES))
+        if unknown:
+            raise ValueError(f"no such warehouse tables: {', '.join(unknown)}")
+        # The tables declared last have the longest chains of inputs, so they are started first.
+        self.together(*(names or reversed(TABLES)))
+        return self
+
+    def reuse_stored(self) -> "Warehouse":
+        """Read the tables that `output_dir` already holds as they are, instead of building them."""
+        for name, table in stored_tables(self.spark, self.output_dir).items():
+            self.once(name, table.read)
+        return self
+
 
 TABLES = {name: step for name, step in vars(Warehouse).items() if isinstance(step, Published)}
+
+
+def stored_tables(spark: SparkSession, output_dir: str) -> dict[str, Table]:
+    """The tables that have been built into `output_dir`, by name."""
+    tables = {name: published.table(spark, output_dir) for name, published in TABLES.items()}
+    return {name: table for name, table in tables.items() if table.exists()}

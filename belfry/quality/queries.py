@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from belfry.functions.dates import utc_instant
 from belfry.models import roster
 from belfry.operators.joins import union_all
-from belfry.plans.build import build_tables
-from belfry.plans.warehouse import TABLES, Warehouse
+from belfry.plans.warehouse import Warehouse
 from belfry.quality import assertions, audits, monitoring, suites
-from belfry.session import output_folder
+from belfry.scratch import output_folder
 from belfry.settings import DEFAULTS, Settings
 from belfry.sources.raw import read_raw
 from belfry.sources.tables import Table
@@ -44,8 +43,8 @@ def staging_test_suite(
 ) -> DataFrame:
     """Run the tests declared on the staged workbook tabs, and store and return their results."""
     report = Table(spark, f"{output_folder(spark, output_dir)}/quality/staging_tests")
-    results = suites.run_tests(spark, suites.staging_tests(Warehouse(spark, data_dir)), report)
-    return _by_column(results)
+    outcomes = suites.run_tests(spark, suites.staging_tests(Warehouse(spark, data_dir)))
+    return _by_column(suites.record(outcomes, report))
 
 
 def warehouse_test_suite(
@@ -54,7 +53,8 @@ def warehouse_test_suite(
     """Test the built tables' keys, required columns, references and attendance assertions."""
     built = _built(spark, data_dir, output_dir, settings)
     report = Table(spark, f"{built.output_dir}/quality/warehouse_tests")
-    return suites.run_tests(spark, suites.warehouse_tests(built), report).drop("run_status")
+    outcomes = suites.run_tests(spark, suites.warehouse_tests(built))
+    return suites.record(outcomes, report).drop("run_status")
 
 
 def column_test_suite(
@@ -63,7 +63,8 @@ def column_test_suite(
     """Test every promise made about a column of a built core table or mart."""
     built = _built(spark, data_dir, output_dir, settings)
     report = Table(spark, f"{built.output_dir}/quality/column_tests")
-    return _by_column(suites.run_tests(spark, suites.column_tests(built), report))
+    outcomes = suites.run_tests(spark, suites.column_tests(built))
+    return _by_column(suites.record(outcomes, report))
 
 
 def check_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +95,8 @@ def check_resource_types(
     )
     folder = f"{output_folder(spark, output_dir)}/quality"
     quarantined = Table(spark, f"{folder}/quarantine").replace(offenders).read()
-    test = suites.DataTest("strict_types", "resources", quarantined)
-    suites.run_tests(spark, [test], Table(spark, f"{folder}/type_tests"))
+    outcome = suites.DataTest("strict_types", "resources", quarantined).run()
+    suites.record([outcome], Table(spark, f"{folder}/type_tests"))
     return quarantined.select("*", F.inline("problems")).select(
         "source_table", "raw_id", "attribute", "type", "id", "problem", "bad_value"
     )
@@ -154,7 +155,7 @@ def _built(
 ) -> Warehouse:
     """The warehouse in `output_dir` as it is stored, after building any table that it lacks."""
     folder = output_folder(spark, output_dir)
-    return build_tables(spark, data_dir, folder, TABLES, settings, keep_existing=True)
+    return Warehouse(spark, data_dir, settings, folder).reuse_stored().build()
 
 
 def _by_column(results: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,14 @@ from belfry.sources.tables import Table
 logger = logging.getLogger(__name__)
 
 
+class Outcome(NamedTuple):
+    """How many failures a kind of `test` found in its `subject`."""
+
+    test: str
+    subject: str
+    failures: int
+
+
 @dataclass(frozen=True)
 class DataTest:
     """A check of some `kind` on a `subject`. The SQL `weight` gives each offender's failures."""
@@ -27,9 +36,10 @@ class DataTest:
     offenders: DataFrame
     weight: str = "1"
 
-    def failures(self) -> int:
-        """Run the check."""
-        return self.offenders.agg(F.sum(F.expr(self.weight))).collect()[0][0] or 0
+    def run(self) -> Outcome:
+        """Count the failures."""
+        failures = self.offenders.selectExpr(f"sum({self.weight})").collect()[0][0]
+        return Outcome(self.kind, self.subject, failures or 0)
 
 
 def tests_of(rules: Iterable[Rule], table: Callable[[str], DataFrame]) -> Iterator[DataTest]:
@@ -70,27 +80,23 @@ def column_tests(warehouse: Warehouse) -> Iterator[DataTest]:
     return tests_of(COLUMN_RULES, warehouse.named)
 
 
-def run_tests(spark: SparkSession, tests: Iterable[DataTest], report: Table) -> DataFrame:
-    """Run all tests and store one row for each: `test`, `subject`, `failures`, `passed`.
+def run_tests(spark: SparkSession, tests: Iterable[DataTest]) -> list[Outcome]:
+    """Run every test, whatever the others find."""
+    return concurrently(spark, DataTest.run, tests)
+
+
+def record(outcomes: list[Outcome], report: Table) -> DataFrame:
+    """Store and return one row per outcome, with whether it `passed`.
 
     A failing test stops nothing. It sets the `run_status` on all rows to `error`, for whoever
     started the run to act on.
     """
-
-    def outcome(test: DataTest) -> dict[str, str | int]:
-        return {"test": test.kind, "subject": test.subject, "failures": test.failures()}
-
-    outcomes = concurrently(spark, outcome, tests)
-    failed = sum(1 for result in outcomes if result["failures"])
-    results = spark.createDataFrame(pa.Table.from_pylist(outcomes)).withColumns(
-        {"passed": F.col("failures") == 0, "run_status": F.lit(run_status(failed))}
+    failed = [outcome for outcome in outcomes if outcome.failures]
+    rows = pa.Table.from_pylist([outcome._asdict() for outcome in outcomes])
+    results = report.spark.createDataFrame(rows).withColumns(
+        {"passed": F.col("failures") == 0, "run_status": F.lit("error" if failed else "success")}
     )
     report.replace(results)
     if failed:
-        logger.error("%d of %d data tests failed; see %s", failed, len(outcomes), report.path)
+        logger.error("%d of %d data tests failed; see %s", len(failed), len(outcomes), report.path)
     return report.read()
-
-
-def run_status(failures: int) -> str:
-    """How a run with this many failures is marked."""
-    return "error" if failures else "success"

@@ -66,6 +66,24 @@ def match_coverage(persons: DataFrame) -> DataFrame:
     )
 
 
+def roster_link_coverage(entries: DataFrame, links: DataFrame, villages: DataFrame) -> DataFrame:
+    """Per church, how many current members are credibly `linked` to a person, and why not more."""
+    confidence = F.col("pco_match_confidence")
+    return (
+        entries.where("is_current")
+        .join(links, "person_local_id")
+        .join(villages, "village_id", "left")
+        .groupBy("church_code")
+        .agg(
+            F.count("*").alias("members"),
+            F.count("last_name_norm").alias("with_full_name"),
+            F.count_if(confidence == "ambiguous").alias("ambiguous"),
+            F.count_if(confidence.isin("exact", "likely")).alias("linked"),
+        )
+        .withColumn("coverage", F.col("linked") / F.col("members"))
+    )
+
+
 def dropped_and_shared_users(blocks: DataFrame, offers: DataFrame, matches: DataFrame) -> DataFrame:
     """The candidate users who are the best match of nobody, or of several people."""
     block_sizes = blocks.groupBy("block").agg(F.count("*").alias("people"))

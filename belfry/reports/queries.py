@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from belfry.models import gatherings
 from belfry.plans.warehouse import Warehouse
 from belfry.reports import estimates, identity, journeys, network, scorecard, villages
-from belfry.session import output_folder
+from belfry.scratch import output_folder
 from belfry.settings import DEFAULTS, Settings
 from belfry.sources.tables import Table
 
@@ -69,6 +69,11 @@ def resubmission_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return villages.resubmission_effect(*warehouse.together("form_keys", "logged_people"))
 
 
+def miss_streak_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often members come back after each number of misses, for setting the thresholds."""
+    return villages.miss_streak_outcomes(Warehouse(spark, data_dir).roll_call)
+
+
 def network_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All headcounts and check-ins of the network in one row."""
     warehouse = Warehouse(spark, data_dir)
@@ -106,6 +111,13 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.match_coverage(Warehouse(spark, data_dir).dim_person)
 
 
+def roster_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each church's members that figures by person can include."""
+    warehouse = Warehouse(spark, data_dir)
+    inputs = warehouse.together("resolve_roster_chains", "roster_links", "dim_village")
+    return identity.roster_link_coverage(*inputs)
+
+
 def dropped_and_shared_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whom the person dimension loses, or gives to several people."""
     warehouse = Warehouse(spark, data_dir)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from belfry.functions.dates import days_between, iso_week, iso_year, week_start
 from belfry.functions.ratios import rounded_ratio, zero_if_null
-from belfry.models.attendance import ATTENDANCE, GATHERING
+from belfry.models.attendance import ATTENDANCE, GATHERING, MEMBER
 from belfry.models.gatherings import FORM_ORDER
 from belfry.operators.joins import lookup, union_all
-from belfry.session import materialize
+from belfry.scratch import materialize
 from belfry.settings import Settings
 
 LEADERSHIP_LEVELS = {
@@ -184,3 +184,27 @@ def resubmission_effect(forms: DataFrame, logged: DataFrame) -> DataFrame:
         .withColumns(zero_if_null("union_attendees", "latest_attendees"))
         .withColumn("lost_attendees", F.col("union_attendees") - F.col("latest_attendees"))
     )
+
+
+def miss_streak_outcomes(roll: DataFrame) -> DataFrame:
+    """For each number of `misses` in a row, how many runs got that long and how many then ended.
+
+    This is the evidence for choosing the watch and drifting thresholds: the run from which few
+    members come back by themselves. A run that is still going counts as not ended.
+    """
+    later_first = Window.partitionBy(MEMBER).orderBy(F.desc("gathering_date"))
+    lengths = (
+        roll.withColumn("visits_after", F.count_if("attended_flag").over(later_first))
+        .where("not attended_flag")
+        .groupBy(*MEMBER, "visits_after")
+        .agg(F.count("*").alias("length"))
+        .groupBy("length")
+        .agg(F.count("*").alias("runs"), F.count_if(F.col("visits_after") > 0).alias("returns"))
+    )
+    return (
+        lengths.withColumn("misses", F.explode(F.sequence(F.lit(1), "length")))
+        .groupBy("misses")
+        .agg(F.sum("runs").alias("runs"), F.sum("returns").alias("returns"))
+        .withColumn("return_rate", F.col("returns") / F.col("runs"))
+        .orderBy("misses")
+    )

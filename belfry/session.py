@@ -1,26 +1,18 @@
-"""The Spark session, and the shared folder in which jobs keep their intermediate results."""
+"""Starting a Spark session, and making good use of one."""
 
-import tempfile
-import threading
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 from typing import Any, TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from belfry.sources.folders import Folder
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_choosing_folder = threading.Lock()
-
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. They give the same results on any other session."""
@@ -40,63 +32,6 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if configured:
-        return configured.rstrip("/")
-    context = spark.sparkContext
-    with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="belfry-"))
-    return context.getCheckpointDir()
-
-
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path below the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/belfry/{label}-{uuid.uuid4().hex}"
-
-
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The folder for a job's tables: the one asked for, or else a new one in the shared folder."""
-    return output_dir or new_folder(spark, "output")
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into the shared folder and return a scan of the result.
-
-    Unlike a cache, the files survive the loss of executors, let each reader prune columns, and
-    give the optimizer a measured size to choose joins by. They go when the application ends.
-    """
-    spark = rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_measured(
-    rows: DataFrame, label: str, **measures: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, and also return the value of each aggregate in `measures` over the rows."""
-    stored = materialize(rows, label)
-    return stored, dict(zip(measures, stored.agg(*measures.values()).collect()[0], strict=True))
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by `keys` over the whole cluster, ahead of a step that multiplies rows.
-
-    Spark sizes tasks by their input, and would leave a small input that grows to one task.
-    """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
-
-
 def expression_property(build: Callable[[Any], Result]) -> property:
     """A property of a frozen object that builds column expressions, once per Spark context.
 
@@ -116,8 +51,3 @@ def concurrently(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
-
-
-@lru_cache(maxsize=8)
-def _scratch_folder(spark: SparkSession, shared: str) -> str:
-    return Folder(spark, f"{shared}/belfry").create_scratch()

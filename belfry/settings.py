@@ -1,4 +1,4 @@
-"""The dates and thresholds that the warehouse's jobs share."""
+"""The date, thresholds and choices that the warehouse's jobs share."""
 
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -13,12 +13,18 @@ class Settings:
         watch_misses: Misses in a row from which a member is on watch.
         drifting_misses: Misses in a row from which a member is drifting.
         quiet_days: Days without a gathering from which a village is quiet.
+        whole_list_items: Compare a user's site and group lists item by item. By default they are
+            searched for substrings, so that site `112` also counts as site `12`.
+        keep_unchosen_users: Give a row in the person dimension to a user who is a candidate for
+            someone but the best match of nobody. By default such a user has none.
     """
 
     as_of: date = date(2026, 4, 1)
     watch_misses: int = 2
     drifting_misses: int = 3
     quiet_days: int = 21
+    whole_list_items: bool = False
+    keep_unchosen_users: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.watch_misses <= self.drifting_misses:

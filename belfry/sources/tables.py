@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from belfry.operators.joins import join_nulls_equal
 from belfry.operators.latest import greatest_per_key
-from belfry.session import materialize
+from belfry.scratch import materialize
 from belfry.sources.folders import Folder
 
 BUCKET = "bucket"

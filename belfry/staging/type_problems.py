@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from belfry.session import output_folder
+from belfry.scratch import output_folder
 from belfry.sources.raw import RawTables, read_raw
 from belfry.sources.tables import Table
 from belfry.staging.resources import Field, Resource, with_documents

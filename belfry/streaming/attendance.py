@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from belfry.functions.ratios import zero_if_null
 from belfry.models.attendance import GATHERING, logged_people, valid_forms
 from belfry.operators.joins import lookup, union_all
-from belfry.session import materialize
+from belfry.scratch import materialize
 from belfry.sources.tables import BUCKET, Table, bucket_of
 from belfry.staging.workbook import ATTENDANCE_LOG, SUBMISSIONS
 from belfry.streaming.runner import catch_up

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from belfry.functions.dates import utc_date, week_start
-from belfry.session import materialize
+from belfry.scratch import materialize
 from belfry.sources.tables import BUCKET, Table, bucket_of, id_bucket
 from belfry.staging.people_system import CHECK_INS, PRIVATE_CHECK_IN_COLUMNS
 from belfry.staging.resources import DELIVERY_ORDER

@@ -7,7 +7,7 @@ Each takes in the files that have landed since it last ran with the same `output
 from pyspark.sql import DataFrame, SparkSession
 
 from belfry.plans.warehouse import Warehouse
-from belfry.session import output_folder
+from belfry.scratch import output_folder
 from belfry.sources.raw import stream_raw
 from belfry.streaming import attendance, check_ins, error_bursts
 

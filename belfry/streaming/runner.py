@@ -11,10 +11,13 @@ def catch_up(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], o
     Progress is saved in `<folder>/checkpoint`. A batch that was interrupted comes again with the
     same rows and number.
     """
-    (
+    query = (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
-        .awaitTermination()
     )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

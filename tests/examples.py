@@ -92,10 +92,14 @@ def two_systems() -> dict[str, list[Record]]:
             user(21, "Addy Fern", username="ada@example.org"),
             user(22, "BO REED"),
             user(23, "Cy Moss", site="112"),
-            user(9, "Di Oak"),
-            user(10, "Di Oak"),
+            user(9, "Di Oak", currentgroups="A"),
+            user(10, "Di Oak", currentgroups="A2"),
             user(7, "Flo Elm"),
         ],
+        "es_catalog": [
+            loaded(feed="groups", id=1, name="A"),
+            loaded(feed="groups", id=2, name="A2"),
+        ],
         "pco_activity": [
             resource("CheckIn", 1, {"person": "7"}, created_at="2026-03-29T18:00:00Z"),
         ],

@@ -1,15 +1,12 @@
 """Full and selective builds, their reports, and the command line."""
 
-from pathlib import Path
-
 import pytest
 
-from belfry import Table
+from belfry import Table, Warehouse
 from belfry.cli import TESTS_FAILED, main
 from belfry.loading.exports import CSV_FEEDS
-from belfry.plans.build import build_tables, stored_tables
 from belfry.plans.queries import run_report, village_attendance_build
-from belfry.plans.warehouse import TABLES
+from belfry.plans.warehouse import TABLES, stored_tables
 from belfry.quality.queries import column_test_suite, warehouse_test_suite
 from belfry.sources.files import write_csv, write_json_lines
 from belfry.sources.raw import read_raw
@@ -45,7 +42,7 @@ def test_a_clean_network_goes_from_files_to_sql(spark, tmp_path, capsys):
 
 def test_stored_tables_are_tested_as_they_are(spark, tmp_path):
     data_dir, output = write_tables(tmp_path / "raw", **one_village()), str(tmp_path / "warehouse")
-    roll = build_tables(spark, data_dir, output, TABLES).fact_village_attendance
+    roll = Warehouse(spark, data_dir, output_dir=output).build().fact_village_attendance
     TABLES["fact_village_attendance"].table(spark, output).append(roll.limit(1))
     failed = warehouse_test_suite(spark, data_dir, output).where("not passed")
     assert by_key(failed, "subject", "failures") == {
@@ -78,7 +75,7 @@ def test_a_stopped_selective_build_restarts_and_leaves_other_tables_alone(
     spark, tmp_path, monkeypatch
 ):
     data_dir, output = write_tables(tmp_path / "raw", **one_village()), str(tmp_path / "warehouse")
-    build_tables(spark, data_dir, output, ["dim_campus"])
+    Warehouse(spark, data_dir, output_dir=output).build("dim_campus")
     campus_files = TABLES["dim_campus"].table(spark, output).read().inputFiles()
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
@@ -100,8 +97,8 @@ def test_a_stopped_selective_build_restarts_and_leaves_other_tables_alone(
 
 def test_an_unknown_table_is_refused_before_anything_is_built(spark, tmp_path):
     with pytest.raises(ValueError, match="mart_of_nothing"):
-        build_tables(spark, str(tmp_path), str(tmp_path), ["dim_campus", "mart_of_nothing"])
-    assert not list(Path(tmp_path).iterdir())
+        Warehouse(spark, {}, output_dir=str(tmp_path)).build("dim_campus", "mart_of_nothing")
+    assert not list(tmp_path.iterdir())
 
 
 def test_column_tests_notice_a_campus_with_two_locations(spark, tmp_path):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from belfry import Warehouse
+from belfry import Settings, Warehouse
 from belfry.matching.overrides import apply_match_overrides, read_decisions
 from belfry.matching.queries import identity_clusters
 from belfry.reports.identity import dropped_and_shared_users, find_person, match_coverage
@@ -42,6 +42,16 @@ def test_ties_go_to_the_greatest_id_as_text_and_the_loser_is_reported(warehouse)
     assert by_key(audit, "es_user_id", "issue") == {"10": "dropped", "9": "shared", "23": "shared"}
 
 
+def test_whole_list_items_and_unchosen_users_are_opt_in(spark, warehouse):
+    settings = Settings(whole_list_items=True, keep_unchosen_users=True)
+    strict = Warehouse(spark, warehouse.data_dir, settings)
+    assert by_key(warehouse.mart_group_summary, "group_name", "member_count") == {"A": 2, "A2": 1}
+    assert by_key(strict.mart_group_summary, "group_name", "member_count") == {"A": 1, "A2": 1}
+    assert strict.bridge_person_identity.where("campus_match").isEmpty()
+    users_only = strict.dim_person.where("primary_source = 'es_only'")
+    assert sorted(rows_of(users_only, "es_user_id")) == [("10",), ("7",)]
+
+
 def test_a_user_does_not_get_the_check_ins_of_a_person_with_the_same_id(warehouse):
     sevens = warehouse.mart_person_engagement.where("person_id = '7'")
     activity = by_key(sevens, "primary_source", "total_check_ins", "days_since_last_check_in")

@@ -11,7 +11,7 @@ from belfry.learning import queries, ranking
 from belfry.learning.drift import predict_member_drift
 from belfry.learning.segments import FEATURES, segment_members
 from belfry.learning.turnout import forecast_village_turnout
-from belfry.session import materialize
+from belfry.scratch import materialize
 from tests.support import by_key, frame, rows_of
 
 CUTOFF = date(2026, 3, 1)

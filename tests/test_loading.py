@@ -10,15 +10,15 @@ from belfry import Table, Warehouse
 from belfry.loading.exports import load_exports
 from belfry.loading.gatherings import GatheringStore
 from belfry.loading.headcounts import merge_headcounts
-from belfry.loading.resources import land_files, refresh_lookups, sync_resources
-from belfry.loading.roster_history import merge_roster_snapshot
+from belfry.loading.history import FORM_HISTORY, ROSTER_HISTORY
+from belfry.loading.resources import Sync, land_files, refresh_lookups, sync_resources
 from belfry.loading.sheets import load_tabs, profile_tabs
 from belfry.sources.files import write_csv, write_json_lines
 from belfry.sources.raw import read_raw
 from belfry.sources.schemas import RESOURCE_ENVELOPE, SHEET_TABLES
 from belfry.staging.engagement_system import EXPORTS
 from tests.examples import one_village
-from tests.support import bag, by_key, frame, resource, rows_of, write_tables
+from tests.support import bag, by_key, frame, resource, rows_of, utc, write_tables
 
 
 def versions(spark, *records: tuple[str, int, int | None, int]):
@@ -40,10 +40,16 @@ def test_landing_keeps_every_line_once_under_its_load_day(spark, tmp_path, messy
     assert any("/load_date=2026-01-20/" in file for file in landed.inputFiles())
 
 
-def test_landing_takes_documents_that_are_nested_instead_of_quoted(spark, tmp_path):
-    line = {"raw_id": "r", "extracted_at": "2026-01-01T00:00:00Z", "attributes": {"name": "x"}}
+def test_bare_records_need_a_sync_to_get_their_load_metadata(spark, tmp_path):
+    line = {"id": "1", "type": "Campus", "attributes": {"name": "x"}}
     (tmp_path / "lines.json").write_text(json.dumps(line))
-    landed = land_files(spark, f"{tmp_path}/lines.json", f"{tmp_path}/store")
+    files, store = f"{tmp_path}/lines.json", f"{tmp_path}/store"
+    with pytest.raises(Exception, match="no extracted_at"):
+        land_files(spark, files, store)
+    for generation in (1, 1, 2):
+        landed = land_files(spark, files, store, Sync(generation, utc("2026-01-01T23:00")))
+    day = date(2026, 1, 1)
+    assert bag(landed, "generation", "load_date") == {(1, day): 1, (2, day): 1}
     assert json.loads(landed.first()["attributes"]) == {"name": "x"}
 
 
@@ -145,7 +151,7 @@ def test_roster_history_outlives_edits_and_a_cleared_workbook(spark, tmp_path):
         schema = (
             "person_local_id string, village_id string, retired_date date, superseded_by string"
         )
-        history = merge_roster_snapshot(frame(spark, schema, list(entries)), day, str(tmp_path))
+        history = ROSTER_HISTORY.merge(frame(spark, schema, list(entries)), day, str(tmp_path))
         return sorted(rows_of(history, "person_local_id", "valid_from", "valid_to", "closed_by"))
 
     merge(first, ("a", "V1", None, None), ("b", "V1", None, None))
@@ -158,3 +164,14 @@ def test_roster_history_outlives_edits_and_a_cleared_workbook(spark, tmp_path):
     ]
     with pytest.raises(ValueError, match="2026-08-01"):
         merge(second, *edited)
+
+
+def test_form_history_keeps_what_a_form_said_before_it_was_processed(spark, tmp_path):
+    forms = Warehouse(spark, write_tables(tmp_path / "raw", **one_village())).kept_forms
+    path = str(tmp_path / "history")
+    FORM_HISTORY.merge(forms, date(2026, 9, 23), path)
+    processed = forms.withColumn("status", F.lit("processed"))
+    history = FORM_HISTORY.merge(processed, date(2026, 9, 24), path)
+    assert history.count() == 7
+    closed = history.where("closed_by = 'changed'")
+    assert rows_of(closed, "submission_id", "status") == [("s6", "pending")]

@@ -9,7 +9,7 @@ import pytest
 from belfry import Warehouse
 from belfry.reports import estimates, queries
 from belfry.reports.journeys import journey_funnel
-from belfry.session import materialize
+from belfry.scratch import materialize
 from tests.examples import SEPTEMBER, one_village, person
 from tests.support import by_key, frame, loaded, resource, rows_of, utc, write_tables
 

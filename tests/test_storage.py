@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from belfry.session import materialize, shared_folder
+from belfry.scratch import materialize, shared_folder
 from belfry.sources.files import read_csv, read_json_lines, write_csv, write_json_lines
 from belfry.sources.tables import Table
 from tests.support import bag, by_key, frame, rows_of, utc
