@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from belfry.learning import drift, ranking, segments, turnout
 from belfry.models.gatherings import with_attendee_count
+from belfry.models.people import primary_contacts
 from belfry.plans.warehouse import Warehouse
 from belfry.scratch import materialize
 from belfry.settings import DEFAULTS, Settings
@@ -36,8 +37,9 @@ def learn_match_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's likeliest person of the same surname. Users with an odd id are held out."""
     warehouse = Warehouse(spark, data_dir)
     emails = warehouse.shared_emails
+    contacts = primary_contacts(warehouse.stage_contacts.where("type != 'Email'"))
     return ranking.learn_match_ranking(
-        ranking.person_traits(warehouse.person_keys, warehouse.primary_contacts),
+        ranking.person_traits(warehouse.person_keys, contacts),
         ranking.user_traits(warehouse.stage_es_users, warehouse.dim_campus),
         emails,
         held_out=F.col("es_user_id").cast("long") % 2 != 0,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from belfry.matching import clusters, passes, upkeep
 from belfry.models.identity import without_email_match
 from belfry.plans.warehouse import Warehouse
+from belfry.settings import DEFAULTS, Settings
 
 
 def match_by_phone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,18 +18,22 @@ def match_fuzzy_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return passes.match_fuzzy_names(*_without_email_match(Warehouse(spark, data_dir)))
 
 
-def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_clusters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """People and users grouped by credible email, name and phone matches, to find duplicates."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, settings)
     return clusters.identity_clusters(
         *warehouse.together("person_keys", "user_keys", "match_blocks", "match_offers"),
         passes.sole_phone_pairs(phone_holders(warehouse)),
     )
 
 
-def merge_contacts_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_contacts_by_priority(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One email, phone and locality per person, each from the best system that has one."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, settings)
     return upkeep.merge_contacts_by_priority(warehouse.dim_person, warehouse.stage_es_users)
 
 

@@ -91,14 +91,16 @@ def primary_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).primary_contacts
 
 
-def bridge_person_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+def bridge_person_identity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every pair of a person and a user that email or name suggests, with a confidence."""
-    return Warehouse(spark, data_dir).bridge_person_identity
+    return Warehouse(spark, data_dir, settings).bridge_person_identity
 
 
-def dim_person(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_person(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per person across both systems, with contacts, custom fields and best match."""
-    return Warehouse(spark, data_dir).dim_person
+    return Warehouse(spark, data_dir, settings).dim_person
 
 
 def resolve_roster_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,10 +176,10 @@ def mart_campus_summary(
 
 
 def mart_group_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store each group with its primary campus and number of members."""
-    return _store(Warehouse(spark, data_dir), "mart_group_summary", output_dir)
+    return _store(Warehouse(spark, data_dir, settings), "mart_group_summary", output_dir)
 
 
 def mart_person_engagement(

@@ -9,28 +9,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from belfry.functions.cells import sheet_date
 from belfry.functions.dates import days_between, utc_date
 from belfry.functions.text import normalized
 from belfry.models.activity import is_volunteer
 from belfry.operators.joins import union_all
-from belfry.reports.network import baptism_date, is_baptized
+from belfry.reports.milestones import baptized_on, is_answered, is_baptized, is_owner, owner_since
 
 STAGES = ("first_visit", "village", "baptism", "ownership", "serving", "leadership")
 
-# What people enter in a free-text field when they have nothing to say.
-NON_ANSWERS = ("", "none", "not sure")
-
-
-def is_answered(column: str) -> Column:
-    """Whether a free-text field holds a real answer; null if it holds nothing."""
-    return ~normalized(column).isin(*NON_ANSWERS)
-
-
-def is_credibly_matched() -> Column:
-    """Whether a row of the person dimension has a user whose data may be taken as the person's."""
-    return F.col("es_match_confidence") != "ambiguous"
-
 
 def check_in_evidence(check_ins: DataFrame) -> DataFrame:
     """Any check-in shows a visit, and one as a volunteer shows serving."""
@@ -50,27 +36,37 @@ def village_evidence(village_visits: DataFrame) -> DataFrame:
     )
 
 
-def profile_evidence(persons: DataFrame) -> DataFrame:
-    """What the person dimension says, in custom fields and through a credibly matched user."""
-    owner_since = F.col("owner_since")
-    dated = persons.withColumns(
-        {"baptized_on": baptism_date(), "owner_since": sheet_date(F.col("ownership_start_date"))}
-    )
-    is_owner = owner_since.isNotNull() | (F.col("membership") == "Owner")
-    in_group = is_credibly_matched() & is_answered("es_current_groups")
-    in_team = is_credibly_matched() & is_answered("es_current_teams")
+def profile_evidence(people: DataFrame, custom_fields: DataFrame) -> DataFrame:
+    """What a person's profile and custom fields say."""
     return _evidence(
-        dated,
+        people.join(custom_fields, "pco_person_id", "left"),
         _sign("first_visit", "profile_created", utc_date("created_at")),
-        F.when(in_group, _sign("village", "group_list")),
-        F.when(is_baptized(), _sign("baptism", "profile", F.col("baptized_on"))),
-        F.when(is_owner, _sign("ownership", "profile", owner_since)),
+        F.when(is_baptized(), _sign("baptism", "profile", baptized_on())),
+        F.when(is_owner(), _sign("ownership", "profile", owner_since())),
         F.when(is_answered("serving"), _sign("serving", "profile")),
-        F.when(in_team, _sign("serving", "team_list")),
         F.when(is_answered("staff_role"), _sign("leadership", "staff_role")),
     )
 
 
+def user_evidence(user_deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """What any delivered version of a credibly matched user says, dated by that version."""
+    credible = matches.where(F.col("match_confidence") != "ambiguous")
+    day = utc_date("lastupdated")
+    by_user = _evidence(
+        user_deliveries.withColumn("es_user_id", F.col("id").cast("string")),
+        F.when(is_answered("currentgroups"), _sign("village", "group_list", day)),
+        F.when(is_answered("currentteams"), _sign("serving", "team_list", day)),
+        F.when(F.col("belief_status") == "Leading", _sign("leadership", "belief_status", day)),
+        about="es_user_id",
+    )
+    earliest = by_user.groupBy("es_user_id", "stage", "evidence").agg(
+        F.min("reached_on").alias("reached_on")
+    )
+    return credible.join(earliest, "es_user_id").select(
+        "pco_person_id", "stage", "reached_on", "evidence"
+    )
+
+
 def leader_evidence(people: DataFrame, catalog: DataFrame, villages: DataFrame) -> DataFrame:
     """Being named as the leader of a group, team or village, in any delivered version of it.
 
@@ -153,5 +149,7 @@ def _sign(stage: str, evidence: str, day: Column | None = None) -> Column:
     )
 
 
-def _evidence(rows: DataFrame, *signs: Column) -> DataFrame:
-    return rows.select("pco_person_id", F.inline(F.array(*signs))).dropna(subset="stage")
+def _evidence(rows: DataFrame, *signs: Column, about: str = "pco_person_id") -> DataFrame:
+    """One row for each sign that is not null, with the id that it is `about`."""
+    shown = rows.select(about, F.array(*signs).alias("signs"))
+    return shown.select(about, F.inline("signs")).dropna(subset="stage")

@@ -1,13 +1,12 @@
 """Network-wide figures on check-ins, headcounts and baptisms."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from belfry.functions.cells import sheet_date
 from belfry.functions.dates import utc_date
-from belfry.functions.text import normalized
 from belfry.models.activity import is_volunteer
 from belfry.operators.joins import union_all
+from belfry.reports.milestones import baptized_on, is_baptized
 
 
 def network_totals(headcounts: DataFrame, check_ins: DataFrame) -> DataFrame:
@@ -60,21 +59,11 @@ def check_in_cohort_retention(check_ins: DataFrame) -> DataFrame:
     )
 
 
-def baptism_date() -> Column:
-    """The free-text custom field `baptism_date` as a date, if it can be read as one."""
-    return sheet_date(F.col("baptism_date"))
-
-
-def is_baptized() -> Column:
-    """Whether a person's custom fields show a baptism, by a date or by a plain yes."""
-    return normalized("is_baptized").eqNullSafe("true") | baptism_date().isNotNull()
-
-
 def baptisms_by_campus_year(people: DataFrame, custom_fields: DataFrame) -> DataFrame:
     """Baptized people per campus and year, beside the year's total for the network."""
     return (
         custom_fields.where(is_baptized())
-        .select("pco_person_id", F.year(baptism_date()).cast("long").alias("baptism_year"))
+        .select("pco_person_id", F.year(baptized_on()).cast("long").alias("baptism_year"))
         .join(people, "pco_person_id")
         .groupBy("pco_campus_id", "baptism_year")
         .agg(F.count("*").alias("baptisms"))

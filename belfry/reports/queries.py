@@ -92,23 +92,28 @@ def baptisms_by_campus_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_person(
-    spark: SparkSession, data_dir: str, name: tuple[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: tuple[str, str] | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Everyone in either system with a first and last `name`, by default the commonest one."""
-    persons = Warehouse(spark, data_dir).dim_person
+    persons = Warehouse(spark, data_dir, settings).dim_person
     first_name, last_name = name or identity.commonest_name(persons) or (None, None)
     return identity.find_person(persons, first_name, last_name)
 
 
-def ambiguous_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_matches(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The name matches that someone has to confirm or reject."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, settings)
     return identity.ambiguous_matches(warehouse.match_blocks, warehouse.match_offers)
 
 
-def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many people are matched across the systems, how, and how surely."""
-    return identity.match_coverage(Warehouse(spark, data_dir).dim_person)
+    return identity.match_coverage(Warehouse(spark, data_dir, settings).dim_person)
 
 
 def roster_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +123,11 @@ def roster_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.roster_link_coverage(*inputs)
 
 
-def dropped_and_shared_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropped_and_shared_users(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The users whom the person dimension loses, or gives to several people."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, settings)
     return identity.dropped_and_shared_users(
         warehouse.match_blocks, warehouse.match_offers, warehouse.best_matches
     )
@@ -140,22 +147,25 @@ def approx_submission_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.submission_lag(Warehouse(spark, data_dir).kept_forms)
 
 
-def person_journey_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_journey_stages(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stages each person has reached, from first visit to leadership, and the days between."""
-    warehouse = Warehouse(spark, data_dir)
-    people, persons, visits = warehouse.together("person_keys", "dim_person", "linked_presence")
+    warehouse = Warehouse(spark, data_dir, settings)
+    people, matches, visits = warehouse.together("person_keys", "best_matches", "linked_presence")
     evidence = [
         journeys.check_in_evidence(warehouse.fact_check_ins),
         journeys.village_evidence(visits),
-        journeys.profile_evidence(persons.where("primary_source = 'pco'")),
+        journeys.profile_evidence(warehouse.stage_people, warehouse.person_custom_fields),
+        journeys.user_evidence(warehouse.raw("es_users"), matches),
         journeys.leader_evidence(people, warehouse.raw("es_catalog"), warehouse.dim_village),
     ]
     return journeys.person_journey_stages(people, evidence)
 
 
-def journey_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def journey_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many people of each campus reach each stage, and where they stay."""
-    return journeys.journey_funnel(person_journey_stages(spark, data_dir))
+    return journeys.journey_funnel(person_journey_stages(spark, data_dir, settings))
 
 
 def church_health_scorecard(
@@ -164,4 +174,4 @@ def church_health_scorecard(
     """Churches compared on attendance, consistency, growth, volunteering and discipleship."""
     warehouse = Warehouse(spark, data_dir, settings)
     inputs = warehouse.together("dim_village", "turnout", "dim_person", "fact_check_ins")
-    return scorecard.church_health_scorecard(*inputs, settings.as_of)
+    return scorecard.church_health_scorecard(warehouse.kept_churches, *inputs, settings.as_of)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from belfry.functions.dates import days_between, utc_date
 from belfry.functions.ratios import zero_if_null
 from belfry.models.activity import is_volunteer
-from belfry.reports.journeys import is_answered, is_credibly_matched
-from belfry.reports.network import is_baptized
+from belfry.reports.milestones import is_answered, is_baptized, is_owner
 
 PERIOD_WEEKS = 12
 
@@ -25,6 +24,7 @@ SCALES = {
 
 
 def church_health_scorecard(
+    churches: DataFrame,
     villages: DataFrame,
     turnout: DataFrame,
     persons: DataFrame,
@@ -32,7 +32,7 @@ def church_health_scorecard(
     as_of: date,
     scales: dict[str, tuple[float, float]] = SCALES,
 ) -> DataFrame:
-    """Each church that has villages, over the `PERIOD_WEEKS` before `as_of`; the healthiest first.
+    """Each registered church with villages, over the last `PERIOD_WEEKS`; the healthiest first.
 
     - `attendance_rate`: attendees over eligible members.
     - `attendance_consistency`: the share of weeks in which its villages met.
@@ -52,6 +52,7 @@ def church_health_scorecard(
     total = F.aggregate(known, F.lit(0.0), lambda so_far, mark: so_far + mark)
     return (
         _village_life(villages, turnout, as_of)
+        .join(churches, "church_code", "left_semi")
         .join(_campus_life(persons, check_ins, as_of), "pco_campus_id", "left")
         .select(
             "church_code",
@@ -76,8 +77,7 @@ def _village_life(villages: DataFrame, turnout: DataFrame, as_of: date) -> DataF
         .where(F.col("weeks_ago").between(0, 2 * PERIOD_WEEKS - 1))
     )
     return (
-        villages.where(F.isnotnull("church_code"))
-        .join(weeks, "village_id", "left")
+        villages.join(weeks, "village_id", "left")
         .groupBy("church_code", "church_name", "pco_campus_id")
         .agg(
             F.count_distinct("village_id").alias("villages"),
@@ -106,9 +106,9 @@ def _campus_life(persons: DataFrame, check_ins: DataFrame, as_of: date) -> DataF
     is_active = F.col("status") == "active"
     has_progressed = (
         is_baptized()
-        | (F.col("membership") == "Owner")
+        | is_owner()
         | is_answered("discipleship_type")
-        | (is_credibly_matched() & is_answered("discipleship_context"))
+        | ((F.col("es_match_confidence") != "ambiguous") & is_answered("discipleship_context"))
     )
     active, progressed = F.count_if(is_active), F.count_if(is_active & has_progressed)
     return (

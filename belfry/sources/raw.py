@@ -21,7 +21,8 @@ def stream_raw(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a raw table as a stream, in which every file that lands is new input."""
-    reader = spark.readStream.schema(RAW_TABLES[table])
+    # By default the source skips a file whose timestamp is a week older than the newest it saw.
+    reader = spark.readStream.schema(RAW_TABLES[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts a single file only through a pattern, hence the braces.

@@ -10,7 +10,7 @@ from belfry import Warehouse
 from belfry.reports import estimates, queries
 from belfry.reports.journeys import journey_funnel
 from belfry.scratch import materialize
-from tests.examples import SEPTEMBER, one_village, person
+from tests.examples import SEPTEMBER, one_village, person, user
 from tests.support import by_key, frame, loaded, resource, rows_of, utc, write_tables
 
 
@@ -44,6 +44,10 @@ def network(tmp_path_factory) -> str:
         check_in(3, "2", "Regular", "2026-09-06"),
         check_in(4, "404", "Volunteer", "2026-09-06"),
     ]
+    tables["es_users"] = [
+        user(8, "Al Yew", belief_status=status, lastupdated=utc(f"2026-0{month}-01"))
+        for month, status in enumerate(["Committed", "Leading", "Leading"], start=1)
+    ]
     tables["es_catalog"] = [
         loaded(feed="groups", id=number, leader=leader, lastupdated=utc("2026-09-26"))
         for number, leader in enumerate(["cy moss ", "Bo Reed"])
@@ -66,12 +70,13 @@ def test_journeys_take_the_earliest_evidence_of_each_stage(spark, network):
         ("2", "first_visit", date(2026, 9, 6), None, False),
         ("2", "baptism", None, None, True),
         ("3", "first_visit", None, None, True),
-        ("4", "first_visit", None, None, True),
+        ("4", "first_visit", None, None, False),
+        ("4", "leadership", date(2026, 2, 1), None, True),
     ]
     funnel = by_key(journey_funnel(journeys), "stage", "people", "people_staying_here")
-    assert funnel["first_visit"] == (4, 2)
+    assert funnel["first_visit"] == (4, 1)
     assert funnel["baptism"] == (2, 1)
-    assert funnel["leadership"] == (1, 1)
+    assert funnel["leadership"] == (2, 2)
 
 
 def test_scorecard_measures(spark, network):

@@ -1,5 +1,6 @@
 """Streams give their batch definition however the rows are cut up, and wherever they stop."""
 
+import os
 import random
 
 import pytest
@@ -9,9 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from belfry.definitions import sql_definition
 from belfry.jobs import JOBS
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, utc, write_tables
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
+LONG_AGO = utc("2020-01-01").timestamp()
 
 
 def in_three_parts(tables: dict[str, list]) -> list[dict[str, list]]:
@@ -47,5 +49,7 @@ def test_a_stream_stopped_before_saving_its_progress_repeats_nothing(
         JOBS[name](spark, data_dir, output, files_per_batch=1)
 
     write_tables(raw, **third)
+    for late_file in raw.glob("*/part-2.parquet"):
+        os.utime(late_file, (LONG_AGO, LONG_AGO))
     result = JOBS[name](spark, data_dir, output, files_per_batch=1)
     assert_matches_sql(result.toArrow(), sql_definition(name), data_dir)
