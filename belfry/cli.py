@@ -42,8 +42,10 @@ def _build(options: argparse.Namespace) -> int:
     if options.only:
         Warehouse(spark, raw, _settings(options), options.output).build(*options.only)
         return 0
-    daily_warehouse_build(spark, raw, options.output, _settings(options)).show(len(TABLES), False)
-    failed = run_report(spark, options.output).read().where("not passed").collect()
+    sizes = daily_warehouse_build(spark, raw, options.output, _settings(options))
+    sizes.orderBy("layer", "table_name").show(len(TABLES), truncate=False)
+    results = run_report(spark, options.output).read()
+    failed = results.where("not passed").orderBy("subject", "test").collect()
     for test in failed:
         print(f"FAILED {test['test']} on {test['subject']}: {test['failures']}")
     return TESTS_FAILED if failed else 0

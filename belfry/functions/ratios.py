@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from belfry.functions.text import as_column
+from belfry.functions.columns import as_column
 
 
 def rounded_ratio(numerator: Column | str, denominator: Column | str, decimals: int) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from belfry.functions.columns import as_column
+
 # The characters that have the Unicode White_Space property, and the pattern for one of them.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680"
@@ -14,11 +16,6 @@ SPACE = r"\p{IsWhite_Space}"
 NATIONAL_NUMBER_DIGITS = 10
 
 
-def as_column(value: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def trimmed(text: Column | str) -> Column:
     """`text` without Unicode white space at either end."""
     text = as_column(text)

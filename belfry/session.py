@@ -1,11 +1,10 @@
-"""Starting a Spark session, and making good use of one."""
+"""Starting a Spark session, and running several jobs in it at once."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import lru_cache
-from typing import Any, TypeVar
+from typing import TypeVar
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CONCURRENT_JOBS = 8
@@ -22,6 +21,8 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
             "spark.sql.session.timeZone": "UTC",
             # Split hot join keys even where a later step could have reused the join's shuffle.
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # The JVM only interprets longer methods, so wide projections are better not fused.
+            "spark.sql.codegen.hugeMethodLimit": "8000",
             # A build compiles far more than the default of 100 distinct stages.
             "spark.sql.codegen.cache.maxEntries": "5000",
             # Recording the Python call site of every column expression dominates planning time.
@@ -32,15 +33,6 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def expression_property(build: Callable[[Any], Result]) -> property:
-    """A property of a frozen object that builds column expressions, once per Spark context.
-
-    Every operation on a column is a call into the JVM, and a wide table takes thousands of them.
-    """
-    remembered = lru_cache(maxsize=1024)(lambda owner, _context: build(owner))
-    return property(lambda owner: remembered(owner, SparkContext.getOrCreate()), doc=build.__doc__)
-
-
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

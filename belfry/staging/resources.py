@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belfry.functions.attributes import parse_object, scalar, typed, valid_object
+from belfry.functions.columns import expression_property
 from belfry.operators.latest import greatest_per_key
-from belfry.session import expression_property
 
 # Of the deliveries of one record, the current one is the greatest by these columns.
 DELIVERY_ORDER = ("updated_at", "extracted_at", "raw_id")

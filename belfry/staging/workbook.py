@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belfry.functions.cells import sheet_count, sheet_date, sheet_flag, sheet_time
+from belfry.functions.columns import expression_property
 from belfry.functions.text import cleaned, cleaned_lower, trimmed
 from belfry.operators.latest import greatest_per_key
-from belfry.session import expression_property
 from belfry.sources.schemas import SHEET_TABLES
 
 
