@@ -58,23 +58,25 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def spread_join(
     left: DataFrame, right: DataFrame, keys: list[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """An inner many-to-many equi-join whose hot keys are shared among many tasks.
+    """An inner many-to-many equi-join whose pairs are shared among many tasks.
 
-    Adaptive execution finds skew by the size of a join's input, but here a modest input can give
-    a huge output. So each side of a hot key is cut into slices, and every slice of one side meets
-    every slice of the other under its own shuffle key. Other keys are not replicated.
-
-    Both inputs are counted by key first, and should be cheap to scan.
+    Spark plans a join by the size of its input, but here a modest input can give a huge output. So
+    the pairs are counted first, for which both inputs should be cheap to scan. Each side of a hot
+    key is then cut into slices, and every slice of one side meets every slice of the other under
+    its own shuffle key. Other keys are not replicated.
     """
     sides = left.selectExpr(*keys, "true as _is_left").union(right.selectExpr(*keys, "false"))
-    hot_keys = (
-        sides.groupBy(keys)
-        .agg(F.expr("count_if(_is_left) as _lefts"), F.expr("count_if(not _is_left) as _rights"))
-        .where(f"double(_lefts) * _rights > {rows_per_slice**2}")
+    sizes = sides.groupBy(keys).agg(
+        F.expr("count_if(_is_left) as _lefts"), F.expr("count_if(not _is_left) as _rights")
     )
-    if hot_keys.isEmpty():
+    pairs, pairs_per_task = F.expr("double(_lefts) * _rights"), rows_per_slice**2
+    total, largest = sizes.dropna().agg(F.sum(pairs), F.max(pairs)).fillna(0).collect()[0]
+    if total <= pairs_per_task:
         return left.join(right, keys)
-    hot_keys = materialize(hot_keys, "hot-keys")
+    if largest <= pairs_per_task:
+        return spread(left, *keys).join(spread(right, *keys), keys)
+
+    hot_keys = materialize(sizes.where(pairs > pairs_per_task), "hot-keys")
     cell = [*keys, "_lefts_slice", "_rights_slice"]
 
     def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -88,5 +90,5 @@ def spread_join(
         )
         return spread(in_cells, *cell)
 
-    pairs = sliced(left, "_lefts", "_rights").join(sliced(right, "_rights", "_lefts"), cell)
-    return pairs.drop("_lefts_slice", "_rights_slice")
+    joined = sliced(left, "_lefts", "_rights").join(sliced(right, "_rights", "_lefts"), cell)
+    return joined.drop("_lefts_slice", "_rights_slice")

@@ -19,20 +19,22 @@ def random_text(draw: random.Random, letters: str, longest: int) -> str:
     return "".join(draw.choices(letters, k=draw.randint(0, longest)))
 
 
-def test_spread_join_equals_a_plain_join(spark):
+@pytest.mark.parametrize("rows_per_slice", [4, 26, 1000])
+def test_spread_join_equals_a_plain_join(spark, rows_per_slice):
     draw = random.Random(1)
     keys = ["hot"] * 6 + ["warm", "warm", "cold", None]
     left = frame(spark, "key string, a int", [(draw.choice(keys), n % 40) for n in range(60)])
     right = frame(spark, "key string, b int", [(draw.choice(keys), n) for n in range(30)])
-    spread = spread_join(left, right, ["key"], rows_per_slice=4)
+    spread = spread_join(left, right, ["key"], rows_per_slice)
     assert bag(spread) == bag(left.join(right, "key"))
 
 
-def test_spread_join_shares_one_key_among_tasks(spark):
-    rows = spark.range(0, 600, numPartitions=1).withColumn("key", F.expr("id div 1000"))
+@pytest.mark.parametrize("keys", [1, 30])
+def test_spread_join_shares_its_pairs_among_tasks(spark, keys):
+    rows = spark.range(0, 600, numPartitions=1).withColumn("key", F.col("id") % keys)
     pairs = spread_join(rows, rows.withColumnRenamed("id", "other"), ["key"], rows_per_slice=50)
     sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 600 * 600
+    assert sum(sizes) == 600 * 600 / keys
     assert max(sizes) < sum(sizes) / 3
 
 
