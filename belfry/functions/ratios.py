@@ -9,7 +9,7 @@ from belfry.functions.columns import as_column
 def rounded_ratio(numerator: Column | str, denominator: Column | str, decimals: int) -> Column:
     """The ratio of two counts rounded half up, or null if the denominator is 0.
 
-    Rounding is done on integers. As a double 23/40 lies just below 0.575 and could round down.
+    Rounding is done on integers. As a double 23/40 lies just below 0.575 and could give 0.57.
     """
     numerator, denominator = as_column(numerator), as_column(denominator)
     scale = 10**decimals

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from belfry.models import attendance, gatherings
 from belfry.models.attendance import GATHERING, MEMBER
 from belfry.models.roster import resolve_roster_chains
+from belfry.operators.joins import lookup
 from belfry.scratch import materialize
 from belfry.sources.tables import BUCKET, Table, bucket_of
 
@@ -58,7 +59,7 @@ class GatheringStore:
         """The counts of all gatherings of `villages`, from the stored forms and visits."""
 
         def within_villages(rows: DataFrame) -> DataFrame:
-            return rows.join(villages, "village_id", "left_semi")
+            return lookup(rows, villages, ["village_id"], "left_semi")
 
         visits = self.visits.read()
         members = within_villages(self.entries).select("person_local_id")

@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A node that is itself the smallest of its component gets no row.
 
     In each pass every node hooks onto its smallest neighbour, if that is smaller, and the trees
-    this forms are contracted into their roots. Only edges between different trees go on, so small
+    this forms are merged into their roots. Only edges between different trees go on, so small
     components drop out at once and the number of nodes at least halves in every two passes.
     """
     edges = edges.toDF("one", "other")
@@ -32,11 +32,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooks = edges.groupBy(F.col("one").alias("node")).agg(F.min("other").alias("successor"))
         trees = follow_chains(materialize(hooks, "hooks"), _STRIDE).ends
         roots = trees.selectExpr("node", "end as component")
-        labels = union_all([_contract(labels, "component", roots), roots])
-        edges = _contract(_contract(edges, "one", roots), "other", roots)
+        labels = union_all([_to_roots(labels, "component", roots), roots])
+        edges = _to_roots(_to_roots(edges, "one", roots), "other", roots)
 
 
-def _contract(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def _to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """`rows` with the nodes in `column` replaced by the roots of their trees."""
     joined = rows.join(roots.toDF(column, "_root"), column, "left")
     return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")

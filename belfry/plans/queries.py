@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from belfry.functions.ratios import zero_if_null
+from belfry.models.attendance import ATTENDANCE
 from belfry.operators.joins import union_all
 from belfry.plans.warehouse import TABLES, Warehouse
 from belfry.quality import suites
 from belfry.quality.assertions import ASSERTIONS
+from belfry.quality.checks import repeated_keys
 from belfry.scratch import output_folder
 from belfry.session import concurrently
 from belfry.settings import DEFAULTS, Settings
@@ -22,11 +24,15 @@ from belfry.sources.raw import RawTables
 from belfry.sources.tables import Table
 from belfry.staging.views import publish_views
 
-ATTENDANCE_MARTS = ("mart_village_attendance", "mart_member_engagement")
+# The attendance marts, each with the table that lists the people behind its figures.
+ATTENDANCE_MARTS = {
+    "mart_village_attendance": "resolve_attendance",
+    "mart_member_engagement": "fact_village_attendance",
+}
 
 
 def run_report(spark: SparkSession, output_dir: str) -> Table:
-    """Where a daily build stores its test results and its `run_status`."""
+    """Where a daily build stores its test results, its `run_status` and its `as_of` date."""
     return Table(spark, f"{output_dir}/quality/run_report")
 
 
@@ -51,7 +57,7 @@ def daily_warehouse_build(
         return suites.run_tests(spark, suites.warehouse_tests(built.build()))
 
     staging, core = concurrently(spark, operator.call, [stage_and_test, build_and_test])
-    suites.record(staging + core, run_report(spark, output_dir))
+    suites.record(staging + core, run_report(spark, output_dir), as_of=settings.as_of)
 
     def size(name: str) -> dict[str, str | int]:
         rows = built.named(name).count()
@@ -66,24 +72,27 @@ def village_attendance_build(
     data_dir: RawTables,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    marts: Collection[str] = ATTENDANCE_MARTS,
+    marts: Collection[str] = tuple(ATTENDANCE_MARTS),
 ) -> DataFrame:
     """Build the wanted attendance marts and only what they rest on; return their totals by church.
 
-    The attendance assertions, which also need the person-level fact, are run on the result, and
-    each one's offending rows are stored.
+    The attendance assertions are run on the result, and each one's offending rows are stored.
     """
     if not marts or not set(marts) <= set(ATTENDANCE_MARTS):
         raise ValueError(f"choose among the marts {', '.join(ATTENDANCE_MARTS)}")
     output_dir = output_folder(spark, output_dir)
     built = Warehouse(spark, data_dir, settings, output_dir)
-    built.build(*marts, "fact_village_attendance")
+    tables = [*marts, *(ATTENDANCE_MARTS[mart] for mart in marts)]
+    built.build(*tables)
+    assertions = dict(ASSERTIONS)
+    if "fact_village_attendance" not in tables:
+        assertions["check_attendance_grain"] = lambda _: repeated_keys(built.roll_call, ATTENDANCE)
 
     def store_offenders(name: str) -> suites.Outcome:
-        stored = Table(spark, f"{output_dir}/quality/{name}").replace(ASSERTIONS[name](built))
+        stored = Table(spark, f"{output_dir}/quality/{name}").replace(assertions[name](built))
         return suites.DataTest("assertion", name, stored.read()).run()
 
-    outcomes = concurrently(spark, store_offenders, ASSERTIONS)
+    outcomes = concurrently(spark, store_offenders, assertions)
     suites.record(outcomes, Table(spark, f"{output_dir}/quality/attendance_assertions"))
     return _church_totals({name: built.named(name) for name in marts})
 

@@ -85,16 +85,19 @@ def run_tests(spark: SparkSession, tests: Iterable[DataTest]) -> list[Outcome]:
     return concurrently(spark, DataTest.run, tests)
 
 
-def record(outcomes: list[Outcome], report: Table) -> DataFrame:
-    """Store and return one row per outcome, with whether it `passed`.
+def record(outcomes: list[Outcome], report: Table, **about_run: object) -> DataFrame:
+    """Store and return one row per outcome, with whether it `passed` and the facts `about_run`.
 
     A failing test stops nothing. It sets the `run_status` on all rows to `error`, for whoever
     started the run to act on.
     """
     failed = [outcome for outcome in outcomes if outcome.failures]
     rows = pa.Table.from_pylist([outcome._asdict() for outcome in outcomes])
-    results = report.spark.createDataFrame(rows).withColumns(
-        {"passed": F.col("failures") == 0, "run_status": F.lit("error" if failed else "success")}
+    about_run["run_status"] = "error" if failed else "success"
+    results = (
+        report.spark.createDataFrame(rows)
+        .withColumn("passed", F.col("failures") == 0)
+        .withColumns({name: F.lit(value) for name, value in about_run.items()})
     )
     report.replace(results)
     if failed:

@@ -1,4 +1,7 @@
-"""Reports on village attendance. Every rate is a ratio of sums, never a mean of rates."""
+"""Reports on village attendance. Every rate is a ratio of sums, never a mean of rates.
+
+Sort orders end in an id, so that many equal rows are not left to one task.
+"""
 
 from datetime import date
 
@@ -85,7 +88,7 @@ def latest_village_health(trend: DataFrame, villages: DataFrame) -> DataFrame:
     return (
         trend.where("is_latest_gathering")
         .join(villages, "village_id", "left")
-        .orderBy("attendance_rate")
+        .orderBy("attendance_rate", "village_id")
         .select(
             "village_id",
             "village_name",
@@ -115,7 +118,9 @@ def drifting_members(engagement: DataFrame, roster: DataFrame, villages: DataFra
             "days_since_last_attended",
             rounded_ratio("gatherings_attended", "gatherings_eligible", decimals=2).alias("rate"),
         )
-        .orderBy(F.desc("consecutive_misses"), F.desc("days_since_last_attended"))
+        .orderBy(
+            F.desc("consecutive_misses"), F.desc("days_since_last_attended"), "person_local_id"
+        )
     )
 
 
@@ -128,7 +133,7 @@ def quiet_villages(forms: DataFrame, villages: DataFrame, settings: Settings) ->
         .where(F.col(silence) >= settings.quiet_days)
         .join(villages, "village_id", "left")
         .select("village_id", "village_name", "church_name", "leader_names", silence)
-        .orderBy(F.desc(silence))
+        .orderBy(F.desc(silence), "village_id")
     )
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from belfry.functions.ratios import zero_if_null
-from belfry.models.attendance import GATHERING, logged_people, valid_forms
+from belfry.models.attendance import GATHERING, valid_forms
+from belfry.models.roster import with_current_ids
 from belfry.operators.joins import lookup, union_all
 from belfry.scratch import materialize
 from belfry.sources.tables import BUCKET, Table, bucket_of
@@ -18,7 +19,7 @@ FORM = ["submission_id", *GATHERING]
 def store_listings_once(raw_log: DataFrame, folder: str) -> DataFrame:
     """Append to `folder` each person on each form that it does not hold yet; return all of them."""
     listings = Table(raw_log.sparkSession, f"{folder}/listings")
-    attended = ATTENDANCE_LOG.stage(raw_log).where("attended_flag").select(LISTING)
+    attended = _listings(raw_log)
     catch_up(attended, folder, lambda batch, _: listings.insert_missing(batch.distinct(), LISTING))
     return listings.read()
 
@@ -41,28 +42,29 @@ def count_gathering_presence(
         forms.insert_missing(batch.select(FORM).dropna(), FORM)
         listings.insert_missing(batch.select(LISTING).dropna(), LISTING)
         mentioned = batch.select("submission_id").distinct()
-        recounted = _recount(mentioned, forms.read(), listings.read())
+        recounted = _recount(mentioned, forms.read(), listings.read(), corrections)
         quarter = bucket_of(F.trunc("gathering_date", "quarter"))
         counts.overwrite_keys(recounted.withColumn(BUCKET, quarter), GATHERING)
 
-    arrivals = union_all(
-        [
-            valid_forms(SUBMISSIONS.stage(raw_forms)).select(FORM),
-            logged_people(ATTENDANCE_LOG.stage(raw_log), corrections).select(LISTING),
-        ]
-    )
-    catch_up(arrivals, folder, apply)
+    sent = valid_forms(SUBMISSIONS.stage(raw_forms)).select(FORM)
+    catch_up(union_all([sent, _listings(raw_log)]), folder, apply)
     return counts.read().drop(BUCKET)
 
 
-def _recount(mentioned: DataFrame, forms: DataFrame, listings: DataFrame) -> DataFrame:
+def _listings(raw_log: DataFrame) -> DataFrame:
+    return ATTENDANCE_LOG.stage(raw_log).where("attended_flag").select(LISTING)
+
+
+def _recount(
+    mentioned: DataFrame, forms: DataFrame, listings: DataFrame, corrections: DataFrame
+) -> DataFrame:
     """The counts of every gathering that has a form among the `mentioned` submission ids."""
     touched = forms.join(mentioned, "submission_id", "left_semi").select(GATHERING).distinct()
     their_forms = lookup(forms, touched, GATHERING, "left_semi")
     attendees = (
-        listings.join(their_forms, "submission_id")
+        with_current_ids(listings.join(their_forms, "submission_id"), corrections)
         .groupBy(GATHERING)
-        .agg(F.count_distinct("person_local_id").alias("attendee_count"))
+        .agg(F.count_distinct("current_person_local_id").alias("attendee_count"))
     )
     return (
         their_forms.groupBy(GATHERING)

@@ -95,6 +95,23 @@ def test_a_stopped_selective_build_restarts_and_leaves_other_tables_alone(
     assert Table(spark, f"{output}/quality/check_rate_bounds").read().count() == 0
 
 
+def test_the_village_mart_alone_needs_neither_people_nor_members(spark, tmp_path):
+    data_dir, output = write_tables(tmp_path / "raw", **one_village()), str(tmp_path / "warehouse")
+    raw = {table: read_raw(spark, data_dir, table) for table in [*SHEET_TABLES, "pco_lookups"]}
+    totals = village_attendance_build(spark, raw, output, SEPTEMBER, ["mart_village_attendance"])
+    assert rows_of(totals) == [("N", 4, 1, 6, 12)]
+    assert set(stored_tables(spark, output)) == {
+        "dim_village",
+        "resolve_roster_chains",
+        "resolve_attendance",
+        "membership_windows",
+        "fact_village_gathering",
+        "mart_village_attendance",
+    }
+    assertions = Table(spark, f"{output}/quality/attendance_assertions").read()
+    assert bag(assertions, "passed") == {(True,): 5}
+
+
 def test_an_unknown_table_is_refused_before_anything_is_built(spark, tmp_path):
     with pytest.raises(ValueError, match="mart_of_nothing"):
         Warehouse(spark, {}, output_dir=str(tmp_path)).build("dim_campus", "mart_of_nothing")
