@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from belfry.functions.text import phone_key
 from belfry.models.identity import NAME
 from belfry.operators.joins import lookup, spread_join, union_all
-from belfry.operators.spelling import near_spellings
+from belfry.operators.spelling import MAX_EDITS, near_spellings
 from belfry.scratch import materialize
 
 
@@ -85,12 +85,16 @@ def match_fuzzy_names(people: DataFrame, users: DataFrame) -> DataFrame:
             misspelled.selectExpr(*own, "es_first", "es_last", "'spelling' as match_method"),
         ]
     )
+    # Only a nickname can be far from the name; a known bound makes the other distances linear.
+    first_distance = F.when(
+        F.col("match_method") == "nickname", F.levenshtein("pco_first", "es_first")
+    ).otherwise(F.levenshtein("pco_first", "es_first", MAX_EDITS))
     return spread_join(materialize(aliases, "aliases"), users, ["es_first", "es_last"]).select(
         "pco_person_id",
         "es_user_id",
         "match_method",
-        F.levenshtein("pco_first", "es_first").cast("long").alias("first_distance"),
-        F.levenshtein("pco_last", "es_last").cast("long").alias("last_distance"),
+        first_distance.cast("long").alias("first_distance"),
+        F.levenshtein("pco_last", "es_last", MAX_EDITS).cast("long").alias("last_distance"),
     )
 
 

@@ -15,6 +15,9 @@ from belfry.scratch import materialize, materialize_measured
 # piece per character of text.
 ANCHOR_WIDTHS = (1, 2, 4, 8, 16)
 
+# Taking a substring costs as much as its position, so texts are first cut into chunks this long.
+CHUNK = 64
+
 
 def count_containing(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     """For each distinct `pattern` that occurs at all, the number of `matches` among the texts.
@@ -22,11 +25,9 @@ def count_containing(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     Both inputs have one string column, whose nulls match nothing. Matching is case-sensitive. In a
     pattern `%` stands for any run of characters and `_` for any one; all else is literal.
     """
-    patterns = patterns.toDF("pattern").dropna().distinct()
+    patterns = _numbered(patterns.toDF("pattern").dropna().distinct(), "pattern_id")
     distinct_texts = texts.toDF("text").dropna().groupBy("text").agg(F.count("*").alias("copies"))
-    texts = materialize(
-        distinct_texts.withColumn("text_id", F.monotonically_increasing_id()), "texts"
-    )
+    texts = _numbered(distinct_texts, "text_id")
     has_literal = F.col("pattern").rlike("[^%_]")
     return union_all(
         [
@@ -36,12 +37,17 @@ def count_containing(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(rows: DataFrame, id_column: str) -> DataFrame:
+    """`rows` with a short id, which stands in for a long string beside each of its pieces."""
+    return materialize(rows.withColumn(id_column, F.monotonically_increasing_id()), "numbered")
+
+
 def _count_by_anchor(patterns: DataFrame, texts: DataFrame) -> DataFrame:
-    literals = patterns.select("pattern", F.explode(F.split("pattern", "[%_]+")).alias("literal"))
+    literals = patterns.withColumn("literal", F.explode(F.split("pattern", "[%_]+")))
     fitting = F.filter(F.lit(list(ANCHOR_WIDTHS)), lambda width: width <= F.length("literal"))
     sized = literals.where("literal != ''").withColumn("width", F.array_max(fitting))
     wanted, seen = materialize_measured(
-        _pieces(sized, "literal").select("pattern", "width", "piece"),
+        _pieces(sized, "literal").select("pattern_id", "width", "piece"),
         "pattern-pieces",
         widths=F.collect_set("width"),
     )
@@ -56,13 +62,14 @@ def _count_by_anchor(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     # A piece that no text holds has a null count, which sorts first and leaves no candidates.
     anchors = (
         wanted.join(found.groupBy("piece").count(), "piece", "left")
-        .groupBy("pattern")
+        .groupBy("pattern_id")
         .agg(F.min(F.struct("count", "piece"))["piece"].alias("piece"))
     )
     anchors = materialize(anchors, "anchors")
     holders = found.join(anchors, "piece", "left_semi").distinct()
     return (
         spread_join(anchors, holders, ["piece"])
+        .join(patterns, "pattern_id")
         .join(texts, "text_id")
         .where(_contains(F.col("text"), F.col("pattern")))
         .groupBy("pattern")
@@ -85,11 +92,13 @@ def _count_by_length(patterns: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _pieces(rows: DataFrame, column: str) -> DataFrame:
     """One row for each substring of `column` that is `width` long, with its hash as `piece`."""
-    last_start = F.length(column) - F.col("width") + 1
+    overlapping_chunk = f"(?s)(?=(.{{1,{CHUNK + max(ANCHOR_WIDTHS) - 1}}})).{{1,{CHUNK}}}"
+    last_start = F.least(F.length("chunk") - F.col("width") + 1, F.lit(CHUNK))
     return (
-        rows.where(last_start >= 1)
+        rows.withColumn("chunk", F.explode(F.regexp_extract_all(column, F.lit(overlapping_chunk))))
+        .where(last_start >= 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn("piece", F.xxhash64(F.substr(column, "start", "width")))
+        .withColumn("piece", F.xxhash64(F.substr("chunk", "start", "width")))
     )
 
 

@@ -54,7 +54,7 @@ def overfull_gatherings(turnout: DataFrame) -> DataFrame:
 ASSERTIONS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "check_campus_resolved": lambda built: villages_without_campus(built.dim_village),
     "check_attendance_in_window": lambda built: attendance_outside_window(
-        built.presence, built.membership_windows
+        built.resolve_attendance, built.membership_windows
     ),
     "check_log_grain": lambda built: repeated_listings(built.stage_attendance_log),
     "check_attendance_grain": lambda built: repeated_roll_calls(built.fact_village_attendance),

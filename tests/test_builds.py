@@ -1,10 +1,13 @@
 """Full and selective builds, their reports, and the command line."""
 
+from datetime import date
+
 import pytest
 
 from belfry import Table, Warehouse
 from belfry.cli import TESTS_FAILED, main
 from belfry.loading.exports import CSV_FEEDS
+from belfry.models.queries import mart_attendance_trends, person_monthly_snapshot
 from belfry.plans.queries import run_report, village_attendance_build
 from belfry.plans.warehouse import TABLES, stored_tables
 from belfry.quality.queries import column_test_suite, warehouse_test_suite
@@ -13,7 +16,7 @@ from belfry.sources.raw import read_raw
 from belfry.sources.schemas import SHEET_TABLES
 from belfry.staging.engagement_system import EXPORTS
 from tests.examples import SEPTEMBER, listings, one_village, user
-from tests.support import bag, by_key, loaded, rows_of, write_tables
+from tests.support import bag, by_key, loaded, resource, rows_of, write_tables
 
 
 def test_a_clean_network_goes_from_files_to_sql(spark, tmp_path, capsys):
@@ -112,6 +115,23 @@ def test_the_village_mart_alone_needs_neither_people_nor_members(spark, tmp_path
     assert bag(assertions, "passed") == {(True,): 5}
 
 
+def test_a_single_mart_replaces_its_previous_version_and_stores_nothing_else(spark, tmp_path):
+    output = str(tmp_path / "warehouse")
+    for number, total in enumerate([0, 10, 20]):
+        count = resource("Headcount", number, total=total, created_at="2026-01-04T10:00:00Z")
+        data_dir = write_tables(tmp_path / "raw", pco_activity=[count])
+        trends = mart_attendance_trends(spark, data_dir, output)
+    assert rows_of(trends) == [(date(2025, 12, 29), 30, 15.0, 2, *[None] * 5)]
+    assert list(stored_tables(spark, output)) == ["mart_attendance_trends"]
+
+
+def test_the_monthly_snapshot_is_stored_by_month(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "raw", **one_village())
+    snapshot = person_monthly_snapshot(spark, data_dir, str(tmp_path), SEPTEMBER)
+    assert by_key(snapshot, "pco_person_id", "village_attendance_30d") == {"1": 3, "2": 0, "3": 1}
+    assert all("/month_end=2026-09-30/" in file for file in snapshot.inputFiles())
+
+
 def test_an_unknown_table_is_refused_before_anything_is_built(spark, tmp_path):
     with pytest.raises(ValueError, match="mart_of_nothing"):
         Warehouse(spark, {}, output_dir=str(tmp_path)).build("dim_campus", "mart_of_nothing")

@@ -4,10 +4,10 @@ import pytest
 
 from belfry import Settings, Warehouse
 from belfry.matching.overrides import apply_match_overrides, read_decisions
-from belfry.matching.queries import identity_clusters
+from belfry.matching.queries import identity_clusters, match_by_phone, match_fuzzy_names
 from belfry.reports.identity import dropped_and_shared_users, find_person, match_coverage
 from tests.examples import email, person, two_systems, user
-from tests.support import bag, by_key, rows_of, write_tables
+from tests.support import bag, by_key, resource, rows_of, write_tables
 
 PAIR = ("pco_person_id", "es_user_id")
 
@@ -78,6 +78,32 @@ def test_a_misspelled_decision_fails_instead_of_rejecting(spark, tmp_path, wareh
         apply_match_overrides(warehouse.bridge_person_identity, decided).collect()
 
 
+def test_phones_nicknames_and_misspellings_find_what_the_bridge_misses(spark, tmp_path):
+    def phone(person_id: int, number: str):
+        return resource("PhoneNumber", person_id, {"person": str(person_id)}, number=number)
+
+    data_dir = write_tables(
+        tmp_path,
+        pco_people=[
+            *(person(1, "Robert Ash", nickname="Bob"), phone(1, "(555) 010-0001")),
+            *(person(2, "Kate Yew"), phone(2, "555-010-0002")),
+            *(person(3, "Lee Yew"), phone(3, "5550100002")),
+        ],
+        es_users=[
+            user(11, "bob Ash", phone="+1 555 010 0001"),
+            user(12, "Cate Yew", phone="555.010.0002"),
+            user(13, "Cate Yow"),
+        ],
+    )
+    assert sorted(rows_of(match_by_phone(spark, data_dir), *PAIR, "match_confidence")) == [
+        ("1", "11", "exact"),
+        ("2", "12", "ambiguous"),
+        ("3", "12", "ambiguous"),
+    ]
+    fuzzy = by_key(match_fuzzy_names(spark, data_dir), *PAIR, "match_method")
+    assert fuzzy == {"1": ("11", "nickname"), "2": ("12", "spelling")}
+
+
 def test_a_name_or_email_that_very_many_share_is_never_multiplied_out(spark, tmp_path):
     crowd = 40_000
     by_email = range(crowd, 2 * crowd)

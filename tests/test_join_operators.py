@@ -101,6 +101,15 @@ def test_substring_counts_with_wildcards(spark):
     assert by_key(found, "pattern", "matches") == {key: n for key, n in counts.items() if n}
 
 
+def test_every_name_is_found_in_a_very_long_list(spark):
+    names = [f"Village number {number:05d} é" for number in range(5_000)]
+    found = count_containing(
+        frame(spark, "name string", [(name,) for name in [*names, "Village number 99999"]]),
+        frame(spark, "list string", [(",".join(names),)]),
+    )
+    assert by_key(found, "pattern", "matches") == dict.fromkeys(names, 1)
+
+
 def edit_distance(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for done, letter in enumerate(one, start=1):
