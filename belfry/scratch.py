@@ -42,6 +42,11 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder, for files that go when the application ends."""
+    return f"{_scratch_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into the shared folder and return a scan of the result.
 
@@ -49,7 +54,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     give the optimizer a measured size to choose joins by. They go when the application ends.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

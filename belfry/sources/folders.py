@@ -29,11 +29,15 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a small text file, which appears whole or not at all."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Add a small file, which appears whole or not at all."""
         target = self._new_path(self._path, name)
         draft = self._new_path(self._path, f".{name}.{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
