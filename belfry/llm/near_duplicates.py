@@ -85,52 +85,68 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _classified_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `doc_id`, the `digest` of its text, and a number for its class, `component`."""
+    signed = _signed(docs, similarity)
+    texts = signed.groupBy("digest").agg(
+        F.min("node").alias("node"), F.any_value("signature").alias("signature")
+    )
+    members = _bucket_members(texts.select("node", "signature.*"))
+    bags = _bags(docs, signed.join(members.select("node").distinct(), "node"), similarity)
+
+    members = members.where("node != centre.node")
+    needed = similarity.least_overlap(F.col("size"), F.col("centre.size"))
+    to_centres = members.where(F.least("size", "centre.size") >= needed).selectExpr(
+        "centre.node as one", "node as other", "centre.company"
+    )
+    spokes = materialize(_verified(to_centres, bags, similarity), "spokes")
+    # For now, a text is in the class of the most central text that it is linked to.
+    best_centre = F.max_by("one", F.struct("company", "one"))
+    labels = spokes.groupBy("other").agg(best_centre).toDF("node", "component")
+
+    remaining = _pairs_across_classes(_with_components(members, labels), bags, similarity)
+    links = spokes.drop("company").union(_verified(remaining, bags, similarity))
+    for end in ("one", "other"):
+        links = _relabel(links, end, labels)
+    rows = lookup(signed.select("doc_id", "digest"), texts.drop("signature"), ["digest"])
+    rows = _relabel(_with_components(rows, labels), "component", connected_components(links))
+    return materialize(rows, "classified")
+
+
+def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row under a number of its own, `node`, with the `size` and `buckets` of its text."""
 
     def sign(texts: pa.Array) -> pa.Array:
         bags = shingle_bags(texts, similarity.shingle_words)
         slots = signatures(bags, similarity.bands * similarity.band_slots)
         keys = band_keys(slots, similarity.bands).ravel().view(np.int64)
-        return list_array(np.arange(len(texts) + 1) * similarity.bands, keys)
-
-    buckets = map_values(docs.sparkSession, whole_text(), sign, "array<long>", _SLICE_SIZE)
-    signed = docs.select("doc_id", _digest(), buckets.alias("buckets"))
-    signed = materialize(signed.withColumn("node", F.monotonically_increasing_id()), "signatures")
-    nodes = signed.groupBy("digest").agg(F.min("node").alias("node"))
-    texts = signed.join(nodes.select("node"), "node")
-
-    members = _bucket_members(texts)
-    bags = _bags(docs, signed.join(members.select("node").distinct(), "node"), similarity)
-    to_centres = members.where("node != centre").selectExpr("centre as one", "node as other")
-    labels = materialize(connected_components(_verified(to_centres, bags, similarity)), "classes")
+        buckets = list_array(np.arange(len(texts) + 1) * similarity.bands, keys)
+        sizes = np.add.reduceat(bags.weights, bags.offsets[:-1])
+        return pa.StructArray.from_arrays([sizes, buckets], ["size", "buckets"])
 
-    remaining = _pairs_across_classes(_with_components(members, labels), bags, similarity)
-    links = _verified(remaining, bags, similarity)
-    for end in ("one", "other"):
-        links = _relabel(links, end, labels)
-    rows = _with_components(lookup(signed.select("doc_id", "digest"), nodes, ["digest"]), labels)
-    return materialize(_relabel(rows, "component", connected_components(links)), "classified")
+    fields = "size long, buckets array<long>"
+    signature = map_values(docs.sparkSession, whole_text(), sign, fields, _SLICE_SIZE)
+    signed = docs.select("doc_id", _digest(), signature.alias("signature"))
+    return materialize(signed.withColumn("node", F.monotonically_increasing_id()), "signatures")
 
 
 def _bucket_members(texts: DataFrame) -> DataFrame:
-    """`bucket`, `node` and the bucket's `centre`, for buckets with more than one member.
+    """`bucket`, `node`, `size` and the bucket's `centre`, for buckets with more than one member.
 
-    The centre is the member with most company over all its buckets. Among near copies that is the
-    one closest to their common original.
+    The centre is the member with most `company` over all its buckets. Among near copies that is
+    the one closest to their common original.
     """
-    entries = texts.select("node", F.explode("buckets").alias("bucket"))
+    entries = texts.select("node", "size", F.explode_outer("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
-    members = materialize(lookup(entries, shared, ["bucket"], "inner"), "buckets")
-    company = members.groupBy("node").agg(F.sum("count").alias("company"))
     centres = (
-        members.join(company, "node")
+        lookup(entries, shared, ["bucket"], "inner")
+        .withColumn("company", F.sum("count").over(Window.partitionBy("node")))
         .groupBy("bucket")
-        .agg(F.max_by("node", F.struct("company", "node")).alias("centre"))
+        .agg(F.max(F.struct("company", "node", "size")).alias("centre"))
     )
-    return materialize(lookup(members.drop("count"), centres, ["bucket"]), "bucket-centres")
+    return materialize(lookup(entries, centres, ["bucket"], "inner"), "buckets")
 
 
 def _bags(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `bag` of each wanted `node`, with repeats of a shingle made distinct, and its `size`."""
+    """The `bag` of each wanted `node`, with the repeats of a shingle made distinct."""
 
     def to_bags(texts: pa.Array) -> pa.Array:
         return shingle_bags(texts, similarity.shingle_words).levels()
@@ -138,21 +154,17 @@ def _bags(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFra
     keys = _broadcast_if_few(wanted.select(F.struct("doc_id", "digest").alias("key"), "node"))
     texts = docs.select(F.struct("doc_id", _digest()).alias("key"), "text").join(keys, "key")
     bag = map_values(docs.sparkSession, whole_text(), to_bags, "array<long>", _SLICE_SIZE)
-    bags = texts.dropDuplicates(["node"]).select("node", bag.alias("bag"))
-    return materialize(bags.withColumn("size", F.size("bag")), "bags")
+    return materialize(texts.dropDuplicates(["node"]).select("node", bag.alias("bag")), "bags")
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs (`one`, `other`) whose bags overlap enough. Sizes are compared first."""
-    pairs = pairs.distinct()
-    for end in ("one", "other"):
-        pairs = lookup(pairs, bags.selectExpr(f"node as {end}", f"size as {end}_size"), [end])
-    needed = similarity.least_overlap(F.col("one_size"), F.col("other_size"))
-    pairs = pairs.where(F.least("one_size", "other_size") >= needed)
+    """The distinct `pairs` in which the bags of the nodes `one` and `other` overlap enough."""
+    loaded = pairs.distinct()
     for end in ("one", "other"):
-        pairs = lookup(pairs, bags.selectExpr(f"node as {end}", f"bag as {end}_bag"), [end])
+        loaded = lookup(loaded, bags.toDF(end, f"{end}_bag"), [end])
     overlap = F.size(F.array_intersect("one_bag", "other_bag"))
-    return pairs.where(overlap >= needed).select("one", "other")
+    needed = similarity.least_overlap(F.size("one_bag"), F.size("other_bag"))
+    return loaded.where(overlap >= needed).select(pairs.columns)
 
 
 def _pairs_across_classes(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
@@ -162,8 +174,7 @@ def _pairs_across_classes(members: DataFrame, bags: DataFrame, similarity: Simil
     rare to common, a pair's overlap is at most what either bag has `left` from the first one they
     share, so only the leading shingles of a bag need to meet, and of most bags none at all.
     """
-    unverified = members.where("node != centre").join(bags.select("node", "size"), "node")
-    per_class = unverified.groupBy("bucket", "component").agg(
+    per_class = members.groupBy("bucket", "component").agg(
         F.count("*").alias("members"), F.min("size").alias("size")
     )
     unsettled = per_class.groupBy("bucket").agg(
@@ -172,8 +183,8 @@ def _pairs_across_classes(members: DataFrame, bags: DataFrame, similarity: Simil
         F.min("size").alias("smallest"),
     )
     nodes = (
-        lookup(unverified, unsettled.where("classes > 1"), ["bucket"], "inner")
-        .groupBy("node", "component")
+        lookup(members, unsettled.where("classes > 1"), ["bucket"], "inner")
+        .groupBy("node", "component", "size")
         .agg(F.expr("min(smallest) smallest"), F.expr("any(component != largest) is_outsider"))
     )
     nodes = materialize(nodes, "unsettled")
@@ -209,8 +220,8 @@ def _with_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """`rows` with each value of `column` replaced by its label, if it has one."""
-    labelled = lookup(rows, labels.toDF(column, "label"), [column])
+    """`rows` with each node in `column` replaced by its `component` in `labels`, if it has one."""
+    labelled = lookup(rows, labels.selectExpr(f"node as {column}", "component as label"), [column])
     return labelled.withColumn(column, F.coalesce("label", column)).drop("label")
 
 
