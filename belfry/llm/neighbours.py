@@ -22,7 +22,7 @@ from belfry.llm.arrays import offsets_of
 from belfry.llm.kmeans_tree import KMeansTree, fit_tree
 from belfry.llm.workers import map_values
 from belfry.operators.joins import lookup, spread
-from belfry.scratch import materialize, materialize_measured
+from belfry.scratch import materialize
 
 # Far more than a matrix product's rounding error. Whatever comes this close is scored exactly.
 _SLACK = 1e-9
@@ -62,12 +62,11 @@ class Index:
 
 def build_index(vectors: DataFrame, k: int = 5, tuning: Tuning = Tuning()) -> Index:
     """Index every usable row, and calibrate how many leaves a search for `k` neighbours visits."""
-    rows, seen = materialize_measured(
-        _usable(vectors), "vectors", length=F.mode(F.size("embedding"), deterministic=True)
-    )
-    length = seen["length"] or 1
+    rows = materialize(_usable(vectors), "vectors")
+    lengths = rows.groupBy(F.size("embedding").alias("length")).count()
+    length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     rows = rows.where(F.size("embedding") == length)
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(tuning.sample_rows).toArrow()
+    sample = _sample(rows, count, tuning.sample_rows, "tree").toArrow()
     tree = fit_tree(_units(sample["embedding"], length), tuning.branching, tuning.leaf_size)
 
     def file(embeddings: pa.Array) -> pa.Array:
@@ -91,8 +90,9 @@ def search(index: Index, queries: DataFrame, k: int = 5) -> DataFrame:
 
 def _calibrated(exhaustive: Index, k: int, tuning: Tuning) -> Index:
     """Widen the visits, leaf by leaf, until they hold enough of the sample's true neighbours."""
-    chosen = exhaustive.rows.orderBy(F.xxhash64("vec_id", F.lit("calibration")))
-    queries = materialize(chosen.limit(tuning.calibration_queries), "calibration")
+    count = int(exhaustive.leaf_rows.sum())
+    queries = _sample(exhaustive.rows, count, tuning.calibration_queries, "calibration")
+    queries = materialize(queries, "calibration")
     truth = _search(exhaustive, queries, k).groupBy("query_id").agg(F.collect_list("leaf"))
     true_leaves, sample = dict(truth.collect()), queries.toArrow()
     units = _units(sample["embedding"], exhaustive.tree.centres.shape[1])
@@ -186,6 +186,12 @@ def _nearest_in_block(queries: pa.Table, rows: pa.Table, length: int, k: int) ->
     )
 
 
+def _sample(rows: DataFrame, count: int, wanted: int, seed: str) -> DataFrame:
+    """At most `wanted` of `count` rows, by hash. Hopeless tickets are dropped before the sort."""
+    ticket = F.pmod(F.xxhash64("vec_id", F.lit(seed)), max(count, 1))
+    return rows.where(ticket < 2 * wanted).orderBy(ticket, "vec_id").limit(wanted)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
     is_zero = F.forall("embedding", lambda component: component == 0)

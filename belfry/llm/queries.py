@@ -13,7 +13,7 @@ from belfry.llm.near_duplicates import duplicate_classes
 from belfry.llm.repeats import remove_repeats
 from belfry.llm.segments import vocabulary_path
 from belfry.llm.url_rules import ALLOW, BLOCK, ListedRule, judge_urls
-from belfry.scratch import scratch_path
+from belfry.scratch import materialize, scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -67,7 +67,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_tagger(docs: DataFrame, labels: DataFrame) -> Crf:
     """A tagger learned from document labels, with a fifth of them held out for evaluation."""
     sample = toxicity.sample_labelled(docs, labels.where(~_is_held_out()))
-    return toxicity.fit_tagger(toxicity.mark_cue_words(sample))
+    return toxicity.fit_tagger(materialize(toxicity.mark_cue_words(sample), "marked"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
