@@ -8,6 +8,8 @@ any other by name, and may use the `SHORTHANDS` as `@name(arguments)`.
 import re
 from pathlib import Path
 
+import belfry
+
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
 _TRIMMED = f"regexp_replace($1, '^{_SPACE}+|{_SPACE}+\\z', '', 'g')"
 _DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
@@ -56,8 +58,8 @@ _RELATION = re.compile(r"\b(?:from|join)\s+(\w+)")
 
 
 def sql_files(*more_roots: Path) -> dict[str, Path]:
-    """The definitions of this library, and of any package laid out like it, by name."""
-    roots = (Path(__file__).parent, *more_roots)
+    """The definitions of the library, and of any package laid out like it, by name."""
+    roots = (Path(belfry.__file__).parent, *more_roots)
     return {path.stem: path for root in roots for path in sorted(root.glob("*/sql/*.sql"))}
 
 

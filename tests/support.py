@@ -77,7 +77,7 @@ def frame(spark: SparkSession, schema: str | StructType, rows: list) -> DataFram
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in order, with timestamps in UTC."""
-    table = result.select(*(columns or result.columns)).toArrow()
+    table = result.select(*(columns or ["*"])).toArrow()
     return [tuple(record.values()) for record in table.to_pylist()]
 
 

@@ -6,8 +6,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pyarrow as pa
 import pytest
 
-from belfry.definitions import sql_definition, sql_files
 from belfry.jobs import JOBS
+from tests.definitions import sql_definition, sql_files
 from tests.support import assert_matches_sql
 
 DEFINED = [name for name in JOBS if name in sql_files()]

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from belfry.definitions import sql_definition
 from belfry.jobs import JOBS
+from tests.definitions import sql_definition
 from tests.messy import messy_tables
 from tests.support import assert_matches_sql, utc, write_tables
 
