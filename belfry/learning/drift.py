@@ -1,8 +1,8 @@
 """Predicting which members are about to miss several gatherings in a row.
 
-History supplies its own labels: hide a member's last few gatherings, describe the ones before, and
-see whether the hidden ones were all missed. A logistic regression learns from such examples, and
-is then shown each member's history with nothing hidden.
+History supplies its own labels: wind a member's history back to any earlier gathering, describe the
+ones up to it, and see whether the next few were all missed. A logistic regression learns from every
+such example, and is then shown each member's history as it stands.
 """
 
 from datetime import date
@@ -10,18 +10,18 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from belfry.operators.latest import top_per_key
-from belfry.scratch import materialize, materialize_measured
+from belfry.operators.sequences import number_rows
+from belfry.scratch import materialize_measured
 
 # The numbers of latest gatherings over which the model sees a member's share of absences.
 LOOKBACKS = (1, 2, 3, 6, 12)
 FEATURES = [f"missed_of_last_{count}" for count in LOOKBACKS]
 
-# How many times each member's history is rewound to make an example.
-EXAMPLES_PER_MEMBER = 2
+# A long history is worked through in overlapping stretches of this many gatherings.
+STRETCH = 10_000
 
 
 def predict_member_drift(roll: DataFrame, cutoff: date, misses: int) -> DataFrame:
@@ -30,23 +30,21 @@ def predict_member_drift(roll: DataFrame, cutoff: date, misses: int) -> DataFram
     Only the roll call before `cutoff` is learned from. Where enough later gatherings exist,
     `drifted` says what really happened; otherwise it is null.
     """
-    members = materialize(_recent_absences(roll, cutoff, misses), "recent-absences")
-    rewinds = F.lit([misses * (count + 1) for count in range(EXAMPLES_PER_MEMBER)])
-    hidden = F.col("hidden")
-    examples = (
-        members.withColumn("hidden", F.explode(rewinds))
-        .where(F.size("before") > hidden)
-        .withColumns(_features(hidden))
-        .withColumn("label", F.array_min(F.slice("before", hidden - misses + 1, misses)))
-        .groupBy(*FEATURES, "label")
-        .agg(F.count("*").alias("weight"))
+    roll = roll.select(
+        "person_local_id",
+        "village_id",
+        (F.col("gathering_date") < cutoff).alias("is_history"),
+        F.abs(F.datediff("gathering_date", F.lit(cutoff))).alias("distance"),
+        (~F.col("attended_flag")).cast("int").alias("missed"),
     )
+    marks = number_rows(roll, ["person_local_id", "is_history"], ["distance", "village_id"])
+    examples = training_examples(marks.where("is_history"), misses)
     examples, seen = materialize_measured(
         examples, "examples", total=F.sum("weight"), drifted=F.sum(F.expr("weight * label"))
     )
 
     total, drifted = seen["total"] or 0, seen["drifted"] or 0
-    members = members.withColumns(_features(F.lit(0)))
+    members = _members(marks, misses)
     if 0 < drifted < total:
         assemble = VectorAssembler(inputCols=FEATURES, outputCol="features").transform
         regression = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4)
@@ -54,34 +52,44 @@ def predict_member_drift(roll: DataFrame, cutoff: date, misses: int) -> DataFram
         members = scored.withColumn("risk", vector_to_array("probability")[1])
     else:
         members = members.withColumn("risk", F.lit((drifted + 1) / (total + 2)))
-    outcome = F.when(F.size("after") >= misses, F.array_min(F.slice("after", 1, misses)) == 1)
-    return members.select("person_local_id", "history_gatherings", outcome.alias("drifted"), "risk")
-
+    return members.select("person_local_id", "history_gatherings", "drifted", "risk")
 
-def _recent_absences(roll: DataFrame, cutoff: date, misses: int) -> DataFrame:
-    """Per member, 1 for each absence and 0 for each visit `before` and `after`, nearest first."""
-    roll = roll.withColumn("is_history", F.col("gathering_date") < cutoff)
-    distance = F.abs(F.datediff("gathering_date", F.lit(cutoff)))
-    needed = max(LOOKBACKS) + EXAMPLES_PER_MEMBER * misses
-    nearest = top_per_key(roll, ["person_local_id", "is_history"], [distance, "village_id"], needed)
 
-    def absences(on_side: Column) -> Column:
-        mark = F.struct("rank", (~F.col("attended_flag")).cast("int").alias("missed"))
-        return F.sort_array(F.collect_list(F.when(on_side, mark)))["missed"]
+def training_examples(history: DataFrame, misses: int, stretch: int = STRETCH) -> DataFrame:
+    """How often (`weight`) each combination of `FEATURES` and `label` arises in all of `history`.
 
-    is_history = F.col("is_history")
-    lengths = roll.where(is_history).groupBy("person_local_id").count()
+    `history` says for each member's gatherings, at `position` 1 for the latest, if it was `missed`.
+    """
+    own = F.floor(F.col("position") / stretch)
+    first_to_need_it = F.floor((F.col("position") - misses - max(LOOKBACKS)) / stretch)
+    stretches = F.sequence(F.greatest(first_to_need_it, F.lit(0)), own)
+    backwards = Window.partitionBy("person_local_id", "stretch").orderBy("position")
+    features = {
+        name: F.avg("missed").over(backwards.rowsBetween(misses, misses + count - 1))
+        for name, count in zip(FEATURES, LOOKBACKS, strict=True)
+    }
+    label = F.min("missed").over(backwards.rowsBetween(0, misses - 1))
     return (
-        nearest.groupBy("person_local_id")
-        .agg(absences(is_history).alias("before"), absences(~is_history).alias("after"))
-        .join(lengths.withColumnRenamed("count", "history_gatherings"), "person_local_id")
+        history.withColumn("stretch", F.explode(stretches))
+        .withColumns({**features, "label": label})
+        .where(F.col("stretch") == own)
+        .dropna(subset=FEATURES)
+        .groupBy(*FEATURES, "label")
+        .agg(F.count("*").alias("weight"))
     )
 
 
-def _features(hidden: Column) -> dict[str, Column]:
-    """The share of absences in each lookback, once the latest `hidden` gatherings are ignored."""
-    features = {}
-    for name, count in zip(FEATURES, LOOKBACKS, strict=True):
-        marks = F.slice("before", hidden + 1, count)
-        features[name] = F.size(F.array_remove(marks, 0)) / F.size(marks)
-    return features
+def _members(marks: DataFrame, misses: int) -> DataFrame:
+    """Each member who has a history, with their `FEATURES` at the cutoff and what came after it."""
+    is_history, position, missed = map(F.col, ("is_history", "position", "missed"))
+    features = (
+        F.avg(F.when(is_history & (position <= count), missed)).alias(name)
+        for name, count in zip(FEATURES, LOOKBACKS, strict=True)
+    )
+    outcome = F.when(~is_history & (position <= misses), missed)
+    drifted = F.when(F.count(outcome) == misses, F.min(outcome) == 1).alias("drifted")
+    return (
+        marks.groupBy("person_local_id")
+        .agg(F.count_if(is_history).alias("history_gatherings"), drifted, *features)
+        .where("history_gatherings > 0")
+    )

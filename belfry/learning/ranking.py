@@ -15,11 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from belfry.functions.text import cleaned, cleaned_lower, phone_key, trimmed
-from belfry.operators.joins import union_all
+from belfry.functions.text import cleaned, cleaned_lower, list_items, phone_key
+from belfry.operators.joins import lookup, union_all
 from belfry.scratch import materialize
 
-TRAITS = ("first_name", "nickname", "phone", "postal_code", "campus")
+# The last trait is a list, on which two records agree if they have an item in common.
+TRAITS = ("first_name", "nickname", "phone", "postal_code", "campuses")
 
 # A subset of the traits is a bit mask. Everyone of a surname shares the empty one.
 _ANYONE = 0
@@ -50,17 +51,21 @@ def person_traits(people: DataFrame, contacts: DataFrame) -> DataFrame:
         cleaned("nickname_key").alias("nickname"),
         phone_key("pco_phone").alias("phone"),
         cleaned("pco_zip").alias("postal_code"),
-        F.col("pco_campus_id").alias("campus"),
+        F.array("pco_campus_id").alias("campuses"),
     )
 
 
 def user_traits(users: DataFrame, campuses: DataFrame) -> DataFrame:
     """Each user's `surname` and `TRAITS`. Their first name may be a person's nickname."""
-    campus_of_site = campuses.groupBy("es_location_id").agg(F.min("pco_campus_id").alias("campus"))
+    sites = users.select("es_user_id", F.explode(list_items("site")).alias("es_location_id"))
+    campuses_of_user = (
+        lookup(sites, campuses, ["es_location_id"], "inner")
+        .groupBy("es_user_id")
+        .agg(F.collect_set("pco_campus_id").alias("campuses"))
+    )
     first_name = cleaned_lower("first_name")
     return (
-        users.withColumn("es_location_id", trimmed(F.substring_index("site", ",", 1)))
-        .join(campus_of_site, "es_location_id", "left")
+        users.join(campuses_of_user, "es_user_id", "left")
         .select(
             "es_user_id",
             cleaned_lower("username").alias("email"),
@@ -69,7 +74,7 @@ def user_traits(users: DataFrame, campuses: DataFrame) -> DataFrame:
             first_name.alias("nickname"),
             phone_key("phone").alias("phone"),
             cleaned("zip_postal_code").alias("postal_code"),
-            "campus",
+            "campuses",
         )
     )
 
@@ -103,7 +108,7 @@ def fit_match_model(people: DataFrame, users: DataFrame, emails: DataFrame) -> M
     """
     partners = people.join(emails, "pco_person_id")
     by_email = ["surname", "email"]
-    labelled = users.join(partners.select(by_email).distinct(), by_email, "left_semi")
+    labelled = lookup(users, partners.select(by_email).distinct(), by_email, "left_semi")
     subsets = [_ANYONE, *_SINGLE_TRAITS]
     sums = (
         union_all(
@@ -144,7 +149,7 @@ def _agreements(
         .groupBy(keys)
         .agg(F.count("*").alias("people"), F.min("pco_person_id").alias("pco_person_id"))
     )
-    return _under_subsets(users, subsets).join(agreeing, keys)
+    return lookup(_under_subsets(users, subsets), agreeing, keys, "inner")
 
 
 def _under_subsets(records: DataFrame, subsets: list[int]) -> DataFrame:
@@ -152,8 +157,10 @@ def _under_subsets(records: DataFrame, subsets: list[int]) -> DataFrame:
     bits = dict(zip(TRAITS, _SINGLE_TRAITS, strict=True))
     lacking = " + ".join(f"if({trait} is null, {bit}, 0)" for trait, bit in bits.items())
     values = ", ".join(f"if(subset & {bit} > 0, {trait}, '')" for trait, bit in bits.items())
+    each_campus = f"explode(if(subset & {bits['campuses']} > 0, campuses, array(null)))"
     return (
         records.withColumn("subset", F.explode(F.lit(subsets)))
+        .withColumn("campuses", F.expr(each_campus))
         .where(f"subset & ({lacking}) = 0")
         .withColumn("values", F.expr(f"array({values})"))
     )

@@ -1,19 +1,16 @@
 """Forecasting how many people will come to a gathering.
 
-The forecast starts from a village's recent mean. A linear regression learns how to correct that for
+The forecast starts from a village's recent mean. A ridge regression learns how to correct that for
 the general trend, the village's longer past and the day of the week, by forecasting the last weeks
-of the history from the time before them.
+of the history from the time before them. The less there is to learn from, the less it corrects.
 """
 
 from datetime import date, timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from belfry.scratch import materialize_measured
-
 MIN_HISTORY = 4
 FEATURES = ["recent_mean", "overall_excess", "weekday_excess"]
 
@@ -22,8 +19,8 @@ DECAY = 0.75
 
 PRACTICE_PERIOD = timedelta(weeks=4)
 
-# With fewer gatherings to practise on, the recent mean is left uncorrected.
-MIN_EXAMPLES = 30
+# Pulls towards no correction, about as hard as one gathering that needed none.
+RIDGE = 1.0
 
 
 def forecast_village_turnout(gatherings: DataFrame, cutoff: date) -> DataFrame:
@@ -76,13 +73,10 @@ def _with_features(gatherings: DataFrame, origin: date) -> DataFrame:
 
 
 def _learn_weights(examples: DataFrame) -> list[float]:
-    examples, seen = materialize_measured(examples, "examples", examples=F.count("attendee_count"))
-    if seen["examples"] < MIN_EXAMPLES:
-        return [0.0] * len(FEATURES)
+    """Solve the regression from the sums of products of its variables."""
+    variables = [*FEATURES, "(attendee_count - recent_mean)"]
     # Errors count relative to a village's size, or one large village would decide the fit.
-    labelled = examples.selectExpr(
-        *FEATURES, "attendee_count - recent_mean as label", "pow(overall_mean + 1, -2) as weight"
-    )
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
-    return regression.fit(assembled).coefficients.toArray().tolist()
+    products = [f"sum({x} * {y} / pow(overall_mean + 1, 2))" for x in FEATURES for y in variables]
+    sums = examples.dropna(subset="attendee_count").selectExpr(*products).collect()[0]
+    sums = np.array([total or 0.0 for total in sums]).reshape(len(FEATURES), -1)
+    return np.linalg.solve(sums[:, :-1] + RIDGE * np.eye(len(FEATURES)), sums[:, -1]).tolist()

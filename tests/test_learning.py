@@ -1,18 +1,20 @@
 """The learned models: accurate on held-out data, blind to it in training, and calm without any."""
 
 import random
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from belfry import Warehouse
 from belfry.learning import queries, ranking
-from belfry.learning.drift import predict_member_drift
+from belfry.learning.drift import LOOKBACKS, predict_member_drift, training_examples
 from belfry.learning.segments import FEATURES, segment_members
 from belfry.learning.turnout import forecast_village_turnout
 from belfry.scratch import materialize
-from tests.support import by_key, frame, rows_of
+from tests import examples
+from tests.support import by_key, frame, loaded, resource, rows_of, write_tables
 
 CUTOFF = date(2026, 3, 1)
 
@@ -63,6 +65,33 @@ def test_drift_without_anything_to_learn_from_is_even_odds(spark):
     assert rows_of(predict_member_drift(roll, CUTOFF, misses=3)) == [("a", 1, None, 0.5)]
 
 
+@pytest.mark.parametrize("stretch", [4, 1000])
+def test_drift_is_learned_from_every_point_of_a_long_history(spark, stretch):
+    missed = random.Random(1).choices([0, 1, 1], k=60)
+    rows = [("a", position, mark) for position, mark in enumerate(missed, 1)]
+    history = frame(spark, "person_local_id string, position long, missed int", rows)
+    expected = Counter()
+    for hidden in range(3, 60):
+        seen = [missed[hidden : hidden + count] for count in LOOKBACKS]
+        expected[*(sum(part) / len(part) for part in seen), min(missed[hidden - 3 : hidden])] += 1
+    found = rows_of(training_examples(history, 3, stretch))
+    assert {row[:-1]: row[-1] for row in found} == expected
+
+
+def test_one_more_village_to_learn_from_barely_moves_a_forecast(spark):
+    def forecast(villages: int) -> float:
+        rows = [
+            (f"V{number}", CUTOFF + timedelta(weeks=week), 100 if week >= -4 else 50)
+            for number in range(villages)
+            for week in range(-8, 1)
+        ]
+        met = frame(spark, "village_id string, gathering_date date, attendee_count long", rows)
+        return forecast_village_turnout(met, CUTOFF).first()["predicted_attendees"]
+
+    # Each village gives four examples.
+    assert forecast(1) < forecast(7) == pytest.approx(forecast(8), rel=0.005)
+
+
 def test_turnout_forecast_is_close_and_ignores_the_future(warehouse):
     gatherings = materialize(warehouse.turnout, "turnout")
 
@@ -113,6 +142,7 @@ def test_ranking_picks_the_best_of_all_pairs_without_held_out_labels(spark):
     users = {number: blurred(values) for number, values in people.items()}
     person_rows, user_rows = (
         frame(spark, f"{key} string, {traits}", [(n, *values) for n, values in records.items()])
+        .withColumn("campuses", F.array("campuses"))
         for key, records in (("pco_person_id", people), ("es_user_id", users))
     )
     user_rows = user_rows.withColumn("email", F.col("es_user_id"))
@@ -133,6 +163,25 @@ def test_ranking_picks_the_best_of_all_pairs_without_held_out_labels(spark):
         assert (count, reported, scores[picked]) == (len(scores), *[max(scores.values())] * 2)
 
 
+def test_any_of_a_users_sites_counts_for_their_campus(spark, tmp_path):
+    people, users = [], []
+    for number in range(0, 12, 2):
+        name, address = f"Al Name{number}", f"{number}@example.org"
+        people += [examples.person(number, name, "7"), examples.email(number, address)]
+        people.append(examples.person(number + 1, name, "8"))
+        users.append(examples.user(number, name, username=address, site="7"))
+    data_dir = write_tables(
+        tmp_path,
+        pco_people=people,
+        es_users=[*users, examples.user(99, "Al Name0", site="3, 7,7")],
+        pco_lookups=[resource("Campus", site, name=site) for site in "378"],
+        es_locations=[loaded(id=site, name=site) for site in "378"],
+    )
+    ranked = queries.learn_match_ranking(spark, data_dir)
+    picks = by_key(ranked, "es_user_id", "pco_person_id", "candidate_count", "score")
+    assert picks["99"] == picks["0"] == ("0", 2, pytest.approx(7 / 8))
+
+
 def test_segments_are_tight_and_numbered_by_attendance(warehouse):
     members = segment_members(warehouse.member_engagement).toPandas()
     features, segments = members[FEATURES], members.groupby("segment")
