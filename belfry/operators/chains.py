@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from belfry.operators.joins import union_all
+from belfry.operators.joins import lookup, union_all
 from belfry.scratch import materialize, materialize_measured
 
 # Each pass makes the walks this many times longer, at the price of one join fewer than that.
@@ -63,7 +63,7 @@ def find_loops(links: DataFrame, stride: int = STRIDE) -> DataFrame:
         "node", F.col("least").alias("loop")
     )
     return (
-        walks.join(loops.withColumnRenamed("node", "end"), "end")
+        lookup(walks, loops.withColumnRenamed("node", "end"), ["end"], "inner")
         .join(loops.select("node", F.lit(True).alias("on_loop")), "node", "left")
         .select("node", "loop", F.isnotnull("on_loop").alias("on_loop"))
     )

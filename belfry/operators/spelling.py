@@ -12,7 +12,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from belfry.operators.joins import spread, union_all
+from belfry.operators.joins import lookup, spread, union_all
 from belfry.scratch import materialize
 
 MAX_EDITS = 2
@@ -36,7 +36,8 @@ def near_spellings(
     words = sides.select("block", "word", "is_left").distinct()
     smaller_side = F.least(F.count_if("is_left"), F.count_if(~F.col("is_left")))
     blocks = words.groupBy("block").agg(smaller_side.alias("smaller_side"))
-    words = materialize(words.join(blocks.where("smaller_side > 0"), "block"), "words")
+    two_sided = blocks.where("smaller_side > 0")
+    words = materialize(lookup(words, two_sided, ["block"], "inner"), "words")
 
     is_small = F.col("smaller_side") <= direct_comparison_words
     lefts, rights = words.where("is_left"), words.where("not is_left")

@@ -8,7 +8,7 @@ are checked in full. Neither side has to fit in memory.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from belfry.operators.joins import spread, spread_join, union_all
+from belfry.operators.joins import lookup, spread, spread_join, union_all
 from belfry.scratch import materialize, materialize_measured
 
 # Lengths that an anchor can have. Long anchors are selective; each length in use costs one more
@@ -52,21 +52,18 @@ def _count_by_anchor(patterns: DataFrame, texts: DataFrame) -> DataFrame:
         widths=F.collect_set("width"),
     )
     widths = F.lit(sorted(seen["widths"])).cast("array<int>")
-    found = (
-        _pieces(spread(texts, "text_id").withColumn("width", F.explode(widths)), "text")
-        .select("text_id", "piece")
-        .join(wanted.select("piece").distinct(), "piece", "left_semi")
-    )
-    found = materialize(found, "text-pieces")
+    found = _pieces(spread(texts, "text_id").withColumn("width", F.explode(widths)), "text")
+    found = found.select("text_id", "piece")
 
     # A piece that no text holds has a null count, which sorts first and leaves no candidates.
     anchors = (
-        wanted.join(found.groupBy("piece").count(), "piece", "left")
+        lookup(wanted, found.groupBy("piece").count(), ["piece"])
         .groupBy("pattern_id")
         .agg(F.min(F.struct("count", "piece"))["piece"].alias("piece"))
     )
     anchors = materialize(anchors, "anchors")
-    holders = found.join(anchors, "piece", "left_semi").distinct()
+    holders = lookup(found, anchors.select("piece").distinct(), ["piece"], "left_semi")
+    holders = materialize(holders.distinct(), "anchor-holders")
     return (
         spread_join(anchors, holders, ["piece"])
         .join(patterns, "pattern_id")
