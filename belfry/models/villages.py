@@ -19,7 +19,12 @@ def villages_with_church(villages: DataFrame, churches: DataFrame) -> DataFrame:
 
 
 def dim_village(villages: DataFrame, campuses: DataFrame) -> DataFrame:
-    """`villages_with_church` with the campus that is named like the church.
+    """`villages_with_church` with the church's campus."""
+    return with_campus(villages, campuses).select(layouts.DIM_VILLAGE)
+
+
+def with_campus(rows: DataFrame, campuses: DataFrame) -> DataFrame:
+    """Each row with the campus that is named like its `church_name`.
 
     The workbook has no campus ids, so names are compared, trimmed and ignoring case. Of campuses
     that share a name, the one with the smallest id as text is taken.
@@ -28,7 +33,7 @@ def dim_village(villages: DataFrame, campuses: DataFrame) -> DataFrame:
         "name_key", "pco_campus_id", "campus_name", "city as campus_city", "state as campus_state"
     )
     return (
-        villages.withColumn("name_key", normalized("church_name"))
+        rows.withColumn("name_key", normalized("church_name"))
         .join(least_per_key(named, ["name_key"], ["pco_campus_id"]), "name_key", "left")
-        .select(layouts.DIM_VILLAGE)
+        .drop("name_key")
     )

@@ -92,7 +92,10 @@ def leader_evidence(people: DataFrame, catalog: DataFrame, villages: DataFrame)
         .agg(F.count("*").alias("bearers"), F.min("pco_person_id").alias("pco_person_id"))
         .where("bearers = 1")
     )
-    return named.join(unique_names, normalized("leader") == F.col("name")).selectExpr(
+    earliest = named.groupBy(normalized("leader").alias("name"), "role").agg(
+        F.min("since").alias("since")
+    )
+    return earliest.join(unique_names, "name").selectExpr(
         "pco_person_id", "'leadership' as stage", "since as reached_on", "role as evidence"
     )
 
@@ -129,13 +132,17 @@ def person_journey_stages(people: DataFrame, evidence: Iterable[DataFrame]) -> D
 
 
 def journey_funnel(journeys: DataFrame) -> DataFrame:
-    """Per campus and stage: who reached it, who has gone no further, and the usual days to it."""
+    """Per campus and stage: who reached it, who has gone no further, and the median days to it.
+
+    The median is exact, and the lower one where there are two. Spark finds it from a count per day.
+    """
+    median = F.expr("percentile_disc(0.5) within group (order by days_from_previous_stage)")
     return (
         journeys.groupBy("pco_campus_id", "stage_number", "stage")
         .agg(
             F.count("*").alias("people"),
             F.count_if("is_furthest_stage").alias("people_staying_here"),
-            F.percentile_approx("days_from_previous_stage", 0.5).alias("median_days_to_reach"),
+            median.cast("long").alias("median_days_to_reach"),
         )
         .orderBy("pco_campus_id", "stage_number")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from belfry.models import gatherings
+from belfry.models.villages import with_campus
 from belfry.plans.warehouse import Warehouse
 from belfry.reports import estimates, identity, journeys, network, scorecard, villages
 from belfry.scratch import output_folder
@@ -174,4 +175,5 @@ def church_health_scorecard(
     """Churches compared on attendance, consistency, growth, volunteering and discipleship."""
     warehouse = Warehouse(spark, data_dir, settings)
     inputs = warehouse.together("dim_village", "turnout", "dim_person", "fact_check_ins")
-    return scorecard.church_health_scorecard(warehouse.kept_churches, *inputs, settings.as_of)
+    churches = with_campus(warehouse.kept_churches, warehouse.stage_campuses)
+    return scorecard.church_health_scorecard(churches, *inputs, settings.as_of)

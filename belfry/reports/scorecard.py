@@ -32,7 +32,7 @@ def church_health_scorecard(
     as_of: date,
     scales: dict[str, tuple[float, float]] = SCALES,
 ) -> DataFrame:
-    """Each registered church with villages, over the last `PERIOD_WEEKS`; the healthiest first.
+    """Each church, with villages or not, over the last `PERIOD_WEEKS`; the healthiest first.
 
     - `attendance_rate`: attendees over eligible members.
     - `attendance_consistency`: the share of weeks in which its villages met.
@@ -51,8 +51,8 @@ def church_health_scorecard(
     known = F.array_compact(F.array(marks))
     total = F.aggregate(known, F.lit(0.0), lambda so_far, mark: so_far + mark)
     return (
-        _village_life(villages, turnout, as_of)
-        .join(churches, "church_code", "left_semi")
+        churches.join(_village_life(villages, turnout, as_of), "church_code", "left")
+        .withColumns(zero_if_null("villages", "attendees"))
         .join(_campus_life(persons, check_ins, as_of), "pco_campus_id", "left")
         .select(
             "church_code",
@@ -78,7 +78,7 @@ def _village_life(villages: DataFrame, turnout: DataFrame, as_of: date) -> DataF
     )
     return (
         villages.join(weeks, "village_id", "left")
-        .groupBy("church_code", "church_name", "pco_campus_id")
+        .groupBy("church_code")
         .agg(
             F.count_distinct("village_id").alias("villages"),
             F.count_if(in_period).alias("weeks_met"),
@@ -86,7 +86,6 @@ def _village_life(villages: DataFrame, turnout: DataFrame, as_of: date) -> DataF
             F.sum(F.when(in_period, F.col("due"))).alias("eligible"),
             F.sum(F.when(~in_period, F.col("came"))).alias("earlier_attendees"),
         )
-        .withColumns(zero_if_null("attendees"))
         .withColumns(
             {
                 "attendance_rate": F.try_divide("attendees", "eligible"),

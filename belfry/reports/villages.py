@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from belfry.functions.dates import days_between, iso_week, iso_year, week_start
 from belfry.functions.ratios import rounded_ratio, zero_if_null
-from belfry.models.attendance import ATTENDANCE, GATHERING, MEMBER
+from belfry.models.attendance import ATTENDANCE, GATHERING
 from belfry.models.gatherings import FORM_ORDER
 from belfry.operators.joins import lookup, union_all
 from belfry.scratch import materialize
@@ -195,13 +195,16 @@ def miss_streak_outcomes(roll: DataFrame) -> DataFrame:
     """For each number of `misses` in a row, how many runs got that long and how many then ended.
 
     This is the evidence for choosing the watch and drifting thresholds: the run from which few
-    members come back by themselves. A run that is still going counts as not ended.
+    members come back by themselves. A run that is still going counts as not ended. As for the
+    status, a visit to any village ends a run, and outweighs an absence on the same date.
     """
-    later_first = Window.partitionBy(MEMBER).orderBy(F.desc("gathering_date"))
+    later_first = Window.partitionBy("person_local_id").orderBy(F.desc("gathering_date"))
     lengths = (
-        roll.withColumn("visits_after", F.count_if("attended_flag").over(later_first))
+        roll.groupBy("person_local_id", "gathering_date")
+        .agg(F.max("attended_flag").alias("attended_flag"))
+        .withColumn("visits_after", F.count_if("attended_flag").over(later_first))
         .where("not attended_flag")
-        .groupBy(*MEMBER, "visits_after")
+        .groupBy("person_local_id", "visits_after")
         .agg(F.count("*").alias("length"))
         .groupBy("length")
         .agg(F.count("*").alias("runs"), F.count_if(F.col("visits_after") > 0).alias("returns"))

@@ -9,6 +9,7 @@ import pytest
 from belfry import Warehouse
 from belfry.reports import estimates, queries
 from belfry.reports.journeys import journey_funnel
+from belfry.reports.scorecard import SCALES
 from belfry.scratch import materialize
 from tests.examples import SEPTEMBER, one_village, person, user
 from tests.support import by_key, frame, loaded, resource, rows_of, utc, write_tables
@@ -99,10 +100,14 @@ def test_scorecard_measures(spark, network):
 
 def test_scorecard_of_awkward_data_has_each_church_once(spark, messy_dir):
     scorecard = queries.church_health_scorecard(spark, messy_dir)
-    scores = by_key(scorecard, "church_code", "health_score")
-    assert scores
-    assert all(0 <= score <= 100 for score in scores.values())
-    assert list(scores.values()) == sorted(scores.values(), reverse=True)
+    churches = by_key(scorecard, "church_code", "health_score", *SCALES)
+    registered = rows_of(Warehouse(spark, messy_dir).kept_churches, "church_code")
+    assert sorted(zip(churches)) == sorted(registered)
+    for score, *measures in churches.values():
+        assert score is None if set(measures) == {None} else 0 <= score <= 100
+    scores = [-1 if row[0] is None else row[0] for row in churches.values()]
+    assert scores == sorted(scores, reverse=True)
+    assert scores[0] > 0
 
 
 def test_the_weakest_villages_come_first(spark, messy_dir):
