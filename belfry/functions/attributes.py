@@ -4,6 +4,8 @@ Spark's own casts are generous: `yes` is a boolean and `2026` is a date. Here a
 exactly the shape of its type, and everything in a document that is not valid JSON is null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,15 +28,31 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "complaint",
 }
 
+# The parser would rewrite the numbers 12.50, 1e3 and -0. The first pattern is a quick test for
+# them. The second skips strings and plain integers, and captures the next other number.
+_MAY_HOLD_FRACTION = r":\s*+(?:-0|-?\d++[.eE])"
+_UP_TO_FRACTION = (
+    r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
+
 
 def parse_object(text: Column, fields: str) -> Column:
     """Parse JSON text once, keeping the `fields` given in DDL. Unpack it with `valid_object`.
 
     The parser stops at the first closing brace and would overlook anything after it. So the text
-    is embedded in an outer object whose last key is reached only if the text ends where it should.
+    is put in an array between two seals made from its own hash, which it cannot imitate. It is a
+    single JSON value only if the array comes out as seal, value, seal.
     """
-    embedded = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    schema = f"body struct<{fields}>, complete boolean, complaint string"
+    quoted = F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"')
+    verbatim = F.when(text.rlike(_MAY_HOLD_FRACTION), quoted).otherwise(text)
+    seal = F.xxhash64(text).cast("string")
+    embedded = F.concat(
+        *(F.lit('{"body":[{"_seal":'), seal, F.lit("},")),
+        verbatim,
+        *(F.lit(',{"_seal":'), seal, F.lit("}]}")),
+    )
+    schema = f"body array<struct<{fields}, _seal long>>, complaint string"
     return F.from_json(embedded, schema, _STRICT_JSON)
 
 
@@ -42,23 +60,29 @@ def valid_object(parsed: Column, text: Column) -> Column:
     """The struct of fields that `parse_object` found, or null if `text` is not a JSON object.
 
     The parser complains alike of broken syntax and of a sound value in an unexpected place. Only
-    those rare documents are parsed a second time to tell which it was.
+    those rare documents are looked at again to tell which it was: by a lenient parser for their
+    structure, and by a strict one, to which objects are shown as arrays since keys may repeat.
     """
-    body = F.when(parsed["complete"], parsed["body"])
-    return F.when(F.isnull(parsed["complaint"]), body).when(
-        F.isnotnull(F.try_parse_json(text)), body
-    )
+    items = parsed["body"]
+    is_sealed = F.array_size(items) == 3
+    for place in (0, 2):
+        is_sealed &= F.get(items, place)["_seal"] == F.xxhash64(text)
+    as_arrays = F.try_parse_json(F.translate(text, "{}:", "[],"))
+    values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    is_sound = F.isnull(parsed["complaint"]) | (F.isnotnull(as_arrays) & (values == 1))
+    return F.when(is_sealed & is_sound, F.get(items, 1))
 
 
-def scalar(value: Column, text: Column, path: str) -> Column:
+def scalar(value: Column, text: Column, path: Sequence[str]) -> Column:
     """`value`, which was read as a string at `path` of `text`, unless it was an object or array.
 
-    A nested value and the string `"[draft]"` both arrive starting with a bracket, so for those
-    the document is asked for the real type.
+    A nested value and the string `"[draft]"` both arrive starting with a bracket. For those the
+    value is fetched again, twice over, because strings keep their quotes only in a list of matches.
     """
     looks_nested = F.startswith(value, F.lit("{")) | F.startswith(value, F.lit("["))
-    json_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path, "variant"))
-    return F.when(looks_nested, F.when(json_type == "STRING", value)).otherwise(value)
+    twice = F.format_string("[%1$s,%1$s]", text)
+    is_string = F.get_json_object(twice, ".".join(("$[*]", *path))).startswith('["')
+    return F.when(looks_nested, F.when(is_string, value)).otherwise(value)
 
 
 def typed(value: Column, data_type: str) -> Column:

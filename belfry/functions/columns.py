@@ -1,11 +1,11 @@
 """Small aids for building column expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from typing import Any
 
 from pyspark import SparkContext
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,13 @@ def expression_property(build: Callable[[Any], Any]) -> property:
     """
     remembered = lru_cache(maxsize=1024)(lambda owner, _context: build(owner))
     return property(lambda owner: remembered(owner, SparkContext.getOrCreate()), doc=build.__doc__)
+
+
+def as_sql(column: Column) -> str:
+    """The SQL text of a column expression, which a view can keep and resolve anew when queried."""
+    return SparkSession.active()._jsparkSession.expression(column._jc).sql()
+
+
+def select_list(columns: Iterable[tuple[str, Column]]) -> str:
+    """The SQL that selects each expression under its name."""
+    return ", ".join(f"{as_sql(column)} as `{name}`" for name, column in columns)

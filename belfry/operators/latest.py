@@ -22,6 +22,13 @@ def greatest_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFram
     return top_per_key(rows, keys, [F.desc(column) for column in order], 1).drop("rank")
 
 
+def greatest_per_key_sql(query: str, keys: Sequence[str], order: Sequence[str]) -> str:
+    """`greatest_per_key` in SQL, for the rows of `query`."""
+    window = f"partition by {', '.join(keys)} order by {' desc, '.join(order)} desc"
+    ranked = f"select *, row_number() over ({window}) as rank from ({query})"
+    return f"select * except (rank) from ({ranked}) where rank = 1"
+
+
 def least_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     """For each key, the one row that is least by `order`."""
     return top_per_key(rows, keys, order, 1).drop("rank")

@@ -9,6 +9,9 @@ from belfry.sources.schemas import RAW_TABLES
 # A folder of raw tables, or the tables by name when they come from somewhere else.
 RawTables = str | Mapping[str, DataFrame]
 
+# The columns by which a row of a loaded table can be traced to its delivery.
+LINEAGE = ("raw_id", "extracted_at")
+
 
 def read_raw(spark: SparkSession, data_dir: RawTables, table: str) -> DataFrame:
     """Scan a raw table with its declared schema."""
@@ -17,6 +20,27 @@ def read_raw(spark: SparkSession, data_dir: RawTables, table: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def publish_raw(spark: SparkSession, data_dir: RawTables, table: str) -> str:
+    """Register a view of a raw table with its declared types, and return the view's name.
+
+    A DataFrame keeps the list of files that it first saw. So a table in a folder is published as
+    SQL text, which lists its files again for every query.
+    """
+    view = f"raw_{table}"
+    if isinstance(data_dir, Mapping):
+        read_raw(spark, data_dir, table).createOrReplaceTempView(view)
+        return view
+    path = f"{data_dir}/{table}.parquet"
+    present = {name.lower() for name in spark.read.parquet(path).columns}
+    columns = ", ".join(
+        f"cast({name if name in present else 'null'} as {data_type}) as {name}"
+        for name, data_type in read_raw(spark, data_dir, table).dtypes
+    )
+    files = f"parquet.`{path.replace('`', '``')}`"
+    spark.sql(f"create or replace temporary view {view} as select {columns} from {files}")
+    return view
+
+
 def stream_raw(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -3,10 +3,10 @@
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from belfry.operators.latest import greatest_per_key
+from belfry.operators.latest import greatest_per_key, greatest_per_key_sql
+from belfry.sources.raw import LINEAGE
 from belfry.sources.schemas import EXPORT_TABLES
 
 # Of the deliveries of one record, the current one is the greatest by these columns.
@@ -34,14 +34,25 @@ class Export:
 
     def deliveries(self, raw: DataFrame) -> DataFrame:
         """The raw rows of this feed, which may share its table with others."""
-        return raw.where(F.col("feed") == self.feed) if "feed" in self.schema.names else raw
-
-    def stage(self, raw: DataFrame) -> DataFrame:
-        """One row per record, from its current version."""
-        return greatest_per_key(self.deliveries(raw), ["id"], EXPORT_ORDER).selectExpr(
-            f"cast(id as string) as {self.key}",
-            *(f"{self._source_of(column)} as {column}" for column in self.columns),
-        )
+        return raw.where(self._is_own_row())
+
+    def stage(self, raw: DataFrame, lineage: bool = False) -> DataFrame:
+        """One row per record, from its current version, and with `lineage` its delivery."""
+        current = greatest_per_key(self.deliveries(raw), ["id"], EXPORT_ORDER)
+        return current.selectExpr(self._selected(lineage))
+
+    def stage_sql(self, raw_view: str, lineage: bool = False) -> str:
+        """`stage` as a SQL query on a view of the raw table."""
+        deliveries = f"select * from {raw_view} where {self._is_own_row()}"
+        current = greatest_per_key_sql(deliveries, ["id"], EXPORT_ORDER)
+        return f"select {', '.join(self._selected(lineage))} from ({current})"
+
+    def _is_own_row(self) -> str:
+        return f"feed = '{self.feed}'" if "feed" in self.schema.names else "true"
+
+    def _selected(self, lineage: bool) -> list[str]:
+        renamed = (f"{self._source_of(column)} as {column}" for column in self.columns)
+        return [f"cast(id as string) as {self.key}", *renamed, *LINEAGE * lineage]
 
     def _source_of(self, column: str) -> str:
         if column in self.renamed:

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belfry.functions.attributes import parse_object, scalar, typed, valid_object
-from belfry.functions.columns import expression_property
-from belfry.operators.latest import greatest_per_key
+from belfry.functions.columns import as_sql, expression_property, select_list
+from belfry.operators.latest import greatest_per_key, greatest_per_key_sql
+from belfry.sources.raw import LINEAGE
 
 # Of the deliveries of one record, the current one is the greatest by these columns.
 DELIVERY_ORDER = ("updated_at", "extracted_at", "raw_id")
@@ -35,7 +36,7 @@ class Field:
     @expression_property
     def text(self) -> Column:
         """The scalar as text, from rows that went through `with_documents`."""
-        return scalar(self._unchecked(), F.col(self.document), ".".join(("$", *self.path)))
+        return scalar(self._unchecked(), F.col(self.document), self.path)
 
     @expression_property
     def value(self) -> Column:
@@ -64,6 +65,11 @@ UPDATED_AT = attribute("updated_at", "timestamp")
 
 def with_documents(raw: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Parse each document that `fields` need once, into `parsed_<document>`; null if malformed."""
+    parsed, checked = _parsing_steps(fields)
+    return raw.withColumns(parsed).withColumns(checked)
+
+
+def _parsing_steps(fields: Iterable[Field]) -> tuple[dict[str, Column], dict[str, Column]]:
     wanted: dict[str, dict[str, None]] = {}
     for field in fields:
         wanted.setdefault(field.document, {})[field.ddl] = None
@@ -72,7 +78,7 @@ def with_documents(raw: DataFrame, fields: Iterable[Field]) -> DataFrame:
         text, column = F.col(document), f"parsed_{document}"
         parsed[column] = parse_object(text, ", ".join(ddl))
         checked[column] = valid_object(F.col(column), text)
-    return raw.withColumns(parsed).withColumns(checked)
+    return parsed, checked
 
 
 def with_fields(raw: DataFrame, *fields: Field) -> DataFrame:
@@ -118,7 +124,19 @@ class Resource:
         columns = dict.fromkeys([*self.columns, *DELIVERY_ORDER])
         return rows.withColumnRenamed("id", self.key).select(*columns)
 
-    def stage(self, raw: DataFrame) -> DataFrame:
-        """One typed row per record, from its current version."""
+    def stage(self, raw: DataFrame, lineage: bool = False) -> DataFrame:
+        """One typed row per record, from its current version, and with `lineage` its delivery."""
         current = greatest_per_key(self.deliveries(raw), self.keys, DELIVERY_ORDER)
-        return current.select(self.columns)
+        return current.select(*self.columns, *LINEAGE * lineage)
+
+    def stage_sql(self, raw_view: str, lineage: bool = False) -> str:
+        """`stage` as a SQL query on a view of the raw table."""
+        fields = dict.fromkeys([*self.fields, UPDATED_AT])
+        parsed, checked = (select_list(step.items()) for step in _parsing_steps(fields))
+        values = select_list((field.column, field.value) for field in fields)
+        envelope = ", ".join(["type", *LINEAGE])
+        rows = f"select *, {parsed} from {raw_view} where {as_sql(F.col('type').isin(*self.types))}"
+        rows = f"select id, {envelope}, attributes, relationships, {checked} from ({rows})"
+        rows = f"select id as {self.key}, {envelope}, {values} from ({rows})"
+        current = greatest_per_key_sql(rows, self.keys, DELIVERY_ORDER)
+        return f"select {', '.join([*self.columns, *LINEAGE * lineage])} from ({current})"

@@ -6,13 +6,18 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from belfry.operators.joins import union_all
 from belfry.scratch import output_folder
 from belfry.sources.raw import RawTables, read_raw
 from belfry.sources.tables import Table
+from belfry.staging.people_system import RESOURCES
 from belfry.staging.resources import Field, Resource, with_documents
 
 logger = logging.getLogger(__name__)
 
+# The resource tables that grow with every sync; the lookups arrive as whole snapshots.
+GROWING_TABLES = ("pco_people", "pco_activity")
+
 
 def with_type_problems(raw: DataFrame, resources: Iterable[Resource]) -> DataFrame:
     """The delivered rows that have `problems`: an array of `attribute`, `problem` and `bad_value`.
@@ -38,6 +43,21 @@ def with_type_problems(raw: DataFrame, resources: Iterable[Resource]) -> DataFra
     return checked.select(*raw.columns, F.explode(if_any).alias("problems"))
 
 
+def quarantine(spark: SparkSession, data_dir: RawTables, output_dir: str) -> DataFrame:
+    """Store in `quality/quarantine`, and return, the rows of the growing tables with `problems`."""
+    offenders = union_all(
+        with_type_problems(
+            read_raw(spark, data_dir, table),
+            [resource for resource in RESOURCES.values() if resource.table == table],
+        ).withColumn("source_table", F.lit(table))
+        for table in GROWING_TABLES
+    )
+    stored = Table(spark, f"{output_dir}/quality/quarantine").replace(offenders)
+    if count := stored.read().count():
+        logger.warning("%d deliveries are ill-typed or malformed; see %s", count, stored.path)
+    return stored.read()
+
+
 def stage_and_report(
     spark: SparkSession, data_dir: RawTables, resource: Resource, output_dir: str | None
 ) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from belfry.sources.raw import RawTables, read_raw
+from belfry.session import concurrently
+from belfry.sources.raw import RawTables, publish_raw, read_raw
 from belfry.staging.engagement_system import EXPORTS, Export
 from belfry.staging.people_system import RESOURCES
 from belfry.staging.resources import Resource
@@ -22,9 +23,18 @@ def staged(spark: SparkSession, data_dir: RawTables, source: Source) -> DataFram
     return source.stage(read_raw(spark, data_dir, source.table))
 
 
-def publish_views(spark: SparkSession, data_dir: RawTables) -> None:
-    """Register each of `VIEWS`. A view stores nothing and reads its raw table when queried."""
+def publish_views(spark: SparkSession, data_dir: RawTables, lineage: bool = False) -> None:
+    """Register each of `VIEWS`. A view stores nothing, and each query sees the files then present.
+
+    With `lineage`, views of loaded tables end with the `raw_id` and `extracted_at` of each row.
+    """
     tables = {source.table for source in VIEWS.values()}
-    raw = {table: read_raw(spark, data_dir, table) for table in tables}
-    for name, source in VIEWS.items():
-        source.stage(raw[source.table]).createOrReplaceTempView(name)
+    raw_views = {table: publish_raw(spark, data_dir, table) for table in tables}
+    queries = {
+        name: source.stage_sql(raw_views[source.table], lineage) for name, source in VIEWS.items()
+    }
+
+    def publish(name: str) -> None:
+        spark.sql(f"create or replace temporary view {name} as {queries[name]}")
+
+    concurrently(spark, publish, VIEWS)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belfry.functions.cells import sheet_count, sheet_date, sheet_flag, sheet_time
-from belfry.functions.columns import expression_property
+from belfry.functions.columns import as_sql, expression_property
 from belfry.functions.text import cleaned, cleaned_lower, trimmed
 from belfry.operators.latest import greatest_per_key
 from belfry.sources.schemas import SHEET_TABLES
@@ -34,6 +34,11 @@ class Tab:
         """Every row but the padding, with blank and unreadable cells null. Works on streams too."""
         return self._without_padding(raw).select(self._columns)
 
+    def stage_sql(self, raw_view: str, lineage: bool = False) -> str:
+        """`stage` as a SQL query on a view of the raw table. A tab has no `lineage` to add."""
+        has_ids = " and ".join(as_sql(trimmed(name) != "") for name in self.ids)
+        return f"select {', '.join(map(as_sql, self._columns))} from {raw_view} where {has_ids}"
+
     def kept(self, raw: DataFrame) -> DataFrame:
         """One staged row per id: of pasted copies, the greatest by raw cells from left to right."""
         ids = [trimmed(name) for name in self.ids]

@@ -114,10 +114,27 @@ def test_only_scalars_are_read_as_text(spark):
     check_field(spark, attribute("a"), scalars | dict.fromkeys(others))
 
 
+def test_numbers_keep_their_text(spark):
+    numbers = ["12345678.90", "12.50", "1e3", "-0", "-1.0E+2", "1e999"]
+    cases = {f'{{"b":[7,"\\":1.0,"], "a" : {number} }}': number for number in numbers}
+    check_field(spark, attribute("a"), cases | {'{"a":"at:1.50, 2.0]","b":0.10}': "at:1.50, 2.0]"})
+
+
+def test_repeated_keys_hide_nothing(spark):
+    cases = {'{"a":"[a]","x":1,"x":2}': "[a]", '{"a":["a"],"x":1,"x":2}': None}
+    check_field(spark, attribute("a"), cases)
+    text = '{"tags":{"data":[]},"x":1,"x":2,"person":{"data":{"id":7}}}'
+    rows = frame(spark, "relationships string", [(text,)])
+    linked = with_fields(rows, link("tag", "tags"), link("person", "person"))
+    assert rows_of(linked, "tag", "person") == [(None, "7")]
+
+
 def test_nothing_is_read_from_malformed_json(spark):
     broken = [
         *('{"a":"x","b":"cut o', '{"a":"x"', '{"a":"x"}}', '{"a":"x"} more', '{"a":"x",}'),
         *('{"b":{"c":1,},"a":"x"}', "{'a':'x'}", '{"a":"x","b":NaN}', '[{"a":"x"}]', "null", ""),
+        *('{"a":"x"},"x":1', '{"a":"x"},{}', '{}],"body":[{},{"a":"x"}', '{"a":"x"},{"_seal":1}]}'),
+        *('{"a":"x","b":01.5}', '{"a":"x","b":1.5,2.5:1}', '{"a":"x","b":1.}', "1.5"),
     ]
     check_field(spark, attribute("a"), dict.fromkeys([*broken, None]))
 

@@ -4,27 +4,58 @@ import re
 
 from belfry import Table, Warehouse
 from belfry.quality.queries import check_resource_types
+from belfry.session import concurrently
 from belfry.staging.queries import publish_staging_views, stage_people
-from belfry.staging.views import VIEWS
+from belfry.staging.views import VIEWS, publish_views, staged
 from tests.examples import person
-from tests.support import rows_of, write_tables
+from tests.support import bag, loaded, rows_of, sheet, write_tables
 
 
 def test_every_source_has_a_view_that_reads_the_raw_table(spark, messy_dir):
     answer = publish_staging_views(spark, messy_dir, "select count(*) > 0 from stage_emails")
     assert answer.first()[0]
     assert len(VIEWS) == 25
-    for name in VIEWS:
+
+    def check(name: str) -> None:
         view = spark.table(name)
-        assert view.toArrow().num_rows > 0
+        assert bag(view) == bag(staged(spark, messy_dir, VIEWS[name])) != {}
         assert all(messy_dir in file for file in view.inputFiles())
 
+    concurrently(spark, check, VIEWS)
+
+
+def test_views_published_once_see_files_that_are_added_or_replaced(spark, tmp_path):
+    def tables(*ids: str) -> dict:
+        return {
+            "sheet_submissions": sheet("submission_id", *zip(ids)),
+            "pco_people": [person(int(number), "Bo Reed") for number in ids],
+            "es_users": [loaded(id=int(number)) for number in ids],
+        }
+
+    def answer(query: str) -> list:
+        return sorted(row[0] for row in rows_of(spark.sql(query)))
+
+    publish_views(spark, write_tables(tmp_path / "raw", **tables("1")), lineage=True)
+    assert answer("select submission_id from stage_submissions") == ["1"]
+    assert answer("select person_local_id from stage_roster") == []
+
+    later = tables("2", "3")
+    write_tables(tmp_path / "raw", **later)
+    write_tables(tmp_path / "edited", sheet_roster=sheet("person_local_id", ("a",), ("b",)))
+    roster_file = "sheet_roster.parquet/part-0.parquet"
+    (tmp_path / "raw" / roster_file).write_bytes((tmp_path / "edited" / roster_file).read_bytes())
+    assert answer("select submission_id from stage_submissions") == ["1", "2", "3"]
+    assert answer("select person_local_id from stage_roster") == ["a", "b"]
+    of_person, of_user = (later[table][0]["raw_id"] for table in ("pco_people", "es_users"))
+    assert answer("select raw_id from stage_people where pco_person_id = 2") == [of_person]
+    assert answer("select raw_id from stage_es_users where es_user_id = 2") == [of_user]
+
 
 def test_ill_typed_values_are_stored_and_logged(spark, tmp_path, caplog):
     people = [person(1, "Bo Reed", child="yes", grade=3)]
     data_dir = write_tables(tmp_path / "raw", pco_people=people)
-    staged = stage_people(spark, data_dir, str(tmp_path))
-    assert rows_of(staged, "is_child", "grade") == [(None, 3)]
+    typed = stage_people(spark, data_dir, str(tmp_path))
+    assert rows_of(typed, "is_child", "grade") == [(None, 3)]
     report = Table(spark, f"{tmp_path}/quality/type_problems/Person")
     assert rows_of(report.read(), "id", "attribute", "bad_value") == [("1", "child", "yes")]
     assert report.path in caplog.text
@@ -40,6 +71,16 @@ def test_offending_rows_go_to_quarantine_whole_and_once(spark, tmp_path):
     assert rows_of(report, "run_status") == [("error",)]
 
 
+def test_text_after_an_object_is_malformed_and_bad_numbers_are_quoted_as_written(spark, tmp_path):
+    # The first document is deliberately corrupted.
+    documents = ['{"first_name":"A"},"x":1', '{"grade":1e3}']
+    people = [person(n, "Bo Reed") | {"attributes": text} for n, text in enumerate(documents)]
+    data_dir = write_tables(tmp_path / "raw", pco_people=people)
+    found = bag(check_resource_types(spark, data_dir, str(tmp_path)), "problem", "bad_value")
+    assert found == {("malformed", None): 1, ("ill_typed", "1e3"): 1}
+    assert Table(spark, f"{tmp_path}/quality/quarantine").read().count() == 2
+
+
 def test_a_narrow_question_parses_one_document_once_and_shuffles_once(spark, messy_dir, capsys):
     Warehouse(spark, messy_dir).stage_people.select("first_name", "birthdate").explain("formatted")
     plan = capsys.readouterr().out
