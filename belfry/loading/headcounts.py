@@ -4,24 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from belfry.operators.latest import greatest_per_key
-from belfry.sources.tables import BUCKET, Table, id_bucket
+from belfry.sources.buckets import BUCKET, Bucketing
 from belfry.staging.people_system import HEADCOUNTS
 from belfry.staging.resources import DELIVERY_ORDER
 
 
-def merge_headcounts(delivered: DataFrame, path: str, batch: str) -> DataFrame:
+def merge_headcounts(
+    delivered: DataFrame, path: str, batch: str, bucketing: Bucketing = Bucketing()
+) -> DataFrame:
     """Merge raw deliveries into the fact at `path`; return it with this batch's `merge_action`.
 
     Each row keeps its load metadata, so earlier deliveries are not needed to tell which is newer.
     It also keeps the name of the `batch` that last changed it, so a repeat gives the same answer.
     """
-    fact = Table(delivered.sparkSession, path, partition_by=BUCKET)
+    fact = bucketing.table(delivered.sparkSession, path)
     newest = greatest_per_key(HEADCOUNTS.deliveries(delivered), HEADCOUNTS.keys, DELIVERY_ORDER)
     incoming = newest.withColumns(
         {
             "last_action": F.lit("inserted"),
             "last_batch": F.lit(batch),
-            BUCKET: id_bucket(HEADCOUNTS.key),
+            BUCKET: bucketing.by_id(HEADCOUNTS.key),
         }
     )
     action = F.when(F.col("last_batch") == batch, F.col("last_action")).otherwise("unchanged")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from belfry.functions.dates import utc_date
 from belfry.operators.latest import greatest_per_key
 from belfry.session import concurrently
+from belfry.sources.buckets import BUCKET, Bucketing
 from belfry.sources.files import read_json_lines
 from belfry.sources.schemas import RESOURCE_ENVELOPE
-from belfry.sources.tables import BUCKET, Table, id_bucket
+from belfry.sources.tables import Table
 from belfry.staging.resources import DELIVERY_ORDER, UPDATED_AT, with_fields
 
 
@@ -50,22 +51,24 @@ def landing_summary(store: DataFrame) -> DataFrame:
     )
 
 
-def sync_resources(delivered: DataFrame, target_path: str) -> DataFrame:
+def sync_resources(
+    delivered: DataFrame, target_path: str, bucketing: Bucketing = Bucketing()
+) -> DataFrame:
     """Upsert the records changed since each type's cursor, and return the target.
 
-    The cursor is the latest `updated_at` in the target itself, so it can never be ahead of or
-    behind the stored rows, wherever a sync was stopped.
+    A cursor is the latest `updated_at` of its type. It is stored in the same step as the rows, so
+    it can never be ahead of or behind them, wherever a sync was stopped.
     """
-    target = Table(delivered.sparkSession, target_path, partition_by=BUCKET)
-    taken = with_fields(delivered, UPDATED_AT).withColumn(BUCKET, id_bucket("id"))
-    if target.exists():
-        cursors = target.read().groupBy("type").agg(F.max("updated_at").alias("cursor"))
-        taken = (
-            taken.join(cursors, "type", "left")
-            .where("cursor is null or updated_at >= cursor")
-            .select(taken.columns)
-        )
-    return target.upsert(taken, ["type", "id"], DELIVERY_ORDER).read().drop(BUCKET)
+    target = bucketing.table(delivered.sparkSession, target_path)
+    cursors = target.notes().get("cursors", {})
+    by_type = F.create_map(*(F.lit(part) for entry in cursors.items() for part in entry))
+    cursor, updated = by_type.cast("map<string, long>")[F.col("type")], F.unix_micros("updated_at")
+    changes = with_fields(delivered, UPDATED_AT).withColumn(BUCKET, bucketing.by_id("id", "type"))
+    taken = changes.where(cursor.isNull() | (updated >= cursor))
+    latest = changes.groupBy("type").agg(F.greatest(F.max(updated), cursor).alias("latest"))
+    moved = dict(latest.dropna().collect())
+    target.upsert(taken, ["type", "id"], DELIVERY_ORDER, cursors=cursors | moved)
+    return target.read().drop(BUCKET)
 
 
 def refresh_lookups(snapshots: DataFrame, folder: str) -> dict[str, DataFrame]:

@@ -1,0 +1,44 @@
+"""Partitioning tables that change batch by batch, so that a batch touches little of them."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from belfry.sources.tables import Table
+
+BUCKET = "bucket"
+
+
+@dataclass(frozen=True)
+class Bucketing:
+    """How rows are dealt to partitions. Scale it with the data, to keep a partition near 1 GB.
+
+    Attributes:
+        ids_per_range: How many consecutive record ids share a partition. New records have the
+            highest ids, so they land together.
+        range_buckets: The most partitions that ranges of ids or dates make; beyond it they share.
+        key_buckets: The partitions for keys that have no order, such as forms and villages.
+    """
+
+    ids_per_range: int = 2_000
+    range_buckets: int = 4_096
+    key_buckets: int = 16
+
+    def table(self, spark: SparkSession, path: str) -> Table:
+        """A table partitioned by `BUCKET`, which refuses to go on under another bucketing."""
+        return Table(spark, path, partition_by=BUCKET, layout=repr(self))
+
+    def by_id(self, record_id: str, *kind: str) -> Column:
+        """The bucket of a numeric id's range, within its `kind` if kinds count their own ids."""
+        number = F.col(record_id).try_cast("long")
+        id_range = F.coalesce(F.floor(number / self.ids_per_range), F.length(record_id))
+        return F.pmod(F.hash(*kind, id_range), self.range_buckets)
+
+    def by_month(self, day: Column | str) -> Column:
+        """The bucket of a date's month."""
+        return F.pmod(F.hash(F.trunc(day, "month")), self.range_buckets)
+
+    def by_key(self, key: Column | str) -> Column:
+        """The bucket of a key's hash."""
+        return F.pmod(F.hash(key), self.key_buckets)

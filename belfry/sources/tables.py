@@ -7,12 +7,14 @@ and a small version file then lists the folders that make up the table:
     <table>/write=<id>/[<partition column>=<value>/]*.parquet
     <table>/_versions/00000007.json
 
-A table has one writer at a time. Nothing is deleted, so readers of an earlier version finish
+The version file can also carry small `notes`, such as a cursor, which then change together with the
+rows. A table has one writer at a time. Nothing is deleted, so readers of an earlier version finish
 undisturbed; `Table.unused_folders` tells a retention job what it may remove.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from typing import Any
@@ -26,61 +28,68 @@ from belfry.operators.latest import greatest_per_key
 from belfry.scratch import materialize
 from belfry.sources.folders import Folder
 
-BUCKET = "bucket"
-BUCKETS = 256
+# An append rewrites a partition that this many earlier writes have left in pieces.
+MAX_FOLDERS_PER_PARTITION = 32
 
 PartitionValue = int | date
 
 
-def bucket_of(neighbourhood: Column, buckets: int = BUCKETS) -> Column:
-    """A partition number shared by rows that tend to change together, such as those of a month."""
-    return F.pmod(F.hash(neighbourhood), F.lit(buckets))
-
-
-def id_bucket(record_id: str) -> Column:
-    """A bucket per ten million consecutive ids, so that new records land in few partitions."""
-    return bucket_of(F.regexp_replace(record_id, r"\D|\d{1,7}\z", ""))
-
-
 class Table:
-    """A stored table, optionally partitioned by one non-null date or integer column."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    """A stored table, optionally partitioned by one date or integer column.
+
+    `partition_value` computes that column if the rows do not have it. `layout` describes how rows
+    are dealt to partitions; a table that was written under another one is refused.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        partition_value: Column | None = None,
+        layout: str | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self._derived = {} if partition_value is None else {partition_by: partition_value}
+        self._layout = layout
         self._versions = Folder(spark, f"{path}/_versions")
 
     def exists(self) -> bool:
         """Whether a write to the table has ever been completed."""
         return self._latest()["number"] > 0
 
+    def notes(self) -> dict[str, Any]:
+        """The latest value of each note that a write has left."""
+        return self._latest().get("notes", {})
+
     def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
         """The rows of the latest version, or only those of the given partitions."""
         version = self._latest()
         if not version["number"]:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(version["schema"])
-        folders = self._holding(version["folders"], partitions)
-        if not folders:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(columns).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
+        return self._scan(version, self._holding(version["folders"], partitions))
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[PartitionValue] | None = None
+        self, rows: DataFrame, partitions: Collection[PartitionValue] | None = None, **notes: Any
     ) -> "Table":
         """Make `rows` the whole content of the table, or of the given partitions."""
         version = self._latest()
-        replaced = set(self._holding(version["folders"], partitions))
-        kept = [folder for folder in version["folders"] if folder not in replaced]
-        return self._publish(rows, kept, version["number"] + 1)
+        return self._publish(rows, version, self._holding(version["folders"], partitions), notes)
 
     def append(self, rows: DataFrame) -> "Table":
-        """Add `rows` to the table."""
+        """Add `rows` to the table, compacting the partitions that have too many folders."""
         version = self._latest()
-        return self._publish(rows, version["folders"], version["number"] + 1)
+        pieces = Counter(map(_partition_of, version["folders"]))
+        crowded = [
+            folder
+            for folder in version["folders"]
+            if pieces[_partition_of(folder)] >= MAX_FOLDERS_PER_PARTITION
+        ]
+        if crowded:
+            rows = self._scan(version, crowded).unionByName(rows)
+        return self._publish(rows, version, crowded, {})
 
     def insert_missing(self, batch: DataFrame, keys: list[str]) -> "Table":
         """Add the rows of `batch` whose keys the table lacks, so that a replay adds nothing.
@@ -96,40 +105,43 @@ class Table:
         return self.append(batch)
 
     def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any
     ) -> "Table":
         """Rewrite the partitions that `batch` touches as `combine(stored rows, batch)`.
 
         The batch has the table's columns. Other partitions are neither read nor written.
         """
         if not self.exists():
-            return self.replace(combine(batch.limit(0), batch))
+            return self.replace(combine(batch.limit(0), batch), **notes)
         batch = materialize(batch, "batch")
         touched = self.partitions_of(batch)
-        return self.replace(combine(self.read(touched), batch), touched)
+        return self.replace(combine(self.read(touched), batch), touched, **notes)
 
-    def upsert(self, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Table":
+    def upsert(
+        self, batch: DataFrame, keys: Sequence[str], order: Sequence[str], **notes: Any
+    ) -> "Table":
         """Keep for each key the greatest row by `order`, whether stored or in `batch`.
 
         The outcome does not depend on the order of batches, and a replay changes nothing.
         """
         return self.merge(
-            batch, lambda stored, new: greatest_per_key(stored.unionByName(new), keys, order)
+            batch, lambda old, new: greatest_per_key(old.unionByName(new), keys, order), **notes
         )
 
-    def overwrite_keys(self, batch: DataFrame, keys: list[str]) -> "Table":
+    def overwrite_keys(self, batch: DataFrame, keys: list[str], **notes: Any) -> "Table":
         """Put the rows of `batch` in place of any stored rows with the same keys."""
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             return join_nulls_equal(stored, new.select(keys), keys, "left_anti").unionByName(new)
 
-        return self.merge(batch, combine)
+        return self.merge(batch, combine, **notes)
 
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue] | None:
         """The partitions to which `rows` belong; None, meaning all, if the table has none."""
         if self.partition_by is None:
             return None
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+        values = rows.withColumns(self._derived).select(self.partition_by).distinct()
+        return [row[0] for row in values.collect()]
 
     def unused_folders(self) -> list[str]:
         """The paths of superseded and abandoned writes, which the latest version does not read."""
@@ -142,7 +154,18 @@ class Table:
         names = [name for name in self._versions.names() if name.endswith(".json")]
         if not names:
             return {"number": 0, "folders": []}
-        return json.loads(self._versions.read_text(names[-1]))
+        version = json.loads(self._versions.read_text(names[-1]))
+        if self._layout not in (None, version.get("layout")):
+            raise ValueError(f"{self.path} was written as {version.get('layout')}; load it anew")
+        return version
+
+    def _scan(self, version: dict[str, Any], folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(version["schema"])
+        if not folders:
+            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(columns).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
 
     def _holding(
         self, folders: list[str], partitions: Collection[PartitionValue] | None
@@ -150,9 +173,11 @@ class Table:
         if partitions is None:
             return folders
         wanted = {f"{self.partition_by}={value}" for value in partitions}
-        return [folder for folder in folders if folder.partition("/")[2] in wanted]
+        return [folder for folder in folders if _partition_of(folder) in wanted]
 
-    def _publish(self, rows: DataFrame, kept: list[str], number: int) -> "Table":
+    def _publish(
+        self, rows: DataFrame, previous: dict[str, Any], replaced: list[str], notes: dict[str, Any]
+    ) -> "Table":
         write = f"write=w{uuid.uuid4().hex}"
         path = f"{self.path}/{write}"
         if self.partition_by is None:
@@ -160,9 +185,19 @@ class Table:
             added = [write]
         else:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            balanced = rows.hint("rebalance", F.col(self.partition_by))
+            balanced = rows.withColumns(self._derived).hint("rebalance", F.col(self.partition_by))
             balanced.write.partitionBy(self.partition_by).parquet(path)
             added = [f"{write}/{name}" for name in Folder(self.spark, path).names() if "=" in name]
-        version = {"number": number, "schema": rows.schema.jsonValue(), "folders": kept + added}
-        self._versions.create_text(f"{number:08d}.json", json.dumps(version))
+        version = {
+            "number": previous["number"] + 1,
+            "schema": rows.schema.jsonValue(),
+            "layout": previous.get("layout", self._layout),
+            "notes": previous.get("notes", {}) | notes,
+            "folders": sorted(set(previous["folders"]).difference(replaced)) + added,
+        }
+        self._versions.create_text(f"{version['number']:08d}.json", json.dumps(version))
         return self
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]

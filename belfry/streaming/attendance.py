@@ -8,7 +8,9 @@ from belfry.models.attendance import GATHERING, valid_forms
 from belfry.models.roster import with_current_ids
 from belfry.operators.joins import lookup, union_all
 from belfry.scratch import materialize
-from belfry.sources.tables import BUCKET, Table, bucket_of
+from belfry.session import concurrently
+from belfry.sources.buckets import BUCKET, Bucketing
+from belfry.sources.tables import Table
 from belfry.staging.workbook import ATTENDANCE_LOG, SUBMISSIONS
 from belfry.streaming.runner import catch_up
 
@@ -16,35 +18,57 @@ LISTING = ["submission_id", "person_local_id"]
 FORM = ["submission_id", *GATHERING]
 
 
-def store_listings_once(raw_log: DataFrame, folder: str) -> DataFrame:
-    """Append to `folder` each person on each form that it does not hold yet; return all of them."""
-    listings = Table(raw_log.sparkSession, f"{folder}/listings")
-    attended = _listings(raw_log)
+def store_listings_once(raw_log: DataFrame, folder: str, bucketing: Bucketing) -> DataFrame:
+    """Append to `folder` each person on each form that it does not hold yet; return all of them.
+
+    Listings are partitioned by form, and a batch is checked only against its forms' partitions.
+    """
+    listings = bucketing.table(raw_log.sparkSession, f"{folder}/listings")
+    attended = _listings(raw_log).withColumn(BUCKET, bucketing.by_key("submission_id"))
     catch_up(attended, folder, lambda batch, _: listings.insert_missing(batch.distinct(), LISTING))
-    return listings.read()
+    return listings.read().drop(BUCKET)
 
 
 def count_gathering_presence(
-    raw_forms: DataFrame, raw_log: DataFrame, corrections: DataFrame, folder: str
+    raw_forms: DataFrame,
+    raw_log: DataFrame,
+    corrections: DataFrame,
+    folder: str,
+    bucketing: Bucketing,
 ) -> DataFrame:
     """Bring the forms and attendees per gathering in `folder` up to date, and return them.
 
     A log row may come long before or after its form, so both are stored as they arrive. A batch
-    then recounts the gatherings of the forms that it mentions on either stream.
+    then recounts the gatherings of the forms that it mentions on either stream. Forms are kept both
+    by id and by date, so that each step from a form to its gathering and back reads few partitions.
     """
-    spark = raw_forms.sparkSession
-    forms = Table(spark, f"{folder}/forms")
-    listings = Table(spark, f"{folder}/listings")
-    counts = Table(spark, f"{folder}/gathering_presence", partition_by=BUCKET)
+    forms, dated_forms, listings, counts = (
+        bucketing.table(raw_forms.sparkSession, f"{folder}/{name}")
+        for name in ("forms", "dated_forms", "listings", "gathering_presence")
+    )
+    by_form, by_date = bucketing.by_key("submission_id"), bucketing.by_month("gathering_date")
+    filings = {forms: (FORM, by_form), dated_forms: (FORM, by_date), listings: (LISTING, by_form)}
+
+    def near(rows: DataFrame, table: Table) -> DataFrame:
+        """The partitions of `table` in which `rows` would be filed."""
+        touched = table.partitions_of(rows.withColumn(BUCKET, filings[table][1]))
+        return table.read(touched).drop(BUCKET)
 
     def apply(batch: DataFrame, _: int) -> None:
         batch = materialize(batch.distinct(), "batch")
-        forms.insert_missing(batch.select(FORM).dropna(), FORM)
-        listings.insert_missing(batch.select(LISTING).dropna(), LISTING)
+
+        def file_in(table: Table) -> None:
+            columns, bucket = filings[table]
+            table.insert_missing(batch.select(columns).dropna().withColumn(BUCKET, bucket), columns)
+
+        concurrently(batch.sparkSession, file_in, filings)
         mentioned = batch.select("submission_id").distinct()
-        recounted = _recount(mentioned, forms.read(), listings.read(), corrections)
-        quarter = bucket_of(F.trunc("gathering_date", "quarter"))
-        counts.overwrite_keys(recounted.withColumn(BUCKET, quarter), GATHERING)
+        touched = lookup(near(mentioned, forms), mentioned, ["submission_id"], "left_semi")
+        touched = touched.select(GATHERING).distinct()
+        their_forms = lookup(near(touched, dated_forms), touched, GATHERING, "left_semi")
+        their_forms = materialize(their_forms, "forms")
+        recounted = _recount(their_forms, near(their_forms, listings), corrections)
+        counts.overwrite_keys(recounted.withColumn(BUCKET, by_date), GATHERING)
 
     sent = valid_forms(SUBMISSIONS.stage(raw_forms)).select(FORM)
     catch_up(union_all([sent, _listings(raw_log)]), folder, apply)
@@ -55,12 +79,8 @@ def _listings(raw_log: DataFrame) -> DataFrame:
     return ATTENDANCE_LOG.stage(raw_log).where("attended_flag").select(LISTING)
 
 
-def _recount(
-    mentioned: DataFrame, forms: DataFrame, listings: DataFrame, corrections: DataFrame
-) -> DataFrame:
-    """The counts of every gathering that has a form among the `mentioned` submission ids."""
-    touched = forms.join(mentioned, "submission_id", "left_semi").select(GATHERING).distinct()
-    their_forms = lookup(forms, touched, GATHERING, "left_semi")
+def _recount(their_forms: DataFrame, listings: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The counts of some gatherings, from all `their_forms`."""
     attendees = (
         with_current_ids(listings.join(their_forms, "submission_id"), corrections)
         .groupBy(GATHERING)

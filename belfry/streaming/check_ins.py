@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from belfry.functions.dates import utc_date, week_start
 from belfry.scratch import materialize
-from belfry.sources.tables import BUCKET, Table, bucket_of, id_bucket
+from belfry.sources.buckets import BUCKET, Bucketing
 from belfry.staging.people_system import CHECK_INS, PRIVATE_CHECK_IN_COLUMNS
 from belfry.staging.resources import DELIVERY_ORDER
 from belfry.streaming.runner import catch_up
 
 
-def upsert_check_ins(activity: DataFrame, folder: str) -> DataFrame:
+def upsert_check_ins(activity: DataFrame, folder: str, bucketing: Bucketing) -> DataFrame:
     """Bring the check-in fact in `folder` up to date, and return it with its load metadata."""
-    fact = Table(activity.sparkSession, f"{folder}/fact_check_ins", partition_by=BUCKET)
+    fact = bucketing.table(activity.sparkSession, f"{folder}/fact_check_ins")
     deliveries = (
         CHECK_INS.deliveries(activity)
         .drop(*PRIVATE_CHECK_IN_COLUMNS)
-        .withColumn(BUCKET, id_bucket(CHECK_INS.key))
+        .withColumn(BUCKET, bucketing.by_id(CHECK_INS.key))
     )
     catch_up(
         deliveries, folder, lambda batch, _: fact.upsert(batch, CHECK_INS.keys, DELIVERY_ORDER)
@@ -25,19 +25,19 @@ def upsert_check_ins(activity: DataFrame, folder: str) -> DataFrame:
     return fact.read().drop(BUCKET)
 
 
-def count_weekly_check_ins(activity: DataFrame, folder: str) -> DataFrame:
+def count_weekly_check_ins(activity: DataFrame, folder: str, bucketing: Bucketing) -> DataFrame:
     """Bring the distinct check-ins per week and event in `folder` up to date, and return them.
 
-    Each distinct sighting of a check-in is stored, and the quarters a batch touches are recounted.
+    Each distinct sighting of a check-in is stored, and the months a batch touches are recounted.
     """
-    seen = Table(activity.sparkSession, f"{folder}/sightings", partition_by=BUCKET)
-    weekly = Table(activity.sparkSession, f"{folder}/weekly_check_ins", partition_by=BUCKET)
+    seen = bucketing.table(activity.sparkSession, f"{folder}/sightings")
+    weekly = bucketing.table(activity.sparkSession, f"{folder}/weekly_check_ins")
     sighting = ["pco_check_in_id", "pco_event_id", "created_at"]
     week = week_start(utc_date("created_at"))
 
     def apply(batch: DataFrame, _: int) -> None:
         dated = batch.dropna(subset="created_at").distinct()
-        new = materialize(dated.withColumn(BUCKET, bucket_of(F.trunc(week, "quarter"))), "batch")
+        new = materialize(dated.withColumn(BUCKET, bucketing.by_month(week)), "batch")
         touched = seen.partitions_of(new)
         counts = (
             seen.insert_missing(new, sighting)

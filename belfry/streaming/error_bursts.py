@@ -2,11 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from belfry.functions.dates import utc_date
 from belfry.operators.sequences import merge_bursts
 from belfry.quality.monitoring import warnings_and_errors
+from belfry.scratch import materialize_measured
 from belfry.sources.tables import Table
 from belfry.staging.workbook import ERRORS
 from belfry.streaming.runner import catch_up
@@ -21,15 +23,19 @@ COUNTS = ["warnings", "errors"]
 def track_error_bursts(raw_errors: DataFrame, folder: str, gap: timedelta = BURST_GAP) -> DataFrame:
     """Bring the bursts in `folder` up to date, and return them.
 
-    Stored bursts are merged with the new lines, so a late line can join two of them. The table
-    holds at most one row per church, task and `gap`, however much is logged.
+    Stored bursts are merged with the new lines, so a late line can join two of them. They are
+    partitioned by the month in which they start. A batch reads the months of its lines, and as far
+    back from them as the longest burst so far could reach.
 
     Repeated lines count, so a replay cannot be told by its rows. The table remembers the number of
     the last batch instead, in the same step in which it takes that batch in.
     """
-    bursts = Table(raw_errors.sparkSession, f"{folder}/error_bursts")
+    bursts = Table(raw_errors.sparkSession, f"{folder}/error_bursts", "month", _month(timedelta()))
 
     def apply(lines: DataFrame, number: int) -> None:
+        notes = {"last_batch": -1, "longest_days": 0} | bursts.notes()
+        if notes["last_batch"] >= number:
+            return
         spans = lines.dropna(subset="logged_at").selectExpr(
             *SOURCE,
             "logged_at as started_at",
@@ -37,14 +43,26 @@ def track_error_bursts(raw_errors: DataFrame, folder: str, gap: timedelta = BURS
             "bigint(severity = 'warn') as warnings",
             "bigint(severity = 'error') as errors",
         )
+        months = None
         if bursts.exists():
-            stored = bursts.read()
-            if not stored.where(F.col("last_batch") >= number).isEmpty():
-                return
-            spans = spans.unionByName(stored.drop("last_batch"))
-        merged = merge_bursts(spans, SOURCE, gap, COUNTS)
-        bursts.replace(merged.withColumn("last_batch", F.lit(number)))
+            first, last = _month(-gap - timedelta(notes["longest_days"])), _month(gap)
+            in_reach = F.explode(F.sequence(first, last, F.expr("interval 1 month")))
+            months = [row[0] for row in spans.select(in_reach).distinct().collect()]
+            spans = spans.unionByName(bursts.read(months))
+        days = F.datediff(utc_date("ended_at"), utc_date("started_at")) + 1
+        merged, seen = materialize_measured(
+            merge_bursts(spans, SOURCE, gap, COUNTS),
+            "bursts",
+            longest_days=F.greatest(F.max(days), F.lit(notes["longest_days"])),
+        )
+        bursts.replace(merged, months, last_batch=number, **seen)
 
     lines = warnings_and_errors(ERRORS.stage(raw_errors)).select(*SOURCE, "logged_at", "severity")
     catch_up(lines, folder, apply)
-    return bursts.read().drop("last_batch")
+    return bursts.read()
+
+
+def _month(shift: timedelta) -> Column:
+    """The UTC month that it is `shift` after a span's start."""
+    shifted = F.unix_micros("started_at") + shift // timedelta(microseconds=1)
+    return F.trunc(utc_date(F.timestamp_micros(shifted)), "month")

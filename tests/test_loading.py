@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,15 +12,25 @@ from belfry.loading.exports import load_exports
 from belfry.loading.gatherings import GatheringStore
 from belfry.loading.headcounts import merge_headcounts
 from belfry.loading.history import FORM_HISTORY, ROSTER_HISTORY
+from belfry.loading.queries import incremental_gathering_refresh
 from belfry.loading.resources import Sync, land_files, refresh_lookups, sync_resources
 from belfry.loading.sheets import load_tabs, profile_tabs
 from belfry.sources.files import write_csv, write_json_lines
+from belfry.sources.folders import Folder
 from belfry.sources.raw import read_raw
 from belfry.sources.schemas import RESOURCE_ENVELOPE, SHEET_TABLES
 from belfry.staging.engagement_system import EXPORTS
 from tests.examples import one_village
 from tests.support import bag, by_key, frame, resource, rows_of, utc, write_tables
 
+AFTER_THE_LATE_FORM = [
+    ("V1", date(2026, 9, 1), 3, 3, 2, "unchanged"),
+    ("V1", date(2026, 9, 8), 2, 3, 1, "unchanged"),
+    ("V1", date(2026, 9, 15), 0, 4, 1, "restated"),
+    ("V1", date(2026, 9, 22), 1, 4, 1, "restated"),
+    ("V2", date(2026, 9, 9), 1, 0, 1, "new"),
+]
+
 
 def versions(spark, *records: tuple[str, int, int | None, int]):
     """Deliveries given as type, id, day of the update in January, and `total`."""
@@ -127,7 +138,7 @@ def test_a_late_form_restates_gatherings_it_does_not_mention(spark, tmp_path, mo
         forms = warehouse.form_keys.where((F.col("submission_id") == "late") == (batch == "late"))
         return store.apply(forms, warehouse.stage_attendance_log, batch)
 
-    def stop(*_) -> None:
+    def stop(*_, **notes) -> None:
         raise InterruptedError
 
     apply("early")
@@ -135,13 +146,38 @@ def test_a_late_form_restates_gatherings_it_does_not_mention(spark, tmp_path, mo
         patch.setattr(store.counts, "overwrite_keys", stop)
         apply("late")
     for _ in range(2):
-        assert rows_of(apply("late").orderBy("village_id", "gathering_date")) == [
-            ("V1", date(2026, 9, 1), 3, 3, 2, "unchanged"),
-            ("V1", date(2026, 9, 8), 2, 3, 1, "unchanged"),
-            ("V1", date(2026, 9, 15), 0, 4, 1, "restated"),
-            ("V1", date(2026, 9, 22), 1, 4, 1, "restated"),
-            ("V2", date(2026, 9, 9), 1, 0, 1, "new"),
-        ]
+        assert rows_of(apply("late").orderBy("village_id", "gathering_date")) == AFTER_THE_LATE_FORM
+
+
+def test_a_refresh_stopped_before_each_of_its_writes_in_turn_ends_like_a_clean_one(
+    spark, tmp_path, monkeypatch
+):
+    tables = one_village()
+    for form in tables["sheet_submissions"]:
+        form["submitted_at"] = "2026-02-01"
+    visit = {"submission_id": "late", "village_id": "V2", "gathering_date": "2026-09-09"}
+    tables["sheet_submissions"].append(visit | {"status": "processed"})
+    tables["sheet_attendance_log"].append(visit | {"person_local_id": "g", "attended_flag": "1"})
+    data_dir, output = write_tables(tmp_path / "raw", **tables), tmp_path / "output"
+    create_text, stops = Folder.create_text, set()
+
+    def stop_once_at_each_write(folder: Folder, name: str, text: str) -> None:
+        is_late = Table(spark, f"{output}/incremental/gatherings").exists()
+        columns = frozenset(field["name"] for field in json.loads(text)["schema"]["fields"])
+        if (is_late, columns) not in stops:
+            stops.add((is_late, columns))
+            raise InterruptedError
+        create_text(folder, name, text)
+
+    monkeypatch.setattr(Folder, "create_text", stop_once_at_each_write)
+    # Every attempt would stage the same forms and roster, so they share one warehouse.
+    monkeypatch.setattr("belfry.loading.queries.Warehouse", cache(Warehouse))
+    for _ in range(6):
+        with pytest.raises(InterruptedError):
+            incremental_gathering_refresh(spark, data_dir, str(output))
+    for _ in range(2):
+        counts = incremental_gathering_refresh(spark, data_dir, str(output))
+        assert sorted(rows_of(counts)) == AFTER_THE_LATE_FORM
 
 
 def test_roster_history_outlives_edits_and_a_cleared_workbook(spark, tmp_path):

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from belfry.scratch import materialize, shared_folder
+from belfry.sources import tables
+from belfry.sources.buckets import BUCKET, Bucketing
 from belfry.sources.files import read_csv, read_json_lines, write_csv, write_json_lines
 from belfry.sources.tables import Table
 from tests.support import bag, by_key, frame, rows_of, utc
@@ -64,6 +66,23 @@ def test_missing_rows_are_inserted_once_even_with_a_null_key(spark, table):
     assert by_key(table.read(), "key", "version") == {"a": 1, "b": 5, "c": 1, None: 9}
 
 
+def test_appends_compact_a_partition_that_has_too_many_folders(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 2)
+    untouched = table.read([2]).inputFiles()
+    for key in "de":
+        table.append(frame(spark, SCHEMA, [(key, 1, 1)]))
+    assert sorted(rows_of(table.read(), "key")) == list(zip("abcde"))
+    assert (len(table.read([1]).inputFiles()), table.read([2]).inputFiles()) == (1, untouched)
+
+
+def test_notes_last_and_another_bucketing_is_refused(spark, tmp_path):
+    rows = spark.range(1).withColumn(BUCKET, Bucketing().by_id("id"))
+    stored = Bucketing().table(spark, str(tmp_path)).replace(rows, cursor=5).append(rows)
+    assert stored.notes() == {"cursor": 5}
+    with pytest.raises(ValueError, match="load it anew"):
+        Bucketing(ids_per_range=7).table(spark, str(tmp_path)).append(rows)
+
+
 def test_dates_can_be_partitions(spark, tmp_path):
     rows = frame(spark, "day date, n int", [(date(2026, 1, 31), 1), (date.max, 2)])
     stored = Table(spark, str(tmp_path), partition_by="day").replace(rows)
