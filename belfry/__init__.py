@@ -1,8 +1,18 @@
 """Belfry: a membership, attendance and engagement warehouse for church networks, on Spark."""
 
-from belfry.plans.warehouse import Warehouse
+from belfry.plans.warehouse import Warehouse, publish_tables
 from belfry.session import build_session
 from belfry.settings import Settings
+from belfry.sources.buckets import Bucketing
 from belfry.sources.tables import Table
+from belfry.staging.views import publish_views
 
-__all__ = ["Settings", "Table", "Warehouse", "build_session"]
+__all__ = [
+    "Bucketing",
+    "Settings",
+    "Table",
+    "Warehouse",
+    "build_session",
+    "publish_tables",
+    "publish_views",
+]

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from belfry.functions.cells import WORKBOOK_ZONE
 from belfry.jobs import JOBS
 from belfry.loading.inbox import load_inbox
-from belfry.plans.queries import daily_warehouse_build, run_report
-from belfry.plans.warehouse import TABLES, Warehouse, stored_tables
+from belfry.plans.queries import build_and_test, daily_warehouse_build, run_report
+from belfry.plans.warehouse import TABLES, Warehouse, publish_tables
 from belfry.session import build_session
 from belfry.settings import DEFAULTS, Settings
 from belfry.sources.tables import Table
@@ -40,11 +40,12 @@ def _build(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
     raw = options.data or load_inbox(spark, options.inbox, f"{options.output}/raw")
     if options.only:
-        Warehouse(spark, raw, _settings(options), options.output).build(*options.only)
-        return 0
-    sizes = daily_warehouse_build(spark, raw, options.output, _settings(options))
-    sizes.orderBy("layer", "table_name").show(len(TABLES), truncate=False)
-    results = run_report(spark, options.output).read()
+        warehouse = Warehouse(spark, raw, _settings(options), options.output)
+        results = build_and_test(warehouse, options.only)
+    else:
+        sizes = daily_warehouse_build(spark, raw, options.output, _settings(options))
+        sizes.orderBy("layer", "table_name").show(len(TABLES), truncate=False)
+        results = run_report(spark, options.output).read()
     failed = results.where("not passed").orderBy("subject", "test").collect()
     for test in failed:
         print(f"FAILED {test['test']} on {test['subject']}: {test['failures']}")
@@ -61,10 +62,9 @@ def _run(options: argparse.Namespace) -> int:
 def _sql(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
     if options.data:
-        publish_views(spark, options.data)
+        publish_views(spark, options.data, options.lineage)
     if options.warehouse:
-        for name, table in stored_tables(spark, options.warehouse).items():
-            table.read().createOrReplaceTempView(name)
+        publish_tables(spark, options.warehouse)
     return _deliver(spark.sql(options.query), options)
 
 
@@ -110,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
         nargs="+",
         choices=TABLES,
         metavar="TABLE",
-        help="build just these tables and their inputs, without tests",
+        help="build and test just these tables and their inputs",
     )
     build.set_defaults(command=_build)
 
@@ -124,5 +124,6 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("query")
     sql.add_argument("--warehouse", help="warehouse folder whose tables the query may name")
     sql.add_argument("--data", help="folder of raw tables whose staging views the query may name")
+    sql.add_argument("--lineage", action="store_true", help="trace staged rows to their delivery")
     sql.set_defaults(command=_sql)
     return parser

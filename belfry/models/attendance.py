@@ -49,7 +49,7 @@ def logged_visits(forms: DataFrame, log: DataFrame) -> DataFrame:
     large the village is and however often its forms are sent.
     """
     listed = log.where("attended_flag").select("submission_id", "person_local_id")
-    return _as_visits(listed.join(forms, "submission_id"))
+    return as_visits(listed.join(forms, "submission_id"))
 
 
 def corrected_visits(visits: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def corrected_visits(visits: DataFrame, corrections: DataFrame) -> DataFrame:
     renamed = corrections.selectExpr(current_id).distinct()
     to_merge = lookup(moved, renamed, ["person_local_id"], "left_semi")
     untouched = lookup(moved, renamed, ["person_local_id"], "left_anti")
-    return untouched.unionByName(_as_visits(presence(to_merge)))
+    return untouched.unionByName(as_visits(presence(to_merge)))
 
 
 def presence(visits: DataFrame) -> DataFrame:
@@ -205,5 +205,6 @@ def fact_village_attendance(
     )
 
 
-def _as_visits(present: DataFrame) -> DataFrame:
+def as_visits(present: DataFrame) -> DataFrame:
+    """The compact form of attendance, from rows that say who was at which gathering."""
     return present.groupBy(MEMBER).agg(F.sort_array(F.collect_set("gathering_date")).alias("dates"))

@@ -5,6 +5,7 @@ Without an `output_dir` they use a new folder in the shared folder.
 
 import operator
 from collections.abc import Collection
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from belfry.session import concurrently
 from belfry.settings import DEFAULTS, Settings
 from belfry.sources.raw import RawTables
 from belfry.sources.tables import Table
+from belfry.staging.type_problems import quarantine
 from belfry.staging.views import publish_views
 
 # The attendance marts, each with the table that lists the people behind its figures.
@@ -45,19 +47,18 @@ def daily_warehouse_build(
     """Rebuild, store and test every table as of `settings.as_of`; return each one's row count.
 
     Failing tests do not hold tables back. They mark the stored `run_report` as an error.
+    Deliveries with values that had to be read as null are stored in `quality/quarantine`.
     """
     output_dir = output_folder(spark, output_dir)
     built = Warehouse(spark, data_dir, settings, output_dir)
-
-    def stage_and_test() -> list[suites.Outcome]:
-        publish_views(spark, data_dir)
-        return suites.run_tests(spark, suites.staging_tests(built))
-
-    def build_and_test() -> list[suites.Outcome]:
-        return suites.run_tests(spark, suites.warehouse_tests(built.build()))
-
-    staging, core = concurrently(spark, operator.call, [stage_and_test, build_and_test])
-    suites.record(staging + core, run_report(spark, output_dir), as_of=settings.as_of)
+    parts = [
+        built.build,
+        partial(publish_views, spark, data_dir),
+        partial(quarantine, spark, data_dir, output_dir),
+    ]
+    concurrently(spark, operator.call, parts)
+    outcomes = suites.run_tests([*suites.staging_tests(built), *suites.warehouse_tests(built)])
+    suites.record(outcomes, run_report(spark, output_dir), as_of=settings.as_of)
 
     def size(name: str) -> dict[str, str | int]:
         rows = built.named(name).count()
@@ -67,6 +68,14 @@ def daily_warehouse_build(
     return Table(spark, f"{output_dir}/quality/table_sizes").replace(sizes).read()
 
 
+def build_and_test(warehouse: Warehouse, names: Collection[str]) -> DataFrame:
+    """Build the named tables and their inputs, test just those, and return the stored results."""
+    warehouse.build(*names)
+    built = [name for name, step in TABLES.items() if step in warehouse.wanted]
+    report = Table(warehouse.spark, f"{warehouse.output_dir}/quality/selective_build_tests")
+    return suites.record(suites.run_tests(suites.table_tests(warehouse, built)), report)
+
+
 def village_attendance_build(
     spark: SparkSession,
     data_dir: RawTables,
@@ -90,7 +99,7 @@ def village_attendance_build(
 
     def store_offenders(name: str) -> suites.Outcome:
         stored = Table(spark, f"{output_dir}/quality/{name}").replace(assertions[name](built))
-        return suites.DataTest("assertion", name, stored.read()).run()
+        return suites.Outcome("assertion", name, stored.read().count())
 
     outcomes = concurrently(spark, store_offenders, assertions)
     suites.record(outcomes, Table(spark, f"{output_dir}/quality/attendance_assertions"))

@@ -4,7 +4,8 @@ from collections.abc import Callable
 from concurrent.futures import Future
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from belfry.scratch import materialize
 from belfry.session import concurrently
@@ -30,6 +31,7 @@ class Steps:
         self.data_dir = data_dir
         self.settings = settings
         self.output_dir = output_dir
+        self.wanted: set[Step] = set()
         self._results: dict[str, Future[DataFrame]] = {}
 
     def once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -54,6 +56,7 @@ class Steps:
     def together(self, *names: str) -> list[DataFrame]:
         """The results of several steps, computed side by side where they are independent."""
         not_started = [name for name in names if name not in self._results]
+        self.wanted.update(*(getattr(type(self), name).lineage for name in not_started))
         concurrently(self.spark, self.named, not_started)
         return [self.named(name) for name in names]
 
@@ -62,7 +65,8 @@ class Step:
     """`model` applied to `inputs`: other steps, or functions that take a value from the instance.
 
     A step is a lazy DataFrame unless it is `shared`. A shared one has several readers, and is
-    written to the shared folder so that they do not each compute it.
+    written to the shared folder so that they do not each compute it. A `shareable` one is written
+    there only if several of its readers are wanted by the time it is computed.
     """
 
     def __init__(
@@ -70,10 +74,18 @@ class Step:
         model: Callable[..., DataFrame],
         *inputs: "Step | Callable[[Steps], Any]",
         shared: bool = False,
+        shareable: bool = False,
     ) -> None:
         self.model = model
         self.inputs = inputs
         self.shared = shared
+        self.shareable = shareable
+        self.readers: set[Step] = set()
+        self.lineage: set[Step] = {self}
+        for source in inputs:
+            if isinstance(source, Step):
+                source.readers.add(self)
+                self.lineage |= source.lineage
 
     def __set_name__(self, owner: type, name: str) -> None:
         self.name = name
@@ -81,11 +93,13 @@ class Step:
     def __get__(self, steps: Steps | None, owner: type | None = None) -> DataFrame:
         if steps is None:
             return self
+        steps.wanted |= self.lineage
         return steps.once(self.name, lambda: self.keep(steps, self.model(*self._arguments(steps))))
 
     def keep(self, steps: Steps, rows: DataFrame) -> DataFrame:
         """What the readers of this step get for the model's `rows`."""
-        return materialize(rows, self.name) if self.shared else rows
+        is_reread = self.shareable and len(self.readers & steps.wanted) > 1
+        return materialize(rows, self.name) if self.shared or is_reread else rows
 
     def _arguments(self, steps: Steps) -> list[Any]:
         steps.together(*(source.name for source in self.inputs if isinstance(source, Step)))
@@ -95,10 +109,30 @@ class Step:
         ]
 
 
+class Shortcut(Step):
+    """What `derive` makes of `source` if that is wanted anyway; else the same rows, `otherwise`."""
+
+    def __init__(
+        self,
+        derive: Callable[[DataFrame], DataFrame],
+        source: Step,
+        otherwise: Step,
+        shared: bool = False,
+    ) -> None:
+        def choose(steps: Steps) -> DataFrame:
+            if source in steps.wanted:
+                return derive(steps.named(source.name))
+            return steps.named(otherwise.name)
+
+        super().__init__(choose, lambda steps: steps, shared=shared)
+        source.readers.add(self)
+
+
 class Published(Step):
     """A step that is stored in its `layer` whenever there is an `output_dir`.
 
-    The columns of `key` identify one of its rows.
+    The columns of `key` identify one of its rows. A large table is partitioned by the month of the
+    date that `dated_by` gives.
     """
 
     def __init__(
@@ -107,15 +141,20 @@ class Published(Step):
         *inputs: Step | Callable[[Steps], Any],
         key: list[str],
         layer: str = "core",
-        shared: bool = False,
+        dated_by: Callable[[], Column] | None = None,
+        **sharing: bool,
     ) -> None:
-        super().__init__(model, *inputs, shared=shared)
+        super().__init__(model, *inputs, **sharing)
         self.key = key
         self.layer = layer
+        self.dated_by = dated_by
 
     def table(self, spark: SparkSession, output_dir: str) -> Table:
         """The stored table within a warehouse folder."""
-        return Table(spark, f"{output_dir}/{self.layer}/{self.name}")
+        path = f"{output_dir}/{self.layer}/{self.name}"
+        if self.dated_by is None:
+            return Table(spark, path)
+        return Table(spark, path, "month", F.trunc(self.dated_by(), "month"))
 
     def keep(self, steps: Steps, rows: DataFrame) -> DataFrame:
         if steps.output_dir is None:

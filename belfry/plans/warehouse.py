@@ -1,10 +1,14 @@
 """The warehouse: which model makes each table, and from what."""
 
 from collections.abc import Callable
+from functools import partial
 from operator import attrgetter, methodcaller
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from belfry.functions.dates import utc_date
 from belfry.models import (
     activity,
     attendance,
@@ -18,7 +22,7 @@ from belfry.models import (
     villages,
 )
 from belfry.models.attendance import ATTENDANCE, GATHERING
-from belfry.plans.steps import Published, Step, Steps
+from belfry.plans.steps import Published, Shortcut, Step, Steps
 from belfry.sources.tables import Table
 from belfry.staging import engagement_system, people_system, workbook
 from belfry.staging.views import Source
@@ -34,9 +38,9 @@ def _raw(source: Source) -> Callable[[Steps], DataFrame]:
     return methodcaller("raw", source.table)
 
 
-def _staged(source: Source, without: tuple[str, ...] = ()) -> Step:
+def _staged(source: Source, without: tuple[str, ...] = (), shareable: bool = False) -> Step:
     """The typed view of a source."""
-    return Step(lambda raw: source.stage(raw).drop(*without), _raw(source))
+    return Step(lambda raw: source.stage(raw).drop(*without), _raw(source), shareable=shareable)
 
 
 def _kept(tab: Tab, shared: bool = False) -> Step:
@@ -44,10 +48,10 @@ def _kept(tab: Tab, shared: bool = False) -> Step:
     return Step(tab.kept, _raw(tab), shared=shared)
 
 
-def _records(source: Source, *key: str, without: tuple[str, ...] = ()) -> Published:
+def _records(source: Source, *key: str, without: tuple[str, ...] = (), **storage: Any) -> Published:
     """A core table that is just the current records of one source."""
     view = _staged(source, without)
-    return Published(view.model, *view.inputs, key=list(key))
+    return Published(view.model, *view.inputs, key=list(key), **storage)
 
 
 class Warehouse(Steps):
@@ -59,14 +63,14 @@ class Warehouse(Steps):
 
     # Staging views.
 
-    stage_people = _staged(people_system.PEOPLE)
-    stage_contacts = _staged(people_system.CONTACTS)
+    stage_people = _staged(people_system.PEOPLE, shareable=True)
+    stage_contacts = _staged(people_system.CONTACTS, shareable=True)
     stage_emails = _staged(people_system.EMAILS)
     stage_phone_numbers = _staged(people_system.PHONE_NUMBERS)
     stage_field_data = _staged(people_system.FIELD_DATA)
     stage_field_definitions = _staged(people_system.FIELD_DEFINITIONS)
     stage_campuses = _staged(people_system.CAMPUSES)
-    stage_es_users = _staged(engagement_system.USERS)
+    stage_es_users = _staged(engagement_system.USERS, shareable=True)
     stage_es_locations = _staged(engagement_system.LOCATIONS)
     stage_churches = _staged(workbook.CHURCHES)
     stage_villages = _staged(workbook.VILLAGES)
@@ -89,7 +93,10 @@ class Warehouse(Steps):
     fact_es_events = _records(engagement_system.EVENTS, "es_event_id")
     fact_headcounts = _records(people_system.HEADCOUNTS, "pco_headcount_id")
     fact_check_ins = _records(
-        people_system.CHECK_INS, "pco_check_in_id", without=people_system.PRIVATE_CHECK_IN_COLUMNS
+        people_system.CHECK_INS,
+        "pco_check_in_id",
+        without=people_system.PRIVATE_CHECK_IN_COLUMNS,
+        dated_by=partial(utc_date, "created_at"),
     )
 
     # These three small dimensions are stored as one table.
@@ -118,7 +125,8 @@ class Warehouse(Steps):
 
     person_keys = Step(identity.person_keys, stage_people, shared=True)
     user_keys = Step(identity.user_keys, stage_es_users, shared=True)
-    email_keys = Step(identity.email_keys, stage_emails, shared=True)
+    emails = Shortcut(methodcaller("where", "type = 'Email'"), stage_contacts, stage_emails)
+    email_keys = Step(identity.email_keys, emails, shared=True)
     shared_emails = Step(identity.shared_emails, email_keys, person_keys, user_keys)
     match_blocks = Step(identity.match_blocks, person_keys, shared_emails, dim_campus, shared=True)
     match_offers = Step(
@@ -164,10 +172,11 @@ class Warehouse(Steps):
     form_keys = Step(attendance.form_keys, valid_forms, shared=True)
     logged_people = Step(attendance.logged_people, stage_attendance_log, roster_corrections)
     resolve_attendance = Published(
-        attendance.resolve_attendance, form_keys, logged_people, key=ATTENDANCE
+        attendance.resolve_attendance, form_keys, logged_people, key=ATTENDANCE, shareable=True
     )
     logged_visits = Step(attendance.logged_visits, form_keys, stage_attendance_log, shared=True)
-    visits = Step(attendance.corrected_visits, logged_visits, roster_corrections, shared=True)
+    corrected_visits = Step(attendance.corrected_visits, logged_visits, roster_corrections)
+    visits = Shortcut(attendance.as_visits, resolve_attendance, corrected_visits, shared=True)
     presence = Step(attendance.presence, visits)
     linked_presence = Step(attendance.linked_presence, visits, roster_links)
     membership_windows = Published(
@@ -216,6 +225,7 @@ class Warehouse(Steps):
         visits,
         resolve_attendance,
         key=ATTENDANCE,
+        dated_by=partial(F.col, "gathering_date"),
     )
 
     # Marts.
@@ -294,3 +304,15 @@ def stored_tables(spark: SparkSession, output_dir: str) -> dict[str, Table]:
     """The tables that have been built into `output_dir`, by name."""
     tables = {name: published.table(spark, output_dir) for name, published in TABLES.items()}
     return {name: table for name, table in tables.items() if table.exists()}
+
+
+def publish_tables(spark: SparkSession, output_dir: str) -> list[str]:
+    """Register a view of each table in `output_dir` under its own name, and return the names.
+
+    A view keeps to the version that was current, so a build does not disturb a running analysis.
+    Publish again to move on to a newer one.
+    """
+    tables = stored_tables(spark, output_dir)
+    for name, table in tables.items():
+        table.read().createOrReplaceTempView(name)
+    return list(tables)

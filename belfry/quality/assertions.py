@@ -12,6 +12,15 @@ from belfry.quality.checks import repeated_keys
 # A paused or closed church may have lost its campus.
 STATUSES_NEEDING_CAMPUS = ("active", "not_built")
 
+LISTING = ["submission_id", "person_local_id"]
+ROLL_CALL = ["village_gathering_sk", "person_local_id"]
+
+# The assertions that only ask for a key of one table to be unique.
+GRAINS = {
+    "check_log_grain": ("stage_attendance_log", LISTING),
+    "check_attendance_grain": ("fact_village_attendance", ROLL_CALL),
+}
+
 
 def villages_without_campus(villages: DataFrame) -> DataFrame:
     """Villages that campus reports would miss, usually because a church name is misspelled."""
@@ -36,12 +45,12 @@ def attendance_outside_window(present: DataFrame, windows: DataFrame) -> DataFra
 
 def repeated_listings(log: DataFrame) -> DataFrame:
     """People whom the log lists more than once on a form, a sign that it was processed twice."""
-    return repeated_keys(log, ["submission_id", "person_local_id"])
+    return repeated_keys(log, LISTING)
 
 
 def repeated_roll_calls(roll: DataFrame) -> DataFrame:
     """People who are counted more than once at a gathering."""
-    return repeated_keys(roll, ["village_gathering_sk", "person_local_id"])
+    return repeated_keys(roll, ROLL_CALL)
 
 
 def overfull_gatherings(turnout: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from belfry.scratch import output_folder
 from belfry.settings import DEFAULTS, Settings
 from belfry.sources.raw import read_raw
 from belfry.sources.tables import Table
-from belfry.staging import people_system, workbook
-from belfry.staging.type_problems import with_type_problems
+from belfry.staging import workbook
+from belfry.staging.type_problems import GROWING_TABLES, quarantine
 from belfry.staging.views import staged
 
 # The UTC time of day at which the daily build starts, and against which freshness is judged.
@@ -34,16 +34,13 @@ STREAM_NAMES = {
     "es_locations": "'locations'",
 }
 
-# The resource tables that grow with every sync; the lookups arrive as whole snapshots.
-GROWING_TABLES = ("pco_people", "pco_activity")
-
 
 def staging_test_suite(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the tests declared on the staged workbook tabs, and store and return their results."""
     report = Table(spark, f"{output_folder(spark, output_dir)}/quality/staging_tests")
-    outcomes = suites.run_tests(spark, suites.staging_tests(Warehouse(spark, data_dir)))
+    outcomes = suites.run_tests(suites.staging_tests(Warehouse(spark, data_dir)))
     return _by_column(suites.record(outcomes, report))
 
 
@@ -53,7 +50,7 @@ def warehouse_test_suite(
     """Test the built tables' keys, required columns, references and attendance assertions."""
     built = _built(spark, data_dir, output_dir, settings)
     report = Table(spark, f"{built.output_dir}/quality/warehouse_tests")
-    outcomes = suites.run_tests(spark, suites.warehouse_tests(built))
+    outcomes = suites.run_tests(suites.warehouse_tests(built))
     return suites.record(outcomes, report).drop("run_status")
 
 
@@ -63,7 +60,7 @@ def column_test_suite(
     """Test every promise made about a column of a built core table or mart."""
     built = _built(spark, data_dir, output_dir, settings)
     report = Table(spark, f"{built.output_dir}/quality/column_tests")
-    outcomes = suites.run_tests(spark, suites.column_tests(built))
+    outcomes = suites.run_tests(suites.column_tests(built))
     return _by_column(suites.record(outcomes, report))
 
 
@@ -86,17 +83,10 @@ def check_resource_types(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The delivered JSON values that fail their casts. Their raw rows are put in quarantine."""
-    offenders = union_all(
-        with_type_problems(
-            read_raw(spark, data_dir, table),
-            [resource for resource in people_system.RESOURCES.values() if resource.table == table],
-        ).withColumn("source_table", F.lit(table))
-        for table in GROWING_TABLES
-    )
-    folder = f"{output_folder(spark, output_dir)}/quality"
-    quarantined = Table(spark, f"{folder}/quarantine").replace(offenders).read()
-    outcome = suites.DataTest("strict_types", "resources", quarantined).run()
-    suites.record([outcome], Table(spark, f"{folder}/type_tests"))
+    folder = output_folder(spark, output_dir)
+    quarantined = quarantine(spark, data_dir, folder)
+    outcome = suites.Outcome("strict_types", "resources", quarantined.count())
+    suites.record([outcome], Table(spark, f"{folder}/quality/type_tests"))
     return quarantined.select("*", F.inline("problems")).select(
         "source_table", "raw_id", "attribute", "type", "id", "problem", "bad_value"
     )

@@ -23,6 +23,10 @@ class Rule:
     def column(self) -> str:
         return self.subject.partition(".")[2]
 
+    @property
+    def tables(self) -> set[str]:
+        return {self.table, (self.references or self.subject).partition(".")[0]}
+
 
 def _key(subject: str) -> Rule:
     return Rule(subject, unique=True, required=True)

@@ -1,19 +1,23 @@
-"""Running many checks as one suite, and recording the outcome."""
+"""Running many checks as one suite, and recording the outcome.
+
+A suite is a single query that scans each table once. A row leaves one mark for every test that it
+concerns, under the key that the test compares, and all failures follow from counting the marks.
+"""
 
 import logging
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from belfry.operators.joins import union_all
 from belfry.plans.warehouse import TABLES, Warehouse
-from belfry.quality import checks
-from belfry.quality.assertions import ASSERTIONS
+from belfry.quality.assertions import ASSERTIONS, GRAINS
 from belfry.quality.rules import BUILD_RULES, COLUMN_RULES, STAGING_RULES, Rule
-from belfry.session import concurrently
 from belfry.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -29,35 +33,35 @@ class Outcome(NamedTuple):
 
 @dataclass(frozen=True)
 class DataTest:
-    """A check of some `kind` on a `subject`. The SQL `weight` gives each offender's failures."""
+    """A check of some `kind` on a `subject`, which concerns the `rows` where the SQL `given` holds.
+
+    Without a `key`, each such row is a failure. With one, each key that repeats is; or, given the
+    `parents` and their key column, each row whose key is not among theirs.
+    """
 
     kind: str
     subject: str
-    offenders: DataFrame
-    weight: str = "1"
-
-    def run(self) -> Outcome:
-        """Count the failures."""
-        failures = self.offenders.selectExpr(f"sum({self.weight})").collect()[0][0]
-        return Outcome(self.kind, self.subject, failures or 0)
+    rows: DataFrame
+    given: str = "true"
+    key: Sequence[str] = ()
+    parents: tuple[DataFrame, str] | None = None
 
 
 def tests_of(rules: Iterable[Rule], table: Callable[[str], DataFrame]) -> Iterator[DataTest]:
     """The tests that `rules` stand for, on the DataFrames that `table` finds by name."""
     for rule in rules:
-        column = rule.column
-        rows = table(rule.table).select(column)
+        rows, column, is_known = table(rule.table), rule.column, f"{rule.column} is not null"
         if rule.unique:
-            yield DataTest("unique", rule.subject, checks.repeated_keys(rows.dropna(), [column]))
+            yield DataTest("unique", rule.subject, rows, is_known, [column])
         if rule.required:
-            yield DataTest("not_null", rule.subject, checks.missing_values(rows, column))
+            yield DataTest("not_null", rule.subject, rows, f"{column} is null")
         if rule.allowed:
-            strays = checks.disallowed_values(rows, column, rule.allowed)
-            yield DataTest("accepted_values", rule.subject, strays)
+            is_stray = f"{column} not in ({', '.join(map(repr, rule.allowed))})"
+            yield DataTest("accepted_values", rule.subject, rows, is_stray)
         if rule.references:
             parent, key = rule.references.split(".")
-            orphans = checks.orphan_keys(rows, column, table(parent), key)
-            yield DataTest("relationships", rule.subject, orphans, weight="row_count")
+            parents = table(parent), key
+            yield DataTest("relationships", rule.subject, rows, is_known, [column], parents)
 
 
 def staging_tests(warehouse: Warehouse) -> Iterator[DataTest]:
@@ -68,11 +72,21 @@ def staging_tests(warehouse: Warehouse) -> Iterator[DataTest]:
 def warehouse_tests(warehouse: Warehouse) -> Iterator[DataTest]:
     """The tests of a build: the attendance assertions, the build rules and every table's key."""
     for name, offenders in ASSERTIONS.items():
-        yield DataTest("assertion", name, offenders(warehouse))
-    yield from tests_of(BUILD_RULES, warehouse.named)
-    for name, published in TABLES.items():
-        repeats = checks.repeated_keys(warehouse.named(name), published.key)
-        yield DataTest("unique_key", name, repeats)
+        if name in GRAINS:
+            table, key = GRAINS[name]
+            yield DataTest("assertion", name, warehouse.named(table), key=key)
+        else:
+            yield DataTest("assertion", name, offenders(warehouse))
+    yield from table_tests(warehouse, TABLES)
+
+
+def table_tests(warehouse: Warehouse, names: Iterable[str]) -> Iterator[DataTest]:
+    """The keys of the named tables, and the build rules that need no other table."""
+    names = list(names)
+    rules = (rule for rule in BUILD_RULES if rule.tables <= set(names))
+    yield from tests_of(rules, warehouse.named)
+    for name in names:
+        yield DataTest("unique_key", name, warehouse.named(name), key=TABLES[name].key)
 
 
 def column_tests(warehouse: Warehouse) -> Iterator[DataTest]:
@@ -80,9 +94,28 @@ def column_tests(warehouse: Warehouse) -> Iterator[DataTest]:
     return tests_of(COLUMN_RULES, warehouse.named)
 
 
-def run_tests(spark: SparkSession, tests: Iterable[DataTest]) -> list[Outcome]:
-    """Run every test, whatever the others find."""
-    return concurrently(spark, DataTest.run, tests)
+def run_tests(tests: Iterable[DataTest]) -> list[Outcome]:
+    """Run every test, whatever the others find. Tests on the same DataFrame share one scan."""
+    tests = list(tests)
+    marks: dict[DataFrame, list[str]] = defaultdict(list)
+    for number, test in enumerate(tests):
+        marks[test.rows].append(f"if({test.given}, {_mark(number, test.key, True)}, null)")
+        if test.parents:
+            marks[test.parents[0]].append(_mark(number, [test.parents[1]], False))
+    marked = (rows.selectExpr(f"inline(array({', '.join(own)}))") for rows, own in marks.items())
+    counts = (
+        union_all(marked)
+        .dropna(subset="test")
+        .groupBy("test", "key")
+        .agg(F.count_if("is_own").alias("own"), F.bool_and("is_own").alias("lacks_parent"))
+        .groupBy("test")
+        .agg(F.expr("count_if(own > 1)"), F.expr("sum(if(lacks_parent, own, 0))"))
+    )
+    failures = dict.fromkeys(range(len(tests)), 0)
+    for number, repeated_keys, offending_rows in counts.collect():
+        wants_unique = tests[number].key and not tests[number].parents
+        failures[number] = repeated_keys if wants_unique else offending_rows
+    return [Outcome(test.kind, test.subject, failures[number]) for number, test in enumerate(tests)]
 
 
 def record(outcomes: list[Outcome], report: Table, **about_run: object) -> DataFrame:
@@ -103,3 +136,8 @@ def record(outcomes: list[Outcome], report: Table, **about_run: object) -> DataF
     if failed:
         logger.error("%d of %d data tests failed; see %s", len(failed), len(outcomes), report.path)
     return report.read()
+
+
+def _mark(test: int, key: Sequence[str], is_own: bool) -> str:
+    values = ", ".join(f"string({column})" for column in key or ["null"])
+    return f"struct({test} as test, array({values}) as key, {is_own} as is_own)"

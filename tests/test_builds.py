@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from belfry import Table, Warehouse
+from belfry import Table, Warehouse, publish_tables
 from belfry.cli import TESTS_FAILED, main
 from belfry.loading.exports import CSV_FEEDS
 from belfry.models.queries import mart_attendance_trends, person_monthly_snapshot
@@ -46,6 +46,7 @@ def test_a_clean_network_goes_from_files_to_sql(spark, tmp_path, capsys):
 def test_stored_tables_are_tested_as_they_are(spark, tmp_path):
     data_dir, output = write_tables(tmp_path / "raw", **one_village()), str(tmp_path / "warehouse")
     roll = Warehouse(spark, data_dir, output_dir=output).build().fact_village_attendance
+    assert all("/month=2026-09-01/" in file for file in roll.inputFiles())
     TABLES["fact_village_attendance"].table(spark, output).append(roll.limit(1))
     failed = warehouse_test_suite(spark, data_dir, output).where("not passed")
     assert by_key(failed, "subject", "failures") == {
@@ -98,6 +99,17 @@ def test_a_stopped_selective_build_restarts_and_leaves_other_tables_alone(
     assert Table(spark, f"{output}/quality/check_rate_bounds").read().count() == 0
 
 
+def test_a_selective_build_tests_what_it_built_and_can_be_queried_by_name(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path / "raw", sheet_villages=[{"village_id": "V9"}])
+    output = str(tmp_path / "warehouse")
+    status = main(["build", "--data", data_dir, "--output", output, "--only", "dim_village"])
+    assert status == TESTS_FAILED
+    assert capsys.readouterr().out == "FAILED not_null on dim_village.church_code: 1\n"
+    session = spark.newSession()
+    assert publish_tables(session, output) == ["dim_village"]
+    assert rows_of(session.sql("select village_id from dim_village")) == [("V9",)]
+
+
 def test_the_village_mart_alone_needs_neither_people_nor_members(spark, tmp_path):
     data_dir, output = write_tables(tmp_path / "raw", **one_village()), str(tmp_path / "warehouse")
     raw = {table: read_raw(spark, data_dir, table) for table in [*SHEET_TABLES, "pco_lookups"]}

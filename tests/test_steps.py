@@ -2,7 +2,7 @@
 
 import pytest
 
-from belfry.plans.steps import Step, Steps
+from belfry.plans.steps import Shortcut, Step, Steps
 
 
 def diamond(spark, source) -> Steps:
@@ -39,3 +39,17 @@ def test_a_failed_input_is_not_tried_again_by_each_of_its_readers(spark):
     with pytest.raises(OSError, match="unreadable"):
         diamond(spark, source).named("bottom")
     assert calls == ["top"]
+
+
+def test_a_shortcut_is_taken_and_its_source_stored_only_if_both_are_wanted(spark):
+    class Numbers(Steps):
+        detailed = Step(lambda: spark.range(3), shareable=True)
+        plain = Step(lambda: spark.range(2))
+        some = Shortcut(lambda rows: rows.where("id < 2"), detailed, otherwise=plain)
+        both = Step(lambda one, other: one.union(other), some, detailed)
+
+    alone, together = Numbers(spark, {}), Numbers(spark, {})
+    assert alone.some is alone.plain
+    assert not alone.detailed.inputFiles()
+    assert together.both.count() == 5
+    assert together.some.inputFiles() == together.detailed.inputFiles() != []
