@@ -1,4 +1,4 @@
-"""BagMinHash (Ertl, 2018): signatures whose slots agree with the weighted Jaccard similarity's odds.
+"""BagMinHash (Ertl, 2018): signatures that estimate weighted Jaccard similarity without bias.
 
 Weights are discretized into unit levels, which loses nothing for counts: a shingle that occurs `w`
 times owns the levels 1 to `w`. Every level of every shingle has a Poisson process of rate one,

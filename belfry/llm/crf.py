@@ -22,7 +22,7 @@ _LARGEST_SCORE = 50
 
 @dataclass(frozen=True)
 class Crf:
-    """Weights of the `features` (64-bit hashes) seen on tokens that were in; others weigh nothing."""
+    """Weights of the `features` (hashes) seen on tokens that were in; others weigh nothing."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -68,7 +68,7 @@ def fit_crf(
 def forward_backward(
     evidence: np.ndarray, bonds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """The probability that each token is in, that its predecessor is too, and the log partition sum.
+    """The chance that each token is in, that the one before is too, and the log partition sum.
 
     `bonds[i]` ties token `i` to the one before it.
     """

@@ -48,12 +48,12 @@ def schedules_in_turn(docs: DataFrame, schedules: Sequence[Sequence[float]]) ->
 
 
 def plan_mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget()) -> DataFrame:
-    """Add to each row its `size` in words, its source's `source_size` and `target`, and `positions`.
+    """Add each row's `size` in words, its source's `source_size` and `target`, and `positions`.
 
     `positions` has one training position for each use of the document, and may be empty. A source's
     uses add up to its target to within half of its longest document.
 
-    `schedules` has one row per `source`, with at least two `weights`, none negative. The null source
+    `schedules` has a row per `source` with at least two `weights`, none negative. The null source
     is a source like any other; one without a schedule has the target 0. A text that is null or has
     no words is never used. Repeated rows are separate documents. The plan depends on the rows and
     the seed alone, not on how they are partitioned.

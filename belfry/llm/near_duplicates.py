@@ -59,8 +59,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """For each row: its `doc_id`, its class's least `doc_id` as `class_id`, and the `class_size`.
 
     Words are runs of anything but ASCII white space and compare exactly. A text with fewer words
-    than a shingle is linked only to texts of the same words, so null and empty texts form one class.
-    Repeated rows each get a row and each count. A null `doc_id` never names a class that has another.
+    than a shingle is linked only to texts of the same words, so null and empty texts are one class.
+    Repeated rows each get a row and each count. `class_id` is null only if all the class's ids are.
     """
     rows = _classified_rows(docs, similarity)
     classes = rows.groupBy("component").agg(

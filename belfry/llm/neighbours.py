@@ -4,8 +4,8 @@ The tree is fitted on a bounded sample, and every row is then filed under a leaf
 the leaves are cut into shards of equal size, so that a crowded leaf spans many shards. A query is
 sent to the shards of the leaves it visits, where queries meet rows in blocks of bounded size.
 
-Rows are `vec_id` and `embedding`. A row takes no part if its id is null, or its vector is null, zero,
-holds a null or non-finite component, or is not of the commonest length. Of rows that share a
+Rows are `vec_id` and `embedding`. A row takes no part if its id is null, or its vector is null,
+zero, holds a null or non-finite component, or is not of the commonest length. Of rows that share a
 `vec_id`, only the greatest vector takes part.
 """
 

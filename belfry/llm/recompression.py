@@ -98,7 +98,7 @@ def _consulting(symbols: Symbols, previous: np.ndarray, following: np.ndarray) -
 
 
 def _merge(symbols: Symbols, joins_next: np.ndarray) -> tuple[Symbols, np.ndarray, np.ndarray]:
-    """Groups of joined symbols, under their first member's name, and their first and last places."""
+    """Groups of joined symbols, named as their first member, and their first and last places."""
     borders = np.flatnonzero(np.concatenate([[True], ~joins_next, [True]]))
     firsts, lasts = borders[:-1], borders[1:] - 1
     merged = Symbols(

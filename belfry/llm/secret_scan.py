@@ -151,7 +151,7 @@ def window_entropies(string: str, window: int) -> Iterator[float]:
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
-    """Add `secrets`, the list of findings in each whole text: `kind`, `start`, `end`, `value_start`.
+    """Add `secrets`, the findings in each whole text: `kind`, `start`, `end`, `value_start`.
 
     Every row is kept, repeated ones too. A null or empty text has an empty list.
     """

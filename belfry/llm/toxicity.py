@@ -1,6 +1,6 @@
 """Tagging toxic spans with a conditional random field, and scoring documents by its marginals.
 
-The tagger learns from texts whose toxic `spans` are marked. Where only whole documents are labelled,
+The tagger learns from texts whose toxic `spans` are marked. Where only documents are labelled,
 `mark_cue_words` derives such spans first. Tagging reads each document once and shuffles nothing.
 
 A token is a run of letters, digits and combining marks, compared without regard to case. Offsets

@@ -59,11 +59,11 @@ def judge_urls(
     """Add to each row its `url`'s `host`, `path`, listed `rule`, `verdict` and best mined rule.
 
     The longest listed rule that fits decides, a block winning a tie. Failing that the `mined_rule`
-    with the greatest `confidence` decides, and failing that the URL is allowed. Rules are mined from
-    `labels` (`url`, `verdict`), or by default from the pages that the list decides.
+    with the greatest `confidence` decides, and failing that the URL is allowed. Rules are mined
+    from `labels` (`url`, `verdict`), or by default from the pages that the list decides.
 
-    A URL that is null or has no `://` has an empty host and path, and is allowed. Every row is kept,
-    repeated ones too.
+    A URL that is null or has no `://` has an empty host and path, and is allowed. Every row is
+    kept, repeated ones too.
     """
     url = F.coalesce("url", F.lit(""))
     rows = pages.select(

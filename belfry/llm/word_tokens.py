@@ -1,4 +1,4 @@
-"""Splitting many texts into word tokens with code point offsets, and describing them for a tagger."""
+"""Splitting texts into word tokens with code point offsets, and describing them for a tagger."""
 
 import sys
 from functools import cache
