@@ -5,17 +5,14 @@ that are both in. With features for a chain's first and last token, that express
 matrix. Chains lie end to end, with no bond between them, so they are all solved together.
 """
 
-from collections import deque
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_STEPS = 200
-_REMEMBERED_STEPS = 10
-_TOLERANCE = 1e-5
+from belfry.llm.fitting import minimize
+
 # Scores stay within this of zero, where a probability already rounds to 0 or 1.
 _LARGEST_SCORE = 50
 
@@ -61,7 +58,7 @@ def fit_crf(
         misfit = log_total - evidence[tags].sum() - bond * both_tagged
         return misfit + (penalties * away**2).sum() / 2, gradient + penalties * away
 
-    best = _minimize(loss, prior)
+    best = minimize(loss, prior)
     return Crf(known, best[:-2], *best[-2:].tolist())
 
 
@@ -110,32 +107,3 @@ def _places(features: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Where each feature stands among the `known`, or just past them."""
     found = pc.index_in(features.ravel(), value_set=pa.array(known, pa.uint64()))
     return found.fill_null(len(known)).to_numpy().reshape(features.shape)
-
-
-def _minimize(
-    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
-) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search, for a strictly convex `loss`."""
-    history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_REMEMBERED_STEPS)
-    value, gradient = loss(point)
-    for _ in range(_STEPS):
-        direction, shares = -gradient, []
-        for step, change, curvature in reversed(history):
-            shares.append((step * direction).sum() / curvature)
-            direction = direction - shares[-1] * change
-        if history:
-            direction = direction * history[-1][2] / (history[-1][1] ** 2).sum()
-        for (step, change, curvature), share in zip(history, reversed(shares), strict=True):
-            direction = direction + (share - (change * direction).sum() / curvature) * step
-
-        step = direction / max(1.0, np.abs(direction).max() / 2)
-        new_value, new_gradient = loss(point + step)
-        while new_value > value + 1e-4 * (gradient * step).sum() and np.abs(step).max() > 1e-9:
-            step = step / 2
-            new_value, new_gradient = loss(point + step)
-        if value - new_value <= _TOLERANCE * abs(value):
-            break
-        change = new_gradient - gradient
-        history.append((step, change, (step * change).sum()))
-        point, value, gradient = point + step, new_value, new_gradient
-    return point

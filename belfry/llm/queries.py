@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from belfry.llm import bpe, curriculum, neighbours, secret_scan, token_store, toxicity
-from belfry.llm.crf import Crf
 from belfry.llm.near_duplicates import duplicate_classes
 from belfry.llm.repeats import remove_repeats
 from belfry.llm.segments import vocabulary_path
 from belfry.llm.url_rules import ALLOW, BLOCK, ListedRule, judge_urls
-from belfry.scratch import materialize, scratch_path
+from belfry.scratch import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -64,10 +63,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_tagger(docs: DataFrame, labels: DataFrame) -> Crf:
+def toxicity_tagger(docs: DataFrame, labels: DataFrame) -> toxicity.Tagger:
     """A tagger learned from document labels, with a fifth of them held out for evaluation."""
-    sample = toxicity.sample_labelled(docs, labels.where(~_is_held_out()))
-    return toxicity.fit_tagger(materialize(toxicity.mark_cue_words(sample), "marked"))
+    return toxicity.learn_from_labels(docs, labels.where(~_is_held_out()))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ A token is a run of letters, digits and combining marks, compared without regard
 count code points, and ends are exclusive.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from belfry.llm import arrays
 from belfry.llm.crf import Crf, fit_crf
+from belfry.llm.fitting import fit_logistic, logistic
 from belfry.llm.texts import whole_text
 from belfry.llm.word_tokens import TEMPLATES, WordTokens
 from belfry.llm.workers import map_rows, map_values
@@ -28,6 +31,8 @@ THRESHOLD = 0.5
 
 # A token's own word is trusted far more than its other features.
 _PENALTIES = np.array([0.01 if template == "word" else 1.0 for template in TEMPLATES])
+_SCORE_PENALTY = 0.2
+_STEM = TEMPLATES.index("stem")
 _CHAIN_TOKENS = 16
 # The share of a cue word's uses that is expected to lie in documents labelled toxic.
 _CUE_PURITY = 0.95
@@ -35,7 +40,26 @@ _CUE_PURITY = 0.95
 _SPANS = "array<struct<start: int, end: int>>"
 
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> DataFrame:
+@dataclass(frozen=True)
+class Tagger:
+    """A random field over tokens, and how its marginals add up to a document's score.
+
+    The score is the logistic function of `score_weights` times 1 and the document's three greatest
+    marginals, so that length alone neither raises nor dilutes it. Until the weights are calibrated,
+    one token that is more likely toxic than not makes the document so.
+    """
+
+    crf: Crf
+    score_weights: tuple[float, ...] = (-4.0, 8.0, 4.0, 4.0)
+
+
+def learn_from_labels(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> Tagger:
+    """Sample labelled documents, mark their cue words, fit a tagger and calibrate its scores."""
+    marked = materialize(mark_cue_words(sample_labelled(docs, labels, per_class)), "marked")
+    return calibrate(fit_tagger(marked), marked)
+
+
+def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """`text` and `toxic` of at most `per_class` toxic and as many clean documents, chosen by hash.
 
     `labels` has `doc_id` and `toxic` (0 or 1). Null labels are ignored, and a document with both
@@ -54,82 +78,94 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -
 def mark_cue_words(labelled: DataFrame, max_cues: int = 10_000) -> DataFrame:
     """Add `spans` to rows of `text` and boolean `toxic`: in toxic texts, the uses of cue words.
 
-    A cue is a word that keeps to toxic texts too well for chance, given how many words are at least
-    as common and so could have been as lucky. The `max_cues` with most evidence are used.
+    A cue is a word or stem that keeps to toxic texts too well for chance, given how many are at
+    least as common and so could have been as lucky. The `max_cues` with most evidence are used.
     """
     cues = _cue_words(labelled, max_cues)
 
     def mark(texts: pa.Array) -> pa.Array:
         tokens = WordTokens(texts)
-        return tokens.spans(np.isin(tokens.words, cues))
+        return tokens.spans(np.isin(tokens.words, cues) | np.isin(tokens.stems, cues))
 
     toxic_text = F.when(F.col("toxic"), whole_text()).otherwise("")
     return labelled.withColumn("spans", map_values(labelled.sparkSession, toxic_text, mark, _SPANS))
 
 
-def fit_tagger(marked: DataFrame, chains_per_kind: int = 8000) -> Crf:
+def fit_tagger(marked: DataFrame, chains_per_kind: int = 6000) -> Tagger:
     """Learn from rows of `text` and toxic `spans`; a token is toxic if it starts within a span.
 
-    The texts are cut into chains of 16 tokens. The fit uses at most `chains_per_kind` chains
-    with a toxic token and as many without, chosen by hash. Null spans mark nothing, and with
-    nothing marked the tagger finds nothing.
+    The texts are cut into chains of 16 tokens. The fit uses at most `chains_per_kind`, chosen by
+    hash, of each of three kinds: those with a toxic token, those that use such a token's stem
+    harmlessly, and the rest. Null spans mark nothing; with nothing marked the tagger finds nothing.
     """
+    rows = marked.select(whole_text().alias("text"), F.col("spans").cast(_SPANS))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_chains(batch["text"], batch["spans"]) for batch in batches)
+    def sample(kind: str, toxic_stems: np.ndarray) -> pa.Table:
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            chains = (_chains(batch["text"], batch["spans"], toxic_stems) for batch in batches)
+            return (some.filter(pc.equal(some["kind"], kind)) for some in chains)
+
+        schema = "kind string, ticket long, tags array<boolean>, features array<long>"
+        in_order = map_rows(rows, cut, schema).orderBy("ticket", "features", "tags")
+        return in_order.limit(chains_per_kind).toArrow()
+
+    toxic = sample("toxic", np.zeros(0, np.uint64))
+    features, tags, _ = _as_arrays(toxic)
+    others = (sample(kind, np.unique(features[_STEM, tags])) for kind in ("harmless use", "plain"))
+    return Tagger(fit_crf(*_as_arrays(pa.concat_tables([toxic, *others])), _PENALTIES))
 
-    rows = marked.select(whole_text().alias("text"), F.col("spans").cast(_SPANS))
-    chains = map_rows(rows, cut, "ticket long, tags array<boolean>, features array<long>")
-    has_toxic = F.array_contains("tags", True)
-    sample = pa.concat_tables(
-        chains.where(kind).orderBy("ticket", "features").limit(chains_per_kind).toArrow()
-        for kind in (has_toxic, ~has_toxic)
-    )
-    features = pc.list_flatten(sample["features"]).to_numpy().view(np.uint64)
-    return fit_crf(
-        features.reshape(-1, len(TEMPLATES)).T,
-        pc.list_flatten(sample["tags"]).to_numpy().astype(bool),
-        arrays.offsets_of(pc.list_value_length(sample["tags"]).to_numpy()),
-        _PENALTIES,
-    )
 
+def calibrate(tagger: Tagger, labelled: DataFrame) -> Tagger:
+    """Fit the score to a bounded sample of `text` and `toxic`, such as `sample_labelled` gives."""
+    inputs = _toxicity(labelled, tagger).inputs.alias("inputs")
+    sample = labelled.dropna(subset="toxic").select("toxic", inputs).toArrow()
+    prior = np.array(tagger.score_weights)
+    inputs = pc.list_flatten(sample["inputs"]).to_numpy().reshape(-1, len(prior))
+    weights = fit_logistic(inputs, sample["toxic"].to_numpy(), prior, _SCORE_PENALTY)
+    return replace(tagger, score_weights=tuple(weights.tolist()))
 
-def score_toxicity(docs: DataFrame, tagger: Crf) -> DataFrame:
+
+def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add `toxicity` for each whole text, with the fields `score`, `toxic_tokens` and `spans`.
 
-    `score` is the greatest marginal probability of any token, so that length alone neither raises
-    nor dilutes it. `toxic_tokens` is the sum of the marginals, and `spans` are the runs of tokens
-    whose marginal reaches `THRESHOLD`. A text that is null or has no tokens scores 0. Every row is
-    kept, repeated ones too.
+    `score` runs from 0 to 1. `toxic_tokens` is the sum of the marginals, and `spans` are the runs
+    of tokens whose marginal reaches `THRESHOLD`. A text that is null or has no tokens scores 0.
+    Every row is kept, repeated ones too.
     """
-    return docs.withColumn("toxicity", _toxicity(docs, tagger))
+    return docs.withColumn("toxicity", _toxicity(docs, tagger).dropFields("inputs"))
 
 
-def drop_toxic(docs: DataFrame, tagger: Crf) -> DataFrame:
+def drop_toxic(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """The rows whose text scores below `THRESHOLD`, unchanged; null and empty texts stay."""
     return docs.where(_toxicity(docs, tagger).score < THRESHOLD)
 
 
-def _toxicity(docs: DataFrame, tagger: Crf) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+def _toxicity(docs: DataFrame, tagger: Tagger) -> Column:
+    shared = docs.sparkSession.sparkContext.broadcast(tagger.crf)
+    weights = np.array(tagger.score_weights)
 
     def tag(texts: pa.Array) -> pa.Array:
         tokens = WordTokens(texts)
         marginals = shared.value.marginals(tokens.features(), tokens.offsets)
-        scores = np.zeros(len(texts))
-        np.maximum.at(scores, tokens.owners, marginals)
-        expected = np.bincount(tokens.owners, marginals, len(texts)).astype(float)
-        return pa.StructArray.from_arrays(
-            [scores, expected, tokens.spans(marginals >= THRESHOLD)],
-            ["score", "toxic_tokens", "spans"],
-        )
-
-    result_type = f"struct<score: double, toxic_tokens: double, spans: {_SPANS}>"
+        inputs = np.zeros((len(texts), len(weights)))
+        for own, (first, past) in zip(inputs, itertools.pairwise(tokens.offsets), strict=True):
+            greatest = np.sort(marginals[first:past])[: -len(weights) : -1]
+            own[: 1 + len(greatest)] = 1, *greatest
+        scores = logistic(inputs @ weights) * (np.diff(tokens.offsets) > 0)
+        fields = {
+            "score": scores,
+            "toxic_tokens": np.bincount(tokens.owners, marginals, len(texts)).astype(float),
+            "spans": tokens.spans(marginals >= THRESHOLD),
+            "inputs": arrays.list_array(np.arange(len(texts) + 1) * len(weights), inputs.ravel()),
+        }
+        return pa.StructArray.from_arrays(fields.values(), list(fields))
+
+    result_type = f"score double, toxic_tokens double, spans {_SPANS}, inputs array<double>"
     return map_values(docs.sparkSession, whole_text(), tag, result_type)
 
 
 def _cue_words(labelled: DataFrame, max_cues: int) -> np.ndarray:
-    """The hashes of the cue words.
+    """The hashes of the cue words and stems.
 
     Uses of a word that share the two tokens before it, or the two after it, count as one. Otherwise
     every rare word of a much-copied toxic text would look like a cue.
@@ -139,7 +175,7 @@ def _cue_words(labelled: DataFrame, max_cues: int) -> np.ndarray:
         for batch in batches:
             tokens = WordTokens(batch["text"])
             around = [tokens.neighbours(step) for step in (-2, -1, 1, 2)]
-            yield pa.record_batch(
+            uses = pa.record_batch(
                 {
                     "word": tokens.words.view(np.int64),
                     "toxic": batch["toxic"].take(tokens.owners),
@@ -147,6 +183,9 @@ def _cue_words(labelled: DataFrame, max_cues: int) -> np.ndarray:
                     "after": arrays.combine(*around[2:]).astype(np.int32),
                 }
             )
+            yield uses
+            stems = uses.set_column(0, "word", pa.array(tokens.stems.view(np.int64)))
+            yield stems.filter(tokens.stems != tokens.words)
 
     texts = labelled.select(whole_text().alias("text"), "toxic").dropna()
     uses = map_rows(texts, list_uses, "word long, toxic boolean, before int, after int")
@@ -172,17 +211,30 @@ def _cue_words(labelled: DataFrame, max_cues: int) -> np.ndarray:
     return strongest.select("word").toArrow()["word"].to_numpy().view(np.uint64)
 
 
-def _chains(texts: pa.Array, spans: pa.Array) -> pa.RecordBatch:
-    """Short chains of tagged tokens, each with a random `ticket` that depends on its words."""
+def _chains(texts: pa.Array, spans: pa.Array, toxic_stems: np.ndarray) -> pa.RecordBatch:
+    """Short chains of tagged tokens, each with its `kind` and a `ticket` hashed from its words."""
     tokens = WordTokens(texts)
     features, tags = tokens.features(), tokens.start_within(spans)
     place_in_text = np.arange(len(tags)) - tokens.offsets[tokens.owners]
     firsts = np.flatnonzero(place_in_text % _CHAIN_TOKENS == 0)
     cuts = np.append(firsts, len(tags))
+    has_toxic_stem = np.isin(features[_STEM], toxic_stems)
+    signs = [np.logical_or.reduceat(sign, firsts) for sign in (tags, has_toxic_stem)]
     return pa.record_batch(
         {
+            "kind": pa.array(np.select(signs, ["toxic", "harmless use"], "plain"), pa.string()),
             "ticket": arrays.scramble(np.add.reduceat(features[0], firsts)).view(np.int64),
             "tags": arrays.list_array(cuts, tags),
             "features": arrays.list_array(cuts * len(features), features.T.ravel().view(np.int64)),
         }
     )
+
+
+def _as_arrays(chains: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features, tags and offsets of the chains' tokens."""
+    features = pc.list_flatten(chains["features"]).to_numpy().view(np.uint64)
+    return (
+        features.reshape(-1, len(TEMPLATES)).T,
+        pc.list_flatten(chains["tags"]).to_numpy().astype(bool),
+        arrays.offsets_of(pc.list_value_length(chains["tags"]).to_numpy()),
+    )

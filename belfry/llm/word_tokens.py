@@ -10,9 +10,9 @@ import regex
 
 from belfry.llm import arrays
 
-TEMPLATES = ("word", "prefix", "suffix", "previous", "next")
+TEMPLATES = ("word", "stem", "suffix", "previous", "next")
 
-_PREFIX_LETTERS, _SUFFIX_LETTERS = 5, 3
+_STEM_LETTERS, _SUFFIX_LETTERS = 5, 3
 
 
 class WordTokens:
@@ -20,6 +20,7 @@ class WordTokens:
 
     Attributes:
         words: A hash of each token that ignores case.
+        stems: A hash of the first letters of a longer token; for a short one, its word.
         owners: The number of each token's text.
         offsets: Where each text's tokens begin among all tokens, and where the last text's end.
     """
@@ -32,12 +33,15 @@ class WordTokens:
         self._starts, self._ends, self.offsets = arrays.runs(self._letters != 0, self._limits)
         self.owners = arrays.owners(self.offsets)
         self.words = self._hash(self._starts, self._ends)
+        longer = np.flatnonzero(self._ends - self._starts > _STEM_LETTERS)
+        self.stems = self.words.copy()
+        self.stems[longer] = ~self._hash(self._starts[longer], self._starts[longer] + _STEM_LETTERS)
 
     def features(self) -> np.ndarray:
         """One row of hashes for each of `TEMPLATES`, with a column for each token."""
         values = [
             self.words,
-            self._hash(self._starts, np.minimum(self._starts + _PREFIX_LETTERS, self._ends)),
+            self.stems,
             self._hash(np.maximum(self._ends - _SUFFIX_LETTERS, self._starts), self._ends),
             self.neighbours(-1),
             self.neighbours(1),

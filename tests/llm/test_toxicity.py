@@ -9,7 +9,14 @@ import pytest
 
 from belfry.llm import toxicity
 from belfry.llm.crf import fit_crf, forward_backward
-from tests.llm.corpus import assert_clashing_survive, documents, odd_rows, prose, words
+from tests.llm.corpus import (
+    assert_clashing_survive,
+    documents,
+    odd_rows,
+    physical_plan,
+    prose,
+    words,
+)
 from tests.support import bag, by_key, frame, rows_of
 
 # Insults made up for the tests.
@@ -31,8 +38,7 @@ def tagger(spark):
     rows += [(n, f"{insulting(0)} a rarity of ours {n}") for n in range(300, 600, 6)]
     labels = [(n, int(n % 6 == 0)) for n, _ in rows] + [(None, 1), (1, None), (0, 0), (-3, 0)]
     labels = frame(spark, "doc_id long, toxic int", labels)
-    sample = toxicity.sample_labelled(documents(spark, rows + odd_rows()), labels)
-    return toxicity.fit_tagger(toxicity.mark_cue_words(sample))
+    return toxicity.learn_from_labels(documents(spark, rows + odd_rows()), labels)
 
 
 @pytest.mark.parametrize("length", [1, 2, 5, 8])
@@ -70,6 +76,7 @@ def test_offsets_are_code_points_and_length_dilutes_nothing(spark, tagger):
     assert found[1][1] == [{"start": 6, "end": 13}, {"start": 21, "end": 39}]
     assert found[2][1] == [{"start": len(long_text) - 8, "end": len(long_text)}]
     assert 0.5 < found[2][0] <= 1
+    assert physical_plan(scored).count("in_slices(") == 1
     assert found[3] == found[4] == (0, [])
 
 
@@ -83,6 +90,6 @@ def test_marked_phrases_are_found_again(spark):
 
 def test_without_labels_nothing_is_toxic(spark):
     docs, labels = documents(spark, odd_rows()), frame(spark, "doc_id long, toxic int", [])
-    tagger = toxicity.fit_tagger(toxicity.mark_cue_words(toxicity.sample_labelled(docs, labels)))
+    tagger = toxicity.learn_from_labels(docs, labels)
     assert bag(toxicity.drop_toxic(docs, tagger), "doc_id", "text") == Counter(odd_rows())
     assert rows_of(toxicity.score_toxicity(documents(spark, []), tagger)) == []
