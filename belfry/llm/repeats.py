@@ -5,7 +5,7 @@ start anywhere else. Two rounds of counting settle every window without listing
 
 1. The long symbols of recompression are counted, about one for every ten words. If a symbol occurs
    once, no window around its extent can repeat. That clears nearly all text that is not repeated.
-2. The other windows, whose symbols are all shared, are verified by counting 128-bit names of them.
+2. The other windows, whose symbols are all shared, are verified by counting 96-bit names of them.
 
 Both rounds ask only which names occur once. Such a name carries its own place, so the counts are
 never joined back, and a passage in a third of all documents shrinks to one row in each task.
@@ -21,17 +21,19 @@ from pyspark.sql import functions as F
 
 from belfry.llm import arrays
 from belfry.llm.recompression import long_symbols
-from belfry.llm.texts import packed_row, unpack_row, whole_text
+from belfry.llm.texts import whole_text
 from belfry.llm.workers import map_rows, map_values
 
 # A row is known by its id and a hash of its text. Rows that agree in both get the same result.
 _ROW_KEY = ["doc", "version"]
 # `windows` packs a range of a text's windows: the first in the high half, their number in the low.
 _PLACE = "doc long, version int, windows long"
-_RESULT = (
-    "struct<n_words: long, n_removed: long, kept_text: string,"
-    " removed: array<struct<start: int, end: int>>>"
-)
+_RESULT_FIELDS = {
+    "n_words": "long",
+    "n_removed": "long",
+    "kept_text": "string",
+    "removed": "array<struct<start: int, end: int>>",
+}
 
 
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -44,12 +46,16 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     if window < 1:
         raise ValueError("window must be positive")
+    replaced = ["doc_id", "text", *_RESULT_FIELDS]
+    others = [name for name in docs.columns if name.lower() not in replaced]
     rows = docs.select(
-        packed_row(),
+        "doc_id",
+        "text",
+        F.struct(*(F.struct("*")[name].alias(name) for name in others)).alias("others"),
         F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc"),
         F.hash("text").alias("version"),
     )
-    text = whole_text("row.text").alias("text")
+    text = whole_text().alias("text")
 
     def list_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_symbols(batch, window) for batch in batches)
@@ -62,15 +68,15 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     symbols = map_rows(rows.select(*_ROW_KEY, text), list_symbols, f"{_PLACE}, name long")
     rows = rows.join(_lone_windows(symbols, ["name"], "cleared"), _ROW_KEY, "left")
-    suspects = map_rows(
-        rows.select(*_ROW_KEY, text, "cleared"), list_suspects, f"{_PLACE}, head long, tail long"
-    )
-    rows = rows.join(_lone_windows(suspects, ["head", "tail"], "verified"), _ROW_KEY, "left")
+    # With the same columns as the last join needs, both joins can read one shuffle of the texts.
+    texts = rows.select("doc_id", text, *_ROW_KEY, "cleared")
+    suspects = map_rows(texts, list_suspects, f"{_PLACE}, name long, proof int")
+    rows = rows.join(_lone_windows(suspects, ["name", "proof"], "verified"), _ROW_KEY, "left")
 
     cleared = F.flatten(F.array_compact(F.array("cleared", "verified"))).alias("cleared")
-    result = map_values(docs.sparkSession, F.struct(text, cleared), cut, _RESULT)
-    rows = rows.select("row", result.alias("result")).select("row", "result.*")
-    return unpack_row(rows, "n_words", "n_removed", "kept_text", "removed")
+    result_type = ", ".join(f"{name} {kind}" for name, kind in _RESULT_FIELDS.items())
+    result = map_values(docs.sparkSession, F.struct(text, cleared), cut, result_type)
+    return rows.withColumn("result", result).select("doc_id", "text", "others.*", "result.*")
 
 
 def _lone_windows(places: DataFrame, name: list[str], column: str) -> DataFrame:
@@ -90,25 +96,26 @@ def _symbols(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     first = np.maximum(symbols.extent_end - window, offsets[owner])
     last = np.minimum(symbols.extent_start, offsets[owner + 1] - window)
     windows = (first - offsets[owner] << 32) + (last - first + 1)
-    return _places(batch, owner, windows, name=symbols.name).filter(first <= last)
+    return _places(batch, owner, windows, name=symbols.name.view(np.int64)).filter(first <= last)
 
 
 def _suspect_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Each window that is not cleared, named by the hashes of its two halves."""
+    """Each window that is not cleared, with two hashes that each cover all its words."""
     words, offsets = arrays.word_hashes(batch["text"])
     starts, owner = _not_cleared(offsets, batch["cleared"], window)
     half = (window + 1) // 2
     halves = arrays.window_hashes(words, half)
     windows = (starts - offsets[owner] << 32) + 1
-    return _places(batch, owner, windows, head=halves[starts], tail=halves[starts + window - half])
+    head, tail = halves[starts], halves[starts + window - half]
+    name, proof = arrays.combine(head, tail), arrays.combine(tail, head)
+    return _places(batch, owner, windows, name=name.view(np.int64), proof=proof.astype(np.int32))
 
 
 def _places(
     batch: pa.RecordBatch, owner: np.ndarray, windows: np.ndarray, **names: np.ndarray
 ) -> pa.RecordBatch:
     keys = {part: batch[part].take(owner) for part in _ROW_KEY}
-    signed = {part: hashes.view(np.int64) for part, hashes in names.items()}
-    return pa.record_batch({**keys, "windows": windows, **signed})
+    return pa.record_batch({**keys, "windows": windows, **names})
 
 
 def _not_cleared(
@@ -144,5 +151,5 @@ def _cut(texts: pa.Array, cleared: pa.ListArray, window: int) -> pa.StructArray:
             pc.binary_join(arrays.list_array(kept_offsets, words_and_gaps.take(2 * kept)), " "),
             arrays.span_lists(span_offsets, firsts - origins, pasts - origins),
         ],
-        ["n_words", "n_removed", "kept_text", "removed"],
+        list(_RESULT_FIELDS),
     )
