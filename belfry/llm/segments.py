@@ -32,7 +32,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 class SegmentEncoder:
-    """Encodes texts through `encode_new`, which gives each segment's ids as packed 32-bit values."""
+    """Encodes texts through `encode_new`, which gives each segment's ids as packed int32s."""
 
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]]) -> None:
         self._encode_new = encode_new
@@ -45,7 +45,8 @@ class SegmentEncoder:
         segments = pa.Array.from_buffers(
             pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         ).dictionary_encode()
-        packed = pa.array(self._look_up(segments.dictionary.to_pylist()), pa.large_binary())
+        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = pa.array(self._look_up(distinct), pa.large_binary())
         ids, id_offsets = text_bytes(packed.take(segments.indices))
         return list_array(id_offsets[np.searchsorted(cuts, offsets)] // 4, ids.view(np.int32))
 

@@ -10,8 +10,8 @@ any file system that Spark reaches will do, and a retried task cannot leave half
   written last, so a store that has it is complete.
 """
 
+import codecs
 import itertools
-import os
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -50,7 +50,11 @@ _PIECES = pa.schema(
 # Chunks are large rows, so few are read at a time and row groups are kept small enough to skip.
 _CHUNKS_PER_BATCH = 16
 _ROW_GROUP_BYTES = 8 << 20
-_SEGMENTS_PER_CALL = 4096
+
+# Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = {byte: 0x100 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
+_BYTE_ALPHABET = "".join(chr(_BYTE_LETTERS.get(byte, byte)) for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -102,7 +106,7 @@ def write_tokens(
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """Per chunk: `shard`, `offset` in it, `start`, `n_ids`, `n_bytes` and first and last `doc_id`."""
+    """Per chunk: `shard`, `offset` in it, `start`, `n_ids`, `n_bytes`, first and last `doc_id`."""
     return spark.read.parquet(f"{path}/index")
 
 
@@ -112,8 +116,8 @@ def read_tokens(
     """Per stored document: `doc_id`, its `start` in the stream, `n_tokens` and `ids`.
 
     `ids` is binary: little-endian unsigned 32-bit integers, the end id included. With `between`,
-    only documents whose `doc_id` lies in that closed range are returned, and the index decides which
-    chunks are opened. Only the documents that cross a chunk border are shuffled.
+    only documents whose `doc_id` lies in that closed range are returned, and the index decides
+    which chunks are opened. Only the documents that cross a chunk border are shuffled.
     """
     index, chunks = read_index(spark, path), _read_chunks(spark, path)
     documents = F.col("documents")
@@ -236,21 +240,25 @@ def _chunks_listed(chunks: DataFrame, index: DataFrame) -> DataFrame:
 @lru_cache(maxsize=1)
 def _encoder(definition: Broadcast) -> Callable[[pa.Array], pa.ListArray]:
     """One encoder per worker process. A plain byte-level one sees each distinct segment once."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
     tokenizer = Tokenizer.from_str(definition.value)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    merge = tokenizer.model.tokenize
+
+    def ids_of(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    def ids_of(texts: list[str]) -> Iterator[list[int]]:
-        for first in range(0, len(texts), _SEGMENTS_PER_CALL):
-            some = texts[first : first + _SEGMENTS_PER_CALL]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+    def packed_ids_of(segment: str) -> bytes:
+        if not segment.removeprefix(" ").isalpha():
+            return array("i", ids_of(segment)).tobytes()
+        # A plain word is a single match of the pattern, so it can go straight to the merges.
+        word, _ = codecs.charmap_decode(segment.encode(), "strict", _BYTE_ALPHABET)
+        return array("i", [token.id for token in merge(word)]).tobytes()
 
     if _splits_by_pattern(tokenizer):
-        return SegmentEncoder(lambda new: [array("i", ids).tobytes() for ids in ids_of(new)]).encode
-    return lambda texts: pa.array(ids_of(texts.to_pylist()), pa.list_(pa.int32()))
+        return SegmentEncoder(lambda segments: list(map(packed_ids_of, segments))).encode
+    return lambda texts: pa.array(map(ids_of, texts.to_pylist()), pa.list_(pa.int32()))
 
 
 def _splits_by_pattern(tokenizer: Tokenizer) -> bool:
