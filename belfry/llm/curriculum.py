@@ -80,18 +80,17 @@ def _plan(docs: DataFrame, schedules: DataFrame, budget: Budget) -> DataFrame:
         "source",
         word_count(whole_text()).alias("size"),
         ticket.alias("ticket"),
-    ).withColumn(
-        "piece",
-        F.struct("source", F.shiftright("ticket", 62 - partitions.bit_length()).alias("number")),
-    )
+    ).withColumn("number", F.shiftright("ticket", 62 - partitions.bit_length()))
+    # As plain text, a piece is a key that the join and the window below can share a shuffle on.
+    queued = queued.withColumn("piece", F.concat_ws(":", "number", "source"))
 
-    pieces = materialize(queued.groupBy("piece").agg(F.sum("size").alias("words")), "queue-pieces")
-    pieces = pieces.withColumn("source", F.col("piece.source"))
+    pieces = queued.groupBy("source", "number", "piece").agg(F.sum("size").alias("words"))
+    pieces = materialize(pieces, "queue-pieces")
     sources = pieces.groupBy("source").agg(F.sum("words").alias("source_size"))
     sources = join_nulls_equal(sources, _integrate(schedules), ["source"], "left")
     sources = _with_targets(sources, budget)
     pieces = pieces.select(
-        "piece", "source", _sum_before("words", "source", "piece").alias("piece_start")
+        "piece", "source", _sum_before("words", "source", "number").alias("piece_start")
     )
     pieces = join_nulls_equal(pieces, sources, ["source"], "inner").drop("source")
 
