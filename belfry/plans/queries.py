@@ -7,7 +7,6 @@ import operator
 from collections.abc import Collection
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,21 +50,33 @@ def daily_warehouse_build(
     """
     output_dir = output_folder(spark, output_dir)
     built = Warehouse(spark, data_dir, settings, output_dir)
-    parts = [
-        built.build,
-        partial(publish_views, spark, data_dir),
-        partial(quarantine, spark, data_dir, output_dir),
-    ]
-    concurrently(spark, operator.call, parts)
-    outcomes = suites.run_tests([*suites.staging_tests(built), *suites.warehouse_tests(built)])
-    suites.record(outcomes, run_report(spark, output_dir), as_of=settings.as_of)
-
-    def size(name: str) -> dict[str, str | int]:
-        rows = built.named(name).count()
-        return {"table_name": name, "layer": TABLES[name].layer, "row_count": rows}
-
-    sizes = spark.createDataFrame(pa.Table.from_pylist(concurrently(spark, size, TABLES)))
-    return Table(spark, f"{output_dir}/quality/table_sizes").replace(sizes).read()
+    # This assertion is on a staged tab, so it shares the scan of the staging tests.
+    on_the_log = "check_log_grain"
+
+    def test_staging() -> list[suites.Outcome]:
+        grain = suites.assertion_tests(built, [on_the_log])
+        return suites.run_tests([*suites.staging_tests(built), *grain])
+
+    def test_tables() -> list[suites.Outcome]:
+        others = suites.assertion_tests(built.build(), sorted(ASSERTIONS.keys() - {on_the_log}))
+        return suites.run_tests([*others, *suites.table_tests(built, TABLES)])
+
+    def count_rows() -> DataFrame:
+        built.build()
+        counts = union_all(
+            built.named(name).selectExpr(
+                f"'{name}' as table_name", f"'{table.layer}' as layer", "count(*) as row_count"
+            )
+            for name, table in TABLES.items()
+        )
+        return Table(spark, f"{output_dir}/quality/table_sizes").replace(counts.coalesce(1)).read()
+
+    publish = partial(publish_views, spark, data_dir)
+    report_types = partial(quarantine, spark, data_dir, output_dir)
+    parts = [test_tables, test_staging, count_rows, publish, report_types]
+    core, staging, sizes, *_ = concurrently(spark, operator.call, parts)
+    suites.record(staging + core, run_report(spark, output_dir), as_of=settings.as_of)
+    return sizes
 
 
 def build_and_test(warehouse: Warehouse, names: Collection[str]) -> DataFrame:

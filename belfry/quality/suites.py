@@ -71,13 +71,18 @@ def staging_tests(warehouse: Warehouse) -> Iterator[DataTest]:
 
 def warehouse_tests(warehouse: Warehouse) -> Iterator[DataTest]:
     """The tests of a build: the attendance assertions, the build rules and every table's key."""
-    for name, offenders in ASSERTIONS.items():
+    yield from assertion_tests(warehouse, ASSERTIONS)
+    yield from table_tests(warehouse, TABLES)
+
+
+def assertion_tests(warehouse: Warehouse, names: Iterable[str]) -> Iterator[DataTest]:
+    """The named attendance assertions."""
+    for name in names:
         if name in GRAINS:
             table, key = GRAINS[name]
             yield DataTest("assertion", name, warehouse.named(table), key=key)
         else:
-            yield DataTest("assertion", name, offenders(warehouse))
-    yield from table_tests(warehouse, TABLES)
+            yield DataTest("assertion", name, ASSERTIONS[name](warehouse))
 
 
 def table_tests(warehouse: Warehouse, names: Iterable[str]) -> Iterator[DataTest]:
