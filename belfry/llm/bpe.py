@@ -14,7 +14,7 @@ done. Otherwise the window doubles.
 import base64
 import sys
 from array import array
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import lru_cache
 from pathlib import Path
 
@@ -23,12 +23,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belfry.llm.arrays import offsets_of, text_bytes
-from belfry.llm.segments import SLICE_SIZE, SPLIT_PATTERN, SegmentEncoder
-from belfry.llm.texts import whole_text
+from belfry.llm.segments import SPLIT_PATTERN, SegmentEncoder, forget_newer_half
+from belfry.llm.texts import packed_row, unpack_row, whole_text
 from belfry.llm.workers import map_values
 
 Tokens = tuple[int, ...]
@@ -36,18 +36,19 @@ Tokens = tuple[int, ...]
 _NEVER = sys.maxsize
 # Subtrees and seams this small recur often enough to be remembered.
 _REMEMBERED_BYTES = 6
-_REMEMBERED_RESULTS = 1 << 17
+_REMEMBERED_RESULTS = 80_000
+_CACHED_SEGMENTS = 200_000
 
 
 class TreeEncoder:
-    """BPE by `ranks`: neighbours whose bytes together have the lowest rank merge, leftmost first."""
+    """BPE by `ranks`: the neighbours that make the lowest rank merge, leftmost first."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._encode_short = lru_cache(_REMEMBERED_RESULTS)(self._encode_halves)
-        self._encode_pair = lru_cache(_REMEMBERED_RESULTS)(self._encode_window)
+        self._subtrees: dict[bytes, Tokens] = {}
+        self._seams: dict[Tokens, Tokens] = {}
 
     def encode_text(self, text: str) -> list[int]:
         """The ids of each match of the split pattern. A match that is a token is just that."""
@@ -60,16 +61,20 @@ class TreeEncoder:
 
     def encode(self, piece: bytes) -> Tokens:
         """The encoding of a byte string."""
-        if len(piece) <= _REMEMBERED_BYTES:
-            return self._encode_short(piece)
-        return self._encode_halves(piece)
+        tokens = self._subtrees.get(piece)
+        if tokens is None:
+            tokens = self._encode_halves(piece)
+            if len(piece) <= _REMEMBERED_BYTES:
+                _remember(self._subtrees, piece, tokens)
+        return tokens
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of the bytes of `left` followed by those of `right`."""
         if not left or not right:
             return left or right
         back = ahead = 1
-        window = self._encode_pair(left[-1], right[0])
+        seam = left[-1], right[0]
+        window = self._seams.get(seam) or _remember(self._seams, seam, self._encode_window(seam))
         while True:
             left_stands = back >= len(left) or window[0] == left[-back]
             right_stands = ahead >= len(right) or window[-1] == right[ahead - 1]
@@ -77,7 +82,7 @@ class TreeEncoder:
                 return left[:-back] + window + right[ahead:]
             back *= 1 if left_stands else 2
             ahead *= 1 if right_stands else 2
-            window = self._encode_window(*left[-back:], *right[:ahead])
+            window = self._encode_window(left[-back:] + right[:ahead])
 
     def _encode_halves(self, piece: bytes) -> Tokens:
         middle = len(piece) // 2
@@ -85,7 +90,7 @@ class TreeEncoder:
             return (self._ranks[piece],) if piece else ()
         return self.join(self.encode(piece[:middle]), self.encode(piece[middle:]))
 
-    def _encode_window(self, *tokens: int) -> Tokens:
+    def _encode_window(self, tokens: Tokens) -> Tokens:
         """Take tokens apart into their bytes, and merge these by rank."""
         rank_of = self._ranks.get
         window = b"".join(map(self._bytes.__getitem__, tokens))
@@ -116,13 +121,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     Every row is kept, repeated ones too, and nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(dict(ranks))
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        return _segment_encoder(shared).encode(texts)
-
-    ids = map_values(docs.sparkSession, whole_text(), encode_texts, "array<int>", SLICE_SIZE)
-    return docs.withColumn("ids", ids)
+    return docs.withColumn("ids", _apply(_Codec.encode, docs, whole_text(), ranks, "array<int>"))
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -130,27 +129,70 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     A null list decodes to no bytes. A list with a null or unknown id decodes to null.
     """
-    by_rank = {rank: token for token, rank in ranks.items()}
-    table = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.large_binary())
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
+    return encoded.withColumn("decoded", _apply(_Codec.decode, encoded, ids, ranks, "binary"))
+
 
-    def decode_lists(lists: pa.Array) -> pa.Array:
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """`decode` after `encode`, with one Python process per task instead of two."""
+    both = _apply(_Codec.round_trip, docs, whole_text(), ranks, "ids array<int>, decoded binary")
+    rows = docs.select(packed_row(), both.alias("both")).select("row", "both.*")
+    return unpack_row(rows, "ids", "decoded")
+
+
+class _Codec:
+    """Encodes and decodes whole Arrow arrays."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        encode_text = TreeEncoder(ranks).encode_text
+        self._segments = SegmentEncoder(
+            lambda segments: [array("i", encode_text(segment)).tobytes() for segment in segments],
+            _CACHED_SEGMENTS,
+        )
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        return self._segments.encode(texts)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
-        leaves = shared.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(shared.value))))
+        leaves = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
         counts = pc.list_value_length(lists).to_numpy()
         faults = np.searchsorted(np.flatnonzero(leaves.is_null()), offsets_of(counts))
         return pc.if_else(np.diff(faults) == 0, _concatenate_up(leaves, counts), None)
 
-    ids = F.coalesce("ids", F.array().cast("array<int>"))
-    return encoded.withColumn(
-        "decoded", map_values(encoded.sparkSession, ids, decode_lists, "binary")
-    )
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        lists = self.encode(texts)
+        return pa.StructArray.from_arrays([lists, self.decode(lists)], ["ids", "decoded"])
+
+
+def _apply(
+    method: Callable[[_Codec, pa.Array], pa.Array],
+    rows: DataFrame,
+    values: Column,
+    ranks: Mapping[bytes, int],
+    result_type: str,
+) -> Column:
+    shared = rows.sparkSession.sparkContext.broadcast(dict(ranks))
+
+    def compute(some: pa.Array) -> pa.Array:
+        return method(_codec(shared), some)
+
+    return map_values(rows.sparkSession, values, compute, result_type)
+
+
+def _remember(memory: dict, key: bytes | Tokens, tokens: Tokens) -> Tokens:
+    if len(memory) >= _REMEMBERED_RESULTS:
+        forget_newer_half(memory)
+    memory[key] = tokens
+    return tokens
 
 
 def _concatenate_up(leaves: pa.Array, counts: np.ndarray) -> pa.Array:
     """Join neighbouring nodes level by level, until each row's `counts` leaves are one root.
 
-    The leaves lie end to end in one buffer, so joining two nodes only drops the border between them.
+    The leaves lie end to end in one buffer, so joining two nodes only drops their common border.
     """
     data, borders = text_bytes(leaves)
     while counts.max(initial=0) > 1:
@@ -163,7 +205,6 @@ def _concatenate_up(leaves: pa.Array, counts: np.ndarray) -> pa.Array:
 
 
 @lru_cache(maxsize=1)
-def _segment_encoder(ranks: Broadcast) -> SegmentEncoder:
-    """One encoder per worker process, so that what it remembers outlives a task."""
-    encode_text = TreeEncoder(ranks.value).encode_text
-    return SegmentEncoder(lambda texts: [array("i", encode_text(text)).tobytes() for text in texts])
+def _codec(ranks: Broadcast) -> _Codec:
+    """One codec per worker process, so that what it remembers outlives a task."""
+    return _Codec(ranks.value)

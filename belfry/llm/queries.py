@@ -90,7 +90,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and report digests of the ids and the decoded bytes."""
     ranks = bpe.read_ranks(vocabulary_path(RANKS_FILE, tokenizer_dir))
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), ranks), ranks).select(
+    return bpe.encode_and_decode(_texts(spark, data_dir), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -6,7 +6,6 @@ else, and a non-letter after a letter. Cut at such places, a text falls into seg
 words, that encode independently. Most of them have been seen before.
 """
 
-import itertools
 import os
 from collections.abc import Callable
 
@@ -17,10 +16,6 @@ from belfry.llm.arrays import list_array, text_bytes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The more text is taken at a time, the fewer of its segments are distinct.
-SLICE_SIZE = 4 << 20
-
-_CACHED_SEGMENTS = 400_000
 _LONGEST_CACHED = 48
 # First bytes in UTF-8 of the control characters and of all Unicode white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -31,11 +26,18 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def forget_newer_half(cache: dict) -> None:
+    """Make room in a cache. Common keys are met early, so the older half is worth more."""
+    for _ in range(len(cache) // 2):
+        cache.popitem()
+
+
 class SegmentEncoder:
     """Encodes texts through `encode_new`, which gives each segment's ids as packed int32s."""
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]]) -> None:
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], cache_size: int) -> None:
         self._encode_new = encode_new
+        self._cache_size = cache_size
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -54,9 +56,8 @@ class SegmentEncoder:
         packed = list(map(self._cache.get, segments))
         unknown = [place for place, ids in enumerate(packed) if ids is None]
         encoded = self._encode_new([segments[place].decode() for place in unknown])
-        if len(self._cache) > _CACHED_SEGMENTS:
-            # Common segments are met early, so the older half is the one worth keeping.
-            self._cache = dict(itertools.islice(self._cache.items(), _CACHED_SEGMENTS // 2))
+        if len(self._cache) > self._cache_size:
+            forget_newer_half(self._cache)
         for place, ids in zip(unknown, encoded, strict=True):
             packed[place] = ids
             if len(segments[place]) <= _LONGEST_CACHED:

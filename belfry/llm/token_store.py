@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from belfry.llm.planes import PLANE_BITS, from_planes, to_planes
-from belfry.llm.segments import SLICE_SIZE, SegmentEncoder
+from belfry.llm.segments import SegmentEncoder
 from belfry.llm.texts import whole_text
 from belfry.llm.workers import map_rows, ship_library
 
@@ -50,6 +50,9 @@ _PIECES = pa.schema(
 # Chunks are large rows, so few are read at a time and row groups are kept small enough to skip.
 _CHUNKS_PER_BATCH = 16
 _ROW_GROUP_BYTES = 8 << 20
+# The more text is taken at a time, the fewer of its segments are distinct.
+_SLICE_SIZE = 4 << 20
+_CACHED_SEGMENTS = 400_000
 
 # Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others from U+0100 on.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -98,7 +101,7 @@ def write_tokens(
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    chunks = map_rows(in_order, write_shard, from_arrow_schema(_CHUNKS), SLICE_SIZE)
+    chunks = map_rows(in_order, write_shard, from_arrow_schema(_CHUNKS), _SLICE_SIZE)
     chunks.write.options(
         **{"parquet.block.size": _ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 1}
     ).parquet(f"{path}/chunks", compression="none")
@@ -257,7 +260,7 @@ def _encoder(definition: Broadcast) -> Callable[[pa.Array], pa.ListArray]:
         return array("i", [token.id for token in merge(word)]).tobytes()
 
     if _splits_by_pattern(tokenizer):
-        return SegmentEncoder(lambda segments: list(map(packed_ids_of, segments))).encode
+        return SegmentEncoder(lambda new: list(map(packed_ids_of, new)), _CACHED_SEGMENTS).encode
     return lambda texts: pa.array(map(ids_of, texts.to_pylist()), pa.list_(pa.int32()))
 
 

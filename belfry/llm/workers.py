@@ -18,7 +18,7 @@ from belfry.scratch import scratch_path
 from belfry.sources.folders import Folder
 
 # Working arrays are many times the size of their text, so a task takes this much at a time.
-SLICE_SIZE = 1 << 20
+SLICE_SIZE = 1 << 19
 # What a row counts for besides its text, which bounds the number of rows in a slice too.
 _ROW_SIZE = 512
 
@@ -72,11 +72,14 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(f"{folder}/{name}")
 
 
-def _slices(values: pa.Array, size: int) -> list[slice]:
+def _slices(values: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive ranges of about `size` bytes or items. No value is ever cut."""
     if pa.types.is_struct(values.type):
         values = values.field("text")
     length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     ends = np.cumsum(length(values).to_numpy().astype(np.int64) + _ROW_SIZE)
     cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(values)]
-    return [slice(first, last) for first, last in itertools.pairwise(cuts) if first < last]
+    for first, last in itertools.pairwise(cuts if len(values) else []):
+        yield slice(first, last)
+        # A worker lives on between tasks, and Arrow would keep its largest footprint for good.
+        pa.default_memory_pool().release_unused()

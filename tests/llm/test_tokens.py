@@ -54,8 +54,10 @@ def test_segments_encode_like_the_whole_text(texts):
     def encode_new(segments: list[str]) -> list[bytes]:
         return [np.array(TREE.encode_text(segment), np.int32).tobytes() for segment in segments]
 
-    encoded = SegmentEncoder(encode_new).encode(pa.array(texts))
-    assert encoded.to_pylist() == [TIKTOKEN.encode_ordinary(text) for text in texts]
+    encoder = SegmentEncoder(encode_new, cache_size=4)
+    for _ in range(3):
+        encoded = encoder.encode(pa.array(texts))
+        assert encoded.to_pylist() == [TIKTOKEN.encode_ordinary(text) for text in texts]
 
 
 def test_encoding_matches_tiktoken_and_decoding_undoes_it(spark):
