@@ -47,16 +47,26 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each row's token `ids`, and whether decoding them gives its text back. Null text has none."""
+    """Each row's token `ids`, and whether decoding them gives its text back. Null text has none.
+
+    Spark reads files in any order. Sorting by `training_order` restores the order in which `docs`
+    were stored.
+    """
     ranks = bpe.read_ranks(vocabulary_path(RANKS_FILE))
-    encoded = bpe.encode(docs.select(DOCUMENT_COLUMNS), ranks)
-    return bpe.decode(encoded, ranks).select(
+    stored_at = F.struct(
+        F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("int").alias("file"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    docs = docs.select(*DOCUMENT_COLUMNS, stored_at.alias("training_order"))
+    return bpe.encode_and_decode(docs, ranks).select(
         "doc_id",
         "lang",
         "source",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
         (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("is_lossless"),
+        "training_order",
     )
 
 
