@@ -96,9 +96,10 @@ def write_tokens(
             yield shard.take_chunks(at_least=layout.chunk_ids)
         yield shard.take_chunks(at_least=1)
 
+    # The start of the text lets a much-repeated id span several shards.
     in_order = (
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        .repartitionByRange("doc_id")
+        .repartitionByRange("doc_id", F.substring("text", 1, 64))
         .sortWithinPartitions("doc_id", "text")
     )
     chunks = map_rows(in_order, write_shard, from_arrow_schema(_CHUNKS), _SLICE_SIZE)

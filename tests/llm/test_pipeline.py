@@ -37,8 +37,11 @@ def test_each_stage_does_its_part(spark, tmp_path):
     assert seen["mix_sources"].keys() <= seen["secret_scan"].keys()
     assert max(seen["mix_sources"].values()) == 2
 
-    tokens = rows_of(corpus_pipeline.tokenize(spark, docs, ""), "doc_id", "ids", "is_lossless")
-    assert Counter((row[0], TIKTOKEN.decode(row[1])) for row in tokens) == seen["mix_sources"]
+    in_order = corpus_pipeline.tokenize(spark, docs, "").orderBy("training_order")
+    tokens = rows_of(in_order, "doc_id", "ids", "is_lossless")
+    stored = (spark.read.parquet(file) for file in sorted(docs.inputFiles()))
+    mixed = [row for part in stored for row in rows_of(part, "doc_id", "text")]
+    assert [(row[0], TIKTOKEN.decode(row[1])) for row in tokens] == mixed
     assert all(row[2] for row in tokens)
 
 
