@@ -34,6 +34,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    """The bytes of `data` between 64-bit `offsets` as Arrow binaries, without copying them."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """The offsets of groups that have these numbers of items."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

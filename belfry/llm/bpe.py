@@ -1,19 +1,10 @@
-"""Byte-level BPE encoding and decoding as reductions over a binary tree.
+"""Encoding documents to byte-level BPE ids and decoding them, both as tree reductions.
 
-Encodings form a monoid: the empty encoding is its identity, and `join` turns the encodings of two
-byte strings into that of their concatenation. A string is encoded by halving it down to single
-bytes and joining on the way back up.
-
-A join rests on this fact: a sequence of tokens is the encoding of its bytes exactly when each two
-neighbours are the encoding of theirs. (The first merge across a border between two tokens would
-also be made with only those two present.) So if re-encoding a window around the seam leaves the
-window's first and last token as they were, every pair outside it still stands, and the join is
-done. Otherwise the window doubles.
+Encoding joins the encodings of halves, as `bpe_tree` explains, and decoding concatenates the
+tokens' bytes up a tree. Every document is handled on its own, so nothing is shuffled.
 """
 
 import base64
-import sys
-from array import array
 from collections.abc import Callable, Mapping
 from functools import lru_cache
 from pathlib import Path
@@ -21,90 +12,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belfry.llm.arrays import offsets_of, text_bytes
-from belfry.llm.segments import SPLIT_PATTERN, SegmentEncoder, forget_newer_half
+from belfry.llm.bpe_tree import TreeEncoder
+from belfry.llm.segments import SegmentEncoder
 from belfry.llm.texts import packed_row, unpack_row, whole_text
 from belfry.llm.workers import map_values
 
-Tokens = tuple[int, ...]
-
-_NEVER = sys.maxsize
-# Subtrees and seams this small recur often enough to be remembered.
-_REMEMBERED_BYTES = 6
-_REMEMBERED_RESULTS = 80_000
 _CACHED_SEGMENTS = 200_000
-
-
-class TreeEncoder:
-    """BPE by `ranks`: the neighbours that make the lowest rank merge, leftmost first."""
-
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self._ranks = ranks
-        self._bytes = {rank: token for token, rank in ranks.items()}
-        self._split = regex.compile(SPLIT_PATTERN).findall
-        self._subtrees: dict[bytes, Tokens] = {}
-        self._seams: dict[Tokens, Tokens] = {}
-
-    def encode_text(self, text: str) -> list[int]:
-        """The ids of each match of the split pattern. A match that is a token is just that."""
-        ids: list[int] = []
-        for match in self._split(text):
-            piece = match.encode()
-            rank = self._ranks.get(piece)
-            ids += self.encode(piece) if rank is None else (rank,)
-        return ids
-
-    def encode(self, piece: bytes) -> Tokens:
-        """The encoding of a byte string."""
-        tokens = self._subtrees.get(piece)
-        if tokens is None:
-            tokens = self._encode_halves(piece)
-            if len(piece) <= _REMEMBERED_BYTES:
-                _remember(self._subtrees, piece, tokens)
-        return tokens
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of the bytes of `left` followed by those of `right`."""
-        if not left or not right:
-            return left or right
-        back = ahead = 1
-        seam = left[-1], right[0]
-        window = self._seams.get(seam) or _remember(self._seams, seam, self._encode_window(seam))
-        while True:
-            left_stands = back >= len(left) or window[0] == left[-back]
-            right_stands = ahead >= len(right) or window[-1] == right[ahead - 1]
-            if left_stands and right_stands:
-                return left[:-back] + window + right[ahead:]
-            back *= 1 if left_stands else 2
-            ahead *= 1 if right_stands else 2
-            window = self._encode_window(left[-back:] + right[:ahead])
-
-    def _encode_halves(self, piece: bytes) -> Tokens:
-        middle = len(piece) // 2
-        if not middle:
-            return (self._ranks[piece],) if piece else ()
-        return self.join(self.encode(piece[:middle]), self.encode(piece[middle:]))
-
-    def _encode_window(self, tokens: Tokens) -> Tokens:
-        """Take tokens apart into their bytes, and merge these by rank."""
-        rank_of = self._ranks.get
-        window = b"".join(map(self._bytes.__getitem__, tokens))
-        parts = [window[at : at + 1] for at in range(len(window))]
-        merges = [rank_of(window[at : at + 2], _NEVER) for at in range(len(window) - 1)]
-        while merges and (lowest := min(merges)) != _NEVER:
-            at = merges.index(lowest)
-            merged = parts[at] = parts[at] + parts.pop(at + 1)
-            del merges[at]
-            if at:
-                merges[at - 1] = rank_of(parts[at - 1] + merged, _NEVER)
-            if at < len(merges):
-                merges[at] = rank_of(merged + parts[at + 1], _NEVER)
-        return tuple(map(rank_of, parts))
+# Array operations pay off only if a slice holds many thousands of new segments.
+_SLICE_SIZE = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -144,13 +64,9 @@ class _Codec:
     """Encodes and decodes whole Arrow arrays."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        encode_text = TreeEncoder(ranks).encode_text
-        self._segments = SegmentEncoder(
-            lambda segments: [array("i", encode_text(segment)).tobytes() for segment in segments],
-            _CACHED_SEGMENTS,
-        )
-        by_rank = {rank: token for token, rank in ranks.items()}
-        self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
+        tree = TreeEncoder(ranks)
+        self._tokens = tree.vocabulary
+        self._segments = SegmentEncoder(tree.encode_texts, _CACHED_SEGMENTS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return self._segments.encode(texts)
@@ -179,14 +95,7 @@ def _apply(
     def compute(some: pa.Array) -> pa.Array:
         return method(_codec(shared), some)
 
-    return map_values(rows.sparkSession, values, compute, result_type)
-
-
-def _remember(memory: dict, key: bytes | Tokens, tokens: Tokens) -> Tokens:
-    if len(memory) >= _REMEMBERED_RESULTS:
-        forget_newer_half(memory)
-    memory[key] = tokens
-    return tokens
+    return map_values(rows.sparkSession, values, compute, result_type, _SLICE_SIZE)
 
 
 def _concatenate_up(leaves: pa.Array, counts: np.ndarray) -> pa.Array:

@@ -11,8 +11,9 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from belfry.llm.arrays import list_array, text_bytes
+from belfry.llm.arrays import binary_array, list_array, text_bytes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -26,43 +27,36 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def forget_newer_half(cache: dict) -> None:
-    """Make room in a cache. Common keys are met early, so the older half is worth more."""
-    for _ in range(len(cache) // 2):
-        cache.popitem()
-
-
 class SegmentEncoder:
-    """Encodes texts through `encode_new`, which gives each segment's ids as packed int32s."""
+    """Encodes texts through `encode_new`, which gives the list of int32 ids of each segment.
+
+    About `cache_size` short segments are remembered, with their ids packed as bytes.
+    """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], cache_size: int) -> None:
+    def __init__(self, encode_new: Callable[[pa.Array], pa.ListArray], cache_size: int) -> None:
         self._encode_new = encode_new
         self._cache_size = cache_size
-        self._cache: dict[bytes, bytes] = {}
+        self._known = self._packed = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The list of ids of each text."""
         data, offsets = text_bytes(texts)
-        cuts = _safe_cuts(data, offsets)
-        segments = pa.Array.from_buffers(
-            pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        ).dictionary_encode()
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._look_up(distinct), pa.large_binary())
-        ids, id_offsets = text_bytes(packed.take(segments.indices))
+        cuts, known = _safe_cuts(data, offsets), len(self._known)
+        # The known segments come first, so they keep their numbers and the new ones follow.
+        numbered = pa.concat_arrays([self._known, binary_array(cuts, data)]).dictionary_encode()
+        new = self._encode_new(numbered.dictionary[known:].cast(pa.large_string()))
+        new = binary_array(4 * new.offsets.to_numpy().astype(np.int64), new.values.to_numpy())
+        packed = pa.concat_arrays([self._packed, new])
+        self._remember(numbered.dictionary, packed)
+        ids, id_offsets = text_bytes(packed.take(numbered.indices[known:]))
         return list_array(id_offsets[np.searchsorted(cuts, offsets)] // 4, ids.view(np.int32))
 
-    def _look_up(self, segments: list[bytes]) -> list[bytes]:
-        packed = list(map(self._cache.get, segments))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        encoded = self._encode_new([segments[place].decode() for place in unknown])
-        if len(self._cache) > self._cache_size:
-            forget_newer_half(self._cache)
-        for place, ids in zip(unknown, encoded, strict=True):
-            packed[place] = ids
-            if len(segments[place]) <= _LONGEST_CACHED:
-                self._cache[segments[place]] = ids
-        return packed
+    def _remember(self, segments: pa.Array, packed: pa.Array) -> None:
+        """Common segments are met early, so a full cache keeps its older half."""
+        if len(segments) > self._cache_size:
+            segments, packed = segments[: self._cache_size // 2], packed[: self._cache_size // 2]
+        is_short = pc.less_equal(pc.binary_length(segments), _LONGEST_CACHED)
+        self._known, self._packed = segments.filter(is_short), packed.filter(is_short)
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

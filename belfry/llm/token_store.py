@@ -12,10 +12,9 @@ any file system that Spark reaches will do, and a retried task cannot leave half
 
 import codecs
 import itertools
-from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -253,16 +252,19 @@ def _encoder(definition: Broadcast) -> Callable[[pa.Array], pa.ListArray]:
     def ids_of(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    def packed_ids_of(segment: str) -> bytes:
+    def ids_of_segment(segment: str) -> list[int]:
         if not segment.removeprefix(" ").isalpha():
-            return array("i", ids_of(segment)).tobytes()
+            return ids_of(segment)
         # A plain word is a single match of the pattern, so it can go straight to the merges.
         word, _ = codecs.charmap_decode(segment.encode(), "strict", _BYTE_ALPHABET)
-        return array("i", [token.id for token in merge(word)]).tobytes()
+        return [token.id for token in merge(word)]
+
+    def each(encode: Callable[[str], list[int]], texts: pa.Array) -> pa.ListArray:
+        return pa.array(map(encode, texts.to_numpy(zero_copy_only=False)), pa.list_(pa.int32()))
 
     if _splits_by_pattern(tokenizer):
-        return SegmentEncoder(lambda new: list(map(packed_ids_of, new)), _CACHED_SEGMENTS).encode
-    return lambda texts: pa.array(map(ids_of, texts.to_pylist()), pa.list_(pa.int32()))
+        return SegmentEncoder(partial(each, ids_of_segment), _CACHED_SEGMENTS).encode
+    return partial(each, ids_of)
 
 
 def _splits_by_pattern(tokenizer: Tokenizer) -> bool:

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from belfry.llm import bpe
+from belfry.llm.bpe_tree import INSIDE, TreeEncoder
 from belfry.llm.planes import PLANE_BITS, from_planes, to_planes
 from belfry.llm.segments import SPLIT_PATTERN, SegmentEncoder, vocabulary_path
 from belfry.llm.token_store import Layout, read_index, read_tokens, write_tokens
@@ -21,7 +22,7 @@ from tests.support import bag, frame, rows_of
 
 RANKS = bpe.read_ranks(vocabulary_path("byte_bpe_50k.tiktoken"))
 TIKTOKEN = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
-TREE = bpe.TreeEncoder(RANKS)
+TREE = TreeEncoder(RANKS)
 TRICKY = st.text("ast'r 1.\n\t\x1c\u0085\u00a0\u2003\u3000é—日🙂", max_size=30)
 
 
@@ -43,18 +44,26 @@ def merged_by_rank(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
 )
 def test_joining_two_encodings_encodes_their_concatenation_under_any_ranks(tokens, left, right):
     ranks = {token.encode(): rank for rank, token in enumerate(["a", "b", *tokens])}
-    tree = bpe.TreeEncoder(ranks)
-    joined = tree.join(tree.encode(left.encode()), tree.encode(right.encode()))
-    assert joined == merged_by_rank((left + right).encode(), ranks)
+    tree, data = TreeEncoder(ranks), np.frombuffer((left + right).encode(), np.uint8)
+    borders = np.array([0, len(left), len(data)])
+    halves = tree.encode(data, borders)
+    joined = tree.join(data, halves, *borders[:, None]) if left and right else halves
+    assert tuple(joined[joined != INSIDE]) == merged_by_rank(data.tobytes(), ranks)
+    apart = merged_by_rank(left.encode(), ranks) + merged_by_rank(right.encode(), ranks)
+    assert tuple(halves[halves != INSIDE]) == apart
+
+
+def test_long_runs_and_short_words_are_encoded_side_by_side():
+    runs = [" " + "z" * 4001, "=" * 3000, " " * 999 + "x", "0" * 2500, "ha" * 1500, "日本" * 700]
+    texts = [*runs, prose(1, 9000).replace(" ", ""), "", "  two", *prose(2, 2000).split()]
+    encoded = TREE.encode_texts(pa.array(texts))
+    assert encoded.to_pylist() == [TIKTOKEN.encode_ordinary(text) for text in texts]
 
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(TRICKY | st.text(max_size=30), min_size=1, max_size=4))
 def test_segments_encode_like_the_whole_text(texts):
-    def encode_new(segments: list[str]) -> list[bytes]:
-        return [np.array(TREE.encode_text(segment), np.int32).tobytes() for segment in segments]
-
-    encoder = SegmentEncoder(encode_new, cache_size=4)
+    encoder = SegmentEncoder(TREE.encode_texts, cache_size=4)
     for _ in range(3):
         encoded = encoder.encode(pa.array(texts))
         assert encoded.to_pylist() == [TIKTOKEN.encode_ordinary(text) for text in texts]
