@@ -50,6 +50,10 @@ class TreeEncoder:
         }
         self._pairs = pd.Index(list(merges), np.int64)
         self._merged = np.array([*merges.values(), _NEVER], np.int32)
+        # Whether a token is half of one that ranks lower, whose merge would then jump the queue.
+        self._preempts = np.zeros(len(self.vocabulary), bool)
+        for half in np.divmod(self._pairs.to_numpy(), 1 << 32):
+            self._preempts[half[self._merged[:-1] < half]] = True
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """Per text, the ids of each match of the split pattern. A whole token is just that."""
@@ -118,7 +122,7 @@ class TreeEncoder:
         return self._merge_by_rank(rows), windows.indices.to_numpy().astype(np.int64) * width
 
     def _merge_by_rank(self, rows: np.ndarray) -> np.ndarray:
-        """Make each row's lowest merge until none is left. Rows end in at least one `INSIDE`."""
+        """Make each row's lowest merges until none is left. Rows end in at least one `INSIDE`."""
         tokens = rows.ravel()
         previous, following = np.arange(-1, len(tokens) - 1), np.arange(1, len(tokens) + 1)
         merges = np.full(len(tokens), _NEVER, np.int32)
@@ -127,17 +131,29 @@ class TreeEncoder:
         while len(active):
             pairs = tokens[changed].astype(np.int64) << 32 | tokens[following[changed]]
             merges[changed] = self._merged[self._pairs.get_indexer(pairs)]
-            at = active * rows.shape[1] + merges.reshape(rows.shape)[active].argmin(axis=1)
-            can_merge = merges[at] != _NEVER
-            active, at = active[can_merge], at[can_merge]
-            absorbed, before = following[at], previous[at]
+            offered = merges.reshape(rows.shape)[active]
+            lowest = offered[np.arange(len(active)), offered.argmin(axis=1)]
+            active, offered, lowest = (x[lowest != _NEVER] for x in (active, offered, lowest))
+            row, column = np.divmod(np.flatnonzero(offered == lowest[:, None]), rows.shape[1])
+            at = active[row] * rows.shape[1] + column
+            at = at[(np.diff(row, prepend=-1) > 0) | ~self._preempts[merges[at]]]
+            at = _without_overlaps(at, previous)
+
+            absorbed = following[at]
             tokens[at], tokens[absorbed], merges[absorbed] = merges[at], INSIDE, _NEVER
             following[at] = following[absorbed]
             previous[following[at]] = at
-            changed = np.concatenate([before[before >= 0], at])
+            changed = np.concatenate([previous[at[at > 0]], at])
         return tokens
 
 
+def _without_overlaps(pairs: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    """Of pairs that each share a token with the one before, the first, the third and so on."""
+    numbers = np.arange(len(pairs))
+    run_starts = np.maximum.accumulate(numbers * (previous[pairs] != np.roll(pairs, 1)))
+    return pairs[(numbers - run_starts) & 1 == 0]
+
+
 def _match_borders(texts: pa.Array, offsets: np.ndarray) -> np.ndarray:
     """Where in the texts' bytes the matches of the split pattern meet. A plain word is one."""
     is_word = pc.and_not(pc.utf8_is_alpha(pc.ascii_ltrim(texts, " ")), pc.starts_with(texts, "  "))

@@ -55,6 +55,7 @@ def test_joining_two_encodings_encodes_their_concatenation_under_any_ranks(token
 
 def test_long_runs_and_short_words_are_encoded_side_by_side():
     runs = [" " + "z" * 4001, "=" * 3000, " " * 999 + "x", "0" * 2500, "ha" * 1500, "日本" * 700]
+    runs.append(" " + "=" * 50_001)
     texts = [*runs, prose(1, 9000).replace(" ", ""), "", "  two", *prose(2, 2000).split()]
     encoded = TREE.encode_texts(pa.array(texts))
     assert encoded.to_pylist() == [TIKTOKEN.encode_ordinary(text) for text in texts]
