@@ -40,14 +40,11 @@ class Mining:
         min_support: The share of distinct labelled URLs that must have the tokens and the verdict.
         min_urls: The same as a number, which matters when there are few labels.
         min_confidence: The share of labelled URLs with the tokens that must have the verdict.
-        basket_size: How many frequent tokens a labelled URL brings to the mining, those that lean
-            most towards a verdict first. Combinations double with each one. Matching uses them all.
     """
 
     min_support: float = 0.01
     min_urls: int = 5
     min_confidence: float = 0.95
-    basket_size: int = 10
 
 
 def judge_urls(
@@ -89,27 +86,32 @@ def mine_rules(labels: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     A rule is dropped if one with a token fewer is as confident. Repeated labels count once, and
     other verdicts than allow and block are ignored. `key` is the rule's rarest token.
+
+    Every token of every URL counts. Combinations double with each token of a basket, so two kinds
+    that could only give dropped rules are never formed: those with a token that keeps to one
+    verdict, and those with two tokens that occur in just the same labelled URLs.
     """
     labelled = labels.select("url", "verdict").where(F.col("verdict").isin(*_VERDICTS)).distinct()
-    is_blocked = (F.col("verdict") == BLOCK).cast("double")
-    labelled, seen = materialize_measured(
-        labelled.dropna(), "url-labels", urls=F.count("*"), blocked=F.avg(is_blocked)
-    )
+    labelled, seen = materialize_measured(labelled.dropna(), "url-labels", urls=F.count("*"))
     fewest = max(mining.min_urls, mining.min_support * seen["urls"], 1)
     if seen["urls"] < fewest:
         columns = "tokens array<string>, verdict string, confidence double, support double"
         return labels.sparkSession.createDataFrame([], f"{columns}, key string")
 
     uses = labelled.withColumn("token", F.explode_outer(url_tokens(F.col("url"))))
-    lean = F.abs(F.sum(is_blocked) - F.count("*") * seen["blocked"])
-    frequent = uses.groupBy("token").agg(F.count("*").alias("urls"), lean.alias("lean"))
-    frequent = materialize(frequent.where(F.col("urls") >= fewest), "url-tokens")
-    by_lean = F.collect_list(F.when(F.isnotnull("lean"), F.struct(-F.col("lean"), "token")))
-    kept = F.slice(F.sort_array(by_lean).token, 1, mining.basket_size)
+    items = materialize(_frequent_items(uses, fewest), "url-items")
+    is_decisive = F.col("blocked").isin(0, F.col("urls"))
+    decisive = items.where(is_decisive).select(
+        F.array("item").alias("tokens"),
+        F.when(F.col("blocked") > 0, BLOCK).otherwise(ALLOW).alias("verdict"),
+        F.lit(1.0).alias("confidence"),
+        (F.col("urls") / seen["urls"]).alias("support"),
+    )
+    mixed = items.where(~is_decisive).select("item", F.explode("members.token").alias("token"))
     baskets = (
-        lookup(uses, frequent, ["token"])
+        lookup(uses, mixed, ["token"])
         .groupBy("url", "verdict")
-        .agg(F.array_append(kept, F.col("verdict")).alias("items"))
+        .agg(F.array_append(F.collect_set("item"), F.col("verdict")).alias("items"))
     )
     growth = FPGrowth(
         minSupport=(fewest - 1e-6) / seen["urls"], minConfidence=mining.min_confidence
@@ -121,9 +123,7 @@ def mine_rules(labels: DataFrame, mining: Mining = Mining()) -> DataFrame:
         "support",
     )
     rules = _without_redundant(materialize(rules.where(rules.verdict.isin(*_VERDICTS)), "mined"))
-    keyed = lookup(rules.withColumn("token", F.explode("tokens")), frequent, ["token"])
-    rarest = F.min_by("token", F.struct("urls", "token")).alias("key")
-    return materialize(keyed.groupBy(rules.columns).agg(rarest), "url-rules")
+    return materialize(_spelled_out(rules.unionByName(decisive), items), "url-rules")
 
 
 def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -183,6 +183,53 @@ def _longest_fit(listed: Sequence[ListedRule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
+def _frequent_items(uses: DataFrame, fewest: float) -> DataFrame:
+    """One `item` for the frequent tokens, its `members`, that occur in the same labelled URLs.
+
+    Sets of URLs are compared by their size `urls`, how many are `blocked` and a 128-bit digest.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(salt), "url", "verdict")) for salt in range(2))
+    tokens = (
+        uses.dropna(subset="token")
+        .groupBy("token")
+        .agg(
+            F.count("*").alias("urls"),
+            F.count_if(F.col("verdict") == BLOCK).alias("blocked"),
+            F.array(*halves).alias("digest"),
+        )
+    )
+    return (
+        tokens.where(F.col("urls") >= fewest)
+        .groupBy("urls", "blocked", "digest")
+        .agg(
+            F.min("token").alias("item"),
+            F.collect_list(F.struct("urls", "token")).alias("members"),
+        )
+    )
+
+
+def _spelled_out(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """Each rule over items once for every choice of one member of each, with its `key`."""
+    choices, seen = materialize_measured(
+        lookup(rules.withColumn("item", F.explode("tokens")), items, ["item"])
+        .groupBy(rules.columns)
+        .agg(F.collect_list("members").alias("choices")),
+        "url-choices",
+        longest=F.max(F.size("choices")),
+    )
+    places = [f"member{place}" for place in range(seen["longest"] or 1)]
+    for place, name in enumerate(places):
+        choices = choices.withColumn(name, F.explode_outer(F.get("choices", place)))
+    chosen = F.array_compact(F.array(*places))
+    return choices.select(
+        F.sort_array(chosen.token).alias("tokens"),
+        "verdict",
+        "confidence",
+        "support",
+        F.array_min(chosen).token.alias("key"),
+    )
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     shorter = F.transform("tokens", lambda token: F.array_remove("tokens", token))
     general = rules.select(

@@ -89,3 +89,61 @@ def test_mined_rules_judge_what_the_list_leaves_open_however_many_tokens_urls_sh
         urls[1]: ("allow", "path:casino"),
         urls[2]: ("allow", None),
     }
+
+
+def test_rules_of_long_urls_equal_brute_force(spark):
+    # Made-up sites whose URLs have 11 or 12 frequent tokens.
+    draw, labels = random.Random(2), []
+    for number in range(120):
+        site = draw.choice(["bets.test/a/b/c/d/e/f"] * 2 + ["news.test/a/g/h/i/j/k"])
+        area, kind = draw.choice(["win/big", "faq/all"]), draw.choice(["live", "old", "spam/x"])
+        risk = 0.95 if "bets" in site and "win" in area else 0.1
+        is_bad = "spam" in kind or draw.random() < risk
+        labels.append((f"http://{site}/{area}/{kind}/{number}", "block" if is_bad else "allow"))
+    labels += [(labels[0][0], "allow"), (labels[0][0], "block"), ("no tokens", "allow")]
+    labelled = frame(spark, LABELS, labels)
+    tokens = dict(rows_of(labelled.select("url", url_tokens(F.col("url")))))
+    counts = Counter(
+        (subset, side)
+        for url, verdict in set(labels)
+        for size in range(1, len(tokens[url]) + 1)
+        for subset in itertools.combinations(sorted(tokens[url]), size)
+        for side in (verdict, None)
+    )
+    confident = {
+        (subset, verdict): count / counts[subset, None]
+        for (subset, verdict), count in counts.items()
+        if verdict and count >= 5 and count / counts[subset, None] >= 0.8
+    }
+    expected = [
+        (
+            list(subset),
+            verdict,
+            confidence,
+            counts[subset, verdict] / len(set(labels)),
+            min(subset, key=lambda token: counts[(token,), None]),
+        )
+        for (subset, verdict), confidence in confident.items()
+        if all(
+            confident.get((shorter, verdict), 0) < confidence
+            for shorter in itertools.combinations(subset, len(subset) - 1)
+        )
+    ]
+    mined = rows_of(mine_rules(labelled, Mining(min_confidence=0.8)))
+    assert len(mined) == len(expected)
+    assert sorted(mined) == sorted(expected)
+
+
+def test_every_token_of_a_long_varying_template_becomes_a_rule(spark):
+    # A made-up blocked site; no two parts of its template occur in the same URLs.
+    parts = [f"part{number}" for number in range(40)]
+    labels = [
+        (f"http://bets.test/{'/'.join(some)}", "block")
+        for some in itertools.combinations(parts, len(parts) - 1)
+    ]
+    labels += [(f"http://news.test/{number}", "allow") for number in range(10)]
+    rules = rows_of(mine_rules(frame(spark, LABELS, labels)), "tokens", "verdict")
+    expected = [([f"path:{part}"], "block") for part in parts]
+    expected += [(["host:bets"], "block"), (["host:news"], "allow")]
+    assert len(rules) == len(expected)
+    assert sorted(rules) == sorted(expected)
