@@ -19,14 +19,17 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    inputs: np.ndarray, labels: np.ndarray, prior: np.ndarray, penalty: float
+    inputs: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray, penalty: float
 ) -> np.ndarray:
-    """The weights of a logistic regression, drawn towards `prior` by a quadratic `penalty`."""
+    """The weights of a logistic regression, drawn towards `prior` by a quadratic `penalty`.
+
+    Each row stands for as many cases as `counts` says.
+    """
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds, away = inputs @ weights, weights - prior
-        misfit = (np.logaddexp(0, log_odds) - labels * log_odds).sum()
-        gradient = (logistic(log_odds) - labels) @ inputs
+        misfit = (counts * (np.logaddexp(0, log_odds) - labels * log_odds)).sum()
+        gradient = (counts * (logistic(log_odds) - labels)) @ inputs
         return misfit + penalty * (away**2).sum() / 2, gradient + penalty * away
 
     return minimize(loss, prior)

@@ -63,16 +63,22 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
     """`text` and `toxic` of at most `per_class` toxic and as many clean documents, chosen by hash.
 
     `labels` has `doc_id` and `toxic` (0 or 1). Null labels are ignored, and a document with both
-    labels is toxic. Of texts that share a `doc_id`, the greatest is taken.
+    labels is toxic. Of texts that share a `doc_id`, the greatest is taken. A row's `weight` is the
+    number of labelled documents of its class for each one that was chosen.
     """
     classes = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    sizes = dict(classes.groupBy("toxic").count().collect())
+    toxic_weight, clean_weight = (
+        max(1.0, sizes.get(toxic, 0) / max(per_class, 1)) for toxic in (True, False)
+    )
+    weight = F.when(F.col("toxic"), toxic_weight).otherwise(clean_weight).alias("weight")
     chosen = union_all(
         classes.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id")).limit(per_class)
         for toxic in (True, False)
     )
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     sample = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    return materialize(sample.select("text", "toxic"), "labelled")
+    return materialize(sample.select("text", "toxic", weight), "labelled")
 
 
 def mark_cue_words(labelled: DataFrame, max_cues: int = 10_000) -> DataFrame:
@@ -116,12 +122,18 @@ def fit_tagger(marked: DataFrame, chains_per_kind: int = 6000) -> Tagger:
 
 
 def calibrate(tagger: Tagger, labelled: DataFrame) -> Tagger:
-    """Fit the score to a bounded sample of `text` and `toxic`, such as `sample_labelled` gives."""
+    """Fit the score to a bounded sample of `text` and `toxic`, such as `sample_labelled` gives.
+
+    Rows count by their `weight`, if they have one, so that the score reflects how common toxic
+    documents are among all labels and not in the sample.
+    """
     inputs = _toxicity(labelled, tagger).inputs.alias("inputs")
-    sample = labelled.dropna(subset="toxic").select("toxic", inputs).toArrow()
+    weight = F.col("weight") if "weight" in labelled.columns else F.lit(1.0).alias("weight")
+    sample = labelled.dropna(subset="toxic").select("toxic", weight, inputs).toArrow()
     prior = np.array(tagger.score_weights)
     inputs = pc.list_flatten(sample["inputs"]).to_numpy().reshape(-1, len(prior))
-    weights = fit_logistic(inputs, sample["toxic"].to_numpy(), prior, _SCORE_PENALTY)
+    toxic, counts = sample["toxic"].to_numpy(), sample["weight"].to_numpy()
+    weights = fit_logistic(inputs, toxic, counts, prior, _SCORE_PENALTY)
     return replace(tagger, score_weights=tuple(weights.tolist()))
 
 

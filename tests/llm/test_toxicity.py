@@ -80,6 +80,16 @@ def test_offsets_are_code_points_and_length_dilutes_nothing(spark, tagger):
     assert found[3] == found[4] == (0, [])
 
 
+@pytest.mark.parametrize("per_class", [50, 300, 1000])
+def test_the_score_does_not_depend_on_how_much_of_each_class_is_sampled(spark, tagger, per_class):
+    # One borderline text, which a fifth of the labels call toxic.
+    docs = documents(spark, [(n, "ba grubnik ko") for n in range(1000)])
+    labels = frame(spark, "doc_id long, toxic int", [(n, int(n % 5 == 0)) for n in range(1000)])
+    calibrated = toxicity.calibrate(tagger, toxicity.sample_labelled(docs, labels, per_class))
+    ((score,),) = rows_of(toxicity.score_toxicity(docs.limit(1), calibrated), "toxicity.score")
+    assert score == pytest.approx(0.2, abs=0.02)
+
+
 def test_marked_phrases_are_found_again(spark):
     rows = [(f"utter grubnik {prose(n, 20)}", [{"start": 0, "end": 13}]) for n in range(30)]
     rows += [(prose(n, 40), None) for n in range(30)] + [(None, [{"start": 5, "end": None}, None])]
