@@ -30,12 +30,16 @@ class Pattern(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """An alphabet of keys, and the entropy in `bits` from which a `window` of it looks random."""
+    """An alphabet of keys, and the entropy in `bits` from which a `window` of it looks random.
+
+    Names and paths reach `bits` too, so below `sure_bits` a stretch made of words does not count.
+    """
 
     kind: str
     characters: str
     window: int
     bits: float
+    sure_bits: float = 0.0
 
 
 class Finding(NamedTuple):
@@ -58,19 +62,25 @@ PATTERNS = (
     Pattern("hex", r"(?P<value>[0-9a-f]{24,})", 24),
 )
 
-# From the narrowest alphabet to the widest. Nearly all random keys of 32 characters pass the bar.
+# From the narrowest alphabet to the widest. `bits` is the first percentile, rounded down, of the
+# entropy of random keys that are just one window long. Longer keys have more windows to pass it.
 CHARACTER_CLASSES = (
-    CharacterClass("entropy_hex", "0-9A-Fa-f", 20, 3.0),
-    CharacterClass("entropy_base36", "0-9A-Z", 20, 3.6),
-    CharacterClass("entropy_base36", "0-9a-z", 20, 3.6),
-    CharacterClass("entropy_base64", "0-9A-Za-z+/_-", 20, 3.9),
+    CharacterClass("entropy_hex", "0-9A-Fa-f", 20, 2.9, 3.0),
+    CharacterClass("entropy_base36", "0-9A-Z", 20, 3.4, 3.6),
+    CharacterClass("entropy_base36", "0-9a-z", 20, 3.4, 3.6),
+    CharacterClass("entropy_base64", "0-9A-Za-z+/_-", 20, 3.6, 3.9),
 )
 
+# No group captures: within a possessive repeat, that can make `re` raise a SystemError.
+_WORD = r"[a-z]*+(?:[A-Z]++[a-z]{2,}+)++|[A-Z]?[a-z]++|[A-Z]++"
+_WORDS = rf"[/_+-]*+(?:(?:(?:{_WORD})(?:[0-9]++[A-Za-z]?)?|[0-9]++)(?:[/_+-]++|$))++"
+_SAMPLE = r"(?i)(?>[^/]*?(example|placeholder|abcdefghij|0123456789))[^/]*+"
+
 # Strings that are disordered but harmless. Each must match a whole candidate or stretch.
 ALLOW_LIST = (
     r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUIDs
     r"sha(1|256|384|512)-.*",  # integrity checksums
-    r"(?i).*(example|placeholder|abcdefghij|0123456789).*",  # samples and alphabets
+    _SAMPLE,  # samples and alphabets, which vouch only for their own segment of a path
     r"[a-z]+|[A-Z]+|[0-9]+",  # one long word or number
     r"[a-z]*+([A-Z][a-z]{2,}+)++[0-9]*",  # names in camel case
     r"[/_+-]*+(([A-Z]?[a-z]++|[A-Z]++|[0-9]++)([/_+-]++|$))++",  # paths, slugs and snake case
@@ -115,19 +125,30 @@ class Scanner:
         """Each stretch with a random-looking window, once, under the first class that finds it."""
         if not self.classes:
             return
-        widest, shortest = self.classes[-1].characters, min(kind.window for kind in self.classes)
-        for candidate in re.finditer(f"[{widest}]{{{shortest},}}", text):
-            if self._is_allowed(candidate[0]):
-                continue
+        for candidate in self._candidates(text):
             kinds: dict[tuple[int, int], str] = {}
-            for kind, characters, window, bits in self.classes:
+            for kind, characters, window, bits, sure_bits in self.classes:
                 stretches = re.compile(f"[{characters}]{{{window},}}")
-                for stretch in stretches.finditer(text, *candidate.span()):
-                    is_random = any(found >= bits for found in window_entropies(stretch[0], window))
+                for stretch in stretches.finditer(text, *candidate):
+                    bar = max(bits, sure_bits) if re.fullmatch(_WORDS, stretch[0]) else bits
+                    is_random = any(found >= bar for found in window_entropies(stretch[0], window))
                     if is_random and not self._is_allowed(stretch[0]):
                         kinds.setdefault(stretch.span(), kind)
             yield from (Finding(kind, start, end, start) for (start, end), kind in kinds.items())
 
+    def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
+        """The spans of long runs of key-like characters, less the segments that are samples."""
+        widest, shortest = self.classes[-1].characters, min(kind.window for kind in self.classes)
+        for run in re.finditer(f"[{widest}]{{{shortest},}}", text):
+            if self._is_allowed(run[0]):
+                continue
+            start = run.start()
+            for segment in re.compile("[^/]+").finditer(text, *run.span()):
+                if re.fullmatch(_SAMPLE, segment[0]) and self._is_allowed(segment[0]):
+                    yield start, segment.start()
+                    start = segment.end()
+            yield start, run.end()
+
     def _is_allowed(self, string: str) -> bool:
         return any(re.fullmatch(allowed, string) for allowed in self.allow_list)
 

@@ -73,6 +73,33 @@ def test_nearly_all_random_keys_are_found(alphabet):
     assert sum(bool(spans("".join(draw.choices(alphabet, k=32)))) for _ in range(500)) >= 475
 
 
+@pytest.mark.parametrize(
+    "letters", ["ABCDEF", string.ascii_uppercase, string.ascii_lowercase, string.ascii_letters]
+)
+def test_keys_as_short_as_the_window_are_found(letters):
+    draw = random.Random(2)
+    keys = ("".join(draw.choices(string.digits + letters, k=20)) for _ in range(4000))
+    assert sum(bool(spans(key)) for key in keys) >= 3940
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        (f"a.test/example/hooks/{KEY}", "a.test/example#"),
+        (f"{KEY}/Placeholder/{KEY}", "#Placeholder#"),
+        (f"docs/{KEY}EXAMPLE/setup", f"docs/{KEY}EXAMPLE/setup"),
+        (f"example/{KEY[:12]}/{KEY[12:]}", "example#"),
+    ],
+)
+def test_a_sample_word_vouches_only_for_its_own_path_segment(text, expected):
+    assert Scanner().redact(text, "#") == expected
+
+
+@pytest.mark.parametrize("name", ["SSLCertVerificationError", "/usr/local/lib/python2"])
+def test_names_with_the_entropy_of_a_weak_key_are_left_alone(name):
+    assert not spans(name)
+
+
 def test_whole_texts_are_scanned_and_only_the_secrets_are_replaced(spark):
     padding = "word " * 100_000
     leaky = (1, f'{padding}token = "{HEX}" and {KEY}')
