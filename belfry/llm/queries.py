@@ -7,8 +7,18 @@ jobs report on every row, with digests in place of bulky outputs such as texts a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from belfry.llm import bpe, curriculum, neighbours, secret_scan, token_store, toxicity
+from belfry.llm import (
+    bpe,
+    curriculum,
+    indexed_bpe,
+    merkle,
+    neighbours,
+    secret_scan,
+    token_store,
+    toxicity,
+)
 from belfry.llm.near_duplicates import duplicate_classes
+from belfry.llm.periodic_runs import collapse_runs
 from belfry.llm.repeats import remove_repeats
 from belfry.llm.segments import vocabulary_path
 from belfry.llm.url_rules import ALLOW, BLOCK, ListedRule, judge_urls
@@ -136,6 +146,53 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tokenizer_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document by a tokenizer file, and report digests of both results."""
+    vocabulary = indexed_bpe.read_vocabulary(vocabulary_path(TOKENIZER_FILE, tokenizer_dir))
+    return indexed_bpe.encode_and_decode(_texts(spark, data_dir), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def copy_audit(docs: DataFrame, copy: str) -> DataFrame:
+    """Each document's place in the Merkle manifest, and whether its `copy` leads to the root."""
+    return merkle.verify_copies(docs, copy).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, and digests of all its runs and of the kept text."""
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run.length, run.period)
+    )
+    first_longest = F.array_position("runs.length", F.array_max("runs.length"))
+    longest = F.get("runs", first_longest.cast("int") - 1)
+    return (
+        collapse_runs(docs.select("doc_id", "text"))
+        .withColumn("longest", longest)
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length div longest.period as exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
