@@ -3,12 +3,12 @@
 from belfry.plans.warehouse import Warehouse, publish_tables
 from belfry.session import build_session
 from belfry.settings import Settings
-from belfry.sources.buckets import Bucketing
+from belfry.sources.ledgers import Ledger
 from belfry.sources.tables import Table
 from belfry.staging.views import publish_views
 
 __all__ = [
-    "Bucketing",
+    "Ledger",
     "Settings",
     "Table",
     "Warehouse",

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from belfry.operators.joins import union_all
 from belfry.session import concurrently
-from belfry.sources.buckets import BUCKET, Bucketing
 from belfry.sources.files import read_csv, read_json_lines
 from belfry.sources.folders import Folder
+from belfry.sources.ledgers import Ledger
 from belfry.staging.engagement_system import EXPORT_ORDER, EXPORTS
 
 # The feeds that are exported as CSV; the others come as JSON lines.
@@ -17,9 +17,7 @@ CSV_FEEDS = ("users",)
 _LABEL_AND_SITES = {"users": ("username", "site"), "locations": ("name", "string(null)")}
 
 
-def load_exports(
-    spark: SparkSession, files_dir: str, folder: str, bucketing: Bucketing = Bucketing()
-) -> dict[str, DataFrame]:
+def load_exports(spark: SparkSession, files_dir: str, folder: str) -> dict[str, DataFrame]:
     """Upsert the files in each `<files_dir>/<feed>` into `<folder>/<feed>`; return those tables.
 
     A feed that was not delivered this time keeps the table it has.
@@ -27,12 +25,11 @@ def load_exports(
     delivered = Folder(spark, files_dir).names()
 
     def load(feed: str) -> DataFrame:
-        table = bucketing.table(spark, f"{folder}/{feed}")
+        ledger = Ledger(spark, f"{folder}/{feed}", ["id"], EXPORT_ORDER)
         if feed in delivered:
             read = read_csv if feed in CSV_FEEDS else read_json_lines
-            rows = read(spark, f"{files_dir}/{feed}", EXPORTS[feed].schema)
-            table.upsert(rows.withColumn(BUCKET, bucketing.by_id("id")), ["id"], EXPORT_ORDER)
-        return table.read().drop(BUCKET)
+            ledger.add(read(spark, f"{files_dir}/{feed}", EXPORTS[feed].schema))
+        return ledger.read()
 
     return dict(zip(EXPORTS, concurrently(spark, load, EXPORTS), strict=True))
 

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from belfry.models import attendance, gatherings
-from belfry.models.attendance import GATHERING, MEMBER
+from belfry.models.attendance import GATHERING
 from belfry.models.roster import resolve_roster_chains
 from belfry.operators.joins import lookup, union_all
 from belfry.scratch import materialize
-from belfry.sources.buckets import BUCKET, Bucketing
+from belfry.sources.ledgers import Ledger
+from belfry.sources.skipping import having_keys
+from belfry.sources.tables import Table
 
 COUNTS = ["attendee_count", "eligible_member_count", "submission_count"]
 
@@ -21,24 +23,18 @@ class GatheringStore:
     """Gathering counts in a folder, beside the forms and visits from which they are restated.
 
     A store belongs to one state of the roster and its corrections. After a change to those, fill a
-    new one: a correction can merge people in any past gathering. All three tables are partitioned
-    by village, and a batch reads and writes only the partitions of the villages that it affects.
+    new one: a correction can merge people in any past gathering. A batch appends its own forms and
+    visits, reads those of the villages that it affects, and writes the counts that it changes.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        roster: DataFrame,
-        corrections: DataFrame,
-        bucketing: Bucketing = Bucketing(),
+        self, spark: SparkSession, folder: str, roster: DataFrame, corrections: DataFrame
     ) -> None:
         self.corrections = corrections
-        self.bucketing = bucketing
         self.entries = materialize(resolve_roster_chains(roster, corrections), "entries")
-        self.forms = bucketing.table(spark, f"{folder}/forms")
-        self.visits = bucketing.table(spark, f"{folder}/visits")
-        self.counts = bucketing.table(spark, f"{folder}/gatherings")
+        self.forms = Table(spark, f"{folder}/forms", lookup_by="village_id")
+        self.visits = Table(spark, f"{folder}/visits", lookup_by="filed_with")
+        self.counts = Ledger(spark, f"{folder}/gatherings", GATHERING)
 
     def apply(self, forms: DataFrame, log: DataFrame, batch: str) -> DataFrame:
         """Apply valid `forms` with their `log` rows; return all gatherings with what `batch` did.
@@ -51,10 +47,10 @@ class GatheringStore:
         logged = materialize(attendance.logged_visits(forms, log), "logged-visits")
         hashes = union_all(rows.selectExpr("xxhash64(*) as hash") for rows in (forms, logged))
         digest = hashes.agg(F.bit_xor("hash")).collect()[0][0] or 0
-        finished = self.counts.notes().get("finished", {})
+        finished = self.counts.table.notes().get("finished", {})
         if finished.get(batch) != digest:
             changed = self._take_in(forms, logged).withColumn("last_batch", F.lit(batch))
-            self.counts.overwrite_keys(changed, GATHERING, finished=finished | {batch: digest})
+            self.counts.add(changed, finished=finished | {batch: digest})
         action = F.when(F.col("last_batch") == batch, F.col("last_action")).otherwise("unchanged")
         return self.counts.read().select(*GATHERING, *COUNTS, action.alias("refresh_action"))
 
@@ -62,55 +58,51 @@ class GatheringStore:
         """Store forms and visits, and return the gatherings whose counts they change.
 
         A visit is filed with the visited village, which counts it, and with the visitor's own
-        village, where it can widen their window.
+        village, where it can widen their window. Forms and visits that are stored twice count once.
         """
-        by_village = self.bucketing.by_key("village_id")
         homes = self.entries.selectExpr("person_local_id", "village_id as home")
-        visits = attendance.corrected_visits(logged, self.corrections)
-        visits = materialize(visits.join(homes, "person_local_id", "left"), "visits")
-        both = F.array("village_id", F.coalesce("home", "village_id"))
-        filed = F.explode(F.array_distinct(F.transform(both, self.bucketing.by_key)))
-        self.forms.insert_missing(forms.withColumn(BUCKET, by_village), ["submission_id"])
-        self.visits.merge(visits.withColumn(BUCKET, filed).drop("home"), _with_dates_of_both)
-
-        affected = forms.select("village_id").union(visits.select("home").dropna()).distinct()
-        affected = materialize(affected, "affected-villages")
-        buckets = self.counts.partitions_of(affected.withColumn(BUCKET, by_village))
-        changed = self._changes(self._recount(affected, buckets), buckets)
-        return changed.withColumn(BUCKET, by_village)
-
-    def _recount(self, villages: DataFrame, buckets: list[int]) -> DataFrame:
+        both = F.array_distinct(F.array("village_id", F.coalesce("home", "village_id")))
+        visits = materialize(
+            attendance.corrected_visits(logged, self.corrections)
+            .join(homes, "person_local_id", "left")
+            .withColumn("filed_with", F.explode(both))
+            .drop("home"),
+            "visits",
+        )
+        self.forms.append(forms)
+        self.visits.append(visits)
+        affected = forms.select("village_id").union(visits.select("filed_with")).distinct()
+        return self._changes(self._recount(materialize(affected, "affected-villages")))
+
+    def _recount(self, villages: DataFrame) -> DataFrame:
         """The counts of all gatherings of `villages`, from the stored forms and visits."""
 
         def within_villages(rows: DataFrame) -> DataFrame:
             return lookup(rows, villages, ["village_id"], "left_semi")
 
-        visits = self.visits.read(buckets).dropDuplicates(MEMBER)
+        filed = having_keys(self.visits.read(), villages.toDF("filed_with"), ["filed_with"])
+        visits = materialize(attendance.as_visits(attendance.presence(filed)), "known-visits")
         members = within_villages(self.entries).select("person_local_id")
         anywhere = attendance.presence(visits.join(members, "person_local_id", "left_semi"))
         windows = within_villages(attendance.membership_windows(self.entries, anywhere))
         present = attendance.presence(within_villages(visits))
         reported = (
-            within_villages(self.forms.read(buckets))
+            having_keys(self.forms.read(), villages, ["village_id"])
             .groupBy(GATHERING)
-            .agg(F.count("*").alias("submission_count"))
+            .agg(F.count_distinct("submission_id").alias("submission_count"))
         )
         turnout = gatherings.with_turnout(reported, present, windows)
         return turnout.select(*GATHERING, *COUNTS)
 
-    def _changes(self, recounted: DataFrame, buckets: list[int]) -> DataFrame:
+    def _changes(self, recounted: DataFrame) -> DataFrame:
         """The recounted gatherings that are `new` or `restated`, as `last_action`."""
-        stored = self.counts.read(buckets) if self.counts.exists() else recounted.limit(0)
-        before = stored.select(*GATHERING, F.struct(*COUNTS).alias("before"))
+        if not self.counts.table.exists():
+            return recounted.withColumn("last_action", F.lit("new"))
+        recounted = materialize(recounted, "recounted")
+        before = self.counts.find(recounted).select(*GATHERING, F.struct(*COUNTS).alias("before"))
         return (
             recounted.join(before, GATHERING, "left")
             .where(~F.equal_null("before", F.struct(*COUNTS)))
             .withColumn("last_action", F.expr("if(before is null, 'new', 'restated')"))
             .drop("before")
         )
-
-
-def _with_dates_of_both(stored: DataFrame, new: DataFrame) -> DataFrame:
-    either = "coalesce(sort_array(array_union(dates, new_dates)), dates, new_dates) as dates"
-    both = stored.join(new.withColumnRenamed("dates", "new_dates"), [*MEMBER, BUCKET], "full")
-    return both.selectExpr(*MEMBER, BUCKET, either)

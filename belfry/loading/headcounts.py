@@ -4,51 +4,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from belfry.operators.latest import greatest_per_key
-from belfry.sources.buckets import BUCKET, Bucketing
+from belfry.scratch import materialize
+from belfry.sources.ledgers import Ledger
 from belfry.staging.people_system import HEADCOUNTS
 from belfry.staging.resources import DELIVERY_ORDER
 
 
-def merge_headcounts(
-    delivered: DataFrame, path: str, batch: str, bucketing: Bucketing = Bucketing()
-) -> DataFrame:
+def merge_headcounts(delivered: DataFrame, path: str, batch: str) -> DataFrame:
     """Merge raw deliveries into the fact at `path`; return it with this batch's `merge_action`.
 
     Each row keeps its load metadata, so earlier deliveries are not needed to tell which is newer.
     It also keeps the name of the `batch` that last changed it, so a repeat gives the same answer.
     """
-    fact = bucketing.table(delivered.sparkSession, path)
-    newest = greatest_per_key(HEADCOUNTS.deliveries(delivered), HEADCOUNTS.keys, DELIVERY_ORDER)
-    incoming = newest.withColumns(
-        {
-            "last_action": F.lit("inserted"),
-            "last_batch": F.lit(batch),
-            BUCKET: bucketing.by_id(HEADCOUNTS.key),
-        }
+    fact = Ledger(delivered.sparkSession, path, HEADCOUNTS.keys, DELIVERY_ORDER)
+    change = F.struct(F.lit("inserted").alias("action"), F.lit(batch).alias("batch"))
+    incoming = HEADCOUNTS.deliveries(delivered).withColumn("last_change", change)
+    if fact.table.exists():
+        incoming = materialize(greatest_per_key(incoming, fact.keys, fact.order), "batch")
+        incoming = _superseding(incoming, fact.find(incoming))
+    is_own = F.col("last_change.batch") == batch
+    action = F.when(is_own, F.col("last_change.action")).otherwise("unchanged")
+    return fact.add(incoming).read().select(*HEADCOUNTS.columns, action.alias("merge_action"))
+
+
+def _superseding(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `incoming` rows that are new or newer. One with the same facts is no change."""
+    version, facts = F.struct(*DELIVERY_ORDER), F.struct(*HEADCOUNTS.columns)
+    before = stored.select(
+        HEADCOUNTS.key,
+        version.alias("old_version"),
+        facts.alias("old_facts"),
+        F.col("last_change").alias("old_change"),
     )
-    action = F.when(F.col("last_batch") == batch, F.col("last_action")).otherwise("unchanged")
-    merged = fact.merge(incoming, _newer_wins).read()
-    return merged.select(*HEADCOUNTS.columns, action.alias("merge_action"))
-
-
-def _newer_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(
-            HEADCOUNTS.key,
-            F.struct(*incoming.columns).alias(name),
-            F.struct(*DELIVERY_ORDER).alias(f"{name}_version"),
-            F.struct(*HEADCOUNTS.columns).alias(f"{name}_facts"),
-        )
-
-    old, new = F.col("old"), F.col("new")
-    redelivered = new.withField("last_action", old["last_action"]).withField(
-        "last_batch", old["last_batch"]
+    is_new = F.isnull("old_version")
+    change = (
+        F.when(is_new, F.col("last_change"))
+        .when(facts == F.col("old_facts"), F.col("old_change"))
+        .otherwise(F.col("last_change").withField("action", F.lit("updated")))
     )
-    winner = (
-        F.when(old.isNull(), new)
-        .when(new.isNull() | (F.col("new_version") <= F.col("old_version")), old)
-        .when(F.col("new_facts") == F.col("old_facts"), redelivered)
-        .otherwise(new.withField("last_action", F.lit("updated")))
+    return (
+        incoming.join(before, HEADCOUNTS.key, "left")
+        .where(is_new | (version > F.col("old_version")))
+        .withColumn("last_change", change)
+        .select(incoming.columns)
     )
-    both = side(stored, "old").join(side(incoming, "new"), HEADCOUNTS.key, "full")
-    return both.select(winner.alias("winner")).select("winner.*")

@@ -6,11 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from belfry.sources.tables import Table
-
-# Rows are partitioned by the day they were closed, so a merge never rewrites earlier history.
-_PARTITION = "closed_on"
-_STILL_OPEN = date.max
+from belfry.sources.ledgers import Ledger
 
 
 @dataclass(frozen=True)
@@ -30,41 +26,41 @@ class History:
         """Merge a tab as it stood on a day into the history at `path`, and return the history.
 
         A new key opens a row. A change closes the row as `changed` and opens another, and a key
-        that vanished is closed as `removed`. Snapshots must come in order.
+        that vanished is closed as `removed`. Only those rows are written. Snapshots must come in
+        order.
         """
-        table = Table(snapshot.sparkSession, path, partition_by=_PARTITION)
+        history = Ledger(snapshot.sparkSession, path, [self.key, "opened_in"])
+        latest = history.table.notes().get("taken_on", "")
+        if taken_on.isoformat() < latest:
+            raise ValueError(f"the history already holds the snapshot of {latest}")
         rows = snapshot.withColumns(
             {
                 "valid_from": F.lit(taken_on),
                 "valid_to": F.lit(None).cast("date"),
                 "closed_by": F.lit(None).cast("string"),
+                "opened_in": F.lit(history.table.version() + 1),
             }
-        ).select(self.columns)
-        if table.exists():
-            _refuse_if_older(table.read(), taken_on)
-            closed_that_day = table.read([taken_on]).select(self.columns)
-            rows = self._roll_over(table.read([_STILL_OPEN]), rows, taken_on).union(closed_that_day)
-        partitioned = rows.withColumn(_PARTITION, F.coalesce("valid_to", F.lit(_STILL_OPEN)))
-        return table.replace(partitioned, [taken_on, _STILL_OPEN]).read().select(self.columns)
+        ).select(*self.columns, "opened_in")
+        if latest:
+            rows = self._roll_over(history.read().where(F.isnull("valid_to")), rows, taken_on)
+        return history.add(rows, taken_on=taken_on.isoformat()).read().select(self.columns)
 
     def _roll_over(self, open_rows: DataFrame, fresh: DataFrame, taken_on: date) -> DataFrame:
-        """What becomes of the open rows, together with the rows that the snapshot opens."""
+        """The open rows that the snapshot closes, and the rows that it opens."""
 
         def side(rows: DataFrame, name: str) -> DataFrame:
             return rows.select(
                 self.key,
-                F.struct(*self.columns).alias(name),
+                F.struct(*fresh.columns).alias(name),
                 F.struct(*self.tracked).alias(f"{name}_values"),
             )
 
         old, new = F.col("old"), F.col("new")
         reason = F.when(new.isNull(), "removed").otherwise("changed")
         closed = old.withField("valid_to", F.lit(taken_on)).withField("closed_by", reason)
-        outcome = F.when(F.col("old_values") == F.col("new_values"), F.array(old)).otherwise(
-            F.array_compact(F.array(closed, new))
-        )
         both = side(open_rows, "old").join(side(fresh, "new"), self.key, "full")
-        return both.select(F.inline(outcome))
+        differing = both.where(~F.equal_null("old_values", "new_values"))
+        return differing.select(F.inline(F.array_compact(F.array(closed, new))))
 
 
 ROSTER_HISTORY = History(
@@ -76,9 +72,3 @@ FORM_HISTORY = History(
     carried=("church_code", "submitted_by", "submitted_at"),
     tracked=("village_id", "gathering_date", "reported_attendee_count", "guest_count", "status"),
 )
-
-
-def _refuse_if_older(history: DataFrame, taken_on: date) -> None:
-    latest = history.agg(F.max(F.coalesce("valid_to", "valid_from"))).collect()[0][0]
-    if latest and taken_on < latest:
-        raise ValueError(f"the history already holds the snapshot of {latest}")

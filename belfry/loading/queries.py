@@ -6,7 +6,7 @@ go below `output_dir`, by default a new folder in the shared folder.
 """
 
 from collections.abc import Iterator, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,6 @@ from belfry.operators.joins import union_all
 from belfry.plans.warehouse import Warehouse
 from belfry.scratch import output_folder
 from belfry.settings import DEFAULTS, Settings
-from belfry.sources.buckets import Bucketing
 from belfry.sources.raw import read_raw
 from belfry.staging.resources import attribute, with_fields
 
@@ -29,15 +28,12 @@ def incremental_resource_sync(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    bucketing: Bucketing = Bucketing(),
 ) -> DataFrame:
     """Sync people's records by cursor: older history first, then each of the last two months."""
     target = f"{output_folder(spark, output_dir)}/synced/pco_people"
     delivered = read_raw(spark, data_dir, "pco_people")
-    last_month = settings.last_month_start
-    month_before = (last_month - timedelta(days=1)).replace(day=1)
-    for _, in_period in _periods("extracted_at", [month_before, last_month]):
-        records = sync_resources(delivered.where(in_period), target, bucketing)
+    for _, in_period in _periods("extracted_at", settings.last_two_month_starts):
+        records = sync_resources(delivered.where(in_period), target)
     return records.select("type", "id", "raw_id", "updated_at", "extracted_at")
 
 
@@ -56,13 +52,12 @@ def incremental_headcount_merge(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    bucketing: Bucketing = Bucketing(),
 ) -> DataFrame:
     """Store the headcounts as they stood before last month, then merge in what came since."""
     path = f"{output_folder(spark, output_dir)}/incremental/fact_headcounts"
     delivered = read_raw(spark, data_dir, "pco_activity")
     for batch, in_period in _periods("extracted_at", [settings.last_month_start]):
-        fact = merge_headcounts(delivered.where(in_period), path, batch, bucketing)
+        fact = merge_headcounts(delivered.where(in_period), path, batch)
     return fact
 
 
@@ -71,13 +66,12 @@ def incremental_gathering_refresh(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    bucketing: Bucketing = Bucketing(),
 ) -> DataFrame:
     """Store gatherings from the forms sent before last month, then apply the forms sent since."""
     warehouse = Warehouse(spark, data_dir, settings)
     forms, corrections = warehouse.together("form_keys", "roster_corrections")
     folder = f"{output_folder(spark, output_dir)}/incremental"
-    store = GatheringStore(spark, folder, warehouse.kept_roster, corrections, bucketing)
+    store = GatheringStore(spark, folder, warehouse.kept_roster, corrections)
     for batch, in_period in _periods("submitted_at", [settings.last_month_start]):
         counts = store.apply(forms.where(in_period), warehouse.stage_attendance_log, batch)
     return counts

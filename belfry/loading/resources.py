@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from belfry.functions.dates import utc_date
 from belfry.operators.latest import greatest_per_key
+from belfry.scratch import materialize
 from belfry.session import concurrently
-from belfry.sources.buckets import BUCKET, Bucketing
 from belfry.sources.files import read_json_lines
+from belfry.sources.ledgers import Ledger, append_missing
 from belfry.sources.schemas import RESOURCE_ENVELOPE
 from belfry.sources.tables import Table
 from belfry.staging.resources import DELIVERY_ORDER, UPDATED_AT, with_fields
@@ -38,7 +39,8 @@ def land_files(
         lines = _stamped(lines, sync)
     load_date = F.coalesce(utc_date("extracted_at"), F.raise_error("a line has no extracted_at"))
     store = Table(spark, store_path, partition_by="load_date")
-    return store.insert_missing(lines.withColumn("load_date", load_date), ["type", "raw_id"]).read()
+    dated = lines.withColumn("load_date", load_date)
+    return append_missing(store, dated, ["load_date", "type", "raw_id"]).read()
 
 
 def landing_summary(store: DataFrame) -> DataFrame:
@@ -51,24 +53,21 @@ def landing_summary(store: DataFrame) -> DataFrame:
     )
 
 
-def sync_resources(
-    delivered: DataFrame, target_path: str, bucketing: Bucketing = Bucketing()
-) -> DataFrame:
-    """Upsert the records changed since each type's cursor, and return the target.
+def sync_resources(delivered: DataFrame, target_path: str) -> DataFrame:
+    """Add the records changed since each type's cursor to a `Ledger`, and return its current rows.
 
-    A cursor is the latest `updated_at` of its type. It is stored in the same step as the rows, so
-    it can never be ahead of or behind them, wherever a sync was stopped.
+    A sync reads and writes only its own batch. A cursor is the latest `updated_at` of its type. It
+    is stored in the same step as the rows, so it can never be ahead of or behind them, wherever a
+    sync was stopped.
     """
-    target = bucketing.table(delivered.sparkSession, target_path)
-    cursors = target.notes().get("cursors", {})
+    target = Ledger(delivered.sparkSession, target_path, ["id", "type"], DELIVERY_ORDER)
+    cursors = target.table.notes().get("cursors", {})
     by_type = F.create_map(*(F.lit(part) for entry in cursors.items() for part in entry))
     cursor, updated = by_type.cast("map<string, long>")[F.col("type")], F.unix_micros("updated_at")
-    changes = with_fields(delivered, UPDATED_AT).withColumn(BUCKET, bucketing.by_id("id", "type"))
+    changes = materialize(with_fields(delivered, UPDATED_AT), "batch")
     taken = changes.where(cursor.isNull() | (updated >= cursor))
-    latest = changes.groupBy("type").agg(F.greatest(F.max(updated), cursor).alias("latest"))
-    moved = dict(latest.dropna().collect())
-    target.upsert(taken, ["type", "id"], DELIVERY_ORDER, cursors=cursors | moved)
-    return target.read().drop(BUCKET)
+    moved = dict(taken.groupBy("type").agg(F.max(updated)).dropna().collect())
+    return target.add(taken, cursors=cursors | moved).read()
 
 
 def refresh_lookups(snapshots: DataFrame, folder: str) -> dict[str, DataFrame]:

@@ -42,5 +42,10 @@ class Settings:
         """The first day of the last month that ended before `as_of`."""
         return (self.as_of.replace(day=1) - timedelta(days=1)).replace(day=1)
 
+    @property
+    def last_two_month_starts(self) -> list[date]:
+        """The first day of the month before `last_month_start`, and that day itself."""
+        return [(self.last_month_start - timedelta(days=1)).replace(day=1), self.last_month_start]
+
 
 DEFAULTS = Settings()

@@ -1,8 +1,8 @@
 """Parquet tables that change all at once or not at all.
 
-Spark's overwrite mode deletes a table before it writes the next one, so a stopped job leaves
-nothing to read and a job cannot merge into its own input. Here each write goes to a new folder,
-and a small version file then lists the folders that make up the table:
+Spark's overwrite mode deletes a table before it writes the next one, and its append mode shows a
+stopped job's files. Here each write goes to a new folder, and a small version file then names the
+folders that count:
 
     <table>/write=<id>/[<partition column>=<value>/]*.parquet
     <table>/_versions/00000007.json
@@ -14,31 +14,21 @@ undisturbed; `Table.unused_folders` tells a retention job what it may remove.
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Sequence
-from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from belfry.operators.joins import join_nulls_equal
-from belfry.operators.latest import greatest_per_key
-from belfry.scratch import materialize
 from belfry.sources.folders import Folder
-
-# An append rewrites a partition that this many earlier writes have left in pieces.
-MAX_FOLDERS_PER_PARTITION = 32
-
-PartitionValue = int | date
+from belfry.sources.skipping import bloom_filter_options
 
 
 class Table:
-    """A stored table, optionally partitioned by one date or integer column.
+    """A stored table. Filters on what is read from it prune its partitions and row groups.
 
-    `partition_value` computes that column if the rows do not have it. `layout` describes how rows
-    are dealt to partitions; a table that was written under another one is refused.
+    `partition_value` computes the column `partition_by` if the rows do not have it. Files are
+    sorted by the column `lookup_by`, if one is given, and carry Bloom filters of it.
     """
 
     def __init__(
@@ -47,157 +37,80 @@ class Table:
         path: str,
         partition_by: str | None = None,
         partition_value: Column | None = None,
-        layout: str | None = None,
+        lookup_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
-        self.partition_by = partition_by
+        self._partition_by = [partition_by] if partition_by else []
         self._derived = {} if partition_value is None else {partition_by: partition_value}
-        self._layout = layout
+        self._lookup_by = lookup_by
         self._versions = Folder(spark, f"{path}/_versions")
 
+    def version(self) -> int:
+        """How many writes to the table have been completed."""
+        return self._latest()["number"]
+
     def exists(self) -> bool:
         """Whether a write to the table has ever been completed."""
-        return self._latest()["number"] > 0
+        return self.version() > 0
 
     def notes(self) -> dict[str, Any]:
         """The latest value of each note that a write has left."""
-        return self._latest().get("notes", {})
+        return self._latest()["notes"]
 
-    def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
-        """The rows of the latest version, or only those of the given partitions."""
-        version = self._latest()
-        if not version["number"]:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._scan(version, self._holding(version["folders"], partitions))
+    def read(self) -> DataFrame:
+        """The rows of the latest version."""
+        return self._scan(self._latest(), slice(None))
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[PartitionValue] | None = None, **notes: Any
-    ) -> "Table":
-        """Make `rows` the whole content of the table, or of the given partitions."""
+    def read_apart(self) -> tuple[DataFrame, DataFrame | None]:
+        """`read` in two parts: the rows of its oldest write, and those appended since, if any."""
         version = self._latest()
-        return self._publish(rows, version, self._holding(version["folders"], partitions), notes)
+        appended = self._scan(version, slice(1, None)) if version["folders"][1:] else None
+        return self._scan(version, slice(1)), appended
 
-    def append(self, rows: DataFrame) -> "Table":
-        """Add `rows` to the table, compacting the partitions that have too many folders."""
-        version = self._latest()
-        pieces = Counter(map(_partition_of, version["folders"]))
-        crowded = [
-            folder
-            for folder in version["folders"]
-            if pieces[_partition_of(folder)] >= MAX_FOLDERS_PER_PARTITION
-        ]
-        if crowded:
-            rows = self._scan(version, crowded).unionByName(rows)
-        return self._publish(rows, version, crowded, {})
-
-    def insert_missing(self, batch: DataFrame, keys: list[str]) -> "Table":
-        """Add the rows of `batch` whose keys the table lacks, so that a replay adds nothing.
-
-        Only the key columns of the batch's partitions are read. They are narrowed to the batch's
-        keys first, which lets Spark scan them without a shuffle when the batch is small.
-        """
-        if self.exists():
-            batch = materialize(batch, "batch")
-            stored = self.read(self.partitions_of(batch)).select(keys)
-            known = join_nulls_equal(stored, batch.select(keys), keys, "left_semi")
-            batch = join_nulls_equal(batch, known, keys, "left_anti")
-        return self.append(batch)
-
-    def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any
-    ) -> "Table":
-        """Rewrite the partitions that `batch` touches as `combine(stored rows, batch)`.
-
-        The batch has the table's columns. Other partitions are neither read nor written.
-        """
-        if not self.exists():
-            return self.replace(combine(batch.limit(0), batch), **notes)
-        batch = materialize(batch, "batch")
-        touched = self.partitions_of(batch)
-        return self.replace(combine(self.read(touched), batch), touched, **notes)
-
-    def upsert(
-        self, batch: DataFrame, keys: Sequence[str], order: Sequence[str], **notes: Any
-    ) -> "Table":
-        """Keep for each key the greatest row by `order`, whether stored or in `batch`.
-
-        The outcome does not depend on the order of batches, and a replay changes nothing.
-        """
-        return self.merge(
-            batch, lambda old, new: greatest_per_key(old.unionByName(new), keys, order), **notes
-        )
-
-    def overwrite_keys(self, batch: DataFrame, keys: list[str], **notes: Any) -> "Table":
-        """Put the rows of `batch` in place of any stored rows with the same keys."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return join_nulls_equal(stored, new.select(keys), keys, "left_anti").unionByName(new)
-
-        return self.merge(batch, combine, **notes)
-
-    def partitions_of(self, rows: DataFrame) -> list[PartitionValue] | None:
-        """The partitions to which `rows` belong; None, meaning all, if the table has none."""
-        if self.partition_by is None:
-            return None
-        values = rows.withColumns(self._derived).select(self.partition_by).distinct()
-        return [row[0] for row in values.collect()]
+    def replace(self, rows: DataFrame, **notes: Any) -> "Table":
+        """Make `rows` the whole content of the table."""
+        return self._publish(rows, self._latest() | {"folders": []}, notes)
+
+    def append(self, rows: DataFrame, **notes: Any) -> "Table":
+        """Add `rows` to the table."""
+        return self._publish(rows, self._latest(), notes)
 
     def unused_folders(self) -> list[str]:
         """The paths of superseded and abandoned writes, which the latest version does not read."""
-        used = {folder.partition("/")[0] for folder in self._latest()["folders"]}
-        present = Folder(self.spark, self.path).names()
-        unused = [name for name in present if name.startswith("write=") and name not in used]
-        return [f"{self.path}/{name}" for name in unused]
+        present = set(Folder(self.spark, self.path).names()) - set(self._latest()["folders"])
+        return [f"{self.path}/{name}" for name in sorted(present) if name.startswith("write=")]
 
     def _latest(self) -> dict[str, Any]:
         names = [name for name in self._versions.names() if name.endswith(".json")]
         if not names:
-            return {"number": 0, "folders": []}
-        version = json.loads(self._versions.read_text(names[-1]))
-        if self._layout not in (None, version.get("layout")):
-            raise ValueError(f"{self.path} was written as {version.get('layout')}; load it anew")
-        return version
+            return {"number": 0, "notes": {}, "folders": []}
+        return json.loads(self._versions.read_text(names[-1]))
 
-    def _scan(self, version: dict[str, Any], folders: list[str]) -> DataFrame:
+    def _scan(self, version: dict[str, Any], writes: slice) -> DataFrame:
+        if not version["number"]:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(version["schema"])
-        if not folders:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(columns).limit(0)
+        paths = (f"{self.path}/{folder}" for folder in version["folders"][writes])
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
-
-    def _holding(
-        self, folders: list[str], partitions: Collection[PartitionValue] | None
-    ) -> list[str]:
-        if partitions is None:
-            return folders
-        wanted = {f"{self.partition_by}={value}" for value in partitions}
-        return [folder for folder in folders if _partition_of(folder) in wanted]
-
-    def _publish(
-        self, rows: DataFrame, previous: dict[str, Any], replaced: list[str], notes: dict[str, Any]
-    ) -> "Table":
-        write = f"write=w{uuid.uuid4().hex}"
-        path = f"{self.path}/{write}"
-        if self.partition_by is None:
-            rows.write.parquet(path)
-            added = [write]
-        else:
+        return reader.parquet(*paths).select(schema.names)
+
+    def _publish(self, rows: DataFrame, previous: dict[str, Any], notes: dict[str, Any]) -> "Table":
+        laid_out, options = rows.withColumns(self._derived), {}
+        if self._partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            balanced = rows.withColumns(self._derived).hint("rebalance", F.col(self.partition_by))
-            balanced.write.partitionBy(self.partition_by).parquet(path)
-            added = [f"{write}/{name}" for name in Folder(self.spark, path).names() if "=" in name]
+            laid_out = laid_out.hint("rebalance", *map(F.col, self._partition_by))
+        if self._lookup_by:
+            laid_out = laid_out.sortWithinPartitions(*self._partition_by, self._lookup_by)
+            options = bloom_filter_options(self._lookup_by)
+        folder = f"write=w{uuid.uuid4().hex}"
+        writer = laid_out.write.options(**options).partitionBy(*self._partition_by)
+        writer.parquet(f"{self.path}/{folder}")
         version = {
             "number": previous["number"] + 1,
             "schema": rows.schema.jsonValue(),
-            "layout": previous.get("layout", self._layout),
-            "notes": previous.get("notes", {}) | notes,
-            "folders": sorted(set(previous["folders"]).difference(replaced)) + added,
+            "notes": previous["notes"] | notes,
+            "folders": [*previous["folders"], folder],
         }
         self._versions.create_text(f"{version['number']:08d}.json", json.dumps(version))
         return self
-
-
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]

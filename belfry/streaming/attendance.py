@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from belfry.functions.ratios import zero_if_null
 from belfry.models.attendance import GATHERING, valid_forms
 from belfry.models.roster import with_current_ids
-from belfry.operators.joins import lookup, union_all
+from belfry.operators.joins import union_all
 from belfry.scratch import materialize
 from belfry.session import concurrently
-from belfry.sources.buckets import BUCKET, Bucketing
+from belfry.sources.ledgers import Ledger, append_missing
+from belfry.sources.skipping import having_keys
 from belfry.sources.tables import Table
 from belfry.staging.workbook import ATTENDANCE_LOG, SUBMISSIONS
 from belfry.streaming.runner import catch_up
@@ -18,61 +19,48 @@ LISTING = ["submission_id", "person_local_id"]
 FORM = ["submission_id", *GATHERING]
 
 
-def store_listings_once(raw_log: DataFrame, folder: str, bucketing: Bucketing) -> DataFrame:
+def store_listings_once(raw_log: DataFrame, folder: str) -> DataFrame:
     """Append to `folder` each person on each form that it does not hold yet; return all of them.
 
-    Listings are partitioned by form, and a batch is checked only against its forms' partitions.
+    A batch is checked only against the files whose Bloom filters admit one of its forms.
     """
-    listings = bucketing.table(raw_log.sparkSession, f"{folder}/listings")
-    attended = _listings(raw_log).withColumn(BUCKET, bucketing.by_key("submission_id"))
-    catch_up(attended, folder, lambda batch, _: listings.insert_missing(batch.distinct(), LISTING))
-    return listings.read().drop(BUCKET)
+    listings = Table(raw_log.sparkSession, f"{folder}/listings", lookup_by="submission_id")
+
+    def apply(batch: DataFrame, _: int) -> None:
+        append_missing(listings, batch.distinct(), LISTING)
+
+    catch_up(_listings(raw_log), folder, apply)
+    return listings.read()
 
 
 def count_gathering_presence(
-    raw_forms: DataFrame,
-    raw_log: DataFrame,
-    corrections: DataFrame,
-    folder: str,
-    bucketing: Bucketing,
+    raw_forms: DataFrame, raw_log: DataFrame, corrections: DataFrame, folder: str
 ) -> DataFrame:
     """Bring the forms and attendees per gathering in `folder` up to date, and return them.
 
-    A log row may come long before or after its form, so both are stored as they arrive. A batch
-    then recounts the gatherings of the forms that it mentions on either stream. Forms are kept both
-    by id and by date, so that each step from a form to its gathering and back reads few partitions.
+    A log row may come long before or after its form, so both are stored as they arrive; what is
+    stored twice counts once. A batch then recounts the gatherings of the forms that it mentions on
+    either stream, skipping the files that hold none of their forms or dates.
     """
-    forms, dated_forms, listings, counts = (
-        bucketing.table(raw_forms.sparkSession, f"{folder}/{name}")
-        for name in ("forms", "dated_forms", "listings", "gathering_presence")
-    )
-    by_form, by_date = bucketing.by_key("submission_id"), bucketing.by_month("gathering_date")
-    filings = {forms: (FORM, by_form), dated_forms: (FORM, by_date), listings: (LISTING, by_form)}
-
-    def near(rows: DataFrame, table: Table) -> DataFrame:
-        """The partitions of `table` in which `rows` would be filed."""
-        touched = table.partitions_of(rows.withColumn(BUCKET, filings[table][1]))
-        return table.read(touched).drop(BUCKET)
+    spark = raw_forms.sparkSession
+    forms = Table(spark, f"{folder}/forms", lookup_by="submission_id")
+    listings = Table(spark, f"{folder}/listings", lookup_by="submission_id")
+    counts = Ledger(spark, f"{folder}/gathering_presence", GATHERING)
+    columns = {forms: FORM, listings: LISTING}
 
     def apply(batch: DataFrame, _: int) -> None:
         batch = materialize(batch.distinct(), "batch")
-
-        def file_in(table: Table) -> None:
-            columns, bucket = filings[table]
-            table.insert_missing(batch.select(columns).dropna().withColumn(BUCKET, bucket), columns)
-
-        concurrently(batch.sparkSession, file_in, filings)
-        mentioned = batch.select("submission_id").distinct()
-        touched = lookup(near(mentioned, forms), mentioned, ["submission_id"], "left_semi")
-        touched = touched.select(GATHERING).distinct()
-        their_forms = lookup(near(touched, dated_forms), touched, GATHERING, "left_semi")
-        their_forms = materialize(their_forms, "forms")
-        recounted = _recount(their_forms, near(their_forms, listings), corrections)
-        counts.overwrite_keys(recounted.withColumn(BUCKET, by_date), GATHERING)
+        concurrently(spark, lambda to: to.append(batch.select(columns[to]).dropna()), columns)
+        mentioned = having_keys(forms.read(), batch, ["submission_id"])
+        touched = materialize(mentioned.select(GATHERING).distinct(), "gatherings")
+        their_forms = having_keys(forms.read(), touched, ["gathering_date", "village_id"])
+        their_forms = materialize(their_forms.distinct(), "forms")
+        listed = having_keys(listings.read(), their_forms, ["submission_id"])
+        counts.add(_recount(their_forms, listed, corrections))
 
     sent = valid_forms(SUBMISSIONS.stage(raw_forms)).select(FORM)
     catch_up(union_all([sent, _listings(raw_log)]), folder, apply)
-    return counts.read().drop(BUCKET)
+    return counts.read()
 
 
 def _listings(raw_log: DataFrame) -> DataFrame:

@@ -5,51 +5,45 @@ from pyspark.sql import functions as F
 
 from belfry.functions.dates import utc_date, week_start
 from belfry.scratch import materialize
-from belfry.sources.buckets import BUCKET, Bucketing
+from belfry.sources.ledgers import Ledger
+from belfry.sources.skipping import having_keys
+from belfry.sources.tables import Table
 from belfry.staging.people_system import CHECK_INS, PRIVATE_CHECK_IN_COLUMNS
 from belfry.staging.resources import DELIVERY_ORDER
 from belfry.streaming.runner import catch_up
 
+EVENT_WEEK = ["week_start", "pco_event_id"]
 
-def upsert_check_ins(activity: DataFrame, folder: str, bucketing: Bucketing) -> DataFrame:
+
+def upsert_check_ins(activity: DataFrame, folder: str) -> DataFrame:
     """Bring the check-in fact in `folder` up to date, and return it with its load metadata."""
-    fact = bucketing.table(activity.sparkSession, f"{folder}/fact_check_ins")
-    deliveries = (
-        CHECK_INS.deliveries(activity)
-        .drop(*PRIVATE_CHECK_IN_COLUMNS)
-        .withColumn(BUCKET, bucketing.by_id(CHECK_INS.key))
-    )
-    catch_up(
-        deliveries, folder, lambda batch, _: fact.upsert(batch, CHECK_INS.keys, DELIVERY_ORDER)
-    )
-    return fact.read().drop(BUCKET)
+    fact = Ledger(activity.sparkSession, f"{folder}/fact_check_ins", CHECK_INS.keys, DELIVERY_ORDER)
+    deliveries = CHECK_INS.deliveries(activity).drop(*PRIVATE_CHECK_IN_COLUMNS)
+    catch_up(deliveries, folder, lambda batch, _: fact.add(batch))
+    return fact.read()
 
 
-def count_weekly_check_ins(activity: DataFrame, folder: str, bucketing: Bucketing) -> DataFrame:
+def count_weekly_check_ins(activity: DataFrame, folder: str) -> DataFrame:
     """Bring the distinct check-ins per week and event in `folder` up to date, and return them.
 
-    Each distinct sighting of a check-in is stored, and the months a batch touches are recounted.
+    A batch's sightings of check-ins are stored, and the weeks and events that they mention are
+    recounted. No count depends on how often a sighting was stored, so a replay is harmless.
     """
-    seen = bucketing.table(activity.sparkSession, f"{folder}/sightings")
-    weekly = bucketing.table(activity.sparkSession, f"{folder}/weekly_check_ins")
-    sighting = ["pco_check_in_id", "pco_event_id", "created_at"]
-    week = week_start(utc_date("created_at"))
+    seen = Table(activity.sparkSession, f"{folder}/sightings", lookup_by="week_start")
+    weekly = Ledger(activity.sparkSession, f"{folder}/weekly_check_ins", EVENT_WEEK)
 
     def apply(batch: DataFrame, _: int) -> None:
-        dated = batch.dropna(subset="created_at").distinct()
-        new = materialize(dated.withColumn(BUCKET, bucketing.by_month(week)), "batch")
-        touched = seen.partitions_of(new)
-        counts = (
-            seen.insert_missing(new, sighting)
-            .read(touched)
-            .groupBy(week.alias("week_start"), "pco_event_id", BUCKET)
-            .agg(
-                F.count_distinct("pco_check_in_id").alias("check_ins"),
-                F.min("created_at").alias("first_check_in_at"),
-                F.max("created_at").alias("last_check_in_at"),
-            )
+        new = materialize(batch.distinct(), "batch").dropna(subset="week_start")
+        of_those_weeks = having_keys(seen.append(new).read(), new, EVENT_WEEK)
+        counts = of_those_weeks.groupBy(EVENT_WEEK).agg(
+            F.count_distinct("pco_check_in_id").alias("check_ins"),
+            F.min("created_at").alias("first_check_in_at"),
+            F.max("created_at").alias("last_check_in_at"),
         )
-        weekly.replace(counts, touched)
+        weekly.add(counts)
 
-    catch_up(CHECK_INS.deliveries(activity).select(sighting), folder, apply)
-    return weekly.read().drop(BUCKET)
+    dated = CHECK_INS.deliveries(activity).withColumn(
+        "week_start", week_start(utc_date("created_at"))
+    )
+    catch_up(dated.select(*EVENT_WEEK, "pco_check_in_id", "created_at"), folder, apply)
+    return weekly.read()

@@ -2,14 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from belfry.functions.dates import utc_date
+from belfry.operators.joins import join_nulls_equal
 from belfry.operators.sequences import merge_bursts
 from belfry.quality.monitoring import warnings_and_errors
-from belfry.scratch import materialize_measured
-from belfry.sources.tables import Table
+from belfry.scratch import materialize, materialize_measured
+from belfry.sources.ledgers import Ledger
 from belfry.staging.workbook import ERRORS
 from belfry.streaming.runner import catch_up
 
@@ -18,23 +19,23 @@ BURST_GAP = timedelta(minutes=15)
 
 SOURCE = ["church_code", "context"]
 COUNTS = ["warnings", "errors"]
+BURST = [*SOURCE, "started_at"]
+COLUMNS = [*BURST, "ended_at", *COUNTS]
 
 
 def track_error_bursts(raw_errors: DataFrame, folder: str, gap: timedelta = BURST_GAP) -> DataFrame:
     """Bring the bursts in `folder` up to date, and return them.
 
-    Stored bursts are merged with the new lines, so a late line can join two of them. They are
-    partitioned by the month in which they start. A batch reads the months of its lines, and as far
-    back from them as the longest burst so far could reach.
+    Stored bursts are merged with the new lines, so a late line can join two of them. A batch reads
+    the bursts that end within reach of its earliest line or later, and writes those that change.
 
     Repeated lines count, so a replay cannot be told by its rows. The table remembers the number of
     the last batch instead, in the same step in which it takes that batch in.
     """
-    bursts = Table(raw_errors.sparkSession, f"{folder}/error_bursts", "month", _month(timedelta()))
+    bursts = Ledger(raw_errors.sparkSession, f"{folder}/error_bursts", BURST)
 
     def apply(lines: DataFrame, number: int) -> None:
-        notes = {"last_batch": -1, "longest_days": 0} | bursts.notes()
-        if notes["last_batch"] >= number:
+        if bursts.table.notes().get("last_batch", -1) >= number:
             return
         spans = lines.dropna(subset="logged_at").selectExpr(
             *SOURCE,
@@ -43,26 +44,29 @@ def track_error_bursts(raw_errors: DataFrame, folder: str, gap: timedelta = BURS
             "bigint(severity = 'warn') as warnings",
             "bigint(severity = 'error') as errors",
         )
-        months = None
-        if bursts.exists():
-            first, last = _month(-gap - timedelta(notes["longest_days"])), _month(gap)
-            in_reach = F.explode(F.sequence(first, last, F.expr("interval 1 month")))
-            months = [row[0] for row in spans.select(in_reach).distinct().collect()]
-            spans = spans.unionByName(bursts.read(months))
-        days = F.datediff(utc_date("ended_at"), utc_date("started_at")) + 1
-        merged, seen = materialize_measured(
-            merge_bursts(spans, SOURCE, gap, COUNTS),
-            "bursts",
-            longest_days=F.greatest(F.max(days), F.lit(notes["longest_days"])),
-        )
-        bursts.replace(merged, months, last_batch=number, **seen)
+        earlier = spans.limit(0)
+        if bursts.table.exists():
+            reach = F.date_sub(F.min(utc_date("started_at")), gap.days + 1)
+            spans, seen = materialize_measured(spans, "lines", reach=reach)
+            earlier = _standing(bursts.since(F.col("ended_on") >= seen["reach"]))
+        merged = materialize(merge_bursts(spans.union(earlier), SOURCE, gap, COUNTS), "bursts")
+        bursts.add(_changes(earlier, merged), last_batch=number)
 
     lines = warnings_and_errors(ERRORS.stage(raw_errors)).select(*SOURCE, "logged_at", "severity")
     catch_up(lines, folder, apply)
-    return bursts.read()
+    return _standing(bursts.read())
+
+
+def _standing(stored: DataFrame) -> DataFrame:
+    return stored.where("not is_absorbed").select(COLUMNS)
 
 
-def _month(shift: timedelta) -> Column:
-    """The UTC month that it is `shift` after a span's start."""
-    shifted = F.unix_micros("started_at") + shift // timedelta(microseconds=1)
-    return F.trunc(utc_date(F.timestamp_micros(shifted)), "month")
+def _changes(earlier: DataFrame, merged: DataFrame) -> DataFrame:
+    """The bursts that are new or have grown, and those that are absorbed by an earlier start."""
+    grown = join_nulls_equal(merged, earlier, COLUMNS, "left_anti")
+    absorbed = join_nulls_equal(earlier, merged.select(BURST), BURST, "left_anti")
+    return (
+        grown.withColumn("is_absorbed", F.lit(False))
+        .union(absorbed.withColumn("is_absorbed", F.lit(True)))
+        .withColumn("ended_on", utc_date("ended_at"))
+    )

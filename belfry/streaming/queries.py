@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from belfry.plans.warehouse import Warehouse
 from belfry.scratch import output_folder
-from belfry.sources.buckets import Bucketing
 from belfry.sources.raw import stream_raw
 from belfry.streaming import attendance, check_ins, error_bursts
 
@@ -18,12 +17,11 @@ def stream_check_in_upserts(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    bucketing: Bucketing = Bucketing(),
 ) -> DataFrame:
     """Keep the check-in fact current; return each check-in with the delivery it comes from."""
     activity = stream_raw(spark, data_dir, "pco_activity", files_per_batch)
     folder = _folder(spark, output_dir, "check_ins")
-    return check_ins.upsert_check_ins(activity, folder, bucketing).select(
+    return check_ins.upsert_check_ins(activity, folder).select(
         "pco_check_in_id",
         "raw_id",
         "pco_person_id",
@@ -41,12 +39,11 @@ def stream_weekly_check_ins(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    bucketing: Bucketing = Bucketing(),
 ) -> DataFrame:
     """Keep a running count of check-ins per week and event."""
     activity = stream_raw(spark, data_dir, "pco_activity", files_per_batch)
     folder = _folder(spark, output_dir, "weekly_check_ins")
-    return check_ins.count_weekly_check_ins(activity, folder, bucketing)
+    return check_ins.count_weekly_check_ins(activity, folder)
 
 
 def stream_attendance_log_dedup(
@@ -54,12 +51,11 @@ def stream_attendance_log_dedup(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    bucketing: Bucketing = Bucketing(),
 ) -> DataFrame:
     """Store each person on each form exactly once, however often the form is logged."""
     log = stream_raw(spark, data_dir, "sheet_attendance_log", files_per_batch)
     folder = _folder(spark, output_dir, "attendance_log")
-    return attendance.store_listings_once(log, folder, bucketing)
+    return attendance.store_listings_once(log, folder)
 
 
 def stream_gathering_presence(
@@ -67,7 +63,6 @@ def stream_gathering_presence(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    bucketing: Bucketing = Bucketing(),
 ) -> DataFrame:
     """Keep the attendees per gathering current while forms and log rows arrive separately."""
     return attendance.count_gathering_presence(
@@ -75,7 +70,6 @@ def stream_gathering_presence(
         stream_raw(spark, data_dir, "sheet_attendance_log", files_per_batch),
         Warehouse(spark, data_dir).roster_corrections,
         _folder(spark, output_dir, "gathering_presence"),
-        bucketing,
     )
 
 

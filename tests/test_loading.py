@@ -143,7 +143,7 @@ def test_a_late_form_restates_gatherings_it_does_not_mention(spark, tmp_path, mo
 
     apply("early")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(store.counts, "overwrite_keys", stop)
+        patch.setattr(store.counts, "add", stop)
         apply("late")
     for _ in range(2):
         assert rows_of(apply("late").orderBy("village_id", "gathering_date")) == AFTER_THE_LATE_FORM

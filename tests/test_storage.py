@@ -1,16 +1,17 @@
 """Stored tables, file dialects and the shared folder."""
 
 from datetime import date
-from itertools import product
+from itertools import permutations, product
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from belfry.cli import main
 from belfry.scratch import materialize, shared_folder
-from belfry.sources import tables
-from belfry.sources.buckets import BUCKET, Bucketing
+from belfry.sources import skipping
 from belfry.sources.files import read_csv, read_json_lines, write_csv, write_json_lines
+from belfry.sources.ledgers import Ledger, append_missing
 from belfry.sources.tables import Table
 from tests.support import bag, by_key, frame, rows_of, utc
 
@@ -51,42 +52,55 @@ def test_an_emptied_table_keeps_its_columns(table):
     assert (emptied.dtypes, emptied.count()) == (columns, 0)
 
 
-def test_an_upsert_keeps_the_greater_row_and_rewrites_only_its_partitions(spark, table):
-    untouched = table.read([2]).inputFiles()
-    batch = frame(spark, SCHEMA, [("a", 2, 1), ("b", 4, 1), ("d", None, 3)])
-    for _ in range(2):
-        table.upsert(batch, ["key"], ["version"])
-        assert by_key(table.read(), "key", "version") == {"a": 2, "b": 5, "c": 1, "d": None}
-    assert table.read([2]).inputFiles() == untouched
+def test_a_ledger_shows_the_greatest_versions_whatever_the_order_of_batches(spark, tmp_path):
+    batches = [
+        [("a", 1, 1), ("b", 5, 1), ("b", 3, 1), ("c", 1, 2), (None, 1, 1)],
+        [("a", 2, 1), ("b", 4, 1), ("d", None, 3), (None, 2, 1)],
+    ]
+    for number, (first, second) in enumerate(permutations(batches)):
+        ledger = Ledger(spark, f"{tmp_path}/{number}", ["key"], ["version"])
+        untouched = set(ledger.add(frame(spark, SCHEMA, first)).read().inputFiles())
+        for batch in (second, first, second):
+            current = ledger.add(frame(spark, SCHEMA, batch)).read()
+            assert by_key(current, "key", "version") == {"a": 2, "b": 5, "c": 1, "d": None, None: 2}
+        assert untouched < set(current.inputFiles())
+        assert current.columns == ["key", "version", "part"]
+
+
+def test_without_an_order_the_last_write_wins_before_and_after_compaction(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), ["key"])
+    ledger.add(frame(spark, SCHEMA, [("a", 9, 1), ("b", 9, 1)]), cursor=5)
+    ledger.add(frame(spark, SCHEMA, [("a", 8, 1), (None, 8, 1)]))
+    wanted = frame(spark, "key string", [("a",), (None,), ("z",)])
+    assert by_key(ledger.find(wanted), "key", "version") == {"a": 8, None: 8}
+
+    assert main(["compact", str(tmp_path)]) == 0
+    assert (ledger.table.read().count(), ledger.table.notes()["cursor"]) == (3, 5)
+    ledger.add(frame(spark, SCHEMA, [("b", 7, 1)]))
+    reopened = Ledger.open(spark, str(tmp_path))
+    assert by_key(reopened.read(), "key", "version") == {"a": 8, "b": 7, None: 8}
+
+
+def test_a_ledger_refuses_other_keys_and_a_plain_table_is_no_ledger(spark, tmp_path, table):
+    Ledger(spark, f"{tmp_path}/ledger", ["key"]).add(table.read())
+    with pytest.raises(ValueError, match="other keys"):
+        Ledger(spark, f"{tmp_path}/ledger", ["part"]).add(table.read())
+    with pytest.raises(FileNotFoundError):
+        Ledger.open(spark, table.path)
 
 
-def test_missing_rows_are_inserted_once_even_with_a_null_key(spark, table):
-    batch = frame(spark, SCHEMA, [("a", 9, 1), (None, 9, 1)])
-    table.insert_missing(batch, ["key"]).insert_missing(batch, ["key"])
+@pytest.mark.parametrize("listed_keys", [1, 10])
+def test_missing_rows_are_added_once_even_with_a_null_key(spark, table, monkeypatch, listed_keys):
+    monkeypatch.setattr(skipping, "MAX_LISTED_KEYS", listed_keys)
+    for _ in range(2):
+        append_missing(table, frame(spark, SCHEMA, [("a", 9, 1), (None, 9, 1)]), ["key"])
     assert by_key(table.read(), "key", "version") == {"a": 1, "b": 5, "c": 1, None: 9}
 
 
-def test_appends_compact_a_partition_that_has_too_many_folders(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 2)
-    untouched = table.read([2]).inputFiles()
-    for key in "de":
-        table.append(frame(spark, SCHEMA, [(key, 1, 1)]))
-    assert sorted(rows_of(table.read(), "key")) == list(zip("abcde"))
-    assert (len(table.read([1]).inputFiles()), table.read([2]).inputFiles()) == (1, untouched)
-
-
-def test_notes_last_and_another_bucketing_is_refused(spark, tmp_path):
-    rows = spark.range(1).withColumn(BUCKET, Bucketing().by_id("id"))
-    stored = Bucketing().table(spark, str(tmp_path)).replace(rows, cursor=5).append(rows)
-    assert stored.notes() == {"cursor": 5}
-    with pytest.raises(ValueError, match="load it anew"):
-        Bucketing(ids_per_range=7).table(spark, str(tmp_path)).append(rows)
-
-
 def test_dates_can_be_partitions(spark, tmp_path):
     rows = frame(spark, "day date, n int", [(date(2026, 1, 31), 1), (date.max, 2)])
-    stored = Table(spark, str(tmp_path), partition_by="day").replace(rows)
-    assert rows_of(stored.read([date.max])) == [(date.max, 2)]
+    stored = Table(spark, str(tmp_path), partition_by="day").replace(rows).append(rows.limit(0))
+    assert rows_of(stored.read().where(F.col("day") == date.max)) == [(date.max, 2)]
 
 
 @pytest.mark.parametrize(
