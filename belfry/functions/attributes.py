@@ -2,6 +2,10 @@
 
 Spark's own casts are generous: `yes` is a boolean and `2026` is a date. Here a value must have
 exactly the shape of its type, and everything in a document that is not valid JSON is null.
+
+Spark's parser also overlooks text after the closing brace, and rewrites some numbers. Ruling that
+out beforehand costs more than the parse. So every document gets one `quick_parse`, whose result
+shows whether it `is_faithful`, and only the rare others go on to `parse_object`.
 """
 
 from collections.abc import Sequence
@@ -22,10 +26,10 @@ TYPE_SHAPES = {
     "timestamp": rf"^{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z",
 }
 
-_STRICT_JSON = {
+STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "complaint",
+    "columnNameOfCorruptRecord": "_complaint",
 }
 
 # The parser would rewrite the numbers 12.50, 1e3 and -0. The first pattern is a quick test for
@@ -35,10 +39,34 @@ _UP_TO_FRACTION = (
     r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
 )
+# What the parser makes of such numbers, in a list of values with one on each line.
+_REWRITTEN_NUMBER = r'\n(?:0|-?\d++\.[\dE-]++|"-?Infinity")(?:\n|\z)'
+
+# Any number will do that ordinary documents do not contain.
+_SEAL = 7_391_004_418_265_093_417
+
+
+def quick_parse(text: Column, fields: str) -> Column:
+    """Parse JSON text once, keeping the `fields` given in DDL.
+
+    One more member is slipped in before the last brace. The parser sees it only if that brace is
+    the one that closes the object.
+    """
+    unclosed = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    sealed = F.when(text.endswith("}"), F.concat(unclosed, F.lit(f',"_seal":{_SEAL}}}')))
+    return F.from_json(sealed, _with_checks(fields), STRICT_JSON)
+
+
+def is_faithful(quick: Column, text: Column, values: Sequence[Column]) -> Column:
+    """Whether `text` surely is one object, and the `values` of its `quick_parse` are as written."""
+    is_whole = quick["_seal"].eqNullSafe(_SEAL) & ~text.contains(str(_SEAL))
+    listed = F.concat_ws("\n", F.lit(""), *values)
+    may_be_rewritten = listed.rlike(_REWRITTEN_NUMBER) & text.rlike(_MAY_HOLD_FRACTION)
+    return is_whole & F.isnull(quick["_complaint"]) & ~may_be_rewritten
 
 
 def parse_object(text: Column, fields: str) -> Column:
-    """Parse JSON text once, keeping the `fields` given in DDL. Unpack it with `valid_object`.
+    """Parse any text, with numbers as they are written. Unpack the result with `valid_object`.
 
     The parser stops at the first closing brace and would overlook anything after it. So the text
     is put in an array between two seals made from its own hash, which it cannot imitate. It is a
@@ -52,8 +80,8 @@ def parse_object(text: Column, fields: str) -> Column:
         verbatim,
         *(F.lit(',{"_seal":'), seal, F.lit("}]}")),
     )
-    schema = f"body array<struct<{fields}, _seal long>>, complaint string"
-    return F.from_json(embedded, schema, _STRICT_JSON)
+    schema = f"body array<struct<{_with_checks(fields)}>>, _complaint string"
+    return F.from_json(embedded, schema, STRICT_JSON)
 
 
 def valid_object(parsed: Column, text: Column) -> Column:
@@ -69,7 +97,7 @@ def valid_object(parsed: Column, text: Column) -> Column:
         is_sealed &= F.get(items, place)["_seal"] == F.xxhash64(text)
     as_arrays = F.try_parse_json(F.translate(text, "{}:", "[],"))
     values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    is_sound = F.isnull(parsed["complaint"]) | (F.isnotnull(as_arrays) & (values == 1))
+    is_sound = F.isnull(parsed["_complaint"]) | (F.isnotnull(as_arrays) & (values == 1))
     return F.when(is_sealed & is_sound, F.get(items, 1))
 
 
@@ -88,3 +116,7 @@ def scalar(value: Column, text: Column, path: Sequence[str]) -> Column:
 def typed(value: Column, data_type: str) -> Column:
     """`value` as one of the types in `TYPE_SHAPES`, or null if it is ill-typed."""
     return F.when(F.rlike(value, F.lit(TYPE_SHAPES[data_type])), value.try_cast(data_type))
+
+
+def _with_checks(fields: str) -> str:
+    return f"{fields}, _seal long, _complaint string"

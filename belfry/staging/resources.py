@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from belfry.functions.attributes import parse_object, scalar, typed, valid_object
+from belfry.functions import attributes as strict
 from belfry.functions.columns import as_sql, expression_property, select_list
 from belfry.operators.latest import greatest_per_key, greatest_per_key_sql
 from belfry.sources.raw import LINEAGE
@@ -36,17 +37,18 @@ class Field:
     @expression_property
     def text(self) -> Column:
         """The scalar as text, from rows that went through `with_documents`."""
-        return scalar(self._unchecked(), F.col(self.document), self.path)
+        return strict.scalar(self.within("parsed"), F.col(self.document), self.path)
 
     @expression_property
     def value(self) -> Column:
         """The scalar in its declared type, from rows that went through `with_documents`."""
         if self.data_type == "string":
             return self.text
-        return typed(self._unchecked(), self.data_type)
+        return strict.typed(self.within("parsed"), self.data_type)
 
-    def _unchecked(self) -> Column:
-        return F.col(".".join((f"parsed_{self.document}", *self.path)))
+    def within(self, parse: str) -> Column:
+        """Whatever lies at the field's path in the struct `<parse>_<document>`."""
+        return F.col(".".join((f"{parse}_{self.document}", *self.path)))
 
 
 def attribute(column: str, data_type: str = "string", source: str | None = None) -> Field:
@@ -65,20 +67,29 @@ UPDATED_AT = attribute("updated_at", "timestamp")
 
 def with_documents(raw: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Parse each document that `fields` need once, into `parsed_<document>`; null if malformed."""
-    parsed, checked = _parsing_steps(fields)
-    return raw.withColumns(parsed).withColumns(checked)
+    return reduce(lambda rows, step: rows.withColumns(step), _Parsing(tuple(fields)).steps, raw)
 
 
-def _parsing_steps(fields: Iterable[Field]) -> tuple[dict[str, Column], dict[str, Column]]:
-    wanted: dict[str, dict[str, None]] = {}
-    for field in fields:
-        wanted.setdefault(field.document, {})[field.ddl] = None
-    parsed, checked = {}, {}
-    for document, ddl in wanted.items():
-        text, column = F.col(document), f"parsed_{document}"
-        parsed[column] = parse_object(text, ", ".join(ddl))
-        checked[column] = valid_object(F.col(column), text)
-    return parsed, checked
+@dataclass(frozen=True)
+class _Parsing:
+    fields: tuple[Field, ...]
+
+    @expression_property
+    def steps(self) -> list[dict[str, Column]]:
+        """The columns to add in turn: a quick parse, a careful one if needed, and the outcome."""
+        steps: list[dict[str, Column]] = [{}, {}, {}]
+        for document in dict.fromkeys(field.document for field in self.fields):
+            own = {field.ddl: field for field in self.fields if field.document == document}
+            text, ddl = F.col(document), ", ".join(own)
+            quick, careful = F.col(f"quick_{document}"), F.col(f"careful_{document}")
+            values = [field.within("quick") for field in own.values()]
+            is_suspect = ~strict.is_faithful(quick, text, values)
+            steps[0][f"quick_{document}"] = strict.quick_parse(text, ddl)
+            steps[1][f"careful_{document}"] = F.when(is_suspect, strict.parse_object(text, ddl))
+            steps[2][f"parsed_{document}"] = F.when(careful.isNull(), quick).otherwise(
+                strict.valid_object(careful, text)
+            )
+        return steps
 
 
 def with_fields(raw: DataFrame, *fields: Field) -> DataFrame:
@@ -132,11 +143,10 @@ class Resource:
     def stage_sql(self, raw_view: str, lineage: bool = False) -> str:
         """`stage` as a SQL query on a view of the raw table."""
         fields = dict.fromkeys([*self.fields, UPDATED_AT])
-        parsed, checked = (select_list(step.items()) for step in _parsing_steps(fields))
+        rows = f"select * from {raw_view} where {as_sql(F.col('type').isin(*self.types))}"
+        for step in _Parsing(tuple(fields)).steps:
+            rows = f"select *, {select_list(step.items())} from ({rows})"
         values = select_list((field.column, field.value) for field in fields)
-        envelope = ", ".join(["type", *LINEAGE])
-        rows = f"select *, {parsed} from {raw_view} where {as_sql(F.col('type').isin(*self.types))}"
-        rows = f"select id, {envelope}, attributes, relationships, {checked} from ({rows})"
-        rows = f"select id as {self.key}, {envelope}, {values} from ({rows})"
+        rows = f"select id as {self.key}, type, {', '.join(LINEAGE)}, {values} from ({rows})"
         current = greatest_per_key_sql(rows, self.keys, DELIVERY_ORDER)
         return f"select {', '.join([*self.columns, *LINEAGE * lineage])} from ({current})"

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from belfry.operators.joins import union_all
-from belfry.scratch import output_folder
+from belfry.operators.latest import greatest_per_key
+from belfry.scratch import materialize, output_folder
 from belfry.sources.raw import RawTables, read_raw
 from belfry.sources.tables import Table
 from belfry.staging.people_system import RESOURCES
-from belfry.staging.resources import Field, Resource, with_documents
+from belfry.staging.resources import DELIVERY_ORDER, UPDATED_AT, Field, Resource, with_documents
 
 logger = logging.getLogger(__name__)
 
@@ -31,20 +32,55 @@ def with_type_problems(raw: DataFrame, resources: Iterable[Resource]) -> DataFra
             if field.data_type != "string":
                 types_with.setdefault(field, []).extend(resource.types)
 
-    is_malformed = F.isnotnull("attributes") & F.isnull("parsed_attributes")
-    problems = [F.when(is_malformed, _problem("*", "malformed", F.lit(None).cast("string")))]
-    for field, types in types_with.items():
-        text = field.text
-        is_ill_typed = F.col("type").isin(types) & F.isnotnull(text) & F.isnull(field.value)
-        problems.append(F.when(is_ill_typed, _problem(field.path[0], "ill_typed", text)))
-    checked = with_documents(raw, types_with).withColumn("findings", F.array(problems))
+    failed = {
+        field: F.col("type").isin(types) & F.isnull(field.value)
+        for field, types in types_with.items()
+    }
+    checked = with_documents(raw, types_with).withColumn("findings", _findings(failed))
     # A filter would be pushed below the parsing and repeat it per attribute; a generator is not.
-    if_any = F.when(F.isnotnull(F.array_max("findings")), F.array(F.array_compact("findings")))
+    if_any = F.when(_has_findings(), F.array(F.array_compact("findings")))
     return checked.select(*raw.columns, F.explode(if_any).alias("problems"))
 
 
+def parse_once(raw: DataFrame, resource: Resource) -> DataFrame:
+    """Store what `staged_records` and `offending_rows` need, from one parse of every delivery.
+
+    A delivery with problems gets a second row, on which it is the `offender`. That row competes
+    with no other version of its record, so it is kept even if the delivery is not the current one.
+    """
+    fields = dict.fromkeys([*resource.fields, UPDATED_AT])
+    failed = {
+        field: F.isnull(field.column) for field in resource.fields if field.data_type != "string"
+    }
+    offender = F.struct(*raw.columns, "findings")
+    # An outer generator gives the one row without an offender for the null, too.
+    roles = F.explode_outer(F.when(_has_findings(), F.array(F.lit(None), offender)))
+    rows = (
+        with_documents(resource.own_rows(raw), fields)
+        .withColumns({field.column: field.value for field in fields})
+        .withColumn("findings", _findings(failed))
+        .withColumn("offender", roles)
+        .withColumnRenamed("id", resource.key)
+        .select(*dict.fromkeys([*resource.columns, *DELIVERY_ORDER]), "offender")
+        .withColumn("offender_id", F.col("offender.raw_id"))
+    )
+    kept = greatest_per_key(rows, [*resource.keys, "offender_id"], DELIVERY_ORDER)
+    return materialize(kept.select(*resource.columns, "offender_id", "offender"), "parsed")
+
+
+def staged_records(parsed: DataFrame) -> DataFrame:
+    """What `Resource.stage` gives, from the result of `parse_once`."""
+    return parsed.where(F.isnull("offender_id")).drop("offender_id", "offender")
+
+
+def offending_rows(parsed: DataFrame) -> DataFrame:
+    """What `with_type_problems` gives, from the result of `parse_once`."""
+    offenders = parsed.where(F.isnotnull("offender_id")).select("offender.*")
+    return offenders.withColumn("problems", F.array_compact("findings")).drop("findings")
+
+
 def quarantine(spark: SparkSession, data_dir: RawTables, output_dir: str) -> DataFrame:
-    """Store in `quality/quarantine`, and return, the rows of the growing tables with `problems`."""
+    """Check every row of the growing tables, and `store_quarantine` those with problems."""
     offenders = union_all(
         with_type_problems(
             read_raw(spark, data_dir, table),
@@ -52,7 +88,12 @@ def quarantine(spark: SparkSession, data_dir: RawTables, output_dir: str) -> Dat
         ).withColumn("source_table", F.lit(table))
         for table in GROWING_TABLES
     )
-    stored = Table(spark, f"{output_dir}/quality/quarantine").replace(offenders)
+    return store_quarantine(offenders, output_dir)
+
+
+def store_quarantine(offenders: DataFrame, output_dir: str) -> DataFrame:
+    """Store and return raw rows with their `problems`, with a warning if there are any."""
+    stored = Table(offenders.sparkSession, f"{output_dir}/quality/quarantine").replace(offenders)
     if count := stored.read().count():
         logger.warning("%d deliveries are ill-typed or malformed; see %s", count, stored.path)
     return stored.read()
@@ -62,15 +103,27 @@ def stage_and_report(
     spark: SparkSession, data_dir: RawTables, resource: Resource, output_dir: str | None
 ) -> DataFrame:
     """Stage `resource`, first storing its problems in `quality/type_problems` with a warning."""
-    raw = read_raw(spark, data_dir, resource.table)
+    parsed = parse_once(read_raw(spark, data_dir, resource.table), resource)
     name = "_".join(resource.types)
     report = Table(spark, f"{output_folder(spark, output_dir)}/quality/type_problems/{name}")
-    offenders = with_type_problems(resource.own_rows(raw), [resource])
-    problems = offenders.select("raw_id", "type", "id", F.inline("problems"))
-    count = report.replace(problems).read().count()
-    if count:
+    problems = offending_rows(parsed).select("raw_id", "type", "id", F.inline("problems"))
+    if count := report.replace(problems).read().count():
         logger.warning("%d ill-typed or malformed values read as null; see %s", count, report.path)
-    return resource.stage(raw)
+    return staged_records(parsed)
+
+
+def _findings(failed: dict[Field, Column]) -> Column:
+    """A problem or null for the document, and for each field given whether its cast `failed`."""
+    is_malformed = F.isnotnull("attributes") & F.isnull("parsed_attributes")
+    findings = [F.when(is_malformed, _problem("*", "malformed", F.lit(None).cast("string")))]
+    for field, has_failed in failed.items():
+        problem = _problem(field.path[0], "ill_typed", field.within("parsed"))
+        findings.append(F.when(has_failed & F.isnotnull(field.text), problem))
+    return F.array(findings)
+
+
+def _has_findings() -> Column:
+    return F.isnotnull(F.array_max("findings"))
 
 
 def _problem(attribute: str, problem: str, bad_value: Column) -> Column:

@@ -5,11 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from belfry.functions.attributes import _SEAL
 from belfry.functions.cells import sheet_count, sheet_date, sheet_flag, sheet_time
 from belfry.functions.dates import iso_week, iso_year, utc_date, week_start
 from belfry.functions.ratios import rounded_ratio
 from belfry.functions.text import SPACE, WHITE_SPACE, cleaned, hash_key, phone_key, trimmed
-from belfry.staging.resources import attribute, link, with_fields
+from belfry.staging.resources import attribute, link, with_documents, with_fields
 from tests.support import by_key, frame, rows_of, utc
 
 
@@ -114,8 +115,17 @@ def test_only_scalars_are_read_as_text(spark):
     check_field(spark, attribute("a"), scalars | dict.fromkeys(others))
 
 
+def test_only_unusual_documents_are_parsed_a_second_time(spark):
+    ordinary = ['{"a":"é"}', '{"a":0,"b":[{"c":"}"}]}', '{"a":"1.5"}', '{"a":"x","b":1.50}']
+    unusual = {'{"a":1.50}': "1.50", '{"a":"x"} ': "x", f'{{"a":{_SEAL}}}': str(_SEAL), "{}": None}
+    texts = frame(spark, "attributes string", list(zip([*ordinary, *unusual])))
+    reparsed = with_documents(texts, [attribute("a")]).dropna(subset="careful_attributes")
+    assert set(rows_of(reparsed, "attributes")) == set(zip(unusual))
+    check_field(spark, attribute("a"), unusual)
+
+
 def test_numbers_keep_their_text(spark):
-    numbers = ["12345678.90", "12.50", "1e3", "-0", "-1.0E+2", "1e999"]
+    numbers = ["12345678.90", "12.50", "1e3", "-0", "-1.0E+2", "1e999", "-1e999", "1e-9", "-0.0"]
     cases = {f'{{"b":[7,"\\":1.0,"], "a" : {number} }}': number for number in numbers}
     check_field(spark, attribute("a"), cases | {'{"a":"at:1.50, 2.0]","b":0.10}': "at:1.50, 2.0]"})
 
@@ -135,6 +145,8 @@ def test_nothing_is_read_from_malformed_json(spark):
         *('{"b":{"c":1,},"a":"x"}', "{'a':'x'}", '{"a":"x","b":NaN}', '[{"a":"x"}]', "null", ""),
         *('{"a":"x"},"x":1', '{"a":"x"},{}', '{}],"body":[{},{"a":"x"}', '{"a":"x"},{"_seal":1}]}'),
         *('{"a":"x","b":01.5}', '{"a":"x","b":1.5,2.5:1}', '{"a":"x","b":1.}', "1.5"),
+        *('{"a":"x"}{"b":1}', '{"a":"x","b":{"c":1}', '{"a":"x","b":"}', "}", '{"a":"x","b":}'),
+        *(f'{{"a":"x","{key}":{_SEAL}}} }}' for key in ("_seal", "\\u005fseal")),
     ]
     check_field(spark, attribute("a"), dict.fromkeys([*broken, None]))
 

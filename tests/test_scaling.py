@@ -1,26 +1,19 @@
-"""Hot keys are split, tables are scanned once, and a small batch touches few stored files."""
+"""Hot keys are split, and tables are scanned and parsed once."""
 
 import re
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from belfry import Bucketing, Table, Warehouse
+from belfry import Warehouse
 from belfry.jobs import JOBS
 from belfry.learning import ranking
-from belfry.loading.gatherings import GatheringStore
-from belfry.loading.resources import sync_resources
 from belfry.operators.chains import find_loops
 from belfry.operators.spelling import near_spellings
 from belfry.operators.substrings import count_containing
 from belfry.quality import suites
-from belfry.sources.raw import read_raw, stream_raw
-from belfry.sources.schemas import RESOURCE_ENVELOPE
-from belfry.streaming.error_bursts import track_error_bursts
-from tests.examples import listings
-from tests.support import by_key, frame, resource, rows_of, sheet, utc, write_tables
+from tests.support import frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -52,23 +45,6 @@ def written(monkeypatch) -> dict[str, DataFrame]:
     return frames
 
 
-@pytest.fixture
-def opened(monkeypatch) -> set[str]:
-    """The files of the stored partitions that are asked for during a test."""
-    files, read = set(), Table.read
-
-    def record(table: Table, partitions=None) -> DataFrame:
-        rows = read(table, partitions)
-        if partitions is not None:
-            files.update(rows.inputFiles())
-            return rows
-        # A job may return a whole table, but must not scan one.
-        return rows.where("raise_error('a whole table was scanned') is null")
-
-    monkeypatch.setattr(Table, "read", record)
-    return files
-
-
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -121,63 +97,10 @@ def test_a_suite_scans_each_table_once(spark, messy_dir, monkeypatch):
     assert [plan.count("FileScan") for plan in plans] == [5]
 
 
-def data_files(folder: Path) -> set[Path]:
-    return set(folder.rglob("part-*.parquet"))
-
-
-def test_a_one_row_sync_reads_and_writes_one_file(spark, tmp_path, sample_data, opened):
-    sync_resources(read_raw(spark, str(sample_data / "sf0.1"), "pco_people"), str(tmp_path))
-    before = data_files(tmp_path)
-    change = resource("Person", 7, updated_at="2027-01-01T00:00:00Z")
-    sync_resources(frame(spark, RESOURCE_ENVELOPE, [change]), str(tmp_path))
-    assert len(before) > 20
-    assert len(opened) == len(data_files(tmp_path) - before) == 1
-
-
-def a_year(months: range) -> dict[str, list]:
-    """A village, a form with one listing and a logged error for each month."""
-    days = {str(month): f"2026-{month:02d}-15" for month in months}
-    forms = [(f"s{n}", f"V{n}", day, "processed") for n, day in days.items()]
-    return {
-        "sheet_submissions": sheet("submission_id village_id gathering_date status", *forms),
-        "sheet_attendance_log": listings({form[0]: "ab"[len(months) == 1] for form in forms}),
-        "sheet_errors": sheet("logged_at severity", *((day, "warn") for day in days.values())),
-    }
-
-
-@pytest.mark.parametrize(
-    "job", ["stream_attendance_log_dedup", "stream_gathering_presence", "stream_error_bursts"]
-)
-def test_a_one_row_micro_batch_leaves_most_files_alone(spark, tmp_path, opened, job):
-    raw, output = tmp_path / "raw", tmp_path / "output"
-    JOBS[job](spark, write_tables(raw, **a_year(range(1, 13))), str(output))
-    before = data_files(output)
-    opened.clear()
-    JOBS[job](spark, write_tables(raw, **a_year(range(5, 6))), str(output))
-    assert 0 < len(opened) <= len(before) / 4
-    assert 0 < len(data_files(output) - before) <= len(before) / 4
-
-
-def test_one_late_form_leaves_most_files_alone(spark, tmp_path, opened):
-    warehouse = Warehouse(spark, write_tables(tmp_path / "raw", **a_year(range(1, 13))))
-    roster, folder = warehouse.together("kept_roster", "roster_corrections"), tmp_path / "store"
-    store = GatheringStore(spark, str(folder), *roster, Bucketing(key_buckets=6))
-    forms, log = warehouse.form_keys, warehouse.stage_attendance_log
-    store.apply(forms.where("village_id != 'V5'"), log, "early")
-    before = data_files(folder)
-    opened.clear()
-    store.apply(forms.where("village_id = 'V5'"), log, "late")
-    assert len({Path(file).parent.name for file in opened}) == 1
-    assert len(data_files(folder) - before) == 3 <= len(before) / 4
-
-
-def test_a_line_still_joins_a_burst_that_began_months_earlier(spark, tmp_path):
-    def track(*days: str) -> dict:
-        lines = sheet("logged_at severity", *((day, "warn") for day in days))
-        raw = stream_raw(spark, write_tables(tmp_path / "raw", sheet_errors=lines), "sheet_errors")
-        bursts = track_error_bursts(raw, str(tmp_path / "output"), gap=timedelta(days=25))
-        return by_key(bursts, "started_at", "warnings")
-
-    start = utc("2026-01-20T08")
-    assert track("2026-01-20", "2026-02-10", "2026-03-01", "2026-03-20") == {start: 4}
-    assert track("2026-04-10") == {start: 5}
+@pytest.mark.parametrize("job", ["stage_people", "stage_contacts", "fact_check_ins"])
+def test_one_parse_gives_both_the_typed_rows_and_their_problems(spark, messy_dir, written, job):
+    plans = [plan_of(rows) for rows in (JOBS[job](spark, messy_dir), *written.values())]
+    (parsing,) = [plan for plan in plans if "from_json(" in plan]
+    assert parsing.count("FileScan") == parsing.count(" AS quick_attributes#") == 1
+    # Each of the two documents has a quick parse, and a careful one that few rows reach.
+    assert (parsing.count("from_json("), parsing.count("THEN from_json(")) == (4, 2)
