@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from belfry.functions.ratios import zero_if_null
 from belfry.models.attendance import ATTENDANCE
 from belfry.operators.joins import union_all
-from belfry.plans.warehouse import TABLES, Warehouse
+from belfry.plans.warehouse import TABLES, CheckedWarehouse, Warehouse, WideWarehouse
 from belfry.quality import suites
 from belfry.quality.assertions import ASSERTIONS
 from belfry.quality.checks import repeated_keys
@@ -22,7 +22,7 @@ from belfry.session import concurrently
 from belfry.settings import DEFAULTS, Settings
 from belfry.sources.raw import RawTables
 from belfry.sources.tables import Table
-from belfry.staging.type_problems import quarantine
+from belfry.staging.type_problems import store_quarantine
 from belfry.staging.views import publish_views
 
 # The attendance marts, each with the table that lists the people behind its figures.
@@ -49,7 +49,7 @@ def daily_warehouse_build(
     Deliveries with values that had to be read as null are stored in `quality/quarantine`.
     """
     output_dir = output_folder(spark, output_dir)
-    built = Warehouse(spark, data_dir, settings, output_dir)
+    built = CheckedWarehouse(spark, data_dir, settings, output_dir)
     # This assertion is on a staged tab, so it shares the scan of the staging tests.
     on_the_log = "check_log_grain"
 
@@ -71,8 +71,10 @@ def daily_warehouse_build(
         )
         return Table(spark, f"{output_dir}/quality/table_sizes").replace(counts.coalesce(1)).read()
 
+    def report_types() -> None:
+        store_quarantine(built.offenders(), output_dir)
+
     publish = partial(publish_views, spark, data_dir)
-    report_types = partial(quarantine, spark, data_dir, output_dir)
     parts = [test_tables, test_staging, count_rows, publish, report_types]
     core, staging, sizes, *_ = concurrently(spark, operator.call, parts)
     suites.record(staging + core, run_report(spark, output_dir), as_of=settings.as_of)
@@ -82,7 +84,7 @@ def daily_warehouse_build(
 def build_and_test(warehouse: Warehouse, names: Collection[str]) -> DataFrame:
     """Build the named tables and their inputs, test just those, and return the stored results."""
     warehouse.build(*names)
-    built = [name for name, step in TABLES.items() if step in warehouse.wanted]
+    built = list(filter(warehouse.is_started, TABLES))
     report = Table(warehouse.spark, f"{warehouse.output_dir}/quality/selective_build_tests")
     return suites.record(suites.run_tests(suites.table_tests(warehouse, built)), report)
 
@@ -101,7 +103,7 @@ def village_attendance_build(
     if not marts or not set(marts) <= set(ATTENDANCE_MARTS):
         raise ValueError(f"choose among the marts {', '.join(ATTENDANCE_MARTS)}")
     output_dir = output_folder(spark, output_dir)
-    built = Warehouse(spark, data_dir, settings, output_dir)
+    built = WideWarehouse(spark, data_dir, settings, output_dir)
     tables = [*marts, *(ATTENDANCE_MARTS[mart] for mart in marts)]
     built.build(*tables)
     assertions = dict(ASSERTIONS)

@@ -17,9 +17,12 @@ from belfry.sources.tables import Table
 class Steps:
     """The results of the `Step` attributes of a subclass, over the raw tables in `data_dir`.
 
-    An instance reflects one state of the raw tables, and may be used from several threads.
+    An instance reflects one state of the raw tables, and may be used from several threads. A
+    subclass names in `also_shared` any further steps that its work reads more than once.
     """
 
+    also_shared: frozenset[str] = frozenset()
+
     def __init__(
         self,
         spark: SparkSession,
@@ -31,7 +34,6 @@ class Steps:
         self.data_dir = data_dir
         self.settings = settings
         self.output_dir = output_dir
-        self.wanted: set[Step] = set()
         self._results: dict[str, Future[DataFrame]] = {}
 
     def once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -45,6 +47,10 @@ class Steps:
                 claim.set_exception(error)
         return result.result()
 
+    def is_started(self, name: str) -> bool:
+        """Whether the step of this name has been asked for."""
+        return name in self._results
+
     def raw(self, table: str) -> DataFrame:
         """A raw table."""
         return read_raw(self.spark, self.data_dir, table)
@@ -55,8 +61,7 @@ class Steps:
 
     def together(self, *names: str) -> list[DataFrame]:
         """The results of several steps, computed side by side where they are independent."""
-        not_started = [name for name in names if name not in self._results]
-        self.wanted.update(*(getattr(type(self), name).lineage for name in not_started))
+        not_started = [name for name in names if not self.is_started(name)]
         concurrently(self.spark, self.named, not_started)
         return [self.named(name) for name in names]
 
@@ -65,8 +70,7 @@ class Step:
     """`model` applied to `inputs`: other steps, or functions that take a value from the instance.
 
     A step is a lazy DataFrame unless it is `shared`. A shared one has several readers, and is
-    written to the shared folder so that they do not each compute it. A `shareable` one is written
-    there only if several of its readers are wanted by the time it is computed.
+    written to the shared folder so that they do not each compute it.
     """
 
     def __init__(
@@ -74,18 +78,10 @@ class Step:
         model: Callable[..., DataFrame],
         *inputs: "Step | Callable[[Steps], Any]",
         shared: bool = False,
-        shareable: bool = False,
     ) -> None:
         self.model = model
         self.inputs = inputs
         self.shared = shared
-        self.shareable = shareable
-        self.readers: set[Step] = set()
-        self.lineage: set[Step] = {self}
-        for source in inputs:
-            if isinstance(source, Step):
-                source.readers.add(self)
-                self.lineage |= source.lineage
 
     def __set_name__(self, owner: type, name: str) -> None:
         self.name = name
@@ -93,13 +89,12 @@ class Step:
     def __get__(self, steps: Steps | None, owner: type | None = None) -> DataFrame:
         if steps is None:
             return self
-        steps.wanted |= self.lineage
         return steps.once(self.name, lambda: self.keep(steps, self.model(*self._arguments(steps))))
 
     def keep(self, steps: Steps, rows: DataFrame) -> DataFrame:
         """What the readers of this step get for the model's `rows`."""
-        is_reread = self.shareable and len(self.readers & steps.wanted) > 1
-        return materialize(rows, self.name) if self.shared or is_reread else rows
+        is_shared = self.shared or self.name in steps.also_shared
+        return materialize(rows, self.name) if is_shared else rows
 
     def _arguments(self, steps: Steps) -> list[Any]:
         steps.together(*(source.name for source in self.inputs if isinstance(source, Step)))
@@ -109,25 +104,6 @@ class Step:
         ]
 
 
-class Shortcut(Step):
-    """What `derive` makes of `source` if that is wanted anyway; else the same rows, `otherwise`."""
-
-    def __init__(
-        self,
-        derive: Callable[[DataFrame], DataFrame],
-        source: Step,
-        otherwise: Step,
-        shared: bool = False,
-    ) -> None:
-        def choose(steps: Steps) -> DataFrame:
-            if source in steps.wanted:
-                return derive(steps.named(source.name))
-            return steps.named(otherwise.name)
-
-        super().__init__(choose, lambda steps: steps, shared=shared)
-        source.readers.add(self)
-
-
 class Published(Step):
     """A step that is stored in its `layer` whenever there is an `output_dir`.
 
@@ -142,9 +118,9 @@ class Published(Step):
         key: list[str],
         layer: str = "core",
         dated_by: Callable[[], Column] | None = None,
-        **sharing: bool,
+        shared: bool = False,
     ) -> None:
-        super().__init__(model, *inputs, **sharing)
+        super().__init__(model, *inputs, shared=shared)
         self.key = key
         self.layer = layer
         self.dated_by = dated_by

@@ -1,6 +1,5 @@
 """The warehouse: which model makes each table, and from what."""
 
-from collections.abc import Callable
 from functools import partial
 from operator import attrgetter, methodcaller
 from typing import Any
@@ -22,9 +21,13 @@ from belfry.models import (
     villages,
 )
 from belfry.models.attendance import ATTENDANCE, GATHERING
-from belfry.plans.steps import Published, Shortcut, Step, Steps
+from belfry.operators.joins import union_all
+from belfry.plans.steps import Published, Step, Steps
+from belfry.session import concurrently
 from belfry.sources.tables import Table
 from belfry.staging import engagement_system, people_system, workbook
+from belfry.staging.resources import Resource
+from belfry.staging.type_problems import offending_rows, parse_once, staged_records
 from belfry.staging.views import Source
 from belfry.staging.workbook import Tab
 
@@ -34,18 +37,14 @@ _WHOLE_ITEMS = attrgetter("settings.whole_list_items")
 _KEEP_UNCHOSEN = attrgetter("settings.keep_unchosen_users")
 
 
-def _raw(source: Source) -> Callable[[Steps], DataFrame]:
-    return methodcaller("raw", source.table)
-
-
-def _staged(source: Source, without: tuple[str, ...] = (), shareable: bool = False) -> Step:
+def _staged(source: Source, without: tuple[str, ...] = ()) -> Step:
     """The typed view of a source."""
-    return Step(lambda raw: source.stage(raw).drop(*without), _raw(source), shareable=shareable)
+    return Step(methodcaller("drop", *without), methodcaller("stage", source))
 
 
 def _kept(tab: Tab, shared: bool = False) -> Step:
     """The typed view of a workbook tab, with one row per id."""
-    return Step(tab.kept, _raw(tab), shared=shared)
+    return Step(tab.kept, methodcaller("raw", tab.table), shared=shared)
 
 
 def _records(source: Source, *key: str, without: tuple[str, ...] = (), **storage: Any) -> Published:
@@ -63,14 +62,13 @@ class Warehouse(Steps):
 
     # Staging views.
 
-    stage_people = _staged(people_system.PEOPLE, shareable=True)
-    stage_contacts = _staged(people_system.CONTACTS, shareable=True)
-    stage_emails = _staged(people_system.EMAILS)
+    stage_people = _staged(people_system.PEOPLE)
+    stage_contacts = _staged(people_system.CONTACTS)
     stage_phone_numbers = _staged(people_system.PHONE_NUMBERS)
     stage_field_data = _staged(people_system.FIELD_DATA)
     stage_field_definitions = _staged(people_system.FIELD_DEFINITIONS)
     stage_campuses = _staged(people_system.CAMPUSES)
-    stage_es_users = _staged(engagement_system.USERS, shareable=True)
+    stage_es_users = _staged(engagement_system.USERS)
     stage_es_locations = _staged(engagement_system.LOCATIONS)
     stage_churches = _staged(workbook.CHURCHES)
     stage_villages = _staged(workbook.VILLAGES)
@@ -125,7 +123,7 @@ class Warehouse(Steps):
 
     person_keys = Step(identity.person_keys, stage_people, shared=True)
     user_keys = Step(identity.user_keys, stage_es_users, shared=True)
-    emails = Shortcut(methodcaller("where", "type = 'Email'"), stage_contacts, stage_emails)
+    emails = Step(methodcaller("where", "type = 'Email'"), stage_contacts)
     email_keys = Step(identity.email_keys, emails, shared=True)
     shared_emails = Step(identity.shared_emails, email_keys, person_keys, user_keys)
     match_blocks = Step(identity.match_blocks, person_keys, shared_emails, dim_campus, shared=True)
@@ -172,11 +170,10 @@ class Warehouse(Steps):
     form_keys = Step(attendance.form_keys, valid_forms, shared=True)
     logged_people = Step(attendance.logged_people, stage_attendance_log, roster_corrections)
     resolve_attendance = Published(
-        attendance.resolve_attendance, form_keys, logged_people, key=ATTENDANCE, shareable=True
+        attendance.resolve_attendance, form_keys, logged_people, key=ATTENDANCE
     )
     logged_visits = Step(attendance.logged_visits, form_keys, stage_attendance_log, shared=True)
-    corrected_visits = Step(attendance.corrected_visits, logged_visits, roster_corrections)
-    visits = Shortcut(attendance.as_visits, resolve_attendance, corrected_visits, shared=True)
+    visits = Step(attendance.corrected_visits, logged_visits, roster_corrections, shared=True)
     presence = Step(attendance.presence, visits)
     linked_presence = Step(attendance.linked_presence, visits, roster_links)
     membership_windows = Published(
@@ -276,6 +273,10 @@ class Warehouse(Steps):
         key=["person_local_id"],
     )
 
+    def stage(self, source: Source) -> DataFrame:
+        """The typed rows of a source."""
+        return source.stage(self.raw(source.table))
+
     def build(self, *names: str) -> "Warehouse":
         """Store the named tables, by default all, and those they are made from; leave the others.
 
@@ -297,6 +298,56 @@ class Warehouse(Steps):
         return self
 
 
+class PeopleWarehouse(Warehouse):
+    """The same tables, for work that needs whole people: they are staged once, for matching too."""
+
+    also_shared = frozenset({"stage_people", "stage_contacts", "stage_es_users"})
+
+
+class WideWarehouse(PeopleWarehouse):
+    """The same tables, for work that also needs attendance with its provenance.
+
+    The compact visits are then taken from that, instead of from a second pass over the log.
+    """
+
+    also_shared = PeopleWarehouse.also_shared | {"resolve_attendance"}
+
+    visits = Step(attendance.as_visits, Warehouse.resolve_attendance, shared=True)
+
+
+class CheckedWarehouse(WideWarehouse):
+    """The same tables, with the deliveries that had bad values set aside as they are parsed."""
+
+    CHECKED = (
+        people_system.PEOPLE,
+        people_system.CONTACTS,
+        people_system.FIELD_DATA,
+        people_system.HOUSEHOLDS,
+        people_system.CHECK_INS,
+        people_system.HEADCOUNTS,
+        people_system.PLANS,
+    )
+
+    also_shared = frozenset({"stage_es_users", "resolve_attendance"})
+
+    def stage(self, source: Source) -> DataFrame:
+        if source in self.CHECKED:
+            return staged_records(self._parsed(source))
+        return super().stage(source)
+
+    def offenders(self) -> DataFrame:
+        """The raw rows with `problems` among the `CHECKED` resources, and their `source_table`."""
+
+        def of(resource: Resource) -> DataFrame:
+            rows = offending_rows(self._parsed(resource))
+            return rows.withColumn("source_table", F.lit(resource.table))
+
+        return union_all(concurrently(self.spark, of, self.CHECKED))
+
+    def _parsed(self, resource: Resource) -> DataFrame:
+        return self.once(resource.key, lambda: parse_once(self.raw(resource.table), resource))
+
+
 TABLES = {name: step for name, step in vars(Warehouse).items() if isinstance(step, Published)}
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from belfry.models import gatherings
 from belfry.models.villages import with_campus
-from belfry.plans.warehouse import Warehouse
+from belfry.plans.warehouse import PeopleWarehouse, Warehouse
 from belfry.reports import estimates, identity, journeys, network, scorecard, villages
 from belfry.scratch import output_folder
 from belfry.settings import DEFAULTS, Settings
@@ -99,7 +99,7 @@ def find_person(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Everyone in either system with a first and last `name`, by default the commonest one."""
-    persons = Warehouse(spark, data_dir, settings).dim_person
+    persons = PeopleWarehouse(spark, data_dir, settings).dim_person
     first_name, last_name = name or identity.commonest_name(persons) or (None, None)
     return identity.find_person(persons, first_name, last_name)
 
@@ -114,7 +114,7 @@ def ambiguous_matches(
 
 def match_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many people are matched across the systems, how, and how surely."""
-    return identity.match_coverage(Warehouse(spark, data_dir, settings).dim_person)
+    return identity.match_coverage(PeopleWarehouse(spark, data_dir, settings).dim_person)
 
 
 def roster_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ def church_health_scorecard(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Churches compared on attendance, consistency, growth, volunteering and discipleship."""
-    warehouse = Warehouse(spark, data_dir, settings)
+    warehouse = PeopleWarehouse(spark, data_dir, settings)
     inputs = warehouse.together("dim_village", "turnout", "dim_person", "fact_check_ins")
     churches = with_campus(warehouse.kept_churches, warehouse.stage_campuses)
     return scorecard.church_health_scorecard(churches, *inputs, settings.as_of)

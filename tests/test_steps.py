@@ -2,7 +2,7 @@
 
 import pytest
 
-from belfry.plans.steps import Shortcut, Step, Steps
+from belfry.plans.steps import Step, Steps
 
 
 def diamond(spark, source) -> Steps:
@@ -41,15 +41,17 @@ def test_a_failed_input_is_not_tried_again_by_each_of_its_readers(spark):
     assert calls == ["top"]
 
 
-def test_a_shortcut_is_taken_and_its_source_stored_only_if_both_are_wanted(spark):
+def test_a_subclass_shares_the_steps_it_names_and_replaces_those_it_declares(spark):
     class Numbers(Steps):
-        detailed = Step(lambda: spark.range(3), shareable=True)
-        plain = Step(lambda: spark.range(2))
-        some = Shortcut(lambda rows: rows.where("id < 2"), detailed, otherwise=plain)
+        detailed = Step(lambda: spark.range(3))
+        some = Step(lambda: spark.range(2))
         both = Step(lambda one, other: one.union(other), some, detailed)
 
-    alone, together = Numbers(spark, {}), Numbers(spark, {})
-    assert alone.some is alone.plain
-    assert not alone.detailed.inputFiles()
-    assert together.both.count() == 5
+    class Together(Numbers):
+        also_shared = frozenset({"detailed"})
+        some = Step(lambda rows: rows.where("id < 2"), Numbers.detailed)
+
+    alone, together = Numbers(spark, {}), Together(spark, {})
+    assert alone.both.count() == together.both.count() == 5
+    assert not alone.both.inputFiles()
     assert together.some.inputFiles() == together.detailed.inputFiles() != []
