@@ -22,7 +22,7 @@ def mart_group_summary(
     Unless only `whole_items` count, `Village A` also gets the members of `Village A2`.
     """
     if whole_items:
-        members = _listed_groups(users).groupBy("name").count()
+        members = listed_groups(users).groupBy("name").count()
     else:
         members = count_containing(groups.select("group_name"), users.select("current_groups"))
     campuses = locations.select("es_location_id", F.col("location_name").alias("primary_campus"))
@@ -52,7 +52,7 @@ def mart_group_summary(
 def exact_group_membership(groups: DataFrame, users: DataFrame) -> DataFrame:
     """Each user with every group whose name is a whole item of their list, and where it stands."""
     names = groups.select("es_group_id", cleaned("group_name").alias("name"))
-    pairs = spread_join(materialize(_listed_groups(users), "list-items"), names, ["name"])
+    pairs = spread_join(materialize(listed_groups(users), "list-items"), names, ["name"])
     return pairs.select("es_user_id", "es_group_id", "list_position")
 
 
@@ -95,7 +95,7 @@ def group_hierarchy_rollup(groups: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def _listed_groups(users: DataFrame) -> DataFrame:
+def listed_groups(users: DataFrame) -> DataFrame:
     """Each user with every `name` in their group list, and its first `list_position`."""
     return (
         users.select("es_user_id", F.posexplode(F.split("current_groups", ",")))

@@ -6,10 +6,11 @@ and return it as read back.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from belfry.models import groups, snapshots
-from belfry.plans.warehouse import TABLES, Warehouse
+from belfry.models import groups, memberships, snapshots
+from belfry.plans.warehouse import TABLES, PeopleWarehouse, Warehouse, WideWarehouse
 from belfry.scratch import output_folder
 from belfry.settings import DEFAULTS, Settings
+from belfry.sources.raw import read_raw
 from belfry.sources.tables import Table
 from belfry.staging import engagement_system, people_system
 from belfry.staging.type_problems import stage_and_report
@@ -100,7 +101,7 @@ def bridge_person_identity(
 
 def dim_person(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per person across both systems, with contacts, custom fields and best match."""
-    return Warehouse(spark, data_dir, settings).dim_person
+    return PeopleWarehouse(spark, data_dir, settings).dim_person
 
 
 def resolve_roster_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +146,7 @@ def fact_village_gathering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_village_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member at each gathering, with the absences that the log leaves out."""
-    return Warehouse(spark, data_dir).fact_village_attendance
+    return WideWarehouse(spark, data_dir).fact_village_attendance
 
 
 def exact_group_membership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +187,7 @@ def mart_person_engagement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store each person's profile with how often and how lately they checked in."""
-    return _store(Warehouse(spark, data_dir, settings), "mart_person_engagement", output_dir)
+    return _store(PeopleWarehouse(spark, data_dir, settings), "mart_person_engagement", output_dir)
 
 
 def mart_village_attendance(
@@ -228,6 +229,16 @@ def person_monthly_snapshot(
     return Table(spark, path, partition_by="month_end").replace(snapshot).read()
 
 
+def membership_movements(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every change of campus or status; sum up each campus's months of gains and losses."""
+    deliveries = people_system.PEOPLE.deliveries(read_raw(spark, data_dir, "pco_people"))
+    fact = Table(spark, f"{output_folder(spark, output_dir)}/snapshots/fact_membership_events")
+    events = fact.replace(memberships.membership_events(deliveries)).read()
+    return memberships.monthly_movements(events)
+
+
 def _store(warehouse: Warehouse, name: str, output_dir: str | None) -> DataFrame:
     """Store one table, but none of those it is made from."""
     stored = TABLES[name].table(warehouse.spark, output_folder(warehouse.spark, output_dir))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from belfry.functions.dates import utc_instant
 from belfry.models import roster
 from belfry.operators.joins import union_all
-from belfry.plans.warehouse import Warehouse
-from belfry.quality import assertions, audits, monitoring, suites
+from belfry.plans.warehouse import Warehouse, WideWarehouse
+from belfry.quality import assertions, audits, discovery, monitoring, suites
 from belfry.scratch import output_folder
 from belfry.settings import DEFAULTS, Settings
 from belfry.sources.raw import read_raw
+from belfry.sources.schemas import RESOURCE_TABLES
 from belfry.sources.tables import Table
 from belfry.staging import workbook
 from belfry.staging.type_problems import GROWING_TABLES, quarantine
@@ -92,6 +93,16 @@ def check_resource_types(
     )
 
 
+def discover_resource_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path and type in each JSON stream, to show undeclared keys and mixed types."""
+    return discovery.discover_schemas(
+        union_all(
+            read_raw(spark, data_dir, table).withColumn("source_table", F.lit(table))
+            for table in RESOURCE_TABLES
+        )
+    )
+
+
 def check_campus_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """The villages of active or planned churches for which no campus was found."""
     return assertions.villages_without_campus(Warehouse(spark, data_dir).dim_village)
@@ -145,7 +156,7 @@ def _built(
 ) -> Warehouse:
     """The warehouse in `output_dir` as it is stored, after building any table that it lacks."""
     folder = output_folder(spark, output_dir)
-    return Warehouse(spark, data_dir, settings, folder).reuse_stored().build()
+    return WideWarehouse(spark, data_dir, settings, folder).reuse_stored().build()
 
 
 def _by_column(results: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from belfry.functions.cells import date_shape, sheet_date, sheet_time
 from belfry.operators.joins import union_all
 from belfry.sources.raw import read_raw
-from belfry.staging import engagement_system, people_system, workbook
+from belfry.sources.schemas import EXPORT_TABLES, RESOURCE_TABLES
+from belfry.staging import engagement_system, lineage, people_system, workbook
 from belfry.staging.type_problems import stage_and_report
-from belfry.staging.views import publish_views, staged
+from belfry.staging.views import LOADED_VIEWS, publish_views, staged
 
 # The hand-typed cells that attendance figures depend on, by tab.
 DATE_CELLS = {
@@ -103,6 +104,13 @@ def publish_staging_views(
     return spark.sql(sql)
 
 
+def trace_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the loaded streams with lineage, and trace each of their records to its delivery."""
+    publish_views(spark, data_dir, lineage=True, names=LOADED_VIEWS)
+    raw = {table: read_raw(spark, data_dir, table) for table in RESOURCE_TABLES | EXPORT_TABLES}
+    return lineage.trace_records(lineage.all_deliveries(raw))
+
+
 def _distinct_cells(spark: SparkSession, data_dir: str, cells: dict[str, list[str]]) -> DataFrame:
     """Each raw `cell` once, so that it is parsed once, with its `cell_count`."""
     every_cell = union_all(

@@ -1,5 +1,7 @@
 """The staged sources by name, as DataFrames and as SQL views."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from belfry.session import concurrently
@@ -17,24 +19,30 @@ VIEWS: dict[str, Source] = {
     **{f"stage_{name}": tab for name, tab in TABS.items()},
 }
 
+# The views of the streams that a loader delivers, which the workbook's tabs are not.
+LOADED_VIEWS = tuple(name for name, source in VIEWS.items() if not isinstance(source, Tab))
+
 
 def staged(spark: SparkSession, data_dir: RawTables, source: Source) -> DataFrame:
     """The typed rows of one source, read from its raw table."""
     return source.stage(read_raw(spark, data_dir, source.table))
 
 
-def publish_views(spark: SparkSession, data_dir: RawTables, lineage: bool = False) -> None:
-    """Register each of `VIEWS`. A view stores nothing, and each query sees the files then present.
+def publish_views(
+    spark: SparkSession,
+    data_dir: RawTables,
+    lineage: bool = False,
+    names: Collection[str] = tuple(VIEWS),
+) -> None:
+    """Register the named `VIEWS`. They store nothing, and each query sees the files then present.
 
     With `lineage`, views of loaded tables end with the `raw_id` and `extracted_at` of each row.
     """
-    tables = {source.table for source in VIEWS.values()}
+    tables = {VIEWS[name].table for name in names}
     raw_views = {table: publish_raw(spark, data_dir, table) for table in tables}
-    queries = {
-        name: source.stage_sql(raw_views[source.table], lineage) for name, source in VIEWS.items()
-    }
+    queries = {name: VIEWS[name].stage_sql(raw_views[VIEWS[name].table], lineage) for name in names}
 
     def publish(name: str) -> None:
         spark.sql(f"create or replace temporary view {name} as {queries[name]}")
 
-    concurrently(spark, publish, VIEWS)
+    concurrently(spark, publish, names)
