@@ -1,11 +1,18 @@
 """Entry points of the further identity work. Each reads the raw tables in `data_dir`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from belfry.matching import clusters, passes, upkeep
+from belfry.functions.dates import utc_instant
+from belfry.matching import clusters, groups, passes, registry, upkeep
 from belfry.models.identity import without_email_match
-from belfry.plans.warehouse import Warehouse
+from belfry.plans.warehouse import PeopleWarehouse, Warehouse
+from belfry.scratch import materialize, output_folder
+from belfry.session import concurrently
 from belfry.settings import DEFAULTS, Settings
+from belfry.sources.raw import read_raw
+
+_PERSON_TABLES = ("pco_people", "es_users")
 
 
 def match_by_phone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +40,7 @@ def merge_contacts_by_priority(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One email, phone and locality per person, each from the best system that has one."""
-    warehouse = Warehouse(spark, data_dir, settings)
+    warehouse = PeopleWarehouse(spark, data_dir, settings)
     return upkeep.merge_contacts_by_priority(warehouse.dim_person, warehouse.stage_es_users)
 
 
@@ -43,10 +50,65 @@ def unknown_people_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.unknown_people_queue(warehouse.fact_check_ins, warehouse.person_keys)
 
 
+def match_groups_to_villages(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each engagement-system group's closest village by the people that they share."""
+    warehouse = Warehouse(spark, data_dir, settings)
+    matches, *roster = warehouse.together("best_matches", "resolve_roster_chains", "roster_links")
+    return groups.closest_villages(
+        warehouse.dim_group, warehouse.stage_es_users, matches, groups.village_people(*roster)
+    )
+
+
+def person_key_registry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give every person and user a lasting key, and flag keys that now look like one person.
+
+    This is a backfill in three runs, which see what had been loaded when each of the last two
+    months began, and then everything. `extend_key_registry` goes on from there.
+    """
+    keys = _key_registry(spark, output_dir)
+    loaded_at = F.col("extracted_at")
+    views = [*(loaded_at < utc_instant(day) for day in settings.last_two_month_starts), F.lit(True)]
+    evidence = concurrently(spark, lambda seen: _exact_evidence(spark, data_dir, seen), views)
+    for run, (records, ties) in enumerate(evidence, start=1):
+        keys.register(records, ties, run)
+    keys.flag_duplicates(ties)
+    return keys.read()
+
+
+def extend_key_registry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The nightly run of the key registry: register whoever is new, and flag duplicates anew."""
+    keys = _key_registry(spark, output_dir)
+    records, ties = _exact_evidence(spark, data_dir, F.lit(True))
+    keys.register(records, ties, keys.last_run() + 1)
+    keys.flag_duplicates(ties)
+    return keys.read()
+
+
 def phone_holders(warehouse: Warehouse) -> DataFrame:
     """The phone numbers of the people and users that the phone pass considers."""
     return passes.phone_holders(*_without_email_match(warehouse), warehouse.stage_phone_numbers)
 
 
+def _key_registry(spark: SparkSession, output_dir: str | None) -> registry.KeyRegistry:
+    return registry.KeyRegistry(spark, f"{output_folder(spark, output_dir)}/identity")
+
+
+def _exact_evidence(
+    spark: SparkSession, data_dir: str, is_seen: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The records, and their ties by email or phone, according to the deliveries that are seen."""
+    raw = {name: read_raw(spark, data_dir, name).where(is_seen) for name in _PERSON_TABLES}
+    warehouse = Warehouse(spark, raw)
+    phone_pairs = passes.sole_phone_pairs(phone_holders(warehouse))
+    ties = registry.exact_ties(warehouse.shared_emails, warehouse.user_keys, phone_pairs)
+    return registry.records(warehouse.person_keys, warehouse.user_keys), materialize(ties, "ties")
+
+
 def _without_email_match(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     return without_email_match(*warehouse.together("person_keys", "user_keys", "shared_emails"))
