@@ -14,9 +14,12 @@ from belfry.functions.cells import WORKBOOK_ZONE
 from belfry.jobs import JOBS
 from belfry.loading.inbox import load_inbox
 from belfry.plans.queries import build_and_test, daily_warehouse_build, run_report
-from belfry.plans.warehouse import TABLES, Warehouse, publish_tables
+from belfry.plans.warehouse import TABLES, WideWarehouse, publish_tables
+from belfry.publishing.churches import publish_church_views, publish_network_views
+from belfry.publishing.live_forms import unbuilt_forms, watch_forms
 from belfry.session import build_session
 from belfry.settings import DEFAULTS, Settings
+from belfry.sources.ledgers import Ledger
 from belfry.sources.tables import Table
 from belfry.staging.views import publish_views
 
@@ -40,7 +43,7 @@ def _build(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
     raw = options.data or load_inbox(spark, options.inbox, f"{options.output}/raw")
     if options.only:
-        warehouse = Warehouse(spark, raw, _settings(options), options.output)
+        warehouse = WideWarehouse(spark, raw, _settings(options), options.output)
         results = build_and_test(warehouse, options.only)
     else:
         sizes = daily_warehouse_build(spark, raw, options.output, _settings(options))
@@ -68,6 +71,28 @@ def _sql(options: argparse.Namespace) -> int:
     return _deliver(spark.sql(options.query), options)
 
 
+def _report(options: argparse.Namespace) -> int:
+    spark = build_session(options.master)
+    if options.church is None:
+        publish_network_views(spark, options.warehouse)
+    else:
+        publish_church_views(spark, options.warehouse, options.church)
+    return _deliver(spark.sql(options.query), options)
+
+
+def _new_forms(options: argparse.Namespace) -> int:
+    spark = build_session(options.master)
+    watch_forms(spark, options.data, options.warehouse)
+    return _deliver(unbuilt_forms(spark), options)
+
+
+def _compact(options: argparse.Namespace) -> int:
+    spark = build_session(options.master)
+    for path in options.ledgers:
+        Ledger.open(spark, path).compact()
+    return 0
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.save:
         result = Table(result.sparkSession, options.save).replace(result).read()
@@ -126,4 +151,19 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--data", help="folder of raw tables whose staging views the query may name")
     sql.add_argument("--lineage", action="store_true", help="trace staged rows to their delivery")
     sql.set_defaults(command=_sql)
+
+    report = commands.add_parser("report", parents=[session, result], help="query reporting views")
+    report.add_argument("query")
+    report.add_argument("--warehouse", required=True, help="folder of the reporting layer")
+    report.add_argument("--church", help="show this church's views instead of the network's")
+    report.set_defaults(command=_report)
+
+    forms = commands.add_parser("new-forms", parents=[session, result], help="list unbuilt forms")
+    forms.add_argument("--data", required=True, help="folder of raw tables")
+    forms.add_argument("--warehouse", required=True, help="warehouse folder")
+    forms.set_defaults(command=_new_forms)
+
+    compact = commands.add_parser("compact", parents=[session], help="rewrite ledgers as current")
+    compact.add_argument("ledgers", nargs="+", metavar="PATH")
+    compact.set_defaults(command=_compact)
     return parser

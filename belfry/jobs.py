@@ -10,14 +10,28 @@ from belfry.loading import queries as loading
 from belfry.matching import queries as matching
 from belfry.models import queries as models
 from belfry.plans import queries as plans
+from belfry.publishing import queries as publishing
 from belfry.quality import queries as quality
 from belfry.reports import queries as reports
 from belfry.staging import queries as staging
 from belfry.streaming import queries as streaming
 
+_MODULES = (
+    plans,
+    staging,
+    models,
+    reports,
+    publishing,
+    quality,
+    matching,
+    loading,
+    streaming,
+    learning,
+)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (plans, staging, models, reports, quality, matching, loading, streaming, learning)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
     and not name.startswith("_")
