@@ -23,7 +23,7 @@ from belfry.operators.joins import union_all
 from belfry.operators.sequences import number_rows
 from belfry.scratch import materialize
 
-_RUNS_PER_WINDOW = 256
+_RUNS_PER_WINDOW = 8
 _RESULTS = ("leaf", "leaf_index", "subroot", "root", "proof")
 _PROOF = "array<struct<left: string, right: string>>"
 
