@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from belfry.functions.dates import utc_instant
 from belfry.loading.gatherings import GatheringStore
 from belfry.loading.headcounts import merge_headcounts
-from belfry.loading.resources import refresh_lookups, sync_resources
+from belfry.loading.resources import reconcile_sync, refresh_lookups, sync_resources
 from belfry.operators.joins import union_all
 from belfry.plans.warehouse import Warehouse
 from belfry.scratch import output_folder
@@ -22,6 +22,8 @@ from belfry.settings import DEFAULTS, Settings
 from belfry.sources.raw import read_raw
 from belfry.staging.resources import attribute, with_fields
 
+_SYNCED_PEOPLE = "synced/pco_people"
+
 
 def incremental_resource_sync(
     spark: SparkSession,
@@ -30,13 +32,22 @@ def incremental_resource_sync(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Sync people's records by cursor: older history first, then each of the last two months."""
-    target = f"{output_folder(spark, output_dir)}/synced/pco_people"
+    target = f"{output_folder(spark, output_dir)}/{_SYNCED_PEOPLE}"
     delivered = read_raw(spark, data_dir, "pco_people")
     for _, in_period in _periods("extracted_at", settings.last_two_month_starts):
         records = sync_resources(delivered.where(in_period), target)
     return records.select("type", "id", "raw_id", "updated_at", "extracted_at")
 
 
+def reconcile_resource_sync(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Sync people's records, then add and list the late or undated ones that the cursors missed."""
+    output_dir = output_folder(spark, output_dir)
+    incremental_resource_sync(spark, data_dir, output_dir, settings)
+    return reconcile_sync(read_raw(spark, data_dir, "pco_people"), f"{output_dir}/{_SYNCED_PEOPLE}")
+
+
 def full_refresh_lookups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -60,7 +60,7 @@ def sync_resources(delivered: DataFrame, target_path: str) -> DataFrame:
     is stored in the same step as the rows, so it can never be ahead of or behind them, wherever a
     sync was stopped.
     """
-    target = Ledger(delivered.sparkSession, target_path, ["id", "type"], DELIVERY_ORDER)
+    target = _synced(delivered.sparkSession, target_path)
     cursors = target.table.notes().get("cursors", {})
     by_type = F.create_map(*(F.lit(part) for entry in cursors.items() for part in entry))
     cursor, updated = by_type.cast("map<string, long>")[F.col("type")], F.unix_micros("updated_at")
@@ -70,6 +70,37 @@ def sync_resources(delivered: DataFrame, target_path: str) -> DataFrame:
     return target.add(taken, cursors=cursors | moved).read()
 
 
+def reconcile_sync(landed: DataFrame, target_path: str) -> DataFrame:
+    """Add to a synced target the current versions that its cursors passed over, and list them.
+
+    A cursor skips a record that arrives after a later update of its type, or has no update time. So
+    now and then the target is held against all that has `landed`. A record is `missing` from it, or
+    `stale` if it holds an older version. The cursors stay as they are.
+    """
+    target = _synced(landed.sparkSession, target_path)
+    version = F.struct(*DELIVERY_ORDER)
+    current = greatest_per_key(with_fields(landed, UPDATED_AT), target.keys, DELIVERY_ORDER)
+    # Only ids and times are compared, so the documents of records that are in order never move.
+    behind = materialize(
+        current.select(*target.keys, *DELIVERY_ORDER)
+        .join(target.read().select(*target.keys, version.alias("synced")), target.keys, "left")
+        .where(F.isnull("synced") | (version > F.col("synced"))),
+        "passed-over",
+    )
+    delivery = [*target.keys, "raw_id"]
+    repairs = landed.join(behind.select(*delivery, "updated_at"), delivery)
+    target.add(repairs.select(*landed.columns, "updated_at"))
+    return behind.selectExpr(
+        "type",
+        "id",
+        "if(synced is null, 'missing', 'stale') as problem",
+        "synced.raw_id as synced_raw_id",
+        "raw_id",
+        "updated_at",
+        "extracted_at",
+    )
+
+
 def refresh_lookups(snapshots: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Replace each delivered type's table in `folder` by its newest snapshot; return them by type.
 
@@ -89,6 +120,10 @@ def refresh_lookups(snapshots: DataFrame, folder: str) -> dict[str, DataFrame]:
     return dict(zip(newest, concurrently(spark, refresh, newest), strict=True))
 
 
+def _synced(spark: SparkSession, path: str) -> Ledger:
+    return Ledger(spark, path, ["id", "type"], DELIVERY_ORDER)
+
+
 def _stamped(lines: DataFrame, sync: Sync) -> DataFrame:
     """Lines with the load metadata of `sync`. Row ids are content hashes, so they repeat too."""
     stamp = {"extracted_at": F.lit(sync.extracted_at), "generation": F.lit(sync.generation)}

@@ -7,13 +7,19 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from belfry import Table, Warehouse
+from belfry import Ledger, Table, Warehouse
 from belfry.loading.exports import load_exports
 from belfry.loading.gatherings import GatheringStore
 from belfry.loading.headcounts import merge_headcounts
 from belfry.loading.history import FORM_HISTORY, ROSTER_HISTORY
 from belfry.loading.queries import incremental_gathering_refresh
-from belfry.loading.resources import Sync, land_files, refresh_lookups, sync_resources
+from belfry.loading.resources import (
+    Sync,
+    land_files,
+    reconcile_sync,
+    refresh_lookups,
+    sync_resources,
+)
 from belfry.loading.sheets import load_tabs, profile_tabs
 from belfry.sources.files import write_csv, write_json_lines
 from belfry.sources.folders import Folder
@@ -75,6 +81,17 @@ def test_a_sync_takes_only_what_is_at_or_after_the_cursor_of_its_type(spark, tmp
         assert days == {"1": 6, "2": None, "3": 5, "6": 1}
 
 
+def test_reconciling_adds_once_what_the_cursor_passed_over(spark, tmp_path):
+    first = versions(spark, ("A", 1, 9, 0), ("A", 2, 3, 0))
+    late = versions(spark, ("A", 1, 8, 0), ("A", 2, 4, 0), ("A", 3, None, 0))
+    for batch in (first, late):
+        assert sync_resources(batch, str(tmp_path)).count() == 2
+    for problems in ({"2": "stale", "3": "missing"}, {}):
+        assert by_key(reconcile_sync(first.union(late), str(tmp_path)), "id", "problem") == problems
+    repaired = by_key(Ledger.open(spark, str(tmp_path)).read(), "id", "updated_at")
+    assert repaired == {"1": utc("2026-01-09"), "2": utc("2026-01-04"), "3": None}
+
+
 def test_a_refresh_drops_vanished_records_of_its_own_type_only(spark, tmp_path):
     first = [resource("Campus", 1), resource("Campus", 2), resource("../Odd Type", 1)]
     before = refresh_lookups(frame(spark, RESOURCE_ENVELOPE, first), str(tmp_path))
