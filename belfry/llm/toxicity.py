@@ -53,10 +53,12 @@ class Tagger:
     score_weights: tuple[float, ...] = (-4.0, 8.0, 4.0, 4.0)
 
 
-def learn_from_labels(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> Tagger:
+def learn_from_labels(
+    docs: DataFrame, labels: DataFrame, per_class: int = 4000, chains_per_kind: int = 6000
+) -> Tagger:
     """Sample labelled documents, mark their cue words, fit a tagger and calibrate its scores."""
     marked = materialize(mark_cue_words(sample_labelled(docs, labels, per_class)), "marked")
-    return calibrate(fit_tagger(marked), marked)
+    return calibrate(fit_tagger(marked, chains_per_kind), marked)
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -81,13 +83,14 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
     return materialize(sample.select("text", "toxic", weight), "labelled")
 
 
-def mark_cue_words(labelled: DataFrame, max_cues: int = 10_000) -> DataFrame:
+def mark_cue_words(labelled: DataFrame) -> DataFrame:
     """Add `spans` to rows of `text` and boolean `toxic`: in toxic texts, the uses of cue words.
 
     A cue is a word or stem that keeps to toxic texts too well for chance, given how many are at
-    least as common and so could have been as lucky. The `max_cues` with most evidence are used.
+    least as common and so could have been as lucky. Every cue is used, so
+    `labelled` should be a bounded sample, such as `sample_labelled` gives.
     """
-    cues = _cue_words(labelled, max_cues)
+    cues = _cue_words(labelled)
 
     def mark(texts: pa.Array) -> pa.Array:
         tokens = WordTokens(texts)
@@ -142,7 +145,8 @@ def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     `score` runs from 0 to 1. `toxic_tokens` is the sum of the marginals, and `spans` are the runs
     of tokens whose marginal reaches `THRESHOLD`. A text that is null or has no tokens scores 0.
-    Every row is kept, repeated ones too.
+    Every row is kept, repeated ones too. No rows give no rows, and other columns pass through
+    unless named `toxicity`.
     """
     return docs.withColumn("toxicity", _toxicity(docs, tagger).dropFields("inputs"))
 
@@ -176,7 +180,7 @@ def _toxicity(docs: DataFrame, tagger: Tagger) -> Column:
     return map_values(docs.sparkSession, whole_text(), tag, result_type)
 
 
-def _cue_words(labelled: DataFrame, max_cues: int) -> np.ndarray:
+def _cue_words(labelled: DataFrame) -> np.ndarray:
     """The hashes of the cue words and stems.
 
     Uses of a word that share the two tokens before it, or the two after it, count as one. Otherwise
@@ -219,8 +223,7 @@ def _cue_words(labelled: DataFrame, max_cues: int) -> np.ndarray:
         - F.log("rivals")
     )
     cues = lookup(words, rivals, ["uses"]).where((evidence > 0) & (toxic > clean))
-    strongest = cues.orderBy(evidence.desc(), "word").limit(max_cues)
-    return strongest.select("word").toArrow()["word"].to_numpy().view(np.uint64)
+    return cues.select("word").toArrow()["word"].to_numpy().view(np.uint64)
 
 
 def _chains(texts: pa.Array, spans: pa.Array, toxic_stems: np.ndarray) -> pa.RecordBatch:

@@ -103,3 +103,14 @@ def test_without_labels_nothing_is_toxic(spark):
     tagger = toxicity.learn_from_labels(docs, labels)
     assert bag(toxicity.drop_toxic(docs, tagger), "doc_id", "text") == Counter(odd_rows())
     assert rows_of(toxicity.score_toxicity(documents(spark, []), tagger)) == []
+
+
+def test_any_number_of_cue_words_is_marked(spark):
+    # Each of these made-up insults is used eight times, always among other neighbours.
+    draw, letters = random.Random(2), "klmnopqrstu"
+    insults = ["".join(word) for word in itertools.product(letters, repeat=4)][:10_500]
+    rows = [(" ".join(draw.sample(insults, len(insults))), True) for _ in range(8)]
+    rows += [(" ".join(map(str, draw.sample(range(9000), 9000))), False) for _ in range(50)]
+    marked = toxicity.mark_cue_words(frame(spark, "text string, toxic boolean", rows))
+    whole = [{"start": 0, "end": len(rows[0][0])}]
+    assert rows_of(marked.where("size(spans) > 0"), "spans") == [(whole,)] * 8
