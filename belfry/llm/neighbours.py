@@ -5,8 +5,8 @@ the leaves are cut into shards of equal size, so that a crowded leaf spans many
 sent to the shards of the leaves it visits, where queries meet rows in blocks of bounded size.
 
 Rows are `vec_id` and `embedding`. A row takes no part if its id is null, or its vector is null,
-zero, holds a null or non-finite component, or is not of the commonest length. Of rows that share a
-`vec_id`, only the greatest vector takes part.
+zero, or holds a null or non-finite component. Of rows that share a `vec_id`, only the greatest
+vector takes part. Other columns are ignored, and no rows or no queries give no neighbours.
 """
 
 import math
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from belfry.llm.arrays import offsets_of
 from belfry.llm.kmeans_tree import KMeansTree, fit_tree
 from belfry.llm.workers import map_values
-from belfry.operators.joins import lookup, spread
+from belfry.operators.joins import lookup, spread, union_all
 from belfry.scratch import materialize
 
 # Far more than a matrix product's rounding error. Whatever comes this close is scored exactly.
@@ -60,11 +60,44 @@ class Index:
     visits: int
 
 
+def find_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 5, tuning: Tuning = Tuning()
+) -> DataFrame:
+    """`build_index` and `search`, apart for each length of vector: no cosine spans two lengths."""
+    rows = materialize(_usable(vectors), "vectors")
+    return union_all(
+        search(_index(rows, length, count, k, tuning), queries, k)
+        for length, count in _lengths(rows).items()
+    )
+
+
 def build_index(vectors: DataFrame, k: int = 5, tuning: Tuning = Tuning()) -> Index:
-    """Index every usable row, and calibrate how many leaves a search for `k` neighbours visits."""
+    """Index every usable row, and calibrate how many leaves a search for `k` neighbours visits.
+
+    Vectors of several lengths are refused; `find_neighbours` takes those.
+    """
     rows = materialize(_usable(vectors), "vectors")
-    lengths = rows.groupBy(F.size("embedding").alias("length")).count()
-    length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    lengths = _lengths(rows)
+    if len(lengths) > 1:
+        raise ValueError(f"one index cannot hold vectors of the lengths {sorted(lengths)}")
+    return _index(rows, *lengths.popitem(), k, tuning)
+
+
+def search(index: Index, queries: DataFrame, k: int = 5) -> DataFrame:
+    """For each usable query the `k` nearest rows found: `query_id`, `rank`, `vec_id` and `score`.
+
+    `score` is the exact cosine, and ties go to the smaller `vec_id`. A query never finds the row of
+    its own id, and finds fewer than `k` only if the index has no more vectors of its length.
+    """
+    return _search(index, queries, k).drop("leaf")
+
+
+def _lengths(rows: DataFrame) -> dict[int, int]:
+    """How many vectors have each length. Without any, one length stands in."""
+    return dict(rows.groupBy(F.size("embedding")).count().collect()) or {1: 0}
+
+
+def _index(rows: DataFrame, length: int, count: int, k: int, tuning: Tuning) -> Index:
     rows = rows.where(F.size("embedding") == length)
     sample = _sample(rows, count, tuning.sample_rows, "tree").toArrow()
     tree = fit_tree(_units(sample["embedding"], length), tuning.branching, tuning.leaf_size)
@@ -72,22 +105,13 @@ def build_index(vectors: DataFrame, k: int = 5, tuning: Tuning = Tuning()) -> In
     def file(embeddings: pa.Array) -> pa.Array:
         return pa.array(tree.leaves_of(_units(embeddings, length)))
 
-    leaf = map_values(vectors.sparkSession, F.col("embedding"), file, "int")
+    leaf = map_values(rows.sparkSession, F.col("embedding"), file, "int")
     rows = materialize(rows.withColumn("leaf", leaf), "vector-index")
     counts = dict(rows.groupBy("leaf").count().collect())
     leaf_rows = np.array([counts.get(node, 0) for node in range(len(tree.children))])
     return _calibrated(Index(tree, rows, leaf_rows, tuning.block_rows, len(leaf_rows)), k, tuning)
 
 
-def search(index: Index, queries: DataFrame, k: int = 5) -> DataFrame:
-    """For each usable query the `k` nearest rows found: `query_id`, `rank`, `vec_id` and `score`.
-
-    `score` is the exact cosine, and ties go to the smaller `vec_id`. A query never finds the row of
-    its own id, and finds fewer than `k` only if the index has no more.
-    """
-    return _search(index, queries, k).drop("leaf")
-
-
 def _calibrated(exhaustive: Index, k: int, tuning: Tuning) -> Index:
     """Widen the visits, leaf by leaf, until they hold enough of the sample's true neighbours."""
     count = int(exhaustive.leaf_rows.sum())
@@ -152,7 +176,8 @@ def _probes(index: Index, queries: DataFrame, k: int) -> DataFrame:
 
     routes = "array<struct<shard: long, leaves: array<int>>>"
     routes = map_values(queries.sparkSession, F.col("embedding"), route_all, routes)
-    return _usable(queries).where(F.size("embedding") == length).select("*", F.inline(routes))
+    comparable = _usable(queries).where(F.size("embedding") == length)
+    return spread(comparable, "embedding", "vec_id").select("*", F.inline(routes))
 
 
 def _nearest_in_block(queries: pa.Table, rows: pa.Table, length: int, k: int) -> pa.Table:

@@ -92,7 +92,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all embeddings to each one whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 50 = 0"))
+    return neighbours.find_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
 
 
 def bpe_round_trip(

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from belfry.llm.kmeans_tree import fit_tree
-from belfry.llm.neighbours import Tuning, build_index, search
+from belfry.llm.neighbours import Tuning, build_index, find_neighbours, search
 from tests.llm.corpus import with_clashing
 from tests.support import frame, rows_of
 
@@ -46,7 +46,7 @@ def test_recall_against_brute_force_when_a_third_of_the_rows_are_one_vector(spar
 
 def test_unusable_vectors_take_no_part_and_few_rows_are_all_found(spark):
     usable = [(0, [1.0, 0.0]), (1, [1e300, 1e300]), (2, [-1e-300, 0.0]), (2, [-1e-300, 0.0])]
-    broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0] * 3]
+    broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     vectors = with_clashing(
         frame(spark, VECTORS, [*usable, (None, [1.0, 0.0]), *enumerate(broken, 10)])
     )
@@ -54,6 +54,15 @@ def test_unusable_vectors_take_no_part_and_few_rows_are_all_found(spark):
     assert rows_of(found) == [(0, 1, 1, pytest.approx(0.5**0.5)), (0, 2, 2, -1.0)]
 
 
+def test_each_length_is_searched_on_its_own_and_one_index_refuses_two(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.0, 1.0]), (3, [1.0] * 3), (4, [2.0] * 3)]
+    vectors = frame(spark, VECTORS, rows)
+    found = find_neighbours(vectors, vectors.where("vec_id % 3 = 0"))
+    assert sorted(rows_of(found.drop("score"))) == [(0, 1, 1), (0, 2, 2), (3, 1, 4)]
+    with pytest.raises(ValueError, match=r"lengths \[2, 3\]"):
+        build_index(vectors)
+
+
 def test_no_vectors_have_no_neighbours(spark):
     empty = frame(spark, VECTORS, [])
     assert rows_of(search(build_index(empty), frame(spark, VECTORS, [(1, [1.0])]))) == []
