@@ -40,11 +40,15 @@ class Mining:
         min_support: The share of distinct labelled URLs that must have the tokens and the verdict.
         min_urls: The same as a number, which matters when there are few labels.
         min_confidence: The share of labelled URLs with the tokens that must have the verdict.
+        max_itemsets: How many frequent combinations a task may find before mining fails. Their
+            number doubles with every token that most URLs of both verdicts have, and no exact
+            miner can list them then. No combination is ever left out to stay below this.
     """
 
     min_support: float = 0.01
     min_urls: int = 5
     min_confidence: float = 0.95
+    max_itemsets: int = 2_000_000
 
 
 def judge_urls(
@@ -60,7 +64,8 @@ def judge_urls(
     from `labels` (`url`, `verdict`), or by default from the pages that the list decides.
 
     A URL that is null or has no `://` has an empty host and path, and is allowed. Every row is
-    kept, repeated ones too.
+    kept, repeated ones too. A URL of any length is taken whole; see `Mining.max_itemsets`. No rows
+    give no rows, and other columns pass through unless named like a result.
     """
     url = F.coalesce("url", F.lit(""))
     rows = pages.select(
@@ -113,16 +118,9 @@ def mine_rules(labels: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .groupBy("url", "verdict")
         .agg(F.array_append(F.collect_set("item"), F.col("verdict")).alias("items"))
     )
-    growth = FPGrowth(
-        minSupport=(fewest - 1e-6) / seen["urls"], minConfidence=mining.min_confidence
-    )
-    rules = growth.fit(materialize(baskets.select("items"), "url-baskets")).associationRules.select(
-        F.sort_array("antecedent").alias("tokens"),
-        F.col("consequent")[0].alias("verdict"),
-        "confidence",
-        "support",
-    )
-    rules = _without_redundant(materialize(rules.where(rules.verdict.isin(*_VERDICTS)), "mined"))
+    baskets = materialize(baskets.select("items"), "url-baskets")
+    rules = _confident_rules(baskets, seen["urls"], fewest, mining)
+    rules = _without_redundant(materialize(rules, "mined"))
     return materialize(_spelled_out(rules.unionByName(decisive), items), "url-rules")
 
 
@@ -208,6 +206,32 @@ def _frequent_items(uses: DataFrame, fewest: float) -> DataFrame:
     )
 
 
+def _confident_rules(baskets: DataFrame, urls: int, fewest: float, mining: Mining) -> DataFrame:
+    """The frequent combinations that predict a verdict. Rules about tokens are never formed."""
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    growth = FPGrowth(minSupport=(fewest - 1e-6) / urls, numPartitions=tasks)
+    # The lower 33 bits of this id count a task's rows.
+    found_in_task = F.monotonically_increasing_id() % (1 << 33)
+    too_many = F.raise_error(
+        f"over {mining.max_itemsets} frequent combinations of URL tokens in one task:"
+        " raise min_support or max_itemsets, or strip the parameters that nearly all URLs have"
+    )
+    verdicts = F.lit(list(_VERDICTS))
+    itemsets = growth.fit(baskets).freqItemsets.select(
+        F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
+        F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
+        F.when(found_in_task < mining.max_itemsets, F.col("freq")).otherwise(too_many).alias("n"),
+    )
+    by_verdict = (F.max(F.when(F.col("verdict") == v, F.col("n"))).alias(v) for v in _VERDICTS)
+    return (
+        itemsets.groupBy("tokens")
+        .agg(F.max("n").alias("either"), *by_verdict)
+        .unpivot(["tokens", "either"], _VERDICTS, "verdict", "n")
+        .selectExpr("tokens", "verdict", "n / either as confidence", f"n / {urls} as support")
+        .where((F.size("tokens") > 0) & (F.col("confidence") >= mining.min_confidence))
+    )
+
+
 def _spelled_out(rules: DataFrame, items: DataFrame) -> DataFrame:
     """Each rule over items once for every choice of one member of each, with its `key`."""
     choices, seen = materialize_measured(

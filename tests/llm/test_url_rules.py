@@ -147,3 +147,20 @@ def test_every_token_of_a_long_varying_template_becomes_a_rule(spark):
     expected += [(["host:bets"], "block"), (["host:news"], "allow")]
     assert len(rules) == len(expected)
     assert sorted(rules) == sorted(expected)
+
+
+def with_optional_parameters(spark, count: int):
+    """Labelled URLs in which each of `count` parameters says nothing and is nearly always there."""
+    draw, labels = random.Random(3), []
+    for number in range(1000):
+        area, verdict = draw.choice([("de", "block"), ("fr", "allow")])
+        query = "&".join(f"p{name}" for name in range(count) if draw.random() < 0.9)
+        labels.append((f"https://shop.test/{area}/item{number}?{query}", verdict))
+    return frame(spark, LABELS, labels)
+
+
+def test_long_urls_are_mined_whole_or_fail_early_but_are_never_cut(spark):
+    rules = mine_rules(with_optional_parameters(spark, 16))
+    assert by_key(rules, "verdict", "tokens") == {"block": ["path:de"], "allow": ["path:fr"]}
+    with pytest.raises(Exception, match="over 10000 frequent combinations"):
+        mine_rules(with_optional_parameters(spark, 24), Mining(max_itemsets=10_000))
