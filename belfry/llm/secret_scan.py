@@ -74,13 +74,13 @@ CHARACTER_CLASSES = (
 # No group captures: within a possessive repeat, that can make `re` raise a SystemError.
 _WORD = r"[a-z]*+(?:[A-Z]++[a-z]{2,}+)++|[A-Z]?[a-z]++|[A-Z]++"
 _WORDS = rf"[/_+-]*+(?:(?:(?:{_WORD})(?:[0-9]++[A-Za-z]?)?|[0-9]++)(?:[/_+-]++|$))++"
-_SAMPLE = r"(?i)(?>[^/]*?(example|placeholder|abcdefghij|0123456789))[^/]*+"
+_SAMPLE = r"(?i)(?>[^/_-]*?(example|placeholder|abcdefghij|0123456789))[^/_-]*+"
 
 # Strings that are disordered but harmless. Each must match a whole candidate or stretch.
 ALLOW_LIST = (
     r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUIDs
-    r"sha(1|256|384|512)-.*",  # integrity checksums
-    _SAMPLE,  # samples and alphabets, which vouch only for their own segment of a path
+    r"sha(1-.{27}|256-.{43}|384-.{64}|512-.{86})",  # integrity checksums in base 64
+    _SAMPLE,  # samples and alphabets, which vouch only for their own part of a path or name
     r"[a-z]+|[A-Z]+|[0-9]+",  # one long word or number
     r"[a-z]*+([A-Z][a-z]{2,}+)++[0-9]*",  # names in camel case
     r"[/_+-]*+(([A-Z]?[a-z]++|[A-Z]++|[0-9]++)([/_+-]++|$))++",  # paths, slugs and snake case
@@ -143,7 +143,7 @@ class Scanner:
             if self._is_allowed(run[0]):
                 continue
             start = run.start()
-            for segment in re.compile("[^/]+").finditer(text, *run.span()):
+            for segment in re.compile("[^/_-]+").finditer(text, *run.span()):
                 if re.fullmatch(_SAMPLE, segment[0]) and self._is_allowed(segment[0]):
                     yield start, segment.start()
                     start = segment.end()
@@ -174,7 +174,8 @@ def window_entropies(string: str, window: int) -> Iterator[float]:
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     """Add `secrets`, the findings in each whole text: `kind`, `start`, `end`, `value_start`.
 
-    Every row is kept, repeated ones too. A null or empty text has an empty list.
+    Every row is kept, repeated ones too. A null or empty text has an empty list. No rows give no
+    rows, and other columns pass through unless named `secrets`.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

@@ -52,7 +52,7 @@ def test_findings(text, expected):
 @pytest.mark.parametrize(
     "harmless",
     [
-        f"sha256-{KEY}",
+        f"sha256-{KEY}{KEY[:19]}=",
         f"{KEY}EXAMPLE",
         string.ascii_letters,
         "thequickbrownfoxjumpsoverthelazydog",
@@ -95,6 +95,11 @@ def test_a_sample_word_vouches_only_for_its_own_path_segment(text, expected):
     assert Scanner().redact(text, "#") == expected
 
 
+@pytest.mark.parametrize("lead", ["EXAMPLE_SERVICE_KEY_", "my-example-app-", "sha1-x/hooks/"])
+def test_a_harmless_start_does_not_hide_the_key_after_it(lead):
+    assert KEY not in Scanner().redact(lead + KEY, "#")
+
+
 @pytest.mark.parametrize("name", ["SSLCertVerificationError", "/usr/local/lib/python2"])
 def test_names_with_the_entropy_of_a_weak_key_are_left_alone(name):
     assert not spans(name)
