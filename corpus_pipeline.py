@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, data_dir)` and works on everything that the stage before it kept.
 All but the last return the columns of `documents`: `doc_id`, `text`, `lang`, `source`, `n_chars`.
-Other columns are left behind, nulls are allowed in any column, and no rows give no rows.
+Other columns are left behind, nulls are allowed in any column, texts of any length are taken whole,
+and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,13 @@ from belfry.llm.queries import RANKS_FILE, SCHEDULES, read_table, toxicity_tagge
 from belfry.llm.secret_scan import redact_secrets
 from belfry.llm.segments import vocabulary_path
 from belfry.llm.toxicity import drop_toxic
-from belfry.scratch import materialize
+from belfry.scratch import materialize, scratch_path
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# How Spark names a file: by the task that wrote it, the job, and a count of that task's files.
+_FILE_NAME = r"part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a tagger learned from `labels` finds toxic. Null and empty texts stay."""
@@ -49,12 +53,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each row's token `ids`, and whether decoding them gives its text back. Null text has none.
 
-    Spark reads files in any order. Sorting by `training_order` restores the order in which `docs`
-    were stored.
+    Documents have no column for their place in the mix, so it travels as the order in which they
+    are stored: by writing task, that task's file, and row. Spark reads files in any order, and
+    sorting by `training_order` restores that one.
     """
     ranks = bpe.read_ranks(vocabulary_path(RANKS_FILE))
+    task, file = (F.regexp_extract(F.input_file_name(), _FILE_NAME, group) for group in (1, 2))
     stored_at = F.struct(
-        F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("int").alias("file"),
+        task.try_cast("int").alias("task"),
+        file.try_cast("int").alias("file"),
         F.input_file_block_start().alias("block"),
         F.monotonically_increasing_id().alias("line"),
     )
@@ -79,9 +86,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply `STAGES` to `documents`, each stage reading the Parquet that the one before wrote."""
+def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply `STAGES` to `documents`, each stage reading the Parquet that the one before wrote.
+
+    The last stage writes to `output_dir`, which must not exist yet. Without one its result is
+    scratch like the others', and goes when the application ends.
+    """
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, data_dir), name)
-    return docs
+    name, last_stage = STAGES[-1]
+    output_dir = output_dir or scratch_path(spark, name)
+    last_stage(spark, docs, data_dir).write.parquet(output_dir)
+    return spark.read.parquet(output_dir)

@@ -5,6 +5,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from belfry.llm import curriculum
+from belfry.llm.queries import SCHEDULES
 from belfry.scratch import materialize
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.llm.test_tokens import TIKTOKEN
@@ -45,7 +47,17 @@ def test_each_stage_does_its_part(spark, tmp_path):
     assert all(row[2] for row in tokens)
 
 
+def test_the_training_order_survives_several_files_from_each_task(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n, 5 + n % 7), "abc"[n % 3]) for n in range(300)])
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    mixed.write.option("maxRecordsPerFile", 20).parquet(f"{tmp_path}/mixed")
+    tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
+    planned = curriculum.mix(docs, curriculum.schedules_in_turn(docs, SCHEDULES))
+    assert rows_of(tokens.orderBy("training_order"), "doc_id") == rows_of(planned, "doc_id")
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
-    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/tokens")) == []
+    assert "ids" in spark.read.parquet(f"{tmp_path}/tokens").columns
