@@ -39,7 +39,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add the `ids` of each whole text, with no special tokens; a null or empty text has none.
 
-    Every row is kept, repeated ones too, and nothing is shuffled.
+    Every row is kept, repeated ones too, and nothing is shuffled. No rows give no rows, and other
+    columns pass through unless named `ids`.
     """
     return docs.withColumn("ids", _apply(_Codec.encode, docs, whole_text(), ranks, "array<int>"))
 
@@ -47,7 +48,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add `decoded`, the bytes that each row's `ids` stand for.
 
-    A null list decodes to no bytes. A list with a null or unknown id decodes to null.
+    A null list decodes to no bytes. A list with a null or unknown id decodes to null. No rows give
+    no rows, and other columns pass through unless named `decoded`.
     """
     ids = F.coalesce("ids", F.array().cast("array<int>"))
     return encoded.withColumn("decoded", _apply(_Codec.decode, encoded, ids, ranks, "binary"))

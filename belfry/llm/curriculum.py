@@ -56,7 +56,9 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget()) -
     `schedules` has a row per `source` with at least two `weights`, none negative. The null source
     is a source like any other; one without a schedule has the target 0. A text that is null or has
     no words is never used. Repeated rows are separate documents. The plan depends on the rows and
-    the seed alone, not on how they are partitioned.
+    the seed alone, not on how they are partitioned. Only rows that agree in both id and text tie in
+    the queue, and take their places in any order. No rows give no rows, and other columns pass
+    through unless named like a result.
     """
     return unpack_row(_plan(docs, schedules, budget), *_PLAN_COLUMNS)
 

@@ -90,5 +90,9 @@ class MultisetHash:
 
 
 def add_fingerprints(docs: DataFrame, scheme: MultisetHash = MultisetHash()) -> DataFrame:
-    """Add the `fingerprint` of each whole text. Every row is kept, and nothing is shuffled."""
+    """Add the `fingerprint` of each whole text. Every row is kept, and nothing is shuffled.
+
+    A null or empty text has the fingerprint zero, and repeated rows have equal ones. No rows give
+    no rows, and other columns pass through unless named `fingerprint`.
+    """
     return docs.withColumn("fingerprint", scheme.of_text(whole_text()))

@@ -61,6 +61,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     Words are runs of anything but ASCII white space and compare exactly. A text with fewer words
     than a shingle is linked only to texts of the same words, so null and empty texts are one class.
     Repeated rows each get a row and each count. `class_id` is null only if all the class's ids are.
+    Texts of any length are compared whole, other columns are ignored, and no rows give no rows.
     """
     rows = _classified_rows(docs, similarity)
     classes = rows.groupBy("component").agg(

@@ -42,7 +42,9 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     Every word covered by a repeated `window` is removed, in all the places where it occurs, be they
     in one document or in repeated rows. `kept_text` is the other words joined by single spaces, and
     `removed` lists the half-open ranges of word numbers that went. Words are runs of anything but
-    ASCII white space and compare exactly. A null text has none. Every row is kept.
+    ASCII white space and compare exactly. A null text has none. Every row is kept. Texts of any
+    length are taken whole, no rows give no rows, and other columns pass through unless named like a
+    result.
     """
     if window < 1:
         raise ValueError("window must be positive")

@@ -79,8 +79,8 @@ def write_tokens(
 
     `tokenizer_file` is a file of the tokenizers library on the submitting machine. No special token
     is added, and one that is spelled out in a text is ordinary text. A null or empty text is just
-    its end id. Null `doc_id`s come first, and rows that share one are all kept, ordered by text.
-    No rows give an empty store. `path` must not hold a store yet.
+    its end id. Null `doc_id`s come first, and rows that share one are all kept, ordered by text. No
+    rows give an empty store. `path` must not hold a store yet. Other columns are not stored.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))

@@ -1,8 +1,10 @@
 """Fingerprints are a homomorphism from bags of paragraphs, and tell how much two bags share."""
 
+import hashlib
 import re
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from belfry.llm.fingerprints import MultisetHash, add_fingerprints
@@ -48,3 +50,26 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     found = spark.range(1).select(*(scheme.likeness(*pair) for pair in pairs)).first()
     assert found == pytest.approx((1, 0.9, 0.5, 0, 0, 1), abs=0.08)
     assert (found[0], found[4], found[5]) == (1, 0, 1)
+
+
+def plain_fingerprint(text: str | None, scheme: MultisetHash) -> list[int]:
+    """Each lane adds an odd number from -15 to 15 per line. Spark seeds its hash with 42."""
+    sums, half = [0] * scheme.lanes, 1 << scheme.bits - 1
+    for line in re.findall(r"[^\r\n]+", text or ""):
+        for lane in range(scheme.lanes):
+            seed = xxhash.xxh64_intdigest(lane.to_bytes(4, "little"), 42)
+            hashed = xxhash.xxh64_digest(hashlib.sha256(line.encode()).digest(), seed)
+            sums[lane] += int.from_bytes(hashed, signed=True) >> 59 | 1
+    return [(total + half) % (2 * half) - half for total in sums]
+
+
+@pytest.mark.parametrize("scheme", [MultisetHash(), MultisetHash(lanes=5, bits=8)])
+def test_fingerprints_and_likeness_equal_plain_sums(spark, scheme):
+    rows = [*odd_rows(), (1, "a\nb\r\n\nc"), (2, "a\n" * 300 + "b"), (3, "b\nd\na")]
+    other, theirs = scheme.of_text(F.lit("a\nb\nd")), plain_fingerprint("a\nb\nd", scheme)
+    found = add_fingerprints(documents(spark, rows), scheme)
+    found = found.withColumn("near", scheme.likeness(found.fingerprint, other))
+    for text, own, near in rows_of(found, "text", "fingerprint", "near"):
+        assert own == plain_fingerprint(text, scheme)
+        product = sum(left * right for left, right in zip(own, theirs, strict=True))
+        assert near == pytest.approx(max(0, 2 * product / sum(n * n for n in own + theirs)))

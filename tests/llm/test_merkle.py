@@ -117,7 +117,9 @@ def test_other_columns_pass_through_and_results_replace_their_namesakes(spark):
     assert manifest.columns.count("root") == 1
     plan = physical_plan(manifest)
     assert "lag(" in plan and "lead(" in plan
-    assert not any(part in plan for part in ("text#", "Join", "SinglePartition", "Python"))
+    assert not any(part in plan for part in ("text#", "SinglePartition", "Python"))
+    # The only join numbers the leaves, so no proof takes part in one.
+    assert ["_piece" in line for line in plan.splitlines() if "Join" in line] == [True]
 
 
 def test_no_rows_have_an_empty_manifest(spark):

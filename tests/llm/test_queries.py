@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from belfry.llm import queries
-from tests.llm.corpus import sha256
+from tests.llm.corpus import documents, sha256
+from tests.llm.test_near_duplicates import awkward_texts, classes_of_all_pairs
 from tests.llm.test_tokens import TIKTOKEN
 from tests.support import bag, by_key, rows_of
 
@@ -80,3 +81,35 @@ def test_secret_digests(spark, data_dir):
         assert counts == [sum(found[1] == turn for found in base) for turn in range(3)]
         assert digest == sha256(",".join(found[2] for found in base))
         assert {found[2] for found in base} <= set(spans.split(","))
+
+
+def test_listed_url_verdicts(spark, data_dir):
+    judged = by_key(queries.url_verdicts(spark, data_dir), "page_id", "host", "rule", "verdict")
+    urls = column(data_dir, "pages", "page_id", "url")
+    assert judged.keys() == urls.keys()
+    for page_id, url in urls.items():
+        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+        fits = [
+            (host.lower(), rule.host + rule.path, rule.verdict)
+            for rule in queries.URL_RULES
+            if f".{host.lower()}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        unlisted = (host.lower(), None, judged[page_id][2])
+        assert judged[page_id] == max(fits, key=lambda fit: len(fit[1]), default=unlisted)
+
+
+def test_near_duplicate_classes(spark, tmp_path):
+    rows = list(enumerate(awkward_texts()[::3]))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(queries.near_duplicate_classes(spark, str(tmp_path))) == classes_of_all_pairs(rows)
+
+
+def test_the_mix_takes_each_sources_target_and_no_document_over_twice(spark, data_dir):
+    mix = queries.curriculum_mix(spark, data_dir).toPandas()
+    texts = column(data_dir, "documents", "doc_id", "text")
+    sizes = {doc_id: len(text.encode().split()) for doc_id, text in texts.items()}
+    assert dict(zip(mix["doc_id"], mix["size"], strict=True)) == sizes
+    assert mix["taken"].between(0, 2 * mix["size"]).all()
+    sources = mix.groupby("source").agg({"taken": "sum", "target": "max", "size": "max"})
+    assert sources["target"].sum() == pytest.approx(1.5 * sum(sizes.values()))
+    assert ((sources["taken"] - sources["target"]).abs() <= sources["size"] / 2).all()
