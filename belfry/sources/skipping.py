@@ -31,7 +31,7 @@ def having_keys(stored: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFr
     to the stored rows instead of shuffling them.
     """
     candidates = stored.where(_may_be_among(wanted, keys[0]))
-    return join_nulls_equal(candidates, wanted.select(keys), keys, "left_semi")
+    return join_nulls_equal(candidates, wanted.select(keys).distinct(), keys, "left_semi")
 
 
 def lacking_keys(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
