@@ -25,6 +25,10 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
             "spark.sql.codegen.hugeMethodLimit": "8000",
             # A build compiles far more than the default of 100 distinct stages.
             "spark.sql.codegen.cache.maxEntries": "5000",
+            # Equal stages then share one compiled class, wherever they stand in their plans.
+            "spark.sql.codegen.useIdInClassName": "false",
+            # No job adds classes of its own, so compiling need not ask the driver for any.
+            "spark.sql.artifact.isolation.enabled": "false",
             # Adaptive execution describes the plan anew after every stage, for listeners only.
             "spark.sql.ui.explainMode": "simple",
             # Recording the Python call site of every column expression dominates planning time.
