@@ -91,7 +91,7 @@ def test_a_later_run_leaves_a_church_nothing_of_a_village_that_has_moved(spark,
     for code in "AB":
         for name, report in churches.REPORTS.items():
             columns = [*report.key, report.scope, *report.restricted, report.attendances]
-            mart = spark.range(1).selectExpr(*(f"'1' as {column}" for column in columns))
+            mart = spark.range(1).selectExpr(*(f"string(id) as {column}" for column in columns))
             viewers = mart.selectExpr(report.scope, f"'{code}' seen_by", "true is_network_copy")
             churches.store_report(name, mart, viewers, str(tmp_path))
         assert bag(churches.access_list(spark, str(tmp_path)), "church_code") == {(code,): 3}
