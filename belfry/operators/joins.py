@@ -1,5 +1,6 @@
 """Joins and unions beyond those that are one DataFrame call."""
 
+import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from belfry.scratch import materialize
 
-# A key is hot if it gives more pairs than two slices of this many rows do.
+# The most rows of one key and side that meet in a task, and the fewest worth a slice of their own.
 ROWS_PER_SLICE = 1_000
+_SMALLEST_SLICE = 100
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -50,9 +52,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark sizes tasks by their input, and would leave a small input that grows to one task.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(_task_count(rows), *keys)
 
 
 def spread_join(
@@ -63,20 +63,24 @@ def spread_join(
     Spark plans a join by the size of its input, but here a modest input can give a huge output. So
     the pairs are counted first, for which both inputs should be cheap to scan. Each side of a hot
     key is then cut into slices, and every slice of one side meets every slice of the other under
-    its own shuffle key. Other keys are not replicated.
+    its own shuffle key. Two slices give at most about one task's share of all pairs, and a key is
+    hot if either side outgrows a slice. Other keys are not replicated.
     """
     sides = left.selectExpr(*keys, "true as _is_left").union(right.selectExpr(*keys, "false"))
     sizes = sides.groupBy(keys).agg(
         F.expr("count_if(_is_left) as _lefts"), F.expr("count_if(not _is_left) as _rights")
     )
-    pairs, pairs_per_task = F.expr("double(_lefts) * _rights"), rows_per_slice**2
-    total, largest = sizes.dropna().agg(F.sum(pairs), F.max(pairs)).fillna(0).collect()[0]
-    if total <= pairs_per_task:
+    pairs, longer_side = F.expr("double(_lefts) * _rights"), F.greatest("_lefts", "_rights")
+    sizes = sizes.dropna().where(pairs > 0)
+    total, longest = sizes.agg(F.sum(pairs), F.max(longer_side)).fillna(0).collect()[0]
+    if total <= rows_per_slice**2:
         return left.join(right, keys)
-    if largest <= pairs_per_task:
+    fair_slice = math.isqrt(int(total) // _task_count(left))
+    rows_per_slice = min(rows_per_slice, max(fair_slice, _SMALLEST_SLICE))
+    if longest <= rows_per_slice:
         return spread(left, *keys).join(spread(right, *keys), keys)
 
-    hot_keys = materialize(sizes.where(pairs > pairs_per_task), "hot-keys")
+    hot_keys = materialize(sizes.where(longer_side > rows_per_slice), "hot-keys")
     cell = [*keys, "_lefts_slice", "_rights_slice"]
 
     def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -92,3 +96,9 @@ def spread_join(
 
     joined = sliced(left, "_lefts", "_rights").join(sliced(right, "_rights", "_lefts"), cell)
     return joined.drop("_lefts_slice", "_rights_slice")
+
+
+def _task_count(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
