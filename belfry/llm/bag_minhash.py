@@ -90,6 +90,20 @@ def band_keys(signature_rows: np.ndarray, bands: int) -> np.ndarray:
     return keys
 
 
+def parity_sketches(sets: pa.ListArray, words: int) -> pa.ListArray:
+    """Per set of hashes, 64 * `words` bits of which every item has flipped one.
+
+    Common items flip the same bits, so two sets differ in at least as many items as their sketches
+    differ in bits (the bitmap filter of Sandes, Teodoro and Melo, 2020).
+    """
+    offsets = arrays.offsets_of(sets.value_lengths().to_numpy())
+    items = sets.flatten().to_numpy()
+    sketches = np.zeros(len(sets) * words, np.int64)
+    word = arrays.owners(offsets) * words + (items >> 6) % words
+    np.bitwise_xor.at(sketches, word, 1 << (items & 63))
+    return arrays.list_array(np.arange(len(sets) + 1) * words, sketches)
+
+
 def _processes(bags: Bags) -> tuple[np.ndarray, ...]:
     """Each process's seed, its bag, the number of its levels, and how many of them the bag owns."""
     shingles, weights, bag = bags.shingles, bags.weights, arrays.owners(bags.offsets)

@@ -8,7 +8,9 @@ neither of which lists all pairs of a bucket or caps its size:
 1. Every member is verified against the bucket's most central member. That settles a group of near
    copies, however large, with one comparison for each.
 2. Where a bucket still spans several classes, as when a common passage filled it, an exact prefix
-   filter over the members' rarest shingles finds the remaining links between those classes.
+   filter over the members' rarest shingles finds the remaining links between those classes. Texts
+   that share a rare shingle are compared there by small parity sketches, which never reject a link,
+   so that forms filled in from one template do not come out as pairs that need their whole bags.
 """
 
 from dataclasses import dataclass
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from belfry.llm.arrays import list_array
-from belfry.llm.bag_minhash import band_keys, shingle_bags, signatures
+from belfry.llm.bag_minhash import band_keys, parity_sketches, shingle_bags, signatures
 from belfry.llm.texts import packed_row, unpack_row, whole_text
 from belfry.llm.workers import map_values
 from belfry.operators.components import connected_components
@@ -31,6 +33,8 @@ BROADCAST_KEYS = 500_000
 
 _SLICE_SIZE = 1 << 18
 _ROUNDING = 1e-9
+# Sketches of 1,024 bits tell apart texts of up to about 2,000 words. Longer ones all pass them.
+_SKETCH_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -62,17 +66,25 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     than a shingle is linked only to texts of the same words, so null and empty texts are one class.
     Repeated rows each get a row and each count. `class_id` is null only if all the class's ids are.
     Texts of any length are compared whole, other columns are ignored, and no rows give no rows.
+
+    `verified_links` counts the different texts whose overlap with the row's was measured and found
+    enough. These links connect each class; others between its members need no measuring. So it is 0
+    exactly where the class has no other text.
     """
-    rows = _classified_rows(docs, similarity)
+    rows, links = _classified_rows(docs, similarity)
     classes = rows.groupBy("component").agg(
         F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
     )
-    return lookup(rows, classes, ["component"]).select("doc_id", "class_id", "class_size")
+    degrees = links.selectExpr("explode(array(one, other)) as node").groupBy("node").count()
+    return lookup(lookup(rows, classes, ["component"]), degrees, ["node"]).selectExpr(
+        "doc_id", "class_id", "class_size", "coalesce(count, 0) as verified_links"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One whole row of each class of `duplicate_classes`: one that has the `class_id`."""
-    rows = _classified_rows(docs, similarity).withColumn("key", F.struct("doc_id", "digest"))
+    rows, _ = _classified_rows(docs, similarity)
+    rows = rows.withColumn("key", F.struct("doc_id", "digest"))
     first = F.min_by("key", F.struct(F.isnull("doc_id"), "key")).alias("first")
     keys = rows.groupBy("component", "key").count()
     keys = lookup(keys, rows.groupBy("component").agg(first), ["component"])
@@ -84,8 +96,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unpack_row(judged.where("stays is null").select("row").union(once.select("row")))
 
 
-def _classified_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's `doc_id`, the `digest` of its text, and a number for its class, `component`."""
+def _classified_rows(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The rows, and the verified links between the nodes `one` and `other` that class them.
+
+    A row has its `doc_id`, its text's `digest` and `node`, and a number for its class, `component`.
+    """
     signed = _signed(docs, similarity)
     texts = signed.groupBy("digest").agg(
         F.min("node").alias("node"), F.any_value("signature").alias("signature")
@@ -104,12 +119,12 @@ def _classified_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     labels = spokes.groupBy("other").agg(best_centre).toDF("node", "component")
 
     remaining = _pairs_across_classes(_with_components(members, labels), bags, similarity)
-    links = spokes.drop("company").union(_verified(remaining, bags, similarity))
-    for end in ("one", "other"):
-        links = _relabel(links, end, labels)
+    bridges = materialize(_verified(remaining, bags, similarity), "bridges")
+    links = bridges.union(spokes.selectExpr("least(one, other)", "greatest(one, other)"))
+    merges = _relabel(_relabel(links, "one", labels), "other", labels)
     rows = lookup(signed.select("doc_id", "digest"), texts.drop("signature"), ["digest"])
-    rows = _relabel(_with_components(rows, labels), "component", connected_components(links))
-    return materialize(rows, "classified")
+    rows = _relabel(_with_components(rows, labels), "component", connected_components(merges))
+    return materialize(rows, "classified"), links.distinct()
 
 
 def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -147,22 +162,26 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
 
 
 def _bags(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `bag` of each wanted `node`, with the repeats of a shingle made distinct."""
+    """Each wanted `node`'s `bag`, with the repeats of a shingle made distinct, and its `sketch`."""
 
     def to_bags(texts: pa.Array) -> pa.Array:
-        return shingle_bags(texts, similarity.shingle_words).levels()
+        levels = shingle_bags(texts, similarity.shingle_words).levels()
+        sketches = parity_sketches(levels, _SKETCH_WORDS)
+        return pa.StructArray.from_arrays([levels, sketches], ["bag", "sketch"])
 
     keys = _broadcast_if_few(wanted.select(F.struct("doc_id", "digest").alias("key"), "node"))
     texts = docs.select(F.struct("doc_id", _digest()).alias("key"), "text").join(keys, "key")
-    bag = map_values(docs.sparkSession, whole_text(), to_bags, "array<long>", _SLICE_SIZE)
-    return materialize(texts.dropDuplicates(["node"]).select("node", bag.alias("bag")), "bags")
+    fields = "bag array<long>, sketch array<long>"
+    contents = map_values(docs.sparkSession, whole_text(), to_bags, fields, _SLICE_SIZE)
+    bags = texts.dropDuplicates(["node"]).select("node", contents.alias("contents"))
+    return materialize(bags.select("node", "contents.*"), "bags")
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct `pairs` in which the bags of the nodes `one` and `other` overlap enough."""
     loaded = pairs.distinct()
     for end in ("one", "other"):
-        loaded = lookup(loaded, bags.toDF(end, f"{end}_bag"), [end])
+        loaded = lookup(loaded, bags.selectExpr(f"node as {end}", f"bag as {end}_bag"), [end])
     overlap = F.size(F.array_intersect("one_bag", "other_bag"))
     needed = similarity.least_overlap(F.size("one_bag"), F.size("other_bag"))
     return loaded.where(overlap >= needed).select(pairs.columns)
@@ -190,17 +209,19 @@ def _pairs_across_classes(members: DataFrame, bags: DataFrame, similarity: Simil
     )
     nodes = materialize(nodes, "unsettled")
 
-    uses = nodes.join(bags, "node").withColumn("shingle", F.explode("bag")).drop("bag")
+    uses = nodes.join(bags, "node").select(*nodes.columns, F.explode("bag").alias("shingle"))
     crossing = uses.groupBy("shingle").agg(
         F.count("*").alias("uses"), (F.min("component") < F.max("component")).alias("crosses")
     )
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("uses"), "shingle"))
     smallest_partner = F.greatest("smallest", F.col("size") * similarity.threshold)
+    described = F.struct("node", "component", "size", "left", "sketch").alias("one")
     prefixes = materialize(
         lookup(uses, crossing.where("crosses"), ["shingle"], "inner")
         .withColumn("left", left)
         .where(F.col("left") >= similarity.least_overlap(F.col("size"), smallest_partner))
-        .selectExpr("shingle", "is_outsider", "struct(node, component, size, `left`) as one"),
+        .join(bags.select("node", "sketch").hint("merge"), "node")
+        .select("shingle", "is_outsider", described),
         "prefixes",
     )
     # Of two members in different classes, at least one is outside their bucket's largest class.
@@ -208,8 +229,14 @@ def _pairs_across_classes(members: DataFrame, bags: DataFrame, similarity: Simil
         prefixes.where("is_outsider"), prefixes.selectExpr("shingle", "one as other"), ["shingle"]
     )
     needed = similarity.least_overlap(F.col("one.size"), F.col("other.size"))
-    possible = met.where("one.component != other.component").where(
-        F.least("one.left", "other.left") >= needed
+    differing = sum(
+        F.expr(f"bit_count(one.sketch[{word}] ^ other.sketch[{word}])")
+        for word in range(_SKETCH_WORDS)
+    )
+    possible = (
+        met.where("one.component != other.component")
+        .where(F.least("one.left", "other.left") >= needed)
+        .where((F.col("one.size") + F.col("other.size") - differing) / 2 >= needed)
     )
     return possible.selectExpr(
         "least(one.node, other.node) as one", "greatest(one.node, other.node) as other"

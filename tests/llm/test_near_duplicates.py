@@ -10,10 +10,12 @@ import pytest
 
 from belfry.llm import near_duplicates
 from belfry.llm.arrays import scramble
-from belfry.llm.bag_minhash import Bags, shingle_bags, signatures
+from belfry.llm.bag_minhash import Bags, parity_sketches, shingle_bags, signatures
 from belfry.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from tests.llm.corpus import assert_clashing_survive, documents, odd_rows, prose, words
-from tests.support import bag
+from tests.support import bag, rows_of
+
+CLASS_COLUMNS = ("doc_id", "class_id", "class_size")
 
 
 def classes_of_all_pairs(rows: list[tuple]) -> Counter:
@@ -67,7 +69,37 @@ def test_a_signature_does_not_depend_on_the_texts_beside_it():
 
 def test_classes_equal_those_of_comparing_all_pairs(spark):
     rows = [*enumerate(awkward_texts() + [prose(6, 30)] * 90), *odd_rows()]
-    assert bag(duplicate_classes(documents(spark, rows))) == classes_of_all_pairs(rows)
+    classes = duplicate_classes(documents(spark, rows))
+    assert bag(classes, *CLASS_COLUMNS) == classes_of_all_pairs(rows)
+
+
+def test_sketches_never_differ_in_more_bits_than_their_bags_in_items():
+    levels = shingle_bags(pa.array(awkward_texts()), 5).levels()
+    sketches = np.array(parity_sketches(levels, 4).to_pylist()).view(np.uint64)
+    sets = [set(items) for items in levels.to_pylist()]
+    for one, other in itertools.combinations(range(len(sets)), 2):
+        bits = np.bitwise_count(sketches[one] ^ sketches[other]).sum()
+        assert bits <= len(sets[one] ^ sets[other])
+
+
+def test_forms_from_one_template_keep_their_links_without_becoming_pairs(spark, monkeypatch):
+    draw, form, rows = random.Random(5), words(8, 300), []
+    for number in range(300):
+        # Every tenth form differs from the one before in six of twenty blanks: just a link.
+        for blank in range(7, 90 if number % 10 == 9 else 300, 15):
+            form[blank] = f"answer{draw.randrange(4)}"
+        rows.append((number, " ".join(form)))
+    verify, loaded = near_duplicates._verified, []
+
+    def counting(pairs, *others):
+        loaded.append(pairs.distinct().count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    found = rows_of(duplicate_classes(documents(spark, rows)), *CLASS_COLUMNS, "verified_links")
+    assert Counter(row[:3] for row in found) == classes_of_all_pairs(rows)
+    assert all(min(size - 1, 1) <= links < size for _, _, size, links in found)
+    assert 0 < loaded[-1] < len(rows)
 
 
 def test_one_row_of_each_class_stays_also_when_keys_are_too_many_to_broadcast(spark, monkeypatch):

@@ -101,7 +101,8 @@ def test_listed_url_verdicts(spark, data_dir):
 def test_near_duplicate_classes(spark, tmp_path):
     rows = list(enumerate(awkward_texts()[::3]))
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    assert bag(queries.near_duplicate_classes(spark, str(tmp_path))) == classes_of_all_pairs(rows)
+    classes = queries.near_duplicate_classes(spark, str(tmp_path))
+    assert bag(classes, "doc_id", "class_id", "class_size") == classes_of_all_pairs(rows)
 
 
 def test_the_mix_takes_each_sources_target_and_no_document_over_twice(spark, data_dir):
