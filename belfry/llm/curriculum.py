@@ -47,7 +47,9 @@ def schedules_in_turn(docs: DataFrame, schedules: Sequence[Sequence[float]]) ->
     return docs.select("source").distinct().withColumn("weights", dealt[turn % len(schedules)])
 
 
-def plan_mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget()) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, schedules: DataFrame, budget: Budget = Budget(), keep_text: bool = True
+) -> DataFrame:
     """Add each row's `size` in words, its source's `source_size` and `target`, and `positions`.
 
     `positions` has one training position for each use of the document, and may be empty. A source's
@@ -58,31 +60,30 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget()) -
     no words is never used. Repeated rows are separate documents. The plan depends on the rows and
     the seed alone, not on how they are partitioned. Only rows that agree in both id and text tie in
     the queue, and take their places in any order. No rows give no rows, and other columns pass
-    through unless named like a result.
+    through unless named like a result. Without `keep_text`, texts are measured and left behind.
     """
-    return unpack_row(_plan(docs, schedules, budget), *_PLAN_COLUMNS)
+    row = packed_row() if keep_text else F.struct("*").dropFields("text").alias("row")
+    return unpack_row(_plan(docs, row, schedules, budget), *_PLAN_COLUMNS)
 
 
 def mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget()) -> DataFrame:
     """One row for each use that `plan_mix` makes of a document, range-sorted by its `position`."""
-    uses = _plan(docs, schedules, budget).select("row", F.explode("positions").alias("position"))
+    plan = _plan(docs, packed_row(), schedules, budget)
+    uses = plan.select("row", F.explode("positions").alias("position"))
     return unpack_row(uses, "position").orderBy("position", "source", "doc_id")
 
 
-def _plan(docs: DataFrame, schedules: DataFrame, budget: Budget) -> DataFrame:
-    """The plan's columns beside the input `row`.
+def _plan(docs: DataFrame, row: Column, schedules: DataFrame, budget: Budget) -> DataFrame:
+    """The plan's columns beside `row`, which is stored with its size so as to count words once.
 
     No window holds a whole source. Its queue is cut into pieces by the leading bits of the random
     tickets, and a document's place is the words of earlier pieces plus those before it in its own.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ticket = F.xxhash64(F.lit(budget.seed), "doc_id", "text")
-    queued = docs.select(
-        packed_row(),
-        "source",
-        word_count(whole_text()).alias("size"),
-        ticket.alias("ticket"),
-    ).withColumn("number", F.shiftright("ticket", 62 - partitions.bit_length()))
+    size = word_count(whole_text()).alias("size")
+    queued = materialize(docs.select(row, "source", size, ticket.alias("ticket")), "queue")
+    queued = queued.withColumn("number", F.shiftright("ticket", 62 - partitions.bit_length()))
     # As plain text, a piece is a key that the join and the window below can share a shuffle on.
     queued = queued.withColumn("piece", F.concat_ws(":", "number", "source"))
 

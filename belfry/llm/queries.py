@@ -22,7 +22,7 @@ from belfry.llm.periodic_runs import collapse_runs
 from belfry.llm.repeats import remove_repeats
 from belfry.llm.segments import vocabulary_path
 from belfry.llm.url_rules import ALLOW, BLOCK, ListedRule, judge_urls
-from belfry.scratch import scratch_path
+from belfry.scratch import materialize, scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -118,8 +118,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of every document, in the order of their first use."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    plan = curriculum.plan_mix(docs, curriculum.schedules_in_turn(docs, SCHEDULES))
-    return plan.select(
+    plan = curriculum.plan_mix(docs, curriculum.schedules_in_turn(docs, SCHEDULES), keep_text=False)
+    uses = plan.select(
         "doc_id",
         "size",
         "source_size",
@@ -128,7 +128,9 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "source",
         F.array_min("positions").alias("first_position"),
         F.array_max("positions").alias("last_position"),
-    ).orderBy(F.asc_nulls_last("first_position"), "doc_id")
+    )
+    # A range sort reads its input twice, first to sample it.
+    return materialize(uses, "mix-plan").orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
