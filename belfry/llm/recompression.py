@@ -42,8 +42,8 @@ def long_symbols(words: np.ndarray, shortest: int, widest: int) -> Symbols:
     if shortest <= 1 or not len(words):
         return symbols
     found = []
-    # A level lengthens symbols by a third on average; two more let the unlucky ones catch up.
-    for level in range(round(math.log(shortest, 4 / 3)) + 2):
+    # Two more levels let the unlucky symbols catch up.
+    for level in range(level_of(shortest) + 2):
         for compress in (_compress_runs, _compress_pairs):
             was_long = symbols.end - symbols.start >= shortest
             symbols, firsts, lasts = compress(symbols, words, level)
@@ -54,6 +54,44 @@ def long_symbols(words: np.ndarray, shortest: int, widest: int) -> Symbols:
     return Symbols(*map(np.concatenate, zip(*found, strict=True)))
 
 
+def recompress(words: np.ndarray, offsets: np.ndarray, levels: int) -> tuple[np.ndarray, ...]:
+    """The names of the symbols left after `levels`, and the word at which each starts.
+
+    The stretches of `words` between `offsets` are compressed apart, so equal stretches give equal
+    symbols from end to end, and unequal ones give them inside any long passage that they share.
+    """
+    is_inner = np.ones(len(words), bool)
+    is_inner[offsets[:-1]] = False
+    names, starts = words, np.arange(len(words))
+    for level in range(levels if len(words) else 0):
+        firsts, lasts = _groups((names[1:] == names[:-1]) & is_inner[starts[1:]])
+        names, starts = _run_names(names, firsts, lasts), starts[firsts]
+        is_left = _is_left(names, level)
+        firsts, lasts = _groups(is_left[:-1] & ~is_left[1:] & is_inner[starts[1:]])
+        names, starts = _pair_names(names, firsts, lasts), starts[firsts]
+    return names, starts
+
+
+def sequence_halves(names: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Two names that identify the `counts` symbols from `firsts` on, found by doubling.
+
+    They stand for as many leading and trailing symbols as the greatest power of two that fits.
+    """
+    halves, width = np.empty((2, len(firsts)), np.uint64), 1
+    while True:
+        these = np.flatnonzero((counts >= width) & (counts < 2 * width))
+        halves[0, these] = combine(names[firsts[these]], counts[these].astype(np.uint64))
+        halves[1, these] = names[firsts[these] + counts[these] - width]
+        if counts.max(initial=0) < 2 * width:
+            return halves
+        names, width = combine(names[:-width], names[width:]), 2 * width
+
+
+def level_of(length: float) -> int:
+    """The level whose symbols have about `length` words: each lengthens them by a third."""
+    return round(math.log(length, 4 / 3))
+
+
 def _compress_runs(
     symbols: Symbols, words: np.ndarray, level: int
 ) -> tuple[Symbols, np.ndarray, np.ndarray]:
@@ -68,21 +106,39 @@ def _compress_runs(
         following=np.append(first_word[1:] == first_word[:-1], True),
     )
     merged, firsts, lasts = _merge(consulted, symbols.name[1:] == symbols.name[:-1])
-    runs = np.flatnonzero(lasts > firsts)
-    merged.name[runs] = combine(merged.name[runs], (lasts - firsts)[runs].astype(np.uint64))
-    return merged, firsts, lasts
+    return merged._replace(name=_run_names(symbols.name, firsts, lasts)), firsts, lasts
 
 
 def _compress_pairs(
     symbols: Symbols, words: np.ndarray, level: int
 ) -> tuple[Symbols, np.ndarray, np.ndarray]:
     """Replace pairs. A left symbol's fate depends on the next one, a right symbol's on the last."""
-    is_left = (symbols.name >> level) & 1 == 1
+    is_left = _is_left(symbols.name, level)
     consulted = _consulting(symbols, previous=~is_left, following=is_left)
     merged, firsts, lasts = _merge(consulted, is_left[:-1] & ~is_left[1:])
-    pairs = np.flatnonzero(lasts > firsts)
-    merged.name[pairs] = combine(merged.name[pairs], symbols.name[lasts[pairs]])
-    return merged, firsts, lasts
+    return merged._replace(name=_pair_names(symbols.name, firsts, lasts)), firsts, lasts
+
+
+def _is_left(names: np.ndarray, level: int) -> np.ndarray:
+    return (names >> level % 64) & 1 == 1
+
+
+def _run_names(names: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    merged, runs = names[firsts], np.flatnonzero(lasts > firsts)
+    merged[runs] = combine(merged[runs], (lasts - firsts)[runs].astype(np.uint64))
+    return merged
+
+
+def _pair_names(names: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    merged, pairs = names[firsts], np.flatnonzero(lasts > firsts)
+    merged[pairs] = combine(merged[pairs], names[lasts[pairs]])
+    return merged
+
+
+def _groups(joins_next: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last place of each group of joined symbols."""
+    borders = np.flatnonzero(np.concatenate([[True], ~joins_next, [True]]))
+    return borders[:-1], borders[1:] - 1
 
 
 def _consulting(symbols: Symbols, previous: np.ndarray, following: np.ndarray) -> Symbols:
@@ -99,8 +155,7 @@ def _consulting(symbols: Symbols, previous: np.ndarray, following: np.ndarray) -
 
 def _merge(symbols: Symbols, joins_next: np.ndarray) -> tuple[Symbols, np.ndarray, np.ndarray]:
     """Groups of joined symbols, named as their first member, and their first and last places."""
-    borders = np.flatnonzero(np.concatenate([[True], ~joins_next, [True]]))
-    firsts, lasts = borders[:-1], borders[1:] - 1
+    firsts, lasts = _groups(joins_next)
     merged = Symbols(
         symbols.name[firsts],
         symbols.start[firsts],

@@ -1,17 +1,22 @@
 """Removing passages that occur more than once in a corpus, found through recompression.
 
 A window is a number of consecutive words of one document, and it repeats if the same words also
-start anywhere else. Two rounds of counting settle every window without listing them all:
-
-1. The long symbols of recompression are counted, about one for every ten words. If a symbol occurs
-   once, no window around its extent can repeat. That clears nearly all text that is not repeated.
-2. The other windows, whose symbols are all shared, are verified by counting 96-bit names of them.
-
-Both rounds ask only which names occur once. Such a name carries its own place, so the counts are
-never joined back, and a passage in a third of all documents shrinks to one row in each task.
+start anywhere else. Rounds of counting symbols over the whole corpus settle every window:
+
+1. Short symbols are counted, about one for every ten words. If one occurs once, no window around
+   its extent can repeat. Only the other windows go on, as stretches whose symbols are all shared.
+2. These stretches are recompressed to symbols of several windows' length. The windows that start
+   in a symbol are a block, named by the sequence of symbols that spell them. A name that recurs
+   verifies all windows of its blocks at once. One such block goes on as a witness, because a part
+   of it may recur in a block of another name, and so do the blocks whose name occurs once.
+3. The same follows at half that level, and then at level 0, where a block is a single window.
+
+No round joins its counts back to all occurrences. A name carries the place of its first one, so a
+passage in a third of all documents shrinks to one row in each task, and then to one witness.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from belfry.llm import arrays
-from belfry.llm.recompression import long_symbols
+from belfry.llm.recompression import level_of, long_symbols, recompress, sequence_halves
 from belfry.llm.texts import whole_text
 from belfry.llm.workers import map_rows, map_values
 
@@ -28,6 +33,8 @@ from belfry.llm.workers import map_rows, map_values
 _ROW_KEY = ["doc", "version"]
 # `windows` packs a range of a text's windows: the first in the high half, their number in the low.
 _PLACE = "doc long, version int, windows long"
+_SYMBOL = f"{_PLACE}, name long"
+_BLOCK = f"{_SYMBOL}, proof int, is_witness boolean"
 _RESULT_FIELDS = {
     "n_words": "long",
     "n_removed": "long",
@@ -59,21 +66,13 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     )
     text = whole_text().alias("text")
 
-    def list_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_symbols(batch, window) for batch in batches)
-
-    def list_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_suspect_windows(batch, window) for batch in batches)
-
     def cut(values: pa.Array) -> pa.Array:
         return _cut(values.field("text"), values.field("cleared"), window)
 
-    symbols = map_rows(rows.select(*_ROW_KEY, text), list_symbols, f"{_PLACE}, name long")
-    rows = rows.join(_lone_windows(symbols, ["name"], "cleared"), _ROW_KEY, "left")
-    # With the same columns as the last join needs, both joins can read one shuffle of the texts.
-    texts = rows.select("doc_id", text, *_ROW_KEY, "cleared")
-    suspects = map_rows(texts, list_suspects, f"{_PLACE}, name long, proof int")
-    rows = rows.join(_lone_windows(suspects, ["name", "proof"], "verified"), _ROW_KEY, "left")
+    symbols = _list(rows, [], partial(_symbols, window=window), _SYMBOL)
+    lone = _lone_windows(symbols.withColumn("is_witness", F.lit(False)), ["name"], "cleared")
+    rows = rows.join(lone, _ROW_KEY, "left")
+    rows = rows.join(_verify(rows, window), _ROW_KEY, "left")
 
     cleared = F.flatten(F.array_compact(F.array("cleared", "verified"))).alias("cleared")
     result_type = ", ".join(f"{name} {kind}" for name, kind in _RESULT_FIELDS.items())
@@ -81,10 +80,53 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     return rows.withColumn("result", result).select("doc_id", "text", "others.*", "result.*")
 
 
+def _verify(rows: DataFrame, window: int) -> DataFrame:
+    """Per row, as `verified`, the windows that are not `cleared` and yet occur only once."""
+    top, verdicts = level_of(3 * window), []
+
+    def blocks(level: int) -> DataFrame:
+        of_batch = partial(_blocks, verdicts=tuple(verdicts), level=level, window=window)
+        return _list(rows, verdicts or ["cleared"], of_batch, _BLOCK)
+
+    for level in (top, top // 2):
+        rows = rows.join(_first_blocks(blocks(level), f"level_{level}"), _ROW_KEY)
+        verdicts.append(f"level_{level}")
+    return _lone_windows(blocks(0), ["name", "proof"], "verified")
+
+
+def _list(
+    rows: DataFrame,
+    ranges: list[str],
+    of_batch: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """What `of_batch` finds in the texts, given their columns of `ranges`."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(of_batch, batches)
+
+    # With the same columns as the last join needs, all rounds can read one shuffle of the texts.
+    texts = rows.select("doc_id", whole_text().alias("text"), *_ROW_KEY, *ranges)
+    return map_rows(texts, of_batches, schema)
+
+
+def _first_blocks(blocks: DataFrame, column: str) -> DataFrame:
+    """Per row, the windows of the blocks that are the first of their name; negated if it recurs.
+
+    The least place is the first, so that a task which runs again chooses the same witnesses.
+    """
+    counted = blocks.groupBy("name", "proof").agg(
+        F.count("*").alias("places"), F.min(F.struct(*_ROW_KEY, "windows")).alias("first")
+    )
+    firsts = counted.select("places", "first.*").groupBy(_ROW_KEY)
+    return firsts.agg(F.collect_list(F.expr("if(places = 1, windows, -windows)")).alias(column))
+
+
 def _lone_windows(places: DataFrame, name: list[str], column: str) -> DataFrame:
-    """Per row, the ranges of windows that belong to a `name` which occurs only once."""
+    """Per row, the ranges of windows whose `name` occurs only once, and not in a witness."""
     counted = places.groupBy(name).agg(
-        F.count("*").alias("places"), *(F.min(part).alias(part) for part in (*_ROW_KEY, "windows"))
+        F.expr("sum(if(is_witness, 2, 1)) as places"),
+        *(F.min(part).alias(part) for part in (*_ROW_KEY, "windows")),
     )
     lone = counted.where("places = 1").groupBy(_ROW_KEY)
     return lone.agg(F.collect_list("windows").alias(column))
@@ -101,16 +143,42 @@ def _symbols(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return _places(batch, owner, windows, name=symbols.name.view(np.int64)).filter(first <= last)
 
 
-def _suspect_windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Each window that is not cleared, with two hashes that each cover all its words."""
+def _blocks(
+    batch: pa.RecordBatch, verdicts: tuple[str, ...], level: int, window: int
+) -> pa.RecordBatch:
+    """The windows that the last of the `verdicts` passed on, in named blocks of this `level`."""
     words, offsets = arrays.word_hashes(batch["text"])
-    starts, owner = _not_cleared(offsets, batch["cleared"], window)
-    half = (window + 1) // 2
-    halves = arrays.window_hashes(words, half)
-    windows = (starts - offsets[owner] << 32) + 1
-    head, tail = halves[starts], halves[starts + window - half]
-    name, proof = arrays.combine(head, tail), arrays.combine(tail, head)
-    return _places(batch, owner, windows, name=name.view(np.int64), proof=proof.astype(np.int32))
+    is_witness = np.zeros(len(words), bool)
+    for column in verdicts:
+        firsts, pasts, recurs = _ranges(offsets, batch[column])
+        goes_on = arrays.covered_by(firsts, pasts, len(words))
+        is_witness |= arrays.covered_by(firsts[recurs], pasts[recurs], len(words))
+    if not verdicts:
+        goes_on = _not_cleared(offsets, batch["cleared"], window)
+
+    # Each run of windows is spelled out as a stretch; `origin` leads back to the batch's words.
+    firsts, pasts, by_text = arrays.runs(goes_on, offsets)
+    stretches = arrays.offsets_of(pasts - firsts + window - 1)
+    stretch = arrays.owners(stretches)
+    origin = np.arange(stretches[-1]) + (firsts - stretches[:-1])[stretch]
+    names, starts = recompress(words[origin], stretches, level)
+
+    room = stretches[stretch[starts] + 1] - window + 1 - starts
+    heads = np.flatnonzero(room > 0)
+    counts = np.minimum(np.diff(starts, append=stretches[-1]), room)[heads]
+    spelling = np.searchsorted(starts, starts[heads] + counts + window - 1) - heads
+    head, tail = sequence_halves(names, heads, spelling)
+    head = arrays.combine(head, counts.astype(np.uint64))
+
+    first, owner = origin[starts[heads]], arrays.owners(by_text)[stretch[starts[heads]]]
+    return _places(
+        batch,
+        owner,
+        (first - offsets[owner] << 32) + counts,
+        name=arrays.combine(head, tail).view(np.int64),
+        proof=arrays.combine(tail, head).astype(np.int32),
+        is_witness=is_witness[first],
+    )
 
 
 def _places(
@@ -120,22 +188,24 @@ def _places(
     return pa.record_batch({**keys, "windows": windows, **names})
 
 
-def _not_cleared(
-    offsets: np.ndarray, cleared: pa.ListArray, window: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first words of the windows outside the `cleared` ranges, and their texts' numbers."""
-    ranges = cleared.flatten().to_numpy()
-    counts = pc.list_value_length(cleared).fill_null(0).to_numpy()
-    firsts = np.repeat(offsets[:-1], counts) + (ranges >> 32)
-    starts = np.flatnonzero(~arrays.covered_by(firsts, firsts + (ranges & 0xFFFFFFFF), offsets[-1]))
-    owner = arrays.owners(offsets)[starts]
-    fits = starts + window <= offsets[owner + 1]
-    return starts[fits], owner[fits]
+def _ranges(offsets: np.ndarray, packed: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """Where the ranges of windows start and end in the batch's words, and which are negated."""
+    signed = packed.flatten().to_numpy()
+    counts = pc.list_value_length(packed).fill_null(0).to_numpy()
+    firsts = np.repeat(offsets[:-1], counts) + (np.abs(signed) >> 32)
+    return firsts, firsts + (np.abs(signed) & 0xFFFFFFFF), signed < 0
+
+
+def _not_cleared(offsets: np.ndarray, cleared: pa.ListArray, window: int) -> np.ndarray:
+    """Which words start a window that is outside the `cleared` ranges."""
+    firsts, pasts, _ = _ranges(offsets, cleared)
+    fits = np.arange(offsets[-1]) + window <= np.repeat(offsets[1:], np.diff(offsets))
+    return fits & ~arrays.covered_by(firsts, pasts, offsets[-1])
 
 
 def _cut(texts: pa.Array, cleared: pa.ListArray, window: int) -> pa.StructArray:
     data, (starts, ends, offsets) = arrays.split_words(texts)
-    repeated, _ = _not_cleared(offsets, cleared, window)
+    repeated = np.flatnonzero(_not_cleared(offsets, cleared, window))
     is_removed = arrays.covered_by(repeated, repeated + window, len(starts))
     kept = np.flatnonzero(~is_removed)
     kept_offsets = np.searchsorted(kept, offsets)

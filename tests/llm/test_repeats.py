@@ -4,14 +4,16 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from belfry.llm.arrays import scramble
-from belfry.llm.recompression import long_symbols
+from belfry.llm import repeats
+from belfry.llm.arrays import scramble, word_hashes
+from belfry.llm.recompression import long_symbols, recompress, sequence_halves
 from belfry.llm.repeats import remove_repeats
-from tests.llm.corpus import assert_clashing_survive, documents, odd_rows, prose
+from tests.llm.corpus import assert_clashing_survive, documents, odd_rows, prose, words
 from tests.support import bag, rows_of
 
 FEW_WORDS = st.lists(st.integers(1, 4), max_size=12)
@@ -21,19 +23,19 @@ def by_counting_windows(rows: list[tuple], window: int) -> Counter:
     texts = [(text or "").encode().split() for _, text in rows]
     windows = [[tuple(w[at : at + window]) for at in range(len(w) - window + 1)] for w in texts]
     counts, results = Counter(phrase for own in windows for phrase in own), Counter()
-    for (doc_id, _), words, own in zip(rows, texts, windows, strict=True):
+    for (doc_id, _), split, own in zip(rows, texts, windows, strict=True):
         repeated = (at for at, phrase in enumerate(own) if counts[phrase] > 1)
         gone = {at + step for at in repeated for step in range(window)}
-        kept = b" ".join(word for at, word in enumerate(words) if at not in gone)
-        results[doc_id, len(words), len(gone), kept.decode()] += 1
+        kept = b" ".join(word for at, word in enumerate(split) if at not in gone)
+        results[doc_id, len(split), len(gone), kept.decode()] += 1
     return results
 
 
 @settings(deadline=None, max_examples=300)
 @given(FEW_WORDS, st.lists(st.integers(1, 4), min_size=20, max_size=60), FEW_WORDS)
 def test_interior_symbols_do_not_depend_on_what_surrounds_a_passage(before, passage, after):
-    def interior(words: list[int], first: int) -> set[tuple]:
-        symbols = long_symbols(scramble(np.array(words, np.uint64)), shortest=3, widest=35)
+    def interior(text: list[int], first: int) -> set[tuple]:
+        symbols = long_symbols(scramble(np.array(text, np.uint64)), shortest=3, widest=35)
         return {
             (name, *(place - first for place in places))
             for name, *places in zip(*symbols, strict=True)
@@ -43,6 +45,44 @@ def test_interior_symbols_do_not_depend_on_what_surrounds_a_passage(before, pass
     assert interior(before + passage + after, len(before)) == interior(passage, 0)
 
 
+def test_equal_stretches_give_equal_symbols_whatever_lies_beside_them():
+    texts = [prose(1, 500), "a a a", "a a", prose(2, 90), prose(1, 500)]
+    hashes, offsets = word_hashes(pa.array(texts))
+    names, starts = recompress(hashes, offsets, levels=12)
+    assert set(offsets[:-1]) <= set(starts)
+    first, *_, last = np.split(names, np.searchsorted(starts, offsets[1:-1]))
+    assert first.tolist() == last.tolist()
+    assert len(first) < 40
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 2), min_size=1, max_size=20))
+def test_sequences_are_named_alike_exactly_if_they_are_equal(symbols):
+    firsts, lasts = np.triu_indices(len(symbols))
+    halves = sequence_halves(scramble(np.array(symbols, np.uint64)), firsts, lasts - firsts + 1)
+    names = list(zip(*halves.tolist(), strict=True))
+    spelled = [tuple(symbols[first : last + 1]) for first, last in zip(firsts, lasts, strict=True)]
+    assert len(set(names)) == len(set(spelled)) == len(set(zip(names, spelled, strict=True)))
+
+
+def test_high_symbols_settle_copies_and_a_witness_still_finds_their_excerpts(spark, monkeypatch):
+    passage = words(1, 1500)
+    copies = [f"{prose(100 + n, n % 5)} {' '.join(passage)} {prose(200 + n, 9)}" for n in range(60)]
+    excerpts = [" ".join(passage[at : at + 34 + at % 3]) for at in range(0, 1400, 100)]
+    rows = list(enumerate(copies + excerpts))
+    count_lone, counted = repeats._lone_windows, []
+
+    def keeping(places, *others):
+        counted.append(places)
+        return count_lone(places, *others)
+
+    monkeypatch.setattr(repeats, "_lone_windows", keeping)
+    result = remove_repeats(documents(spark, rows))
+    found = bag(result, "doc_id", "n_words", "n_removed", "kept_text")
+    assert found == by_counting_windows(rows, 35)
+    assert counted[-1].count() < len(copies) * len(passage) / 10
+
+
 @pytest.mark.parametrize("window", [35, 12, 1])
 def test_removal_equals_counting_every_window(spark, window):
     draw = random.Random(window)
