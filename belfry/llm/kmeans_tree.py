@@ -1,7 +1,7 @@
 """A hierarchical k-means tree over unit vectors, searched best bin first."""
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +18,25 @@ class KMeansTree:
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always descending to the nearest child."""
-        nodes = np.zeros(len(vectors), np.int32)
-        for node, children in enumerate(self.children):
-            if children:
-                here = np.flatnonzero(nodes == node)
-                nodes[here] = children.start + _nearest(vectors[here], self.centres[children])
-        return nodes
+        leaves, waiting = np.zeros(len(vectors), np.int32), [(0, np.arange(len(vectors)))]
+        while waiting:
+            node, here = waiting.pop()
+            leaves[here] = node
+            if children := self.children[node]:
+                nearest = _nearest(vectors[here], self.centres[children.start : children.stop])
+                waiting += [(children[n], here[nearest == n]) for n in np.unique(nearest)]
+        return leaves
+
+    def grafted(self, subtrees: Mapping[int, "KMeansTree"]) -> "KMeansTree":
+        """This tree with some of its leaves as the roots of `subtrees`."""
+        centres, children = [self.centres], list(self.children)
+        for leaf, subtree in sorted(subtrees.items()):
+            shift = len(children) - 1
+            moved = [range(own.start + shift, own.stop + shift) for own in subtree.children]
+            children[leaf] = moved[0]
+            children += moved[1:]
+            centres.append(subtree.centres[1:])
+        return KMeansTree(np.concatenate(centres), children)
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, most promising first: a priority queue holds the branches not yet taken."""

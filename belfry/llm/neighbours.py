@@ -1,21 +1,23 @@
 """Approximate nearest neighbours by cosine, through a k-means tree with calibrated recall.
 
-The tree is fitted on a bounded sample, and every row is then filed under a leaf. Laid end to end,
-the leaves are cut into shards of equal size, so that a crowded leaf spans many shards. A query is
-sent to the shards of the leaves it visits, where queries meet rows in blocks of bounded size.
+The top of the tree is fitted on a bounded sample, and every row is filed under a leaf. Executors
+then grow a subtree in each crowded leaf, so that the tree deepens with the table. Laid end to end,
+the leaves are cut into shards of equal size, so that a leaf of equal vectors spans many shards. A
+query goes to the shards of the leaves it visits, where queries meet rows in blocks of bounded size.
 
 Rows are `vec_id` and `embedding`. A row takes no part if its id is null, or its vector is null,
 zero, or holds a null or non-finite component. Of rows that share a `vec_id`, only the greatest
 vector takes part. Other columns are ignored, and no rows or no queries give no neighbours.
 """
 
+import itertools
 import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from belfry.llm.arrays import offsets_of
@@ -33,12 +35,14 @@ class Tuning:
     """How an index is built.
 
     Attributes:
-        sample_rows: How many rows, chosen by hash, the tree is fitted on.
+        sample_rows: How many rows, chosen by hash, the top or a subtree is fitted on.
         branching: The most children that a node has.
         leaf_size: The most sample rows that a leaf has.
         recall: The share of true neighbours that the calibration queries must find.
         calibration_queries: How many rows, chosen by hash, are searched exactly for that.
         block_rows: About how many rows, and how many queries, meet at a time.
+        tree_bytes: About how large the centres, which every task needs, may grow. Beyond that,
+            leaves hold more rows instead.
     """
 
     sample_rows: int = 32_768
@@ -47,6 +51,7 @@ class Tuning:
     recall: float = 0.97
     calibration_queries: int = 256
     block_rows: int = 2048
+    tree_bytes: int = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -101,15 +106,56 @@ def _index(rows: DataFrame, length: int, count: int, k: int, tuning: Tuning) ->
     rows = rows.where(F.size("embedding") == length)
     sample = _sample(rows, count, tuning.sample_rows, "tree").toArrow()
     tree = fit_tree(_units(sample["embedding"], length), tuning.branching, tuning.leaf_size)
+    filed, leaf_rows = _filed(rows, tree)
+    if subtrees := _subtrees(filed, leaf_rows, length, tuning):
+        tree = tree.grafted(subtrees)
+        filed, leaf_rows = _filed(rows, tree)
+    return _calibrated(Index(tree, filed, leaf_rows, tuning.block_rows, len(leaf_rows)), k, tuning)
+
+
+def _filed(rows: DataFrame, tree: KMeansTree) -> tuple[DataFrame, np.ndarray]:
+    """The rows with their `leaf`, and how many of them each node holds."""
 
     def file(embeddings: pa.Array) -> pa.Array:
-        return pa.array(tree.leaves_of(_units(embeddings, length)))
+        return pa.array(tree.leaves_of(_units(embeddings, tree.centres.shape[1])))
 
     leaf = map_values(rows.sparkSession, F.col("embedding"), file, "int")
     rows = materialize(rows.withColumn("leaf", leaf), "vector-index")
     counts = dict(rows.groupBy("leaf").count().collect())
-    leaf_rows = np.array([counts.get(node, 0) for node in range(len(tree.children))])
-    return _calibrated(Index(tree, rows, leaf_rows, tuning.block_rows, len(leaf_rows)), k, tuning)
+    return rows, np.array([counts.get(node, 0) for node in range(len(tree.children))])
+
+
+def _subtrees(
+    rows: DataFrame, leaf_rows: np.ndarray, length: int, tuning: Tuning
+) -> dict[int, KMeansTree]:
+    """A tree for each leaf that holds over twice its due, fitted on a sample of its own rows."""
+    # Leaves end up about half full, and a centre takes eight bytes for each component.
+    full_leaves = tuning.tree_bytes / (2 * 8 * length)
+    due = max(tuning.leaf_size, leaf_rows.sum() / full_leaves)
+    wanted = np.minimum(leaf_rows * (tuning.leaf_size / due), tuning.sample_rows).astype(np.int64)
+    wanted[leaf_rows <= 2 * due] = 0
+    if not wanted.any():
+        return {}
+
+    def fit(sample: pa.Table) -> pa.Table:
+        tree = fit_tree(_units(sample["embedding"], length), tuning.branching, tuning.leaf_size)
+        fanouts = [len(children) for children in tree.children]
+        return pa.table(
+            {"leaf": sample["leaf"][:1], "centres": [tree.centres.ravel()], "fanouts": [fanouts]}
+        )
+
+    leaf = F.col("leaf")
+    ticket = F.pmod(F.xxhash64("vec_id", F.lit("subtree")), _constant(leaf_rows)[leaf])
+    samples = spread(rows.where(ticket < _constant(wanted)[leaf]), "leaf").groupBy("leaf")
+    fitted = samples.applyInArrow(fit, "leaf int, centres array<double>, fanouts array<long>")
+    subtrees = {}
+    for root, centres, fanouts in zip(*fitted.toArrow().columns, strict=True):
+        if len(fanouts) > 1:
+            borders = itertools.pairwise((offsets_of(fanouts.values.to_numpy()) + 1).tolist())
+            children = list(itertools.starmap(range, borders))
+            matrix = centres.values.to_numpy().reshape(-1, length)
+            subtrees[root.as_py()] = KMeansTree(matrix, children)
+    return subtrees
 
 
 def _calibrated(exhaustive: Index, k: int, tuning: Tuning) -> Index:
@@ -122,8 +168,9 @@ def _calibrated(exhaustive: Index, k: int, tuning: Tuning) -> Index:
     units = _units(sample["embedding"], exhaustive.tree.centres.shape[1])
     found_at = []
     for query_id, unit in zip(sample["vec_id"].to_pylist(), units, strict=True):
-        visit = {leaf: number for number, leaf in enumerate(exhaustive.tree.best_bins(unit), 1)}
-        found_at += [visit[leaf] for leaf in true_leaves.get(query_id, [])]
+        wanted, visited = true_leaves.get(query_id, []), exhaustive.tree.best_bins(unit)
+        hits = (visit for visit, leaf in enumerate(visited, 1) for own in wanted if own == leaf)
+        found_at += itertools.islice(hits, len(wanted))
     needed = sorted(found_at)[: math.ceil(tuning.recall * len(found_at))]
     return replace(exhaustive, visits=max(needed, default=1))
 
@@ -134,7 +181,7 @@ def _search(index: Index, queries: DataFrame, k: int) -> DataFrame:
     probes = lookup(probes, blocks, ["shard"]).withColumn(
         "block", F.pmod(F.xxhash64("vec_id"), "blocks")
     )
-    firsts, leaf = F.lit(offsets_of(index.leaf_rows)), F.col("leaf")
+    firsts, leaf = _constant(offsets_of(index.leaf_rows)), F.col("leaf")
     place = firsts[leaf] + F.pmod(F.xxhash64("vec_id"), firsts[leaf + 1] - firsts[leaf])
     rows = index.rows.withColumn("shard", F.floor(place / index.block_rows))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -217,6 +264,11 @@ def _sample(rows: DataFrame, count: int, wanted: int, seed: str) -> DataFrame:
     return rows.where(ticket < 2 * wanted).orderBy(ticket, "vec_id").limit(wanted)
 
 
+def _constant(numbers: np.ndarray) -> Column:
+    """An array literal that reaches the JVM in one call, not in one for each number."""
+    return F.split(F.lit(",".join(map(str, numbers.tolist()))), ",").cast("array<long>")
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
     is_zero = F.forall("embedding", lambda component: component == 0)

@@ -44,6 +44,20 @@ def test_recall_against_brute_force_when_a_third_of_the_rows_are_one_vector(spar
     assert index.leaf_rows.sum() == 3000
 
 
+def test_leaves_keep_splitting_when_the_table_outgrows_the_sample(spark):
+    matrix = np.random.default_rng(2).normal(size=(12_000, 6))
+    vectors = frame(spark, VECTORS, list(enumerate(matrix.tolist())))
+    index = build_index(vectors, 5, Tuning(sample_rows=600, leaf_size=16))
+    assert index.leaf_rows.sum() == len(matrix)
+    assert index.leaf_rows.max() <= 3 * 16
+    assert index.visits < np.count_nonzero(index.leaf_rows) / 20
+
+    found = rows_of(search(index, vectors.where("vec_id % 50 = 0")), "query_id", "vec_id")
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    truth = {(q, row) for q in range(0, 12_000, 50) for row in np.argsort(-units @ units[q])[1:6]}
+    assert len(truth & set(found)) >= 0.9 * len(truth)
+
+
 def test_unusable_vectors_take_no_part_and_few_rows_are_all_found(spark):
     usable = [(0, [1.0, 0.0]), (1, [1e300, 1e300]), (2, [-1e-300, 0.0]), (2, [-1e-300, 0.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
