@@ -57,12 +57,13 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         raise ValueError("window must be positive")
     replaced = ["doc_id", "text", *_RESULT_FIELDS]
     others = [name for name in docs.columns if name.lower() not in replaced]
+    # Joins move their keys to the front, and a shuffle is reused only with its columns in order.
     rows = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc"),
+        F.hash("text").alias("version"),
         "doc_id",
         "text",
         F.struct(*(F.struct("*")[name].alias(name) for name in others)).alias("others"),
-        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc"),
-        F.hash("text").alias("version"),
     )
     text = whole_text().alias("text")
 
@@ -106,7 +107,7 @@ def _list(
         return map(of_batch, batches)
 
     # With the same columns as the last join needs, all rounds can read one shuffle of the texts.
-    texts = rows.select("doc_id", whole_text().alias("text"), *_ROW_KEY, *ranges)
+    texts = rows.select(*_ROW_KEY, "doc_id", whole_text().alias("text"), *ranges)
     return map_rows(texts, of_batches, schema)
 
 

@@ -99,6 +99,16 @@ def test_removal_equals_counting_every_window(spark, window):
     assert found == by_counting_windows(rows, window)
 
 
+def test_all_rounds_read_one_shuffle_of_the_texts(spark, tmp_path):
+    documents(spark, [(1, prose(1, 50))]).select("doc_id", "text").write.parquet(f"{tmp_path}/docs")
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = remove_repeats(session.read.parquet(f"{tmp_path}/docs"))
+    # One scan feeds the first round, and the other the shuffle.
+    assert result._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+
+
 def test_removed_ranges_are_reported_and_no_rows_give_none(spark):
     result = remove_repeats(documents(spark, [(1, "a b c x a b c"), (2, "y a b c")]), window=3)
     assert rows_of(result.orderBy("doc_id"), "kept_text", "removed") == [
