@@ -53,7 +53,9 @@ def _count_by_anchor(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     )
     widths = F.lit(sorted(seen["widths"])).cast("array<int>")
     found = _pieces(spread(texts, "text_id").withColumn("width", F.explode(widths)), "text")
-    found = found.select("text_id", "piece")
+    # Only a piece of some pattern can be an anchor, so no other is stored or counted.
+    found = lookup(found, wanted.select("piece").distinct(), ["piece"], "left_semi")
+    found = materialize(found.select("text_id", "piece"), "text-pieces")
 
     # A piece that no text holds has a null count, which sorts first and leaves no candidates.
     anchors = (
