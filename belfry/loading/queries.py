@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from belfry.functions.dates import utc_instant
+from belfry.loading.changes import snapshot_changes
 from belfry.loading.gatherings import GatheringStore
 from belfry.loading.headcounts import merge_headcounts
 from belfry.loading.resources import reconcile_sync, refresh_lookups, sync_resources
@@ -58,6 +59,11 @@ def full_refresh_lookups(
     return stored.select("type", "id", "name", "raw_id", "generation")
 
 
+def lookup_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup records that each full refresh has added, changed, removed or restored."""
+    return snapshot_changes(read_raw(spark, data_dir, "pco_lookups"))
+
+
 def incremental_headcount_merge(
     spark: SparkSession,
     data_dir: str,
