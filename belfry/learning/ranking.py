@@ -44,7 +44,7 @@ class MatchModel:
 
 def person_traits(people: DataFrame, contacts: DataFrame) -> DataFrame:
     """Each person's `surname` and `TRAITS`, from their match keys and primary contacts."""
-    return people.join(contacts, "pco_person_id", "left").select(
+    return people.join(contacts.hint("merge"), "pco_person_id", "left").select(
         "pco_person_id",
         cleaned("last_key").alias("surname"),
         cleaned("first_key").alias("first_name"),
@@ -59,13 +59,13 @@ def user_traits(users: DataFrame, campuses: DataFrame) -> DataFrame:
     """Each user's `surname` and `TRAITS`. Their first name may be a person's nickname."""
     sites = users.select("es_user_id", F.explode(list_items("site")).alias("es_location_id"))
     campuses_of_user = (
-        lookup(sites, campuses, ["es_location_id"], "inner")
+        lookup(sites, campuses.hint("merge"), ["es_location_id"], "inner")
         .groupBy("es_user_id")
         .agg(F.collect_set("pco_campus_id").alias("campuses"))
     )
     first_name = cleaned_lower("first_name")
     return (
-        users.join(campuses_of_user, "es_user_id", "left")
+        users.join(campuses_of_user.hint("merge"), "es_user_id", "left")
         .select(
             "es_user_id",
             cleaned_lower("username").alias("email"),
@@ -106,9 +106,10 @@ def fit_match_model(people: DataFrame, users: DataFrame, emails: DataFrame) -> M
 
     Such a person is a true pair for the user, and all others of the surname are false ones.
     """
-    partners = people.join(emails, "pco_person_id")
+    partners = people.join(emails.hint("merge"), "pco_person_id")
     by_email = ["surname", "email"]
-    labelled = lookup(users, partners.select(by_email).distinct(), by_email, "left_semi")
+    labels = partners.select(by_email).distinct()
+    labelled = lookup(users, labels.hint("merge"), by_email, "left_semi")
     subsets = [_ANYONE, *_SINGLE_TRAITS]
     sums = (
         union_all(
@@ -149,7 +150,8 @@ def _agreements(
         .groupBy(keys)
         .agg(F.count("*").alias("people"), F.min("pco_person_id").alias("pco_person_id"))
     )
-    return lookup(_under_subsets(users, subsets), agreeing, keys, "inner")
+    # Spark sizes either side as if each record were listed once, and would broadcast it whole.
+    return lookup(_under_subsets(users, subsets), agreeing.hint("merge"), keys, "inner")
 
 
 def _under_subsets(records: DataFrame, subsets: list[int]) -> DataFrame:

@@ -53,10 +53,13 @@ def email_keys(emails: DataFrame) -> DataFrame:
 
 
 def shared_emails(emails: DataFrame, people: DataFrame, users: DataFrame) -> DataFrame:
-    """The `email_keys` of known people that are also some user's username."""
+    """The `email_keys` of known people that are also some user's username.
+
+    One compressed column of a million rows looks small enough to broadcast, so the joins merge.
+    """
     usernames = users.where("email != ''").select("email").distinct()
-    shared = lookup(emails, usernames, ["email"], "left_semi")
-    return shared.join(people, "pco_person_id", "left_semi")
+    shared = lookup(emails, usernames.hint("merge"), ["email"], "left_semi")
+    return shared.join(people.hint("merge"), "pco_person_id", "left_semi")
 
 
 def without_email_match(

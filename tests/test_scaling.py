@@ -54,6 +54,12 @@ def assert_splits(rows: DataFrame, key: str) -> None:
     assert re.search(rf"Join\(skew=true\) \[[^]]*\b{key}#", plan_of(rows))
 
 
+def broadcast_keys(*frames: DataFrame) -> set[str]:
+    """The columns on which the plans of `frames` join by broadcasting."""
+    joins = re.findall(r"BroadcastHashJoin \[([^]]*)", "".join(map(plan_of, frames)))
+    return set(re.findall(r"(\w+)#", " ".join(joins)))
+
+
 def a_third(session, hot: str, other: str, name: str) -> DataFrame:
     return session.range(0, 6000, numPartitions=4).selectExpr(
         "id", f"if(id % 3 = 0, {hot}, {other}) as {name}"
@@ -83,6 +89,12 @@ def test_a_surname_that_a_third_of_all_users_have_is_split(small_cluster):
     assert_splits(ranking.learn_match_ranking(people, users, emails, users.email == ""), "surname")
 
 
+def test_ranking_broadcasts_neither_people_nor_users(spark, messy_dir, written):
+    ranked = JOBS["learn_match_ranking"](spark, messy_dir)
+    assert not broadcast_keys(ranked, Warehouse(spark, messy_dir).shared_emails)
+    assert not broadcast_keys(*written.values()) & {"pco_person_id", "es_user_id", "es_location_id"}
+
+
 def test_a_loop_into_which_a_third_of_all_entries_lead_is_split(small_cluster):
     links = a_third(small_cluster, "0", "id", "successor").selectExpr(
         "md5(string(id)) as node", "md5(string(successor % 500)) as successor"
