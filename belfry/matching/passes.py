@@ -55,9 +55,7 @@ def match_fuzzy_names(people: DataFrame, users: DataFrame) -> DataFrame:
     The inputs are the people and users without an email match. For a misspelling, one of the two
     names must be equal and the other at most two edits away.
     """
-    named = "first_key != '' and last_key != ''"
-    lone_people = lookup(people.where(named), users.select(NAME).distinct(), NAME, "left_anti")
-    lone_users = lookup(users.where(named), people.select(NAME).distinct(), NAME, "left_anti")
+    lone_people, lone_users = _without_namesake(people, users), _without_namesake(users, people)
     people = materialize(
         lone_people.selectExpr(
             "pco_person_id", "first_key as pco_first", "last_key as pco_last", "nickname_key"
@@ -71,7 +69,8 @@ def match_fuzzy_names(people: DataFrame, users: DataFrame) -> DataFrame:
 
     # The names under which each person might be a user. A nickname outranks a misspelling.
     own = ["pco_person_id", "pco_first", "pco_last"]
-    misspelled = people.join(_misspellings(people, users), ["pco_first", "pco_last"]).where(
+    spellings = _misspellings(people, users).hint("merge")
+    misspelled = people.join(spellings, ["pco_first", "pco_last"]).where(
         "es_last != pco_last or not es_first <=> nickname_key"
     )
     aliases = union_all(
@@ -98,6 +97,13 @@ def match_fuzzy_names(people: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def _without_namesake(records: DataFrame, others: DataFrame) -> DataFrame:
+    """The records with a full name that none of the `others` has."""
+    # Names compress so well that Spark would broadcast those of a million people.
+    names = others.select(NAME).distinct().hint("merge")
+    return lookup(records.where("first_key != '' and last_key != ''"), names, NAME, "left_anti")
+
+
 def _misspellings(people: DataFrame, users: DataFrame) -> DataFrame:
     """The distinct full names of the two sides that agree in one part and nearly in the other."""
 

@@ -66,9 +66,11 @@ def without_email_match(
     people: DataFrame, users: DataFrame, emails: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The people and the users that have no partner among the `shared_emails`."""
+    matched_people = emails.select("pco_person_id").distinct().hint("merge")
+    matched_emails = emails.select("email").distinct().hint("merge")
     return (
-        people.join(emails.select("pco_person_id").distinct(), "pco_person_id", "left_anti"),
-        lookup(users, emails.select("email").distinct(), ["email"], "left_anti", "es_user_id"),
+        people.join(matched_people, "pco_person_id", "left_anti"),
+        lookup(users, matched_emails, ["email"], "left_anti", "es_user_id"),
     )
 
 

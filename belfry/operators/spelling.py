@@ -52,9 +52,10 @@ def near_spellings(
 
 def _pairs(lefts: DataFrame, rights: DataFrame, keys: list[str]) -> DataFrame:
     distance = F.levenshtein("left_word", "right_word", MAX_EDITS)
+    # Spark sizes either side as if each word had one signature, and would broadcast it whole.
     return (
         lefts.select(*keys, F.col("word").alias("left_word"))
-        .join(rights.select(*keys, F.col("word").alias("right_word")), keys)
+        .join(rights.select(*keys, F.col("word").alias("right_word")).hint("merge"), keys)
         .select("block", "left_word", "right_word", distance.alias("distance"))
         .where("distance > 0")
     )

@@ -95,6 +95,11 @@ def test_ranking_broadcasts_neither_people_nor_users(spark, messy_dir, written):
     assert not broadcast_keys(*written.values()) & {"pco_person_id", "es_user_id", "es_location_id"}
 
 
+def test_fuzzy_matching_broadcasts_neither_names_nor_signatures(spark, messy_dir, written):
+    JOBS["match_fuzzy_names"](spark, messy_dir)
+    assert not broadcast_keys(written["lone-people"], written["lone-users"], written["aliases"])
+
+
 def test_a_loop_into_which_a_third_of_all_entries_lead_is_split(small_cluster):
     links = a_third(small_cluster, "0", "id", "successor").selectExpr(
         "md5(string(id)) as node", "md5(string(successor % 500)) as successor"
