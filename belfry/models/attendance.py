@@ -81,12 +81,18 @@ def linked_presence(visits: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def resolve_attendance(forms: DataFrame, logged: DataFrame) -> DataFrame:
-    """One row per person and gathering attended, with the forms and the name that said so."""
+    """One row per person and gathering attended, with the forms and the name that said so.
+
+    One shuffle by range serves both the distinct count and the other aggregates. It splits a large
+    village, and leaves each member's rows side by side, where they compress and combine well.
+    """
+    by_member = ["village_id", "person_local_id", "gathering_date"]
     order = ["submitted_at", "submission_id", "submitted_person_local_id"]
     first = F.min(F.struct(*order, "church_code"))
     return (
         lookup(logged, forms, ["submission_id"], "inner")
-        .groupBy(ATTENDANCE)
+        .repartitionByRange(*by_member)
+        .groupBy(by_member)
         .agg(
             first.alias("first"),
             F.count_distinct("submission_id").alias("source_submission_count"),

@@ -108,7 +108,7 @@ class Published(Step):
     """A step that is stored in its `layer` whenever there is an `output_dir`.
 
     The columns of `key` identify one of its rows. A large table is partitioned by the month of the
-    date that `dated_by` gives.
+    date that `dated_by` gives. Any further `storage` options are those of `Table`.
     """
 
     def __init__(
@@ -119,18 +119,20 @@ class Published(Step):
         layer: str = "core",
         dated_by: Callable[[], Column] | None = None,
         shared: bool = False,
+        **storage: Any,
     ) -> None:
         super().__init__(model, *inputs, shared=shared)
         self.key = key
         self.layer = layer
         self.dated_by = dated_by
+        self.storage = storage
 
     def table(self, spark: SparkSession, output_dir: str) -> Table:
         """The stored table within a warehouse folder."""
         path = f"{output_dir}/{self.layer}/{self.name}"
         if self.dated_by is None:
-            return Table(spark, path)
-        return Table(spark, path, "month", F.trunc(self.dated_by(), "month"))
+            return Table(spark, path, **self.storage)
+        return Table(spark, path, "month", F.trunc(self.dated_by(), "month"), **self.storage)
 
     def keep(self, steps: Steps, rows: DataFrame) -> DataFrame:
         if steps.output_dir is None:

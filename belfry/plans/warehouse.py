@@ -223,6 +223,8 @@ class Warehouse(Steps):
         resolve_attendance,
         key=ATTENDANCE,
         dated_by=partial(F.col, "gathering_date"),
+        # The largest table by far, and its joins already deal it out evenly.
+        rebalance=False,
     )
 
     # Marts.

@@ -28,7 +28,8 @@ class Table:
     """A stored table. Filters on what is read from it prune its partitions and row groups.
 
     `partition_value` computes the column `partition_by` if the rows do not have it. Files are
-    sorted by the column `lookup_by`, if one is given, and carry Bloom filters of it.
+    sorted by the column `lookup_by`, if one is given, and carry Bloom filters of it. Without
+    `rebalance`, each task writes its own file of every partition, which spares a shuffle.
     """
 
     def __init__(
@@ -38,12 +39,14 @@ class Table:
         partition_by: str | None = None,
         partition_value: Column | None = None,
         lookup_by: str | None = None,
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path
         self._partition_by = [partition_by] if partition_by else []
         self._derived = {} if partition_value is None else {partition_by: partition_value}
         self._lookup_by = lookup_by
+        self._rebalance = rebalance
         self._versions = Folder(spark, f"{path}/_versions")
 
     def version(self) -> int:
@@ -97,7 +100,7 @@ class Table:
 
     def _publish(self, rows: DataFrame, previous: dict[str, Any], notes: dict[str, Any]) -> "Table":
         laid_out, options = rows.withColumns(self._derived), {}
-        if self._partition_by:
+        if self._partition_by and self._rebalance:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             laid_out = laid_out.hint("rebalance", *map(F.col, self._partition_by))
         if self._lookup_by:

@@ -13,7 +13,8 @@ from belfry.operators.chains import find_loops
 from belfry.operators.spelling import near_spellings
 from belfry.operators.substrings import count_containing
 from belfry.quality import suites
-from tests.support import frame, rows_of
+from tests.examples import one_village
+from tests.support import frame, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +33,11 @@ def small_cluster(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def village_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("village"), **one_village())
+
+
 @pytest.fixture
 def written(monkeypatch) -> dict[str, DataFrame]:
     """The intermediate results that are stored during a test, by their labels."""
@@ -45,6 +51,19 @@ def written(monkeypatch) -> dict[str, DataFrame]:
     return frames
 
 
+@pytest.fixture
+def stored(monkeypatch) -> dict[str, DataFrame]:
+    """The rows that are written to tables during a test, as laid out, by the tables' names."""
+    frames, parquet = {}, DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        frames[Path(path).parent.name] = writer._df
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -60,6 +79,12 @@ def broadcast_keys(*frames: DataFrame) -> set[str]:
     return set(re.findall(r"(\w+)#", " ".join(joins)))
 
 
+def shuffles(rows: DataFrame) -> list[set[str]]:
+    """The columns by which each shuffle in the plan of `rows` deals them out."""
+    exchanges = re.findall(r"Exchange (?:hash|range)partitioning(.*)", plan_of(rows))
+    return [set(re.findall(r"(\w+)#", keys)) for keys in exchanges]
+
+
 def a_third(session, hot: str, other: str, name: str) -> DataFrame:
     return session.range(0, 6000, numPartitions=4).selectExpr(
         "id", f"if(id % 3 = 0, {hot}, {other}) as {name}"
@@ -121,3 +146,12 @@ def test_one_parse_gives_both_the_typed_rows_and_their_problems(spark, messy_dir
     assert parsing.count("FileScan") == parsing.count(" AS quick_attributes#") == 1
     # Each of the two documents has a quick parse, and a careful one that few rows reach.
     assert (parsing.count("from_json("), parsing.count("THEN from_json(")) == (4, 2)
+
+
+def test_attendance_is_resolved_in_one_shuffle_and_stored_in_none(
+    spark, village_dir, tmp_path, stored
+):
+    roll = Warehouse(spark, village_dir, output_dir=str(tmp_path)).fact_village_attendance
+    assert roll.count() == 12
+    assert sum("gathering_date" in keys for keys in shuffles(stored["resolve_attendance"])) == 1
+    assert {"month"} not in shuffles(stored["fact_village_attendance"])
