@@ -5,12 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from belfry.scratch import materialize
+
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The values of `keys` that more than one row holds, with their `row_count`."""
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
+def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `keys` of the rows that share their hash with another row; every repeat is among them.
+
+    Where repeats are rare, only the hashes are shuffled. `rows` is read twice.
+    """
+    hashed = rows.select(*keys, F.xxhash64(*keys).alias("_hash"))
+    shared = materialize(repeated_keys(hashed, ["_hash"]).select("_hash"), "repeated-hashes")
+    return hashed.join(shared, "_hash", "left_semi").drop("_hash")
+
+
 def conflicting_copies(rows: DataFrame, key: str) -> DataFrame:
     """Each repeated `key_value` with its `row_count`, and how many `variants` those rows are."""
     return (

@@ -2,6 +2,7 @@
 
 A suite is a single query that scans each table once. A row leaves one mark for every test that it
 concerns, under the key that the test compares, and all failures follow from counting the marks.
+The keys of the largest tables are first screened by their hashes, so that few rows leave a mark.
 """
 
 import logging
@@ -17,11 +18,15 @@ from pyspark.sql import functions as F
 from belfry.operators.joins import union_all
 from belfry.plans.warehouse import TABLES, Warehouse
 from belfry.quality.assertions import ASSERTIONS, GRAINS
+from belfry.quality.checks import possible_repeats
 from belfry.quality.rules import BUILD_RULES, COLUMN_RULES, STAGING_RULES, Rule
 from belfry.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+# These have a row per person and gathering, and their keys repeat only if a build went wrong.
+SCREENED_TABLES = ("resolve_attendance", "fact_village_attendance")
+
 
 class Outcome(NamedTuple):
     """How many failures a kind of `test` found in its `subject`."""
@@ -80,7 +85,8 @@ def assertion_tests(warehouse: Warehouse, names: Iterable[str]) -> Iterator[Data
     for name in names:
         if name in GRAINS:
             table, key = GRAINS[name]
-            yield DataTest("assertion", name, warehouse.named(table), key=key)
+            suspects = _screened(table, warehouse.named(table), key)
+            yield DataTest("assertion", name, suspects, key=key)
         else:
             yield DataTest("assertion", name, ASSERTIONS[name](warehouse))
 
@@ -91,7 +97,8 @@ def table_tests(warehouse: Warehouse, names: Iterable[str]) -> Iterator[DataTest
     rules = (rule for rule in BUILD_RULES if rule.tables <= set(names))
     yield from tests_of(rules, warehouse.named)
     for name in names:
-        yield DataTest("unique_key", name, warehouse.named(name), key=TABLES[name].key)
+        key = TABLES[name].key
+        yield DataTest("unique_key", name, _screened(name, warehouse.named(name), key), key=key)
 
 
 def column_tests(warehouse: Warehouse) -> Iterator[DataTest]:
@@ -143,6 +150,11 @@ def record(outcomes: list[Outcome], report: Table, **about_run: object) -> DataF
     return report.read()
 
 
+def _screened(table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a table among which to look for repeats of `key`."""
+    return possible_repeats(rows, key) if table in SCREENED_TABLES else rows
+
+
 def _mark(test: int, key: Sequence[str], is_own: bool) -> str:
     values = ", ".join(f"string({column})" for column in key or ["null"])
     return f"struct({test} as test, array({values}) as key, {is_own} as is_own)"

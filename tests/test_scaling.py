@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -38,6 +39,19 @@ def village_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("village"), **one_village())
 
 
+@pytest.fixture(scope="module")
+def faulty_roll(spark) -> DataFrame:
+    """A roll call in which two keys repeat, and two others differ but have the same hash."""
+    keys = [("V", str(number)) for number in range(50)]
+    keys += [("V", "0"), ("V", "0"), (None, None), (None, None), ("x", None), (None, "x")]
+    return frame(spark, "village_id string, person_local_id string", keys).selectExpr(
+        "*",
+        "date(null) as gathering_date",
+        "village_id as village_gathering_sk",
+        "md5(village_id || person_local_id) as village_attendance_sk",
+    )
+
+
 @pytest.fixture
 def written(monkeypatch) -> dict[str, DataFrame]:
     """The intermediate results that are stored during a test, by their labels."""
@@ -155,3 +169,13 @@ def test_attendance_is_resolved_in_one_shuffle_and_stored_in_none(
     assert roll.count() == 12
     assert sum("gathering_date" in keys for keys in shuffles(stored["resolve_attendance"])) == 1
     assert {"month"} not in shuffles(stored["fact_village_attendance"])
+
+
+def test_only_attendance_keys_with_a_repeated_hash_are_compared(faulty_roll):
+    built = SimpleNamespace(named=lambda _: faulty_roll)
+    tests = [
+        *suites.table_tests(built, ["resolve_attendance", "fact_village_attendance"]),
+        *suites.assertion_tests(built, ["check_attendance_grain"]),
+    ]
+    assert [test.rows.count() for test in tests] == [7, 7, 7]
+    assert [outcome.failures for outcome in suites.run_tests(tests)] == [2, 2, 2]
