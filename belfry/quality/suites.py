@@ -57,7 +57,8 @@ def tests_of(rules: Iterable[Rule], table: Callable[[str], DataFrame]) -> Iterat
     for rule in rules:
         rows, column, is_known = table(rule.table), rule.column, f"{rule.column} is not null"
         if rule.unique:
-            yield DataTest("unique", rule.subject, rows, is_known, [column])
+            suspects = _screened(rule.table, rows, [column])
+            yield DataTest("unique", rule.subject, suspects, is_known, [column])
         if rule.required:
             yield DataTest("not_null", rule.subject, rows, f"{column} is null")
         if rule.allowed:

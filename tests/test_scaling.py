@@ -14,6 +14,7 @@ from belfry.operators.chains import find_loops
 from belfry.operators.spelling import near_spellings
 from belfry.operators.substrings import count_containing
 from belfry.quality import suites
+from belfry.quality.rules import Rule
 from tests.examples import one_village
 from tests.support import frame, rows_of, write_tables
 
@@ -179,3 +180,10 @@ def test_only_attendance_keys_with_a_repeated_hash_are_compared(faulty_roll):
     ]
     assert [test.rows.count() for test in tests] == [7, 7, 7]
     assert [outcome.failures for outcome in suites.run_tests(tests)] == [2, 2, 2]
+
+
+def test_only_surrogate_keys_with_a_repeated_hash_are_compared(faulty_roll):
+    rule = Rule("fact_village_attendance.village_attendance_sk", unique=True, required=True)
+    unique, required = suites.tests_of([rule], lambda _: faulty_roll)
+    assert unique.rows.count() == 7
+    assert [outcome.failures for outcome in suites.run_tests([unique, required])] == [1, 4]
