@@ -225,6 +225,8 @@ class Warehouse(Steps):
         dated_by=partial(F.col, "gathering_date"),
         # The largest table by far, and its joins already deal it out evenly.
         rebalance=False,
+        # Most of its bytes are hexadecimal keys, which Zstandard halves and Snappy does not.
+        compression="zstd",
     )
 
     # Marts.
@@ -312,7 +314,7 @@ class WideWarehouse(PeopleWarehouse):
     The compact visits are then taken from that, instead of from a second pass over the log.
     """
 
-    also_shared = PeopleWarehouse.also_shared | {"resolve_attendance"}
+    also_shared = PeopleWarehouse.also_shared | {"kept_forms", "resolve_attendance"}
 
     visits = Step(attendance.as_visits, Warehouse.resolve_attendance, shared=True)
 
@@ -330,7 +332,7 @@ class CheckedWarehouse(WideWarehouse):
         people_system.PLANS,
     )
 
-    also_shared = frozenset({"stage_es_users", "resolve_attendance"})
+    also_shared = frozenset({"stage_es_users", "kept_forms", "resolve_attendance"})
 
     def stage(self, source: Source) -> DataFrame:
         if source in self.CHECKED:

@@ -30,6 +30,7 @@ class Table:
     `partition_value` computes the column `partition_by` if the rows do not have it. Files are
     sorted by the column `lookup_by`, if one is given, and carry Bloom filters of it. Without
     `rebalance`, each task writes its own file of every partition, which spares a shuffle.
+    `compression` names a Parquet codec to use instead of the session's.
     """
 
     def __init__(
@@ -40,6 +41,7 @@ class Table:
         partition_value: Column | None = None,
         lookup_by: str | None = None,
         rebalance: bool = True,
+        compression: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -47,6 +49,7 @@ class Table:
         self._derived = {} if partition_value is None else {partition_by: partition_value}
         self._lookup_by = lookup_by
         self._rebalance = rebalance
+        self._options = {"compression": compression} if compression else {}
         self._versions = Folder(spark, f"{path}/_versions")
 
     def version(self) -> int:
@@ -99,13 +102,13 @@ class Table:
         return reader.parquet(*paths).select(schema.names)
 
     def _publish(self, rows: DataFrame, previous: dict[str, Any], notes: dict[str, Any]) -> "Table":
-        laid_out, options = rows.withColumns(self._derived), {}
+        laid_out, options = rows.withColumns(self._derived), self._options
         if self._partition_by and self._rebalance:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             laid_out = laid_out.hint("rebalance", *map(F.col, self._partition_by))
         if self._lookup_by:
             laid_out = laid_out.sortWithinPartitions(*self._partition_by, self._lookup_by)
-            options = bloom_filter_options(self._lookup_by)
+            options = options | bloom_filter_options(self._lookup_by)
         folder = f"write=w{uuid.uuid4().hex}"
         writer = laid_out.write.options(**options).partitionBy(*self._partition_by)
         writer.parquet(f"{self.path}/{folder}")

@@ -13,6 +13,7 @@ from belfry.learning import ranking
 from belfry.operators.chains import find_loops
 from belfry.operators.spelling import near_spellings
 from belfry.operators.substrings import count_containing
+from belfry.plans.warehouse import CheckedWarehouse, WideWarehouse
 from belfry.quality import suites
 from belfry.quality.rules import Rule
 from tests.examples import one_village
@@ -187,3 +188,9 @@ def test_only_surrogate_keys_with_a_repeated_hash_are_compared(faulty_roll):
     unique, required = suites.tests_of([rule], lambda _: faulty_roll)
     assert unique.rows.count() == 7
     assert [outcome.failures for outcome in suites.run_tests([unique, required])] == [1, 4]
+
+
+@pytest.mark.parametrize("kind", [WideWarehouse, CheckedWarehouse])
+def test_a_build_picks_the_kept_forms_once(spark, village_dir, written, kind):
+    kind(spark, village_dir).together("form_keys", "gathering_details")
+    assert sum("sheet_submissions" in str(rows.inputFiles()) for rows in written.values()) == 1

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from belfry.cli import main
+from belfry.plans.warehouse import TABLES
 from belfry.scratch import materialize, shared_folder
 from belfry.sources import skipping
 from belfry.sources.files import read_csv, read_json_lines, write_csv, write_json_lines
@@ -97,6 +98,14 @@ def test_missing_rows_are_added_once_even_with_a_null_key(spark, table, monkeypa
     assert by_key(table.read(), "key", "version") == {"a": 1, "b": 5, "c": 1, None: 9}
 
 
+def test_surrogate_keys_are_stored_in_little_more_than_their_sixteen_bytes(spark, tmp_path):
+    keys = spark.range(0, 10_000, numPartitions=1).selectExpr(
+        "md5(string(id)) as village_attendance_sk", "date '2026-01-04' as gathering_date"
+    )
+    TABLES["fact_village_attendance"].table(spark, str(tmp_path)).replace(keys)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 20 * 10_000
+
+
 def test_dates_can_be_partitions(spark, tmp_path):
     rows = frame(spark, "day date, n int", [(date(2026, 1, 31), 1), (date.max, 2)])
     stored = Table(spark, str(tmp_path), partition_by="day").replace(rows).append(rows.limit(0))
