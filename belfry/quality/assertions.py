@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from belfry.models.attendance import ATTENDANCE, GATHERING, WINDOW
 from belfry.plans.warehouse import Warehouse
-from belfry.quality.checks import repeated_keys
+from belfry.quality.checks import possible_repeats, repeated_keys
 
 # A paused or closed church may have lost its campus.
 STATUSES_NEEDING_CAMPUS = ("active", "not_built")
@@ -50,7 +50,7 @@ def repeated_listings(log: DataFrame) -> DataFrame:
 
 def repeated_roll_calls(roll: DataFrame) -> DataFrame:
     """People who are counted more than once at a gathering."""
-    return repeated_keys(roll, ROLL_CALL)
+    return repeated_keys(possible_repeats(roll, ROLL_CALL), ROLL_CALL)
 
 
 def overfull_gatherings(turnout: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ from belfry.operators.spelling import near_spellings
 from belfry.operators.substrings import count_containing
 from belfry.plans.warehouse import CheckedWarehouse, WideWarehouse
 from belfry.quality import suites
+from belfry.quality.assertions import repeated_roll_calls
 from belfry.quality.rules import Rule
 from tests.examples import one_village
-from tests.support import frame, rows_of, write_tables
+from tests.support import bag, frame, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -194,3 +195,8 @@ def test_only_surrogate_keys_with_a_repeated_hash_are_compared(faulty_roll):
 def test_a_build_picks_the_kept_forms_once(spark, village_dir, written, kind):
     kind(spark, village_dir).together("form_keys", "gathering_details")
     assert sum("sheet_submissions" in str(rows.inputFiles()) for rows in written.values()) == 1
+
+
+def test_repeated_roll_calls_are_found_by_shuffling_hashes(faulty_roll, written):
+    assert bag(repeated_roll_calls(faulty_roll)) == {("V", "0", 3): 1, (None, None, 2): 1}
+    assert shuffles(written["repeated-hashes"]) == [{"_hash"}]
