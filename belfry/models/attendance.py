@@ -14,7 +14,8 @@ from belfry.functions.text import hash_key
 from belfry.models import layouts
 from belfry.models.roster import with_current_ids
 from belfry.operators.intervals import interval_join
-from belfry.operators.joins import lookup, union_all
+from belfry.operators.joins import lookup, spread_join, union_all
+from belfry.scratch import materialize
 
 GATHERING = ["village_id", "gathering_date"]
 ATTENDANCE = [*GATHERING, "person_local_id"]
@@ -160,6 +161,29 @@ def absences(gatherings: DataFrame, windows: DataFrame, visits: DataFrame) -> Da
     )
 
 
+def attendances(gatherings: DataFrame, members: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Each gathering with everyone who came and what the log says of it; both keep their columns.
+
+    A person's attendance at a village travels as one row of lists, with at most one entry per
+    calendar day. So a wide row arises only in the last join, and is never shuffled.
+    """
+    logged = ["source_submission_count", "person_name_at_submission"]
+    attendees = materialize(
+        attendance.groupBy(MEMBER)
+        .agg(F.collect_list(F.struct("gathering_date", *logged)).alias("listed"))
+        .selectExpr(*MEMBER, "listed.gathering_date as dates", *(f"listed.{own}" for own in logged))
+        .join(members.drop("village_id", *WINDOW), "person_local_id", "left"),
+        "attendees",
+    )
+    place = F.expr("int(array_position(dates, gathering_date))")
+    return (
+        spread_join(gatherings, attendees, ["village_id"])
+        .where("array_contains(dates, gathering_date)")
+        .withColumns({name: F.element_at(name, place) for name in logged})
+        .drop("dates")
+    )
+
+
 def roll_call(gatherings: DataFrame, windows: DataFrame, visits: DataFrame) -> DataFrame:
     """One row per gathering and person who was expected or came, with the `attended_flag`.
 
@@ -192,11 +216,7 @@ def fact_village_attendance(
         "pco_person_id",
         "pco_match_confidence",
     )
-    came = (
-        attendance.drop("church_code")
-        .join(members.drop("village_id"), "person_local_id", "left")
-        .join(gatherings, GATHERING)
-    )
+    came = attendances(gatherings, members, attendance)
     return (
         union_all([came, absences(gatherings, members, visits)])
         .withColumns(

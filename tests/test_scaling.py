@@ -200,3 +200,11 @@ def test_a_build_picks_the_kept_forms_once(spark, village_dir, written, kind):
 def test_repeated_roll_calls_are_found_by_shuffling_hashes(faulty_roll, written):
     assert bag(repeated_roll_calls(faulty_roll)) == {("V", "0", 3): 1, (None, None, 2): 1}
     assert shuffles(written["repeated-hashes"]) == [{"_hash"}]
+
+
+def test_attendance_meets_its_gatherings_without_a_shuffle_of_single_visits(
+    small_cluster, village_dir
+):
+    roll = JOBS["fact_village_attendance"](small_cluster, village_dir)
+    assert not any("gathering_date" in keys for keys in shuffles(roll))
+    assert bag(roll, "attended_flag") == {(True,): 6, (False,): 6}
