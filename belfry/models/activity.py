@@ -1,5 +1,6 @@
 """Figures drawn from check-ins and headcounts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -46,8 +47,13 @@ def mart_attendance_trends(headcounts: DataFrame, check_ins: DataFrame) -> DataF
     return counted.join(checked_in, "week_start", "full")
 
 
-def mart_person_engagement(persons: DataFrame, check_ins: DataFrame, as_of: date) -> DataFrame:
-    """Each row of the person dimension with how often and how lately the person checked in."""
+def mart_person_engagement(
+    persons: DataFrame, check_ins: DataFrame, as_of: date, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Each row of the person dimension with how often and how lately the person checked in.
+
+    The dimension's columns in `carry` follow those of the mart.
+    """
     activity = (
         check_ins.where(F.isnotnull("pco_person_id"))
         .groupBy(F.col("pco_person_id").alias("checked_in_id"))
@@ -69,5 +75,5 @@ def mart_person_engagement(persons: DataFrame, check_ins: DataFrame, as_of: date
         .join(activity, is_same_person, "left")
         .withColumns(zero_if_null(*counts))
         .withColumn("days_since_last_check_in", days_between(utc_date("last_check_in_at"), as_of))
-        .select(layouts.MART_PERSON_ENGAGEMENT)
+        .select(*layouts.MART_PERSON_ENGAGEMENT, *carry)
     )

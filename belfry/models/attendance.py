@@ -5,7 +5,7 @@ is present if any valid form lists them. Someone is absent if a gathering of the
 in their *membership window* and no form lists them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belfry.functions.aggregates import last_known
@@ -48,22 +48,36 @@ def logged_visits(forms: DataFrame, log: DataFrame) -> DataFrame:
 
     This is the compact form of attendance: a list has at most one entry per calendar day, however
     large the village is and however often its forms are sent.
+
+    The join deals a member's listings out to different tasks, where there is next to nothing to
+    combine, so they are brought together first. Collecting them takes a sort, which is far quicker
+    by a hash than by ids that begin alike.
     """
     listed = log.where("attended_flag").select("submission_id", "person_local_id")
-    return as_visits(listed.join(forms, "submission_id"))
+    return (
+        listed.join(forms, "submission_id")
+        .repartition(*MEMBER)
+        .withColumn("_hash", F.xxhash64(*MEMBER))
+        .sortWithinPartitions("_hash")
+        .groupBy("_hash", *MEMBER)
+        .agg(_visit_dates())
+        .drop("_hash")
+    )
 
 
 def corrected_visits(visits: DataFrame, corrections: DataFrame) -> DataFrame:
     """`logged_visits` under today's ids.
 
     Correcting the lists spares the log a shuffle, and only those of renamed people are regrouped.
+    A village's lists end up together, so that counts per gathering combine before their shuffle.
     """
     current_id = "current_person_local_id as person_local_id"
-    moved = with_current_ids(visits, corrections).selectExpr(current_id, "village_id", "dates")
-    renamed = corrections.selectExpr(current_id).distinct()
-    to_merge = lookup(moved, renamed, ["person_local_id"], "left_semi")
-    untouched = lookup(moved, renamed, ["person_local_id"], "left_anti")
-    return untouched.unionByName(as_visits(presence(to_merge)))
+    either_id = "explode(array(person_local_id, current_person_local_id)) as person_local_id"
+    renamed = corrections.selectExpr(either_id, "current_person_local_id").distinct()
+    to_merge = lookup(visits, renamed, ["person_local_id"], "inner")
+    untouched = lookup(visits, renamed, ["person_local_id"], "left_anti").select(*MEMBER, "dates")
+    merged = as_visits(presence(to_merge.selectExpr(current_id, "village_id", "dates")))
+    return untouched.unionByName(merged).hint("rebalance", F.col("village_id"))
 
 
 def presence(visits: DataFrame) -> DataFrame:
@@ -120,21 +134,26 @@ def membership_windows(entries: DataFrame, present: DataFrame) -> DataFrame:
     A roster row is often written after the first visit and retired before the last. The window is
     therefore widened to cover every attendance; otherwise rates would exceed 100%.
     """
-    first_seen = entries.groupBy(F.col("current_person_local_id").alias("person_local_id")).agg(
-        F.min("first_seen_date").alias("first_seen_date")
+    former_entries = entries.where("not is_current").selectExpr(
+        "current_person_local_id as person_local_id", "first_seen_date"
     )
-    visits = present.groupBy("person_local_id").agg(
-        F.min("gathering_date").alias("first_attended_date"),
-        F.max("gathering_date").alias("last_attended_date"),
-        F.count("*").alias("gatherings_attended"),
+    history = (
+        union_all([former_entries, present.select("person_local_id", "gathering_date")])
+        .groupBy("person_local_id")
+        .agg(
+            F.min("first_seen_date").alias("formerly_seen_date"),
+            F.min("gathering_date").alias("first_attended_date"),
+            F.max("gathering_date").alias("last_attended_date"),
+            F.count("gathering_date").alias("gatherings_attended"),
+        )
     )
     is_retired = F.isnotnull("retired_date")
     end = F.when(is_retired, F.greatest("retired_date", "last_attended_date"))
     return (
         entries.where("is_current")
-        .select("person_local_id", "village_id", "retired_date")
-        .join(first_seen, "person_local_id")
-        .join(visits, "person_local_id", "left")
+        .select("person_local_id", "village_id", "retired_date", "first_seen_date")
+        .join(history, "person_local_id", "left")
+        .withColumn("first_seen_date", F.least("first_seen_date", "formerly_seen_date"))
         .withColumns(
             {
                 **zero_if_null("gatherings_attended"),
@@ -143,7 +162,7 @@ def membership_windows(entries: DataFrame, present: DataFrame) -> DataFrame:
                 "is_retired": is_retired,
             }
         )
-        .drop("retired_date")
+        .drop("retired_date", "formerly_seen_date")
     )
 
 
@@ -153,9 +172,9 @@ def absences(gatherings: DataFrame, windows: DataFrame, visits: DataFrame) -> Da
     Absences can far outnumber visits. Members take their visit dates into the join, so an absence
     is known where it arises and is never shuffled.
     """
-    members = windows.join(visits, MEMBER, "left")
+    members = lookup(windows, visits, MEMBER)
     return (
-        interval_join(gatherings, members, *GATHERING, *WINDOW)
+        interval_join(gatherings, members, *GATHERING, *WINDOW, bare_spans=windows)
         .where("dates is null or not array_contains(dates, gathering_date)")
         .drop("dates")
     )
@@ -233,4 +252,8 @@ def fact_village_attendance(
 
 def as_visits(present: DataFrame) -> DataFrame:
     """The compact form of attendance, from rows that say who was at which gathering."""
-    return present.groupBy(MEMBER).agg(F.sort_array(F.collect_set("gathering_date")).alias("dates"))
+    return present.groupBy(MEMBER).agg(_visit_dates())
+
+
+def _visit_dates() -> Column:
+    return F.sort_array(F.collect_set("gathering_date")).alias("dates")

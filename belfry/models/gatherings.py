@@ -1,8 +1,9 @@
 """Forms and the gatherings they report: counts, rates and trends per village and date."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from belfry.functions.aggregates import last_known
@@ -49,9 +50,9 @@ def held_gatherings(forms: DataFrame) -> DataFrame:
     return forms.groupBy(GATHERING).agg(last_known("church_code", FORM_ORDER).alias("church_code"))
 
 
-def gathering_details(forms: DataFrame, villages: DataFrame) -> DataFrame:
-    """Each gathering with its village, its week and what its forms say; a later form overrides."""
-    reported = forms.groupBy(GATHERING).agg(
+def reported_gatherings(forms: DataFrame) -> DataFrame:
+    """`held_gatherings` with all else that their forms say; a later form overrides."""
+    return forms.groupBy(GATHERING).agg(
         last_known("church_code", FORM_ORDER).alias("church_code"),
         last_known("gathering_type", FORM_ORDER).alias("gathering_type"),
         last_known("activity_label", FORM_ORDER).alias("activity_label"),
@@ -62,11 +63,27 @@ def gathering_details(forms: DataFrame, villages: DataFrame) -> DataFrame:
         F.min("submitted_at").alias("first_submitted_at"),
         F.max("submitted_at").alias("last_submitted_at"),
     )
+
+
+def gathering_key() -> Column:
+    """The surrogate key of a row's gathering."""
+    return hash_key("village_id", F.col("gathering_date").cast("string"))
+
+
+def gathering_details(forms: DataFrame, villages: DataFrame) -> DataFrame:
+    """Each gathering with its village, its week and what its forms say."""
+    return with_details(reported_gatherings(forms), villages)
+
+
+def with_details(
+    gatherings: DataFrame, villages: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Add to `reported_gatherings` their key, week and village, with its columns in `carry`."""
     day = F.col("gathering_date")
-    villages = villages.select("village_id", *layouts.VILLAGE_PROFILE)
-    return reported.join(villages, "village_id", "left").withColumns(
+    villages = villages.select("village_id", *layouts.VILLAGE_PROFILE, *carry)
+    return gatherings.join(villages, "village_id", "left").withColumns(
         {
-            "village_gathering_sk": hash_key("village_id", day.cast("string")),
+            "village_gathering_sk": gathering_key(),
             "gathering_iso_year": iso_year(day),
             "gathering_iso_week": iso_week(day),
             "gathering_week_start_date": week_start(day),
@@ -128,11 +145,16 @@ def with_trend(turnout: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def mart_village_attendance(gatherings: DataFrame, as_of: date) -> DataFrame:
-    """The gathering fact with its trend, and whether the leader's own count disagrees."""
+def mart_village_attendance(
+    gatherings: DataFrame, as_of: date, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The gathering fact with its trend, and whether the leader's own count disagrees.
+
+    The gatherings' columns in `carry` follow those of the mart.
+    """
     differs = F.col("max_reported_attendee_count") != F.col("attendee_count")
     return (
         with_trend(gatherings, as_of)
         .withColumn("differs_from_reported_headcount", F.coalesce(differs, F.lit(False)))
-        .select(layouts.MART_VILLAGE_ATTENDANCE)
+        .select(*layouts.MART_VILLAGE_ATTENDANCE, *carry)
     )

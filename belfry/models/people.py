@@ -1,5 +1,7 @@
 """The person dimension: everything known about a person in either system, in one row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,17 +60,23 @@ def person_custom_fields(
     )
 
 
-def primary_contacts(contacts: DataFrame) -> DataFrame:
-    """Each person's newest primary email, phone and address, all three in one aggregation."""
-    candidates = contacts.where(
+def usable_contacts(contacts: DataFrame) -> DataFrame:
+    """The contacts by which a person is reached or matched: primary, and not a blocked email."""
+    return contacts.where(
         "pco_person_id is not null and is_primary and (type != 'Email' or not is_blocked)"
     )
+
+
+def primary_contacts(
+    contacts: DataFrame, wanted: dict[str, dict[str, str]] = PRIMARY_CONTACT_COLUMNS
+) -> DataFrame:
+    """Each person's newest primary email, phone and address, all three in one aggregation."""
     picked = []
-    for contact_type, columns in PRIMARY_CONTACT_COLUMNS.items():
+    for contact_type, columns in wanted.items():
         contact = F.struct("updated_at", "contact_id", *columns.values())
         newest = F.max(F.when(F.col("type") == contact_type, contact))
         picked += [newest[source].alias(column) for column, source in columns.items()]
-    return candidates.groupBy("pco_person_id").agg(*picked)
+    return usable_contacts(contacts).groupBy("pco_person_id").agg(*picked)
 
 
 def dim_person(
@@ -79,11 +87,13 @@ def dim_person(
     matches: DataFrame,
     offers: DataFrame,
     keep_unchosen: bool = False,
+    columns: Sequence[str] = layouts.DIM_PERSON,
 ) -> DataFrame:
     """Each person with their best-matching user, followed by the users who match nobody.
 
     A user who is a candidate for someone but the best match of nobody has a row only with
-    `keep_unchosen`; the report `dropped_and_shared_users` lists those.
+    `keep_unchosen`; the report `dropped_and_shared_users` lists those. For fewer `columns`, the
+    inputs need only have those.
     """
     users = users.withColumnsRenamed(
         {
@@ -113,4 +123,4 @@ def dim_person(
         *layouts.USER_PROFILE,
         F.lit("es_only").alias("primary_source"),
     )
-    return union_all([known, users_only]).select(layouts.DIM_PERSON)
+    return union_all([known, users_only]).select(*columns)

@@ -73,15 +73,32 @@ def broken_correction_chains(roster: DataFrame) -> DataFrame:
 
 
 def link_roster_to_people(entries: DataFrame, villages: DataFrame, people: DataFrame) -> DataFrame:
-    """Each resolved entry with the person of its full name, preferably from the village's campus.
+    """Each resolved entry with its name keys and, if current, its person by `member_profiles`."""
+    campuses = villages.select("village_id", "pco_campus_id")
+    return member_profiles(entries, campuses, people).selectExpr(
+        "person_local_id",
+        "first_key as first_name_norm",
+        "last_key as last_name_norm",
+        "if(is_current, pco_person_id, null) as pco_person_id",
+        "if(is_current, pco_match_confidence, 'unmatched') as pco_match_confidence",
+    )
+
+
+def member_profiles(entries: DataFrame, villages: DataFrame, people: DataFrame) -> DataFrame:
+    """Each entry with its village and the person of its full name, preferably from that campus.
 
-    People are reduced to a count and a smallest id per name, and per name and campus, before they
-    meet the roster. So an entry finds one row however common its name is.
+    An entry of an unknown village has no person. People are reduced to a count and a smallest id
+    per name, and per name and campus, before they meet the roster. So an entry finds one row
+    however common its name is.
     """
     words = F.split("display_name", f"{SPACE}+", 2)
-    is_full_name = (F.col("name_completeness") == "full") & (F.size(words) == 2)
-    named = entries.withColumns(
-        {key: F.when(is_full_name, F.lower(F.get(words, place))) for place, key in enumerate(NAME)}
+    is_full_name = F.col("has_full_name") & (F.size(words) == 2)
+    keys = {key: F.when(is_full_name, F.lower(F.get(words, at))) for at, key in enumerate(NAME)}
+    known = villages.withColumn("has_village", F.lit(True))
+    named = (
+        lookup(entries, known, ["village_id"], row_id="person_local_id")
+        .withColumn("has_full_name", F.col("name_completeness") == "full")
+        .withColumns(keys)
     )
 
     anywhere = people.groupBy(NAME).agg(
@@ -90,24 +107,18 @@ def link_roster_to_people(entries: DataFrame, villages: DataFrame, people: DataF
     on_campus = people.groupBy(*NAME, "pco_campus_id").agg(
         F.count("*").alias("local_candidates"), F.min("pco_person_id").alias("local_id")
     )
+    is_linked = F.isnotnull("has_village") & F.isnotnull("candidates")
     confidence = (
-        F.when(F.col("local_candidates") == 1, "exact")
+        F.when(~is_linked, "unmatched")
+        .when(F.col("local_candidates") == 1, "exact")
         .when(F.col("candidates") == 1, "likely")
         .otherwise("ambiguous")
     )
-    placed = named.where("is_current").join(villages, "village_id")
-    with_candidates = lookup(placed, anywhere, NAME, "inner")
-    links = lookup(with_candidates, on_campus, [*NAME, "pco_campus_id"]).select(
-        "person_local_id",
-        F.coalesce("local_id", "any_id").alias("pco_person_id"),
-        confidence.alias("confidence"),
-    )
-    return named.join(links, "person_local_id", "left").selectExpr(
-        "person_local_id",
-        "first_key as first_name_norm",
-        "last_key as last_name_norm",
-        "pco_person_id",
-        "coalesce(confidence, 'unmatched') as pco_match_confidence",
+    candidates = lookup(named, anywhere, NAME, row_id="person_local_id")
+    return lookup(candidates, on_campus, [*NAME, "pco_campus_id"], row_id="person_local_id").select(
+        *named.columns,
+        F.when(is_linked, F.coalesce("local_id", "any_id")).alias("pco_person_id"),
+        confidence.alias("pco_match_confidence"),
     )
 
 

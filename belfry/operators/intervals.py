@@ -10,11 +10,21 @@ from belfry.operators.joins import spread_join, union_all
 
 
 def interval_join(
-    points: DataFrame, spans: DataFrame, key: str, at: str, start: str, end: str
+    points: DataFrame,
+    spans: DataFrame,
+    key: str,
+    at: str,
+    start: str,
+    end: str,
+    bare_spans: DataFrame | None = None,
 ) -> DataFrame:
-    """Each point paired with every span of its key that covers its date `at`."""
+    """Each point paired with every span of its key that covers its date `at`.
+
+    The spans are counted first. `bare_spans` are the same ones before any costly columns joined.
+    """
     day = F.col(at)
-    return spread_join(points, _proper(spans, start, end), [key]).where(
+    counted = None if bare_spans is None else _proper(bare_spans, start, end)
+    return spread_join(points, _proper(spans, start, end), [key], right_keys=counted).where(
         (day >= F.col(start)) & (F.isnull(end) | (day <= F.col(end)))
     )
 

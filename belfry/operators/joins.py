@@ -56,7 +56,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, keys: list[str], rows_per_slice: int = ROWS_PER_SLICE
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    rows_per_slice: int = ROWS_PER_SLICE,
+    right_keys: DataFrame | None = None,
 ) -> DataFrame:
     """An inner many-to-many equi-join whose pairs are shared among many tasks.
 
@@ -65,8 +69,11 @@ def spread_join(
     key is then cut into slices, and every slice of one side meets every slice of the other under
     its own shuffle key. Two slices give at most about one task's share of all pairs, and a key is
     hot if either side outgrows a slice. Other keys are not replicated.
+
+    If `right` is costly, `right_keys` may be any rows with the same keys, to count in its place.
     """
-    sides = left.selectExpr(*keys, "true as _is_left").union(right.selectExpr(*keys, "false"))
+    counted = right if right_keys is None else right_keys
+    sides = left.selectExpr(*keys, "true as _is_left").union(counted.selectExpr(*keys, "false"))
     sizes = sides.groupBy(keys).agg(
         F.expr("count_if(_is_left) as _lefts"), F.expr("count_if(not _is_left) as _rights")
     )

@@ -23,6 +23,10 @@ from belfry.sources.tables import Table
 # The audience of the rows that no church sees.
 NETWORK_ONLY = "network"
 
+# What decides who sees a row: the church of its village, or the campus of its person.
+VILLAGE_SCOPE = "village_church_code"
+PERSON_SCOPE = "pco_campus_id"
+
 _ADDED_COLUMNS = ("audience", "seen_by", "is_network_copy")
 
 
@@ -32,7 +36,7 @@ class Report:
 
     Attributes:
         key: The columns that identify a row, here and in the restricted table.
-        scope: The column that decides which churches see a row.
+        scope: A column beside the mart's own, which decides who sees a row and is not stored.
         restricted: The columns that are kept out of reporting.
         attendances: The column that counts a row's attendances.
     """
@@ -45,55 +49,66 @@ class Report:
 
 REPORTS = {
     "mart_village_attendance": Report(
-        ("village_gathering_sk",), "village_id", ("last_submitted_by",), "attendee_count"
+        ("village_gathering_sk",), VILLAGE_SCOPE, ("last_submitted_by",), "attendee_count"
+    ),
+    "mart_member_engagement": Report(
+        ("person_local_id",), VILLAGE_SCOPE, (), "gatherings_attended"
     ),
-    "mart_member_engagement": Report(("person_local_id",), "village_id", (), "gatherings_attended"),
     "mart_person_engagement": Report(
         ("primary_source", "person_id"),
-        "pco_person_id",
+        PERSON_SCOPE,
         ("pco_email", "es_email", "pco_phone"),
         "total_check_ins",
     ),
 }
 
 
-def village_viewers(villages: DataFrame, churches: DataFrame) -> DataFrame:
-    """Each `village_id` of a registered church, `seen_by` that church whatever its forms say."""
-    return villages.join(churches, "church_code", "left_semi").selectExpr(
-        "village_id", "church_code as seen_by", "true as is_network_copy"
+def village_viewers(churches: DataFrame) -> DataFrame:
+    """The villages of each registered church are `seen_by` it, whatever their forms say."""
+    return churches.selectExpr(
+        f"church_code as {VILLAGE_SCOPE}", "church_code as seen_by", "true as is_network_copy"
     )
 
 
-def person_viewers(people: DataFrame, churches: DataFrame) -> DataFrame:
-    """Each `pco_person_id` once for every church of their campus; the network sees the first."""
-    is_first = F.row_number().over(Window.partitionBy("pco_campus_id").orderBy("church_code")) == 1
-    by_campus = churches.select(
-        "pco_campus_id", F.col("church_code").alias("seen_by"), is_first.alias("is_network_copy")
+def person_viewers(churches: DataFrame) -> DataFrame:
+    """The people of a campus are `seen_by` each of its churches; the network sees the first."""
+    is_first = F.row_number().over(Window.partitionBy(PERSON_SCOPE).orderBy("church_code")) == 1
+    return churches.where(F.isnotnull(PERSON_SCOPE)).select(
+        PERSON_SCOPE, F.col("church_code").alias("seen_by"), is_first.alias("is_network_copy")
     )
-    seen = lookup(people, by_campus, ["pco_campus_id"], "inner")
-    return seen.select("pco_person_id", "seen_by", "is_network_copy")
 
 
-def store_report(name: str, mart: DataFrame, viewers: DataFrame, output_dir: str) -> None:
+def store_report(
+    name: str,
+    mart: DataFrame,
+    viewers: DataFrame,
+    output_dir: str,
+    private: DataFrame | None = None,
+) -> None:
     """Replace the reporting table of one of `REPORTS`, and its restricted table if it has one.
 
     The rows say who sees them, and all churches change over in one step. So a village or person
     that has moved is never shown to the former church beside newer rows.
+
+    A mart that fills both tables is set aside first, unless the keys and restricted columns of its
+    rows can be had from `private`.
     """
     spark, report = mart.sparkSession, REPORTS[name]
     if report.restricted:
-        mart = materialize(mart, name)
+        if private is None:
+            private = mart = materialize(mart, name)
         restricted_table(spark, output_dir, name).replace(
-            mart.select(*report.key, *report.restricted)
+            private.select(*report.key, *report.restricted)
         )
     shown = mart.drop(*report.restricted)
+    viewers = viewers.withColumn("audience", F.md5("seen_by"))
     copies = lookup(shown, viewers, [report.scope], row_id=report.key[-1]).withColumns(
         {
-            "audience": F.coalesce(F.md5("seen_by"), F.lit(NETWORK_ONLY)),
+            "audience": F.coalesce("audience", F.lit(NETWORK_ONLY)),
             "is_network_copy": F.coalesce("is_network_copy", F.lit(True)),
         }
     )
-    columns = [*shown.columns, *_ADDED_COLUMNS]
+    columns = [*shown.drop(report.scope).columns, *_ADDED_COLUMNS]
     _reporting_table(spark, output_dir, name).replace(copies.select(columns))
 
 

@@ -5,9 +5,9 @@ Without an `output_dir` they use a new folder in the shared folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from belfry.models.villages import with_campus
-from belfry.plans.warehouse import PeopleWarehouse, WideWarehouse, publish_tables
+from belfry.plans.warehouse import WideWarehouse, publish_tables
 from belfry.publishing import churches
+from belfry.publishing.marts import ReportingMarts
 from belfry.scratch import output_folder
 from belfry.session import concurrently
 from belfry.settings import DEFAULTS, Settings
@@ -66,17 +66,7 @@ def publish_church_reporting(
 ) -> DataFrame:
     """Store the reporting layer and publish the network's views; list which church sees what."""
     output_dir = output_folder(spark, output_dir)
-    warehouse = PeopleWarehouse(spark, data_dir, settings)
-    registered = with_campus(warehouse.kept_churches, warehouse.stage_campuses)
-
-    def store(name: str) -> None:
-        mart = warehouse.named(name)
-        if churches.REPORTS[name].scope == "village_id":
-            viewers = churches.village_viewers(warehouse.dim_village, registered)
-        else:
-            viewers = churches.person_viewers(warehouse.person_keys, registered)
-        churches.store_report(name, mart, viewers, output_dir)
-
-    concurrently(spark, store, churches.REPORTS)
+    marts = ReportingMarts(spark, data_dir, settings)
+    concurrently(spark, lambda name: marts.store(name, output_dir), churches.REPORTS)
     churches.publish_network_views(spark, output_dir)
     return churches.access_list(spark, output_dir)

@@ -1,7 +1,7 @@
 """Flattening the people system's JSON records into typed rows."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -121,6 +121,10 @@ class Resource:
         """The columns of a staged row."""
         return [*self.keys, *(field.column for field in self.fields)]
 
+    def only(self, *columns: str) -> "Resource":
+        """The same records with just the fields among `columns`; parsing skips the others."""
+        return replace(self, fields=tuple(own for own in self.fields if own.column in columns))
+
     def own_rows(self, raw: DataFrame) -> DataFrame:
         """The raw rows of this resource, which shares its table with others."""
         return raw.where(F.col("type").isin(*self.types))

@@ -43,7 +43,7 @@ class Tab:
         """One staged row per id: of pasted copies, the greatest by raw cells from left to right."""
         ids = [trimmed(name) for name in self.ids]
         cells = SHEET_TABLES[self.table].names
-        return greatest_per_key(self._without_padding(raw), ids, cells).select(self._columns)
+        return greatest_per_key(self._without_padding(raw), ids, cells).select(self._kept_columns)
 
     def known_ids(self, raw: DataFrame) -> DataFrame:
         """The `id` of every row of a tab that has one id column."""
@@ -61,6 +61,21 @@ class Tab:
             cell.read(F.col(cell.source or cell.column)).alias(cell.column) for cell in self.cells
         ]
 
+    @expression_property
+    def _kept_columns(self) -> list[Column]:
+        """`_columns` with dates and times read inside a lambda.
+
+        Spark would otherwise read the whole row in one method, too long for the JVM to compile.
+        """
+
+        def value(cell: Cell) -> Column:
+            raw = F.col(cell.source or cell.column)
+            if cell.read in (sheet_date, sheet_time):
+                return F.transform(F.array(raw), lambda text: cell.read(text))[0]
+            return cell.read(raw)
+
+        return [value(cell).alias(cell.column) for cell in self.cells]
+
 
 CHURCHES = Tab(
     "sheet_churches",

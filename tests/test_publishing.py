@@ -87,6 +87,21 @@ def test_contacts_are_in_the_restricted_tables_and_in_no_reporting_file(spark, p
     assert bag(submitters, "last_submitted_by") == {("leader@example.org",): 1, (None,): 4}
 
 
+def test_the_published_tables_hold_every_row_and_column_of_the_warehouses_marts(
+    spark, messy_dir, tmp_path
+):
+    session = spark.newSession()
+    publish_church_reporting(session, messy_dir, str(tmp_path))
+    marts = Warehouse(session, messy_dir).together(*churches.REPORTS)
+    for mart, (name, report) in zip(marts, churches.REPORTS.items(), strict=True):
+        shown = session.table(f"network_{name}")
+        assert shown.dtypes == mart.drop(*report.restricted).dtypes
+        if report.restricted:
+            private = churches.restricted_table(session, str(tmp_path), name).read()
+            shown = shown.join(private, list(report.key), "full")
+        assert bag(shown.select(mart.columns)) == bag(mart)
+
+
 def test_a_later_run_leaves_a_church_nothing_of_a_village_that_has_moved(spark, tmp_path):
     for code in "AB":
         for name, report in churches.REPORTS.items():

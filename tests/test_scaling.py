@@ -208,3 +208,47 @@ def test_attendance_meets_its_gatherings_without_a_shuffle_of_single_visits(
     roll = JOBS["fact_village_attendance"](small_cluster, village_dir)
     assert not any("gathering_date" in keys for keys in shuffles(roll))
     assert bag(roll, "attended_flag") == {(True,): 6, (False,): 6}
+
+
+@pytest.fixture(scope="module")
+def reporting_writes(spark, village_dir) -> dict[str, DataFrame]:
+    """Everything that publishing the reporting layer writes, by its path."""
+    frames, parquet = {}, DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        frames[path] = writer._df
+        parquet(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        JOBS["publish_church_reporting"](spark.newSession(), village_dir)
+    return frames
+
+
+def test_reporting_picks_the_kept_forms_once(reporting_writes):
+    inputs = [str(rows.inputFiles()) for rows in reporting_writes.values()]
+    assert sum("sheet_submissions" in files for files in inputs) == 1
+
+
+def test_reporting_parses_no_attribute_that_its_marts_lack(reporting_writes):
+    plans = "".join(map(plan_of, reporting_writes.values()))
+    parsed = set(re.findall(r"StructField\((\w+),", plans))
+    assert {"membership", "address", "kind"} <= parsed
+    assert not {"birthdate", "street_line_1", "security_code"} & parsed
+
+
+def test_reporting_finds_viewers_by_church_and_campus(reporting_writes):
+    tables = [rows for path, rows in reporting_writes.items() if "/reporting/" in path]
+    assert len(tables) == 3
+    for rows in tables:
+        last_join = re.search(r"Join \[([^]]*)", plan_of(rows))[1]
+        assert not {"village_id", "pco_person_id"} & set(re.findall(r"(\w+)#", last_join))
+
+
+def test_kept_forms_are_read_by_methods_that_the_jvm_compiles(spark, village_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.hugeMethodLimit", 65535)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    Warehouse(session, village_dir).valid_forms.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
